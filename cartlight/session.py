@@ -3,10 +3,14 @@
 Results never depend on these settings, so the library also runs in a session made elsewhere.
 """
 
-from collections.abc import Mapping
+from collections.abc import Callable, Iterable, Mapping
+from concurrent.futures import ThreadPoolExecutor
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
+CONCURRENT_JOBS = 6
+
 # Fixed when the session starts.
 STARTUP_SETTINGS = {
     "spark.ui.enabled": "false",
@@ -38,3 +42,15 @@ def open_session(
         if key not in chosen:
             spark.conf.set(key, value)
     return spark
+
+
+def run_concurrently[Item, Result](
+    spark: SparkSession, job: Callable[[Item], Result], items: Iterable[Item]
+) -> list[Result]:
+    """Submit independent Spark jobs side by side, so that one's tail does not idle the cluster.
+
+    All of them run to their end; then the first error, if any, is raised.
+    """
+    with ThreadPoolExecutor(CONCURRENT_JOBS) as pool:
+        running = [pool.submit(inheritable_thread_target(spark)(job), item) for item in items]
+    return [each.result() for each in running]

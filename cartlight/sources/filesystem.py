@@ -31,6 +31,10 @@ class FileSystem:
         store, location = self._locate(path)
         return store.makeQualified(location).toString()
 
+    def uri(self, path: str) -> str:
+        """A qualified path in the escaped form that Spark's `_metadata.file_path` has."""
+        return self._path_class(path).toUri().toString()
+
     def make_folder(self, path: str) -> None:
         """Create a folder and its parents, unless it exists."""
         store, location = self._locate(path)
