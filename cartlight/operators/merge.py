@@ -30,6 +30,6 @@ def merge_rows(stored: DataFrame, updates: DataFrame, keys: Sequence[str]) -> Da
     return old.join(new, list(keys), "full").select(*map(merged, columns), change.alias(CHANGE))
 
 
-def union_batches(batches: Iterable[DataFrame]) -> DataFrame:
-    """All rows of several tables with the same columns, matched by name. Repeated rows stay."""
-    return reduce(DataFrame.unionByName, batches)
+def union_batches(batches: Iterable[DataFrame], allow_missing_columns: bool = False) -> DataFrame:
+    """All rows of several tables, with columns matched by name. Repeated rows stay."""
+    return reduce(lambda rows, more: rows.unionByName(more, allow_missing_columns), batches)

@@ -2,13 +2,27 @@
 
 import pytest
 
+from cartlight.catalogue import queries as catalogue
+from cartlight.catalogue import sql as catalogue_sql
 from cartlight.exploration import queries as exploration
 from cartlight.exploration import sql as exploration_sql
 from cartlight.features import queries as features
 from cartlight.features import sql as features_sql
+from cartlight.plans import queries as plans
+from cartlight.plans import sql as plans_sql
+from cartlight.prediction import queries as prediction
+from cartlight.prediction import sql as prediction_sql
+from cartlight.shoppers import queries as shoppers
+from cartlight.shoppers import sql as shoppers_sql
+from cartlight.streaming import queries as streaming
+from cartlight.streaming import sql as streaming_sql
 from tests.compare import assert_matches_sql
 
 EXPECTED = {
+    plans.append_feed_events: plans_sql.DAYS_AFTER_DELIVERIES,
+    plans.sql_table_purchases: plans_sql.PURCHASE_ROWS,
+    plans.explore_events: plans_sql.EXPLORATION_CHART_POINTS,
+    plans.build_all_features: plans_sql.FEATURE_BUILD_REPORT,
     exploration.event_type_counts: exploration_sql.EVENT_TYPE_COUNTS,
     exploration.top_categories: exploration_sql.TOP_CATEGORIES,
     exploration.purchase_funnel: exploration_sql.PURCHASE_FUNNEL,
@@ -49,6 +63,35 @@ EXPECTED = {
     features.products_per_user_histogram: features_sql.PRODUCTS_PER_USER_HISTOGRAM,
     features.users_per_product_histogram: features_sql.USERS_PER_PRODUCT_HISTOGRAM,
     features.density_curves: features_sql.DENSITY_CURVES,
+    prediction.purchase_labels: prediction_sql.PURCHASE_LABELS,
+    prediction.label_diagnostics: prediction_sql.LABEL_DIAGNOSTICS,
+    prediction.training_set_as_of: prediction_sql.TRAINING_SET,
+    prediction.baseline_confusion_matrix: prediction_sql.BASELINE_CONFUSION_MATRIX,
+    prediction.baseline_classification_report: prediction_sql.BASELINE_CLASSIFICATION_REPORT,
+    prediction.baseline_threshold_curve: prediction_sql.BASELINE_THRESHOLD_CURVE,
+    prediction.top_users_export: prediction_sql.MOST_ENGAGED_USERS,
+    shoppers.segment_profile: shoppers_sql.SEGMENT_PROFILE,
+    shoppers.segment_migration: shoppers_sql.SEGMENT_MIGRATION,
+    shoppers.segment_top_categories: shoppers_sql.SEGMENT_TOP_CATEGORIES,
+    shoppers.ordered_funnel: shoppers_sql.ORDERED_FUNNEL,
+    shoppers.abandoned_carts: shoppers_sql.ABANDONED_CARTS,
+    shoppers.user_visits: shoppers_sql.USER_VISITS,
+    shoppers.weekly_retention: shoppers_sql.WEEKLY_RETENTION,
+    shoppers.daily_shop_metrics: shoppers_sql.DAILY_SHOP_METRICS,
+    shoppers.linked_accounts: shoppers_sql.LINKED_ACCOUNTS,
+    shoppers.frequent_category_sets: shoppers_sql.FREQUENT_CATEGORY_SETS,
+    catalogue.fill_unknown_attributes: catalogue_sql.EVENTS_WITH_FILLED_ATTRIBUTES,
+    catalogue.product_price_history: catalogue_sql.PRODUCT_PRICE_HISTORY,
+    catalogue.category_tree_totals: catalogue_sql.CATEGORY_TREE_TOTALS,
+    catalogue.bought_together: catalogue_sql.BOUGHT_TOGETHER,
+    catalogue.similar_products: catalogue_sql.SIMILAR_PRODUCTS,
+    streaming.stream_hourly_volume: streaming_sql.HOURLY_FEED_VOLUME,
+    streaming.stream_distinct_events: streaming_sql.DISTINCT_FEED_EVENTS,
+    streaming.stream_interaction_upsert: streaming_sql.INTERACTIONS_AFTER_FEED,
+    streaming.stream_user_rfm: streaming_sql.USER_RFM_WITH_LAST_EVENT,
+    streaming.stream_cart_conversion: streaming_sql.CART_OUTCOMES,
+    streaming.stream_segment_revenue: streaming_sql.DAILY_SEGMENT_REVENUE,
+    streaming.stream_trending_products: streaming_sql.TRENDING_PRODUCTS,
 }
 
 
