@@ -3,6 +3,7 @@
 Results never depend on these settings, so the library also runs in a session made elsewhere.
 """
 
+import os
 from collections.abc import Callable, Iterable, Mapping
 from concurrent.futures import ThreadPoolExecutor
 
@@ -26,6 +27,15 @@ RUNTIME_DEFAULTS = {
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
 }
 
+# On small data, most time goes into touching fresh memory. Small pages and a young generation that
+# is reused rather than grown avoid that.
+LOCAL_SETTINGS = {
+    "spark.driver.memory": "8g",
+    "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -Xmn768m",
+    "spark.buffer.pageSize": "2m",
+    "spark.ui.showConsoleProgress": "false",
+}
+
 
 def open_session(
     name: str = "cartlight",
@@ -44,6 +54,15 @@ def open_session(
     return spark
 
 
+def local_session(
+    cores: int | str = "*", settings: Mapping[str, str] | None = None
+) -> SparkSession:
+    """A session on this machine, sized for trials and tests rather than for a cluster."""
+    partitions = os.cpu_count() if cores == "*" else cores
+    sized = {**LOCAL_SETTINGS, "spark.sql.shuffle.partitions": str(partitions)}
+    return open_session(master=f"local[{cores}]", settings={**sized, **(settings or {})})
+
+
 def run_concurrently[Item, Result](
     spark: SparkSession, job: Callable[[Item], Result], items: Iterable[Item]
 ) -> list[Result]:

@@ -2,10 +2,8 @@
 
 from datetime import datetime
 
-from pyspark.ml import Pipeline
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.feature import StandardScaler
-from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -29,7 +27,6 @@ def behaviour_clusters(
     The measures have long tails, so they are clustered on a log scale; otherwise a few heavy
     accounts would take most of the clusters.
     """
-    logs = F.array(*(F.log1p(F.greatest(F.col(name), F.lit(0))) for name in MEASURES))
     users = materialize(
         events.groupBy("user_id").agg(
             *type_counts(),
@@ -37,16 +34,19 @@ def behaviour_clusters(
             recency_days(F.max("event_time"), reference_date).alias("recency"),
         )
     )
-    if users.isEmpty():
-        return users.withColumns({"point": logs, "cluster": F.lit(0)})
-
-    stages = [
-        StandardScaler(inputCol="logs", outputCol="point", withMean=True),
-        KMeans(featuresCol="point", predictionCol="cluster", k=clusters, seed=seed, maxIter=50, tol=1e-2),
-    ]
-    vectors = users.withColumn("logs", array_to_vector(logs))
-    assigned = Pipeline(stages=stages).fit(vectors).transform(vectors)
-    return assigned.drop("logs").withColumn("point", vector_to_array("point"))
+    logs = [F.log1p(F.greatest(F.col(name), F.lit(0))) for name in MEASURES]
+    means, spreads = users.agg(*(F.array(*map(stat, logs)) for stat in (F.avg, F.stddev_pop))).first()
+    axes = (
+        (value - mean) / spread if spread else F.lit(0.0)
+        for value, mean, spread in zip(logs, means, spreads)
+    )
+    points = users.withColumn("point", F.array(*axes))
+    if not any(spreads):
+        return points.withColumn("cluster", F.lit(0))
+
+    vectors = points.withColumn("features", array_to_vector("point"))
+    k_means = KMeans(predictionCol="cluster", k=clusters, seed=seed, maxIter=50, tol=1e-2)
+    return k_means.fit(vectors).transform(vectors).drop("features")
 
 
 def cluster_centres(clustered: DataFrame) -> DataFrame:

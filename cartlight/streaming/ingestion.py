@@ -10,7 +10,8 @@ from cartlight.operators.filters import EVENT_DATE
 from cartlight.sources import csv_files
 from cartlight.sources.event_table import SOURCE, append_events, event_table
 from cartlight.sources.filesystem import FileSystem
-from cartlight.sources.schemas import EVENT_COLUMNS
+from cartlight.sources.schemas import EVENT_COLUMNS, EVENTS
+from cartlight.sources.workspace import small_frame
 from cartlight.streaming.feed import FILES_PER_BATCH, watch
 from cartlight.streaming.jobs import Flow, MicroBatch, StreamJob
 
@@ -36,6 +37,8 @@ class FileIngestion(StreamJob):
         return [Flow("files", stream, self._load)]
 
     def result(self) -> DataFrame:
+        if not self.events.exists():
+            return small_frame(self.spark, [], f"file_name string, {EVENTS.toDDL()}")
         return self.events.read().select(F.col(SOURCE).alias("file_name"), *EVENT_COLUMNS)
 
     def _load(self, batch: MicroBatch) -> None:

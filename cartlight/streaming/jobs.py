@@ -22,9 +22,9 @@ from cartlight.sources.tables import Table
 
 @dataclass(frozen=True)
 class MicroBatch:
-    """The `size` cached `rows` of one batch of a flow."""
+    """The `size` cached `rows` of one batch. Its `number` counts within its `checkpoint`."""
 
-    flow: str
+    checkpoint: str
     number: int
     rows: DataFrame
     size: int
@@ -32,7 +32,7 @@ class MicroBatch:
     @property
     def marks(self) -> Marks:
         """Marks that record this batch in a table."""
-        return {f"last batch of {self.flow}": self.number}
+        return {f"last batch of {self.checkpoint}": self.number}
 
     def is_due(self, table: Table) -> bool:
         """Whether the table still needs this batch. An empty batch only serves to create it."""
@@ -86,10 +86,11 @@ class StreamJob(ABC):
     def start(self, stream: DataFrame, every: str | None = None) -> list[StreamingQuery]:
         """Process new input at an interval such as "1 minute", or else just what is there now."""
         trigger = {"processingTime": every} if every else {"availableNow": True}
+        checkpoints = FileSystem(self.spark).qualified(f"{self.folder}/checkpoints")
         return [
             flow.rows.writeStream.outputMode(flow.output_mode)
-            .foreachBatch(partial(_apply_cached, flow))
-            .option("checkpointLocation", f"{self.folder}/checkpoints/{flow.name}")
+            .foreachBatch(partial(_apply_cached, flow, f"{checkpoints}/{flow.name}"))
+            .option("checkpointLocation", f"{checkpoints}/{flow.name}")
             .trigger(**trigger)
             .start()
             for flow in self.flows(stream)
@@ -110,10 +111,10 @@ class StreamJob(ABC):
         return Table(self.spark, f"{self.folder}/{name}", keys)
 
 
-def _apply_cached(flow: Flow, rows: DataFrame, number: int) -> None:
+def _apply_cached(flow: Flow, checkpoint: str, rows: DataFrame, number: int) -> None:
     """Counting runs the batch exactly once, which a stateful query needs to commit its state."""
     rows.persist()
     try:
-        flow.apply(MicroBatch(flow.name, number, rows, rows.count()))
+        flow.apply(MicroBatch(checkpoint, number, rows, rows.count()))
     finally:
         rows.unpersist()

@@ -4,29 +4,39 @@ import os
 
 import pytest
 
-from cartlight.session import open_session
+from cartlight.session import local_session
 from tests import shops
 
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
     """A session far from UTC, with daylight saving inside the data: no result may depend on it."""
-    session = open_session(
-        "cartlight-tests",
-        "local[*]",
-        {
-            "spark.driver.memory": "6g",
+    session = local_session(
+        settings={
             "spark.sql.shuffle.partitions": "8",
             "spark.sql.session.timeZone": "America/St_Johns",
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
-            "spark.ui.showConsoleProgress": "false",
-        },
+        }
     )
     session.sparkContext.setLogLevel("ERROR")
     yield session
     session.stop()
 
 
+@pytest.fixture
+def cluster_like(spark):
+    """Plan as for large tables: no join is broadcast by size and no partitions are merged."""
+    settings = {
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    }
+    for key, value in settings.items():
+        spark.conf.set(key, value)
+    yield
+    for key in settings:
+        spark.conf.unset(key)
+
+
 @pytest.fixture(scope="session")
 def sample_shop():
     """A generated shop with about 40,000 events."""

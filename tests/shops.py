@@ -1,5 +1,6 @@
 """Builders of small shops. Every user, product, brand and note here is made up for the tests."""
 
+import csv
 import random
 from datetime import UTC, datetime, timedelta
 from pathlib import Path
@@ -168,3 +169,17 @@ def _stored_product(draw: random.Random, product: int) -> dict:
         last_updated=at("2019-09-01"),
         staff_note=draw.choice([None, "check stock"]),
     )
+
+
+HEADER = ",".join(schemas.EVENT_COLUMNS)
+
+
+def write_csv(path: Path, events: list[dict], more_lines: tuple[str, ...] = ()) -> str:
+    """Write events as the shop exports them, followed by any raw lines."""
+    with path.open("w", encoding="utf-8", newline="") as file:
+        writer = csv.DictWriter(file, schemas.EVENT_COLUMNS, lineterminator="\n")
+        writer.writeheader()
+        for row in events:
+            writer.writerow({**row, "event_time": f"{row['event_time']:%Y-%m-%d %H:%M:%S} UTC"})
+        file.writelines(f"{line}\n" for line in more_lines)
+    return str(path)
