@@ -14,7 +14,7 @@ from cartlight.functions.events import (
     DAYPARTS,
     PURCHASE,
     TYPE_COUNTS,
-    UNKNOWN,
+    category_name,
     daypart,
     event_points,
     interaction_score,
@@ -110,8 +110,9 @@ def category_preferences(events: DataFrame) -> DataFrame:
 
     The window sees one row per category, so the size of the taxonomy bounds it.
     """
+    category = category_name(F.col("category_id"))
     scores = user_category_counts(events).select(
-        "user_id", _category_name().alias("category"), interaction_score().alias("score")
+        "user_id", category.alias("category"), interaction_score().alias("score")
     )
     user_total = F.sum("score").over(Window.partitionBy("user_id"))
     return scores.withColumn("percent", percent("score", user_total))
@@ -161,7 +162,8 @@ def missing_rfm_scores(documents: DataFrame) -> DataFrame:
 
 def _taste_maps(events: DataFrame) -> DataFrame:
     """Both maps of the document, from one pass over the events."""
-    scores = F.map_from_entries(F.sort_array(F.collect_list(F.struct(_category_name(), "score"))))
+    entry = F.struct(category_name(F.col("category_id")), "score")
+    scores = F.map_from_entries(F.sort_array(F.collect_list(entry)))
     return (
         _with_daypart(events)
         .groupBy("user_id", "category_id")
@@ -191,10 +193,6 @@ def _purchase_days() -> Column:
     return F.count_distinct(F.when(is_type(PURCHASE), utc_date("event_time"))).alias("frequency")
 
 
-def _category_name() -> Column:
-    return F.coalesce(F.col("category_id").cast("string"), F.lit(UNKNOWN))
-
-
 def _with_daypart(events: DataFrame) -> DataFrame:
     return events.withColumn("daypart", daypart("event_time"))
 

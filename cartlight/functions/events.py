@@ -42,6 +42,11 @@ def is_known(column: str) -> Column:
     return F.col(column).isNotNull() & (F.col(column) != UNKNOWN)
 
 
+def category_name(category_id: Column) -> Column:
+    """A category id as exact decimal text, or 'unknown' for null."""
+    return F.coalesce(category_id.cast("string"), F.lit(UNKNOWN))
+
+
 def type_counts() -> list[Column]:
     """Aggregates `view_count`, `cart_count` and `purchase_count` over events."""
     return [F.count_if(is_type(kind)).alias(name) for kind, name in zip(FUNNEL_TYPES, TYPE_COUNTS)]

@@ -1,161 +1,117 @@
-"""Product recommendations from implicit-feedback ALS.
+"""Product recommendations from a mixture model of tastes.
 
-MLlib's own top-k scores every user against every product, and cannot leave out what a user already
-knows. Here products are ordered by the length of their factor vector, because no score can exceed
-the product of the two lengths. The first products give each user a provisional list, and only
-products long enough to beat its last entry are scored after that. The lists are exact.
-"""
+A user picks a category by personal taste, and then a product by its appeal within the category::
+
+    score(user, product) = P(category | user) * P(product | category)
 
-import math
-from dataclasses import dataclass
+Both factors are estimated from the interaction strengths. A user's taste is smoothed towards the
+whole shop's, so a thin history falls back on best sellers and every product has a score.
 
-from pyspark.ml.recommendation import ALS
-from pyspark.sql import Column, DataFrame
+All users rank the products of one category in the same order. A user's best new products are
+therefore near the top of their own categories' lists or of the whole shop's list, and reading just
+those gives exact results at a cost that is linear in the interactions. Matrix factorisation would
+have to score every user against every product.
+"""
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from cartlight.defaults import SEED
 from cartlight.features.interactions import PAIR
-from cartlight.functions.events import FUNNEL_TYPES, event_points, is_type
+from cartlight.functions.events import FUNNEL_TYPES, category_name, event_points, is_type
 from cartlight.operators.joins import salted_join
 from cartlight.operators.ranking import RANK, top_k_per_group, with_positions
-from cartlight.sources.workspace import materialize, small_frame
+from cartlight.sources.workspace import materialize
+
+# Interest is kept in whole hundredths, so that its sums do not depend on row order.
+INTEREST_SCALE = 100
 
-PRODUCTS_PER_SHELF = 32
-PAIRS_PER_ALS_BLOCK = 5_000_000
+# The shop's taste weighs as much as about a dozen viewed products of the user's own.
+SHOP_INTEREST = 10 * INTEREST_SCALE
 
-# Vector lengths are graded in steps of 5%, from e^-20 to e^20.
-_GRADES_PER_E_FOLD, _LAST_GRADE = 20, 400
+PRODUCTS_PER_SHELF = 16
+_WHOLE_SHOP = "whole shop"
+
+
+def product_interests(events: DataFrame) -> DataFrame:
+    """The `interest` of each pair with a positive interaction score, and the product's category.
+
+    Interest is the logarithm of the score, so that obsessive viewing does not drown the rest.
+    """
+    interest = F.rint(INTEREST_SCALE * F.log1p(F.sum(event_points()))).cast("long")
+    return (
+        events.where(is_type(*FUNNEL_TYPES))
+        .groupBy(*PAIR)
+        .agg(interest.alias("interest"), F.max("category_id").alias("category_id"))
+    )
 
 
-@dataclass(frozen=True)
-class Tastes:
-    """Learned `factors` by `user_id` and by `product_id`; a score is their dot product."""
+def recommend_products(
+    events: DataFrame, k: int = 10, shop_interest: int = SHOP_INTEREST
+) -> DataFrame:
+    """For each user, the `k` best-scored products they have shown no interest in, with `rank`.
 
-    users: DataFrame
-    products: DataFrame
-    rank: int
+    A product that has had several categories counts under the highest id.
+    """
+    interests = materialize(product_interests(events))
+    products = interests.groupBy("product_id").agg(
+        F.sum("interest").alias("appeal"), category_name(F.max("category_id")).alias("category")
+    )
+    lists = with_positions(_on_both_lists(products), ["list", F.desc("appeal"), "product_id"], "place")
+    scores = (
+        _read_lists(_tastes(interests, products, lists, k, shop_interest), lists)
+        .groupBy(*PAIR)
+        .agg(F.max("score").alias("score"))
+        .join(interests, list(PAIR), "left_anti")
+    )
+    best = top_k_per_group(scores, ["user_id"], k, by="score", key="product_id")
+    return best.select("user_id", RANK, "product_id", "score")
 
 
-def interaction_strengths(events: DataFrame) -> DataFrame:
-    """The interaction score of each pair for which it is positive, as `strength`."""
-    scored = events.where(is_type(*FUNNEL_TYPES))
-    return scored.groupBy(*PAIR).agg(F.sum(event_points()).alias("strength"))
+def _on_both_lists(df: DataFrame) -> DataFrame:
+    return df.withColumn("list", F.explode(F.array("category", F.lit(_WHOLE_SHOP))))
 
 
-def learn_tastes(
-    strengths: DataFrame,
-    rank: int = 8,
-    iterations: int = 6,
-    regularisation: float = 0.1,
-    confidence: float = 10.0,
-    seed: int = SEED,
-) -> Tastes:
-    """Fit ALS on the logarithm of the strengths, so that obsessive viewing does not dominate.
+def _tastes(
+    interests: DataFrame, products: DataFrame, lists: DataFrame, k: int, shop_interest: int
+) -> DataFrame:
+    """Per user and list: the places to read, and the `factor` that turns appeal into a score.
 
-    ALS takes 32-bit ids, so users and products are numbered first.
+    The places hold `k` new products even if the user knows all the others among them. The shop's
+    list gives only the smoothing share, which is the whole score in an untouched category. The
+    window sees one row per category.
     """
-    users, products = (
-        with_positions(strengths.select(key).distinct(), [key], number)
-        for key, number in (("user_id", "user"), ("product_id", "item"))
+    extents = lists.groupBy("list").agg(
+        F.min("place").alias("first"), F.max("place").alias("end"), F.sum("appeal").alias("total")
     )
-    ratings = materialize(
-        salted_join(salted_join(strengths, users, ["user_id"]), products, ["product_id"]).select(
-            F.col("user").cast("int"), F.col("item").cast("int"), F.log1p("strength").alias("rating")
-        )
+    own_lists = materialize(
+        _on_both_lists(salted_join(interests, products, ["product_id"]))
+        .groupBy("user_id", "list")
+        .agg(F.sum("interest").alias("interest"), F.count("*").alias("known"))
+        .withColumn("user_total", F.max("interest").over(Window.partitionBy("user_id")))
     )
-    cores = strengths.sparkSession.sparkContext.defaultParallelism
-    blocks = max(min(cores, 64), math.ceil(ratings.count() / PAIRS_PER_ALS_BLOCK))
-    model = ALS(
-        implicitPrefs=True,
-        rank=rank,
-        maxIter=iterations,
-        regParam=regularisation,
-        alpha=confidence,
-        seed=seed,
-        numUserBlocks=blocks,
-        numItemBlocks=blocks,
-    ).fit(ratings)
-    return Tastes(
-        materialize(model.userFactors.toDF("user", "factors").join(users, "user").drop("user")),
-        materialize(model.itemFactors.toDF("item", "factors").join(products, "item").drop("item")),
-        rank,
+    personal = F.when(F.col("list") == _WHOLE_SHOP, 0).otherwise(F.col("interest") / F.col("total"))
+    shared = shop_interest / interests.agg(F.sum("interest")).scalar()
+    return salted_join(own_lists, extents, ["list"]).select(
+        "user_id",
+        "first",
+        F.least("end", F.col("first") + F.col("known") + (k - 1)).alias("last"),
+        ((personal + shared) / (F.col("user_total") + shop_interest)).alias("factor"),
     )
 
 
-def best_new_products(
-    tastes: Tastes, known: DataFrame, k: int = 10, shelf_size: int = PRODUCTS_PER_SHELF
-) -> DataFrame:
-    """Each user's `k` best-scored products outside the `known` pairs, with `rank` and `score`."""
-
-    def dot(left: str, right: str) -> Column:
-        return sum(F.col(left)[i].cast("double") * F.col(right)[i] for i in range(tastes.rank))
-
-    length = F.sqrt(dot("factors", "factors"))
-    by_length = [F.desc("length"), "product_id"]
-    shelves = materialize(
-        with_positions(tastes.products.withColumn("length", length), by_length, "position")
-        .groupBy(F.ceil(F.col("position") / shelf_size).alias("shelf"))
-        .agg(
-            F.collect_list(F.struct("product_id", F.col("factors").alias("offered"))).alias("products"),
-            _grade(F.max("length")).alias("grade"),
-        )
+def _read_lists(tastes: DataFrame, lists: DataFrame) -> DataFrame:
+    """Score the wanted places. They are fetched a shelf at a time, which keeps the join small."""
+
+    def shelf(place: str) -> Column:
+        return F.floor(F.col(place) / PRODUCTS_PER_SHELF)
+
+    shelves = lists.groupBy(shelf("place").alias("shelf")).agg(
+        F.collect_list(F.struct("place", "product_id", "appeal")).alias("products")
     )
-    known = known.select(*PAIR)
-
-    def offers(users: DataFrame, first: Column, last: Column) -> DataFrame:
-        """Scores of the new products on these shelves that reach the user's `bar`."""
-        visits = users.where(first <= last).withColumn("shelf", F.explode(F.sequence(first, last)))
-        return (
-            salted_join(visits.select("user_id", "factors", "bar", "shelf"), shelves, ["shelf"])
-            .select("user_id", "factors", "bar", F.inline("products"))
-            .withColumn("score", dot("factors", "offered"))
-            .where(F.col("score") >= F.col("bar"))
-            .select(*PAIR, "score")
-            .join(known, list(PAIR), "left_anti")
-        )
-
-    def best(scores: DataFrame) -> DataFrame:
-        return top_k_per_group(scores, ["user_id"], k, by="score", key="product_id")
-
-    # Enough shelves to hold k new products even if the user knows all the others on them.
-    browsed = F.ceil((F.coalesce("count", F.lit(0)) + k) / shelf_size)
-    users = tastes.users.join(known.groupBy("user_id").count(), "user_id", "left")
-    users = materialize(users.select("user_id", "factors", browsed.alias("browsed")))
-    undemanding = users.withColumn("bar", F.lit(-math.inf))
-    provisional = materialize(best(offers(undemanding, F.lit(1), F.col("browsed"))))
-
-    bars = provisional.where(F.col(RANK) == k).select("user_id", F.col("score").alias("bar"))
-    shortest = F.coalesce(F.try_divide("bar", length), F.lit(math.inf))
-    hopeful = (
-        users.join(bars, "user_id")
-        .withColumn("grade", _grade(shortest))
-        .join(F.broadcast(_last_shelf_by_grade(shelves)), "grade")
+    wanted = materialize(tastes).withColumn("shelf", F.explode(F.sequence(shelf("first"), shelf("last"))))
+    return (
+        salted_join(wanted, shelves, ["shelf"])
+        .select("user_id", "first", "last", "factor", F.inline("products"))
+        .where(F.col("place").between(F.col("first"), F.col("last")))
+        .select(*PAIR, (F.col("factor") * F.col("appeal")).alias("score"))
     )
-    challengers = offers(hopeful, F.col("browsed") + 1, F.col("last_shelf"))
-    lists = best(provisional.drop(RANK).unionByName(challengers))
-    return lists.select("user_id", RANK, "product_id", "score")
-
-
-def recommend_products(events: DataFrame, k: int = 10) -> DataFrame:
-    """Learn from all the given events, and recommend `k` new products to every user."""
-    strengths = materialize(interaction_strengths(events))
-    if strengths.isEmpty():
-        schema = "user_id long, rank int, product_id long, score double"
-        return small_frame(events.sparkSession, [], schema)
-    return best_new_products(learn_tastes(strengths), strengths, k)
-
-
-def _grade(length: Column) -> Column:
-    """A whole number that never falls as the length grows; the lowest for lengths up to 0."""
-    scaled = F.greatest(F.log(length) * _GRADES_PER_E_FOLD, F.lit(-_LAST_GRADE))
-    return F.floor(F.least(scaled, F.lit(_LAST_GRADE)))
-
-
-def _last_shelf_by_grade(shelves: DataFrame) -> DataFrame:
-    """For each of the 801 grades, the last shelf that holds a product of that grade or higher."""
-    last_of = dict(shelves.groupBy("grade").agg(F.max("shelf")).collect())
-    rows, last = [], 0
-    for grade in range(_LAST_GRADE, -_LAST_GRADE - 1, -1):
-        last = last_of.get(grade, last)
-        rows.append((grade, last))
-    return small_frame(shelves.sparkSession, rows, "grade long, last_shelf long")

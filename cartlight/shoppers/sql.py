@@ -2,6 +2,7 @@
 
 from cartlight.features.sql import STORED_USER_SUMMARY, USER_RFM_SEGMENTS
 from cartlight.functions.sql import (
+    AS_OF,
     BUYERS,
     DAY,
     PURCHASES,
@@ -130,3 +131,23 @@ ALL_ALIKE_USERS = f"""
            count(*) / (any_value(a.n + b.n) - count(*)) AS jaccard
     FROM sets a JOIN sets b USING (product_id)
     WHERE a.user_id <> b.user_id GROUP BY 1, 2 HAVING jaccard >= 0.4"""
+
+ALL_RECOMMENDATION_SCORES = f"""
+    WITH pairs AS (
+        SELECT user_id, product_id, round(100 * ln(1 + {SCORE})) AS interest,
+               max(max(category_id)) OVER (PARTITION BY product_id) AS category
+        FROM {RECENT_EVENTS}
+        WHERE event_time <= {AS_OF} AND event_type IN ('view', 'cart', 'purchase') GROUP BY 1, 2),
+    products AS (
+        SELECT product_id, category,
+               sum(interest) / sum(sum(interest)) OVER (PARTITION BY category) AS in_category,
+               sum(sum(interest)) OVER (PARTITION BY category) / sum(sum(interest)) OVER ()
+                   AS shop_taste
+        FROM pairs GROUP BY 1, 2),
+    tastes AS (SELECT user_id, category, sum(interest) AS own FROM pairs GROUP BY 1, 2)
+    SELECT u.user_id, p.product_id,
+           (coalesce(own, 0) + 1000 * shop_taste) / (total + 1000) * in_category AS score
+    FROM (SELECT user_id, sum(interest) AS total FROM pairs GROUP BY 1) u
+    CROSS JOIN products p
+    LEFT JOIN tastes t ON t.user_id = u.user_id AND t.category IS NOT DISTINCT FROM p.category
+    ANTI JOIN pairs known ON known.user_id = u.user_id AND known.product_id = p.product_id"""

@@ -9,14 +9,12 @@ import pytest
 
 from cartlight.catalogue.queries import product_walk_rank
 from cartlight.features.sql import USER_METRICS, USER_RFM_SEGMENTS
-from cartlight.functions.sql import AS_OF, RECENT_EVENTS
+from cartlight.functions.sql import AS_OF, RECENT_EVENTS, top
 from cartlight.shoppers import queries
 from cartlight.shoppers.clusters import MEASURES, behaviour_clusters, cluster_centres
 from cartlight.shoppers.lookalikes import similar_users
-from cartlight.shoppers.recommendations import Tastes, best_new_products
-from cartlight.shoppers.sql import ALL_ALIKE_USERS
-from cartlight.sources.workspace import small_frame
-from tests.compare import assert_matches_sql, assert_same_rows, rows, sql_rows
+from cartlight.shoppers.sql import ALL_ALIKE_USERS, ALL_RECOMMENDATION_SCORES
+from tests.compare import assert_matches_sql, rows, sql_rows
 from tests.shops import event, frame
 
 TRAINING_PAIRS = f"""
@@ -86,7 +84,7 @@ def test_everyone_gets_ten_new_products_or_all_that_are_left(spark, any_shop):
         assert own.score.is_monotonic_decreasing and own.product_id.is_unique
 
 
-def test_recommendations_predict_later_interest(spark, large_shop):
+def test_recommendations_beat_best_sellers_on_later_events(spark, large_shop):
     known, later, offered = defaultdict(set), defaultdict(set), defaultdict(set)
     for user, product in sql_rows(large_shop, TRAINING_PAIRS):
         known[user].add(product)
@@ -103,29 +101,19 @@ def test_recommendations_predict_later_interest(spark, large_shop):
     hits, best_seller_hits = (
         sum(not later[user].isdisjoint(lists[user]) for user in later) for lists in (offered, best_sellers)
     )
-    assert len(later) >= 300 and hits >= 0.7 * best_seller_hits
+    assert len(later) >= 300 and hits > best_seller_hits
 
 
 @pytest.mark.usefixtures("cluster_like")
-def test_pruned_retrieval_equals_scoring_everything(spark):
-    """With a user whose scores are all negative, and users who know most or all products."""
-    draw = np.random.default_rng(1)
-    products = np.abs(draw.normal(size=(120, 3)) * draw.lognormal(size=(120, 1))).astype(np.float32)
-    users = np.vstack([draw.normal(size=(20, 3)), [[-1, -1, -1]]]).astype(np.float32)
-    known = {(0, p) for p in range(120)} | {(1, p) for p in range(117)} | {(2, p) for p in range(60)}
-    scores = users.astype(float) @ products.astype(float).T
-    expected = [
-        (user, rank, int(product), float(own[product]))
-        for user, own in enumerate(scores)
-        for rank, product in enumerate([p for p in np.argsort(-own) if (user, p) not in known][:5], 1)
-    ]
-    tastes = Tastes(
-        small_frame(spark, enumerate(users.tolist()), "user_id long, factors array<float>"),
-        small_frame(spark, enumerate(products.tolist()), "product_id long, factors array<float>"),
-        rank=3,
-    )
-    pairs = small_frame(spark, known, "user_id long, product_id long")
-    assert_same_rows(rows(best_new_products(tastes, pairs, k=5, shelf_size=4)), expected)
+def test_reading_list_heads_equals_scoring_every_product(spark, any_shop):
+    result = queries.recommend_products(spark, any_shop)
+    best = f"""SELECT user_id, rank, score
+               FROM ({top(ALL_RECOMMENDATION_SCORES, "score DESC", 10, group="user_id")})"""
+    assert_matches_sql(result.drop("product_id"), any_shop, best)
+    wrongly_scored = f"""FROM offered ANTI JOIN ({ALL_RECOMMENDATION_SCORES}) x
+        ON (x.user_id, x.product_id) = (offered.user_id, offered.product_id)
+        AND abs(x.score / offered.score - 1) < 1e-12"""
+    assert sql_rows(any_shop, wrongly_scored, offered=result) == []
 
 
 def test_walk_ranks_equal_the_solved_system(spark, any_shop):

@@ -5,7 +5,6 @@ from contextlib import suppress
 
 import pytest
 from pyspark.errors import StreamingQueryException
-from pyspark.sql import functions as F
 
 from cartlight.features.store import FeatureStore
 from cartlight.functions.sql import CUTOFF
