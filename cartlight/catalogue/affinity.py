@@ -1,6 +1,6 @@
 """How products relate to each other through baskets, shared audiences and browsing paths."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cartlight.defaults import SHARED_ACCOUNT_EVENTS
@@ -10,7 +10,7 @@ from cartlight.operators.cooccurrence import recurring_pairs
 from cartlight.operators.graphs import page_rank
 from cartlight.operators.joins import salted_join
 from cartlight.operators.ranking import top_k_per_group
-from cartlight.operators.timeline import look_back
+from cartlight.operators.timeline import Timelines
 from cartlight.sources.workspace import materialize
 
 # Two users may share a session token, so a session is identified by both.
@@ -45,25 +45,23 @@ def similar_products(
     A neighbour needs two users in common. Shared and automated accounts say nothing about one
     person's taste and are left out.
     """
-    pairs = materialize(pair_totals(events).select(*PAIR, "total_events", interaction_score().alias("score")))
+    scored = pair_totals(events).withColumn("score", interaction_score())
+    scored = materialize(scored.select(*PAIR, "total_events", "score"))
     people = (
-        pairs.groupBy("user_id")
+        scored.groupBy("user_id")
         .agg(F.sum("total_events").alias("events"))
         .where(F.col("events") < shared_account_events)
     )
-    scores = materialize(
-        salted_join(pairs.where(F.col("score") > 0), people, ["user_id"], "left_semi").drop("total_events")
-    )
+    positive = scored.where(F.col("score") > 0).drop("total_events")
+    scores = materialize(salted_join(positive, people, ["user_id"], "left_semi"))
     lengths = scores.groupBy("product_id").agg(F.sqrt(F.sum(F.col("score") ** 2)).alias("length"))
+    pairs = _with_both(recurring_pairs(scores, ["user_id"], "product_id", "score"), lengths)
 
-    directions = F.array(
-        *(
-            F.struct(F.col(one).alias("product_id"), F.col(other).alias("similar_product_id"))
-            for one, other in (("item_a", "item_b"), ("item_b", "item_a"))
-        )
-    )
-    neighbours = _with_both(recurring_pairs(scores, ["user_id"], "product_id", "score"), lengths).select(
-        F.inline(directions),
+    def direction(one: str, other: str) -> Column:
+        return F.struct(F.col(one).alias("product_id"), F.col(other).alias("similar_product_id"))
+
+    neighbours = pairs.select(
+        F.inline(F.array(direction("item_a", "item_b"), direction("item_b", "item_a"))),
         F.col("shared").alias("common_users"),
         (F.col("dot") / (F.col("length_a") * F.col("length_b"))).alias("similarity"),
     )
@@ -75,10 +73,10 @@ def similar_products(
 def product_walk_rank(events: DataFrame, damping: float = 0.85) -> DataFrame:
     """PageRank of the viewed products over the steps from one view of a session to the next."""
     views = _in_sessions(events, VIEW)
-    order = ["event_time", "product_id"]
-    steps = look_back(views.select(*SESSION, *order).distinct(), SESSION, order, {"source": "product_id"})
     links = (
-        steps.where(F.col("source") != F.col("product_id"))
+        Timelines(views, SESSION, ["event_time", "product_id"])
+        .look_back({"source": "product_id"})
+        .where(F.col("source") != F.col("product_id"))
         .groupBy("source", F.col("product_id").alias("target"))
         .agg(F.count("*").alias("weight"))
     )
@@ -94,5 +92,6 @@ def _with_both(pairs: DataFrame, per_product: DataFrame) -> DataFrame:
     """Add a table of one value per product to both ends of each pair."""
     pairs, (_, value) = materialize(pairs), per_product.columns
     for end in "ab":
-        pairs = salted_join(pairs, per_product.toDF(f"item_{end}", f"{value}_{end}"), [f"item_{end}"])
+        item = f"item_{end}"
+        pairs = salted_join(pairs, per_product.toDF(item, f"{value}_{end}"), [item])
     return pairs

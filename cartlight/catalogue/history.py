@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from cartlight.functions.events import UNKNOWN, is_known
 from cartlight.operators.joins import salted_join
-from cartlight.operators.timeline import look_ahead, look_back
+from cartlight.operators.timeline import Timelines
 from cartlight.sources.workspace import materialize
 
 _PRODUCT, _TIME = ["product_id"], ["event_time"]
@@ -27,12 +27,11 @@ def fill_unknown_attributes(
     latest = {f"_latest_{name}": name for name in attributes}
     complete = reduce(and_, map(is_known, attributes))
 
-    moments = events.groupBy(*_PRODUCT, *_TIME).agg(
-        *(F.min(value).alias(name) for name, value in known.items()),
-        F.bool_and(complete).alias("_complete"),
-    )
+    facts = events.withColumns({**known, "_complete": complete})
+    merge = {**dict.fromkeys(attributes, F.min), "_complete": F.bool_and}
     gaps = (
-        look_back(moments, _PRODUCT, _TIME, latest, include_current=True)
+        Timelines(facts, _PRODUCT, _TIME, merge)
+        .look_back(latest, include_current=True)
         .where(~F.col("_complete"))
         .select(*_PRODUCT, *_TIME, *latest)
     )
@@ -48,13 +47,14 @@ def product_price_history(events: DataFrame) -> DataFrame:
     Only positive prices count, and the lowest one at an instant. `valid_to` is the start of the
     next period, and null for the current one.
     """
-    quotes = (
-        events.where(F.col("price") > 0).groupBy(*_PRODUCT, *_TIME).agg(F.min("price").alias("price"))
-    )
     changes = materialize(
-        look_back(quotes, _PRODUCT, _TIME, {"previous_price": "price"})
+        Timelines(events.where(F.col("price") > 0), _PRODUCT, _TIME, {"price": F.min})
+        .look_back({"previous_price": "price"})
         .where(~F.col("price").eqNullSafe(F.col("previous_price")))
         .withColumnRenamed("event_time", "valid_from")
     )
-    periods = look_ahead(changes, _PRODUCT, ["valid_from"], {"valid_to": "valid_from"})
-    return periods.select("product_id", "valid_from", "valid_to", "price", "previous_price")
+    return (
+        Timelines(changes, _PRODUCT, ["valid_from"], {"price": F.min, "previous_price": F.min})
+        .look_ahead({"valid_to": "valid_from"})
+        .select("product_id", "valid_from", "valid_to", "price", "previous_price")
+    )

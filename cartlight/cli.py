@@ -54,7 +54,7 @@ ARGUMENTS = {
     "--max-depth": dict(type=int, default=DEFAULT_FOREST.max_depth, help="depth of its trees"),
     "--synthetic-labels": dict(action="store_true", help="invent positives if there are none"),
     "--stages": dict(nargs="+", choices=STAGES, default=STAGES, help="stages to run"),
-    "--every": dict(help="keep running at this interval, such as '1 minute'; else catch up and stop"),
+    "--every": dict(help="interval such as '1 minute'; without it, catch up and stop"),
 }
 
 Handler = Callable[[SparkSession, argparse.Namespace], int | None]
@@ -92,7 +92,9 @@ def _features(spark, args):
     build_features(spark, args.events, args.store, args.output, *dates).show()
 
 
-@command("predict", "--store --events --output --horizon-days --synthetic-labels --trees --max-depth")
+@command(
+    "predict", "--store --events --output --horizon-days --synthetic-labels --trees --max-depth"
+)
 def _predict(spark, args):
     """Label the stored users by their recency, train on them and rank them."""
     users, labelling = f"{args.store}/{USERS}", (args.horizon_days, args.synthetic_labels)

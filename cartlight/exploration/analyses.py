@@ -69,7 +69,8 @@ def user_activity_distribution(
     """How many `users` have each `event_count` under `below`, and that count's histogram `bin`."""
     counts = user_activity(events, below).groupBy("event_count").agg(F.count("*").alias("users"))
     span = value_range(counts, "event_count").scalar()
-    return counts.withColumn("bin", bin_index(F.col("event_count"), span["low"], span["high"], bins))
+    index = bin_index(F.col("event_count"), span["low"], span["high"], bins)
+    return counts.withColumn("bin", index)
 
 
 def hourly_volume(events: DataFrame) -> DataFrame:

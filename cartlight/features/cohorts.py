@@ -1,5 +1,7 @@
 """Cutting users or products into consecutive id ranges that can be processed on their own."""
 
+import math
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -9,6 +11,9 @@ from cartlight.sources.tables import Table
 
 COHORT_SIZE = 10_000
 
+# Up to this many cohorts, their first ids go to every task, which spares the events a join.
+MAX_SEARCHED_COHORTS = 200_000
+
 
 def id_cohorts(events: DataFrame, key: str = "user_id", size: int = COHORT_SIZE) -> DataFrame:
     """Each id's `position` in ascending order, its `cohort` from 0, and its number of `events`."""
@@ -29,7 +34,11 @@ def write_cohorts(
 ) -> DataFrame:
     """Write all events with one folder per cohort, and return the `id_cohorts`."""
     cohorts = id_cohorts(events, key, size)
-    assigned = salted_join(events, cohorts.select(key, "cohort"), [key])
+    count = math.ceil(cohorts.count() / size)
+    if count <= MAX_SEARCHED_COHORTS:
+        assigned = _search_cohorts(events, cohorts, key, count)
+    else:
+        assigned = salted_join(events, cohorts.select(key, "cohort"), [key])
     table = Table(events.sparkSession, path, partition_by=["cohort"])
     table.replace(assigned.select(*events.columns, "cohort"))
     return cohorts
@@ -38,3 +47,15 @@ def write_cohorts(
 def read_cohort(spark: SparkSession, path: str, cohort: int) -> DataFrame:
     """The events of one cohort. The other cohorts' files are not opened."""
     return Table(spark, path).read().where(F.col("cohort") == cohort).drop("cohort")
+
+
+def _search_cohorts(events: DataFrame, cohorts: DataFrame, key: str, count: int) -> DataFrame:
+    """Add each event's `cohort` by binary search among the first ids of the `count` cohorts."""
+    starts = cohorts.groupBy("cohort").agg(F.min(key).alias("first"))
+    first_ids = starts.agg(F.sort_array(F.collect_list("first"))).scalar()
+    cohort = F.col("cohort")
+    events = events.withColumn("cohort", F.lit(0).cast("long"))
+    for bit in reversed(range(count.bit_length())):
+        is_further = F.get(first_ids, (cohort + 2**bit).cast("int")) <= F.col(key)
+        events = events.withColumn("cohort", F.when(is_further, cohort + 2**bit).otherwise(cohort))
+    return events

@@ -27,7 +27,8 @@ def product_demand(events: DataFrame) -> DataFrame:
 
 def product_stats(pairs: DataFrame) -> DataFrame:
     """Per product, from `pair_totals`: type counts, `unique_users` and conversion rates."""
-    stats = pairs.groupBy("product_id").agg(*summed(*TYPE_COUNTS), F.count("*").alias("unique_users"))
+    audience = F.count("*").alias("unique_users")
+    stats = pairs.groupBy("product_id").agg(*summed(*TYPE_COUNTS), audience)
     return conversion_rates(stats, *PRODUCT_RATES)
 
 

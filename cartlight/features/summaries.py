@@ -81,7 +81,8 @@ def category_price_box(products: DataFrame, k: int = 8) -> DataFrame:
     beyond them are outliers. Both broadcast tables have at most `k` rows.
     """
     products = materialize(products.select("category_code", "price"))
-    members = products.join(F.broadcast(largest_categories(products, k).drop(RANK)), "category_code")
+    largest = largest_categories(products, k).drop(RANK)
+    members = products.join(F.broadcast(largest), "category_code")
     boxes = exact_quantiles(members, ["category_code"], "price", QUARTILES)
 
     price, reach = F.col("price"), WHISKER_REACH * (F.col("q3") - F.col("q1"))

@@ -8,7 +8,7 @@ therefore generates no pairs at all. Large groups that do overlap are tiled over
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cartlight.operators.joins import salted_join
@@ -31,7 +31,8 @@ def recurring_pairs(
     `memberships` has one row per group and item. It is read several times, so pass a checkpoint.
     """
     sizes = memberships.groupBy(*group).agg(F.count("*").alias("size")).where(F.col("size") > 1)
-    ranked = salted_join(memberships, with_positions(sizes, ["size", *group], "group"), group).select(
+    by_size = with_positions(sizes, ["size", *group], "group")
+    ranked = salted_join(memberships, by_size, group).select(
         "group",
         F.ceil(F.col("size") / tile_items).cast("int").alias("tiles"),
         F.col(item).alias("item"),
@@ -55,7 +56,7 @@ def recurring_pairs(
 def _pair_up(members: DataFrame) -> DataFrame:
     carried = ("item", "largest", "weight_in_largest")
 
-    def side(suffix: str, tile) -> DataFrame:
+    def side(suffix: str, tile: Column) -> DataFrame:
         columns = (F.col(name).alias(f"{name}_{suffix}") for name in (*carried, "weight"))
         return members.select("group", tile.alias("tile"), *columns)
 
@@ -65,7 +66,10 @@ def _pair_up(members: DataFrame) -> DataFrame:
         left.join(right, ["group", "tile"])
         .where(F.col("item_a") < F.col("item_b"))
         .groupBy(*(f"{name}_{suffix}" for name in carried for suffix in "ab"))
-        .agg(F.count("*").alias("shared"), F.sum(F.col("weight_a") * F.col("weight_b")).alias("dot"))
+        .agg(
+            F.count("*").alias("shared"),
+            F.sum(F.col("weight_a") * F.col("weight_b")).alias("dot"),
+        )
     )
 
 
@@ -73,7 +77,7 @@ def _add_largest_group(candidates: DataFrame, members: DataFrame) -> DataFrame:
     """Of the two groups that were sat out, only the smaller can hold both items."""
     a_is_smaller = F.col("largest_a") <= F.col("largest_b")
 
-    def either(if_a: str, if_b: str):
+    def either(if_a: str, if_b: str) -> Column:
         return F.when(a_is_smaller, F.col(if_a)).otherwise(F.col(if_b))
 
     extra = either("weight_in_largest_a", "weight_in_largest_b") * F.col("weight")

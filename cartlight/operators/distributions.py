@@ -70,13 +70,14 @@ def density_curve(df: DataFrame, column: str, points: int = 200) -> DataFrame:
 
     x = low + F.col("point") * (high - low) / (points - 1)
     distance = (x - value) / bandwidth
+    kernel = F.when(low < high, F.exp(-distance * distance / 2))
     density = F.col("mass") / (size * bandwidth * math.sqrt(2 * math.pi))
     return (
         values.groupBy(value)
         .count()
         .withColumn("point", F.explode(F.sequence(F.lit(0), F.lit(points - 1))))
         .groupBy("point")
-        .agg(F.sum(F.when(low < high, F.col("count") * F.exp(-distance * distance / 2))).alias("mass"))
+        .agg(F.sum(F.col("count") * kernel).alias("mass"))
         .where(F.col("mass").isNotNull())
         .select(
             "point",

@@ -3,25 +3,26 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cartlight.functions.numbers import total
 from cartlight.operators.joins import ROWS_PER_LANE, salted_join
-from cartlight.sources.workspace import materialize
+from cartlight.sources.workspace import materialize, materialize_as_table
 
 STEPS_PER_CHECKPOINT = 5
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
-    """Each `node` that a two-column edge list links to another, with its lowest node as `component`.
+    """Each `node` that a two-column edge list links to another, and the lowest of its `component`.
 
     Alternates the large-star and small-star steps of Kiveris et al., "Connected Components in
     MapReduce and Beyond" (2014). The number of edges never grows, and the number of passes grows
     with the logarithm of a chain's length.
     """
-    links = materialize(_downhill(edges))
+    links = materialize_as_table(_downhill(edges))
     while not _are_stars(links):
-        links = materialize(_small_star(materialize(_large_star(links))))
-    return (
-        links.select(F.explode(F.array("high", "low")).alias("node"), F.col("low").alias("component"))
-    ).distinct()
+        for step in (_large_star, _small_star):
+            links = materialize_as_table(_downhill(step(links)))
+    node = F.explode(F.array("high", "low")).alias("node")
+    return links.select(node, F.col("low").alias("component")).distinct()
 
 
 def page_rank(
@@ -37,69 +38,83 @@ def page_rank(
     probability `damping`; otherwise, and from a dead end, it jumps to any node. Every score is
     within the relative `tolerance` of its limit.
     """
-    edges = materialize(edges)
-    outgoing = edges.groupBy(F.col("source").alias("node")).agg(
+    if not 0 < damping < 1:
+        raise ValueError("The walk converges only for a damping between 0 and 1")
+    edges = materialize(edges.withColumnRenamed("source", "node"))
+    incoming = edges.groupBy(F.col("target").alias("node")).agg(F.sum("weight").alias("in_weight"))
+    outgoing = edges.groupBy("node").agg(
         F.sum("weight").alias("out_weight"),
         F.ceil(F.count("*") / edges_per_lane).cast("int").alias("lanes"),
     )
-    incoming = edges.groupBy(F.col("target").alias("node")).agg(F.sum("weight").alias("in_weight"))
-    nodes = materialize(nodes.join(incoming, "node", "left").join(outgoing, "node", "left"))
+    nodes = materialize(
+        nodes.join(incoming, "node", "left")
+        .join(outgoing, "node", "left")
+        .fillna({"in_weight": 0, "out_weight": 0, "lanes": 1})
+    )
+    most_lanes, mean_weight = nodes.agg(F.max("lanes"), F.avg("in_weight")).first()
 
-    # Partitioned and sorted once, so that each step shuffles only the scores. A hub's edges are
-    # dealt into lanes.
+    # The moves are partitioned and sorted once, so that each step shuffles only the scores. Only
+    # if some hub has too many edges for one task are they dealt into lanes.
+    keys = ["node"] if most_lanes == 1 else ["node", "lane"]
     moves = (
-        salted_join(edges.withColumnRenamed("source", "node"), nodes, ["node"])
-        .select(
-            "node",
-            F.pmod(F.hash("target"), F.col("lanes")).alias("lane"),
-            "target",
-            (damping * F.col("weight") / F.col("out_weight")).alias("chance"),
-        )
-        .repartition("node", "lane")
-        .sortWithinPartitions("node", "lane")
+        salted_join(edges, nodes, ["node"])
+        .withColumn("lane", F.pmod(F.hash("target"), F.col("lanes")))
+        .select(*keys, "target", (damping * F.col("weight") / F.col("out_weight")).alias("chance"))
+        .repartition(*keys)
+        .sortWithinPartitions(*keys)
         .persist()
     )
+    first_guess = 1 - damping + damping * F.col("in_weight") / (mean_weight or 1)
+    start = nodes.select("node", "lanes", first_guess.alias("visits"))
     try:
-        scores = _visiting_shares(nodes.select("node", "lanes"), moves, tolerance)
+        scores = _visiting_shares(start, moves, 1 - damping, tolerance)
     finally:
         moves.unpersist()
-    return nodes.drop("lanes").fillna(0, ["in_weight", "out_weight"]).join(scores, "node")
+    return nodes.drop("lanes").join(scores, "node")
 
 
-def _visiting_shares(nodes: DataFrame, moves: DataFrame, tolerance: float) -> DataFrame:
+def _visiting_shares(
+    state: DataFrame, moves: DataFrame, jump: float, tolerance: float
+) -> DataFrame:
     """Solve `visits = jump + moves * visits`, whose solution is the scores up to a factor.
 
-    Jumps are uniform, so dead ends need no term of their own. If one more step would change no
-    node by over r times `jump`, every node is within a share r of its limit, and within 2r after
-    normalising. Between checkpoints `jump` is set to what keeps the total steady, which removes
-    the slowest part of the error.
+    Jumps are uniform, so dead ends need no term of their own, and any `jump` gives the same
+    shares. It is reset now and then to what keeps the total steady, which removes the slowest
+    part of the error. If a step changes no node by over r times `jump`, every node is within a
+    share r of its limit, and within about 2r after normalising.
     """
-    state, jump = nodes.withColumn("visits", F.lit(1.0)), 0.5
-    change = F.col("visits") - F.col("previous")
+    nodes, change = state.drop("visits"), F.col("visits") - F.col("previous")
     while True:
         for _ in range(STEPS_PER_CHECKPOINT - 1):
             state = _step(state, nodes, moves, jump)
-        before = materialize(state)
-        state = materialize(_step(before, before.withColumnRenamed("visits", "previous"), moves, jump))
-        largest, mean, visits = state.agg(F.max(F.abs(change)), F.avg(change), F.sum("visits")).first()
-        if largest is None or largest <= jump * tolerance / (2 + tolerance):
-            return state.select("node", (F.col("visits") / (visits or 1)).alias("score"))
+        state = materialize(state)
+        previous = state.withColumnRenamed("visits", "previous")
+        state = materialize(_step(state, previous, moves, jump))
+
+        changes = state.agg(F.min(change), F.avg(change), F.max(change))
+        lowest, mean, highest = changes.fillna(0).first()
+        if max(highest - mean, mean - lowest) <= (jump - mean) * tolerance / (2 + tolerance):
+            everyone = state.agg(F.sum("previous")).scalar()
+            return state.select("node", (F.col("previous") / everyone).alias("score"))
         jump -= mean
 
 
 def _step(state: DataFrame, nodes: DataFrame, moves: DataFrame, jump: float) -> DataFrame:
     """One step of the walk. The other columns of `nodes` ride along."""
-    lane = F.explode(F.sequence(F.lit(0), F.col("lanes") - 1)).alias("lane")
-    arrivals = moves.hint("merge").join(state.select("node", lane, "visits"), ["node", "lane"]).select(
-        F.col("target").alias("node"), (F.col("visits") * F.col("chance")).alias("visits")
+    keys = ["node"]
+    if "lane" in moves.columns:
+        keys.append("lane")
+        state = state.withColumn("lane", F.explode(F.sequence(F.lit(0), F.col("lanes") - 1)))
+    arrivals = (
+        moves.hint("merge")
+        .join(state, keys)
+        .select(F.col("target").alias("node"), (F.col("visits") * F.col("chance")).alias("visits"))
     )
+    riders = (F.max(name).alias(name) for name in nodes.columns if name != "node")
     return (
         arrivals.unionByName(nodes, allowMissingColumns=True)
         .groupBy("node")
-        .agg(
-            (F.coalesce(F.sum("visits"), F.lit(0.0)) + jump).alias("visits"),
-            *(F.max(name).alias(name) for name in nodes.columns if name != "node"),
-        )
+        .agg((total("visits") + jump).alias("visits"), *riders)
     )
 
 
@@ -113,20 +128,23 @@ def _downhill(edges: DataFrame) -> DataFrame:
 def _large_star(links: DataFrame) -> DataFrame:
     """Link each node's higher neighbours to the lowest of the node and its neighbours."""
     lowest = links.groupBy("high").agg(F.min("low")).toDF("low", "lowest")
-    return _downhill(
-        salted_join(links, lowest, ["low"], "left").select("high", F.coalesce("lowest", "low").alias("to"))
-    )
+    hub = F.coalesce("lowest", "low").alias("hub")
+    return salted_join(links, lowest, ["low"], "left").select("high", hub)
 
 
 def _small_star(links: DataFrame) -> DataFrame:
     """Link each node and its lower neighbours to the lowest of them."""
-    lowest = links.groupBy("high").agg(F.min("low").alias("lowest"))
-    moved = F.when(F.col("low") == F.col("lowest"), F.col("high")).otherwise(F.col("low"))
-    return _downhill(salted_join(links, lowest, ["high"]).select(moved.alias("from"), "lowest"))
+    lowest = links.groupBy("high").agg(F.min("low").alias("hub"))
+    spoke = F.when(F.col("low") == F.col("hub"), F.col("high")).otherwise(F.col("low"))
+    return salted_join(links, lowest, ["high"]).select(spoke.alias("spoke"), "hub")
 
 
 def _are_stars(links: DataFrame) -> bool:
     """Whether every node that links downhill has no other link at all."""
-    ends = links.select(F.posexplode(F.array("low", "high")).alias("is_high", "node"))
-    degrees = ends.groupBy("node").agg(F.max("is_high").alias("is_high"), F.count("*").alias("links"))
-    return degrees.where((F.col("is_high") == 1) & (F.col("links") > 1)).isEmpty()
+    return (
+        links.select(F.posexplode(F.array("low", "high")).alias("is_high", "node"))
+        .groupBy("node")
+        .agg(F.max("is_high").alias("is_high"), F.count("*").alias("links"))
+        .where((F.col("is_high") == 1) & (F.col("links") > 1))
+        .isEmpty()
+    )

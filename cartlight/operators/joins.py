@@ -1,4 +1,4 @@
-"""Joins that stay balanced when one key holds a large share of the rows."""
+"""Joins and splits that stay balanced when one key holds a large share of the rows."""
 
 from collections.abc import Sequence
 
@@ -10,8 +10,8 @@ from cartlight.sources.workspace import materialize
 ROWS_PER_LANE = 100_000
 MAX_LANES = 65_536
 
-# The broadcast list of hot keys has at most this many rows of 12 bytes. A key that misses the list
-# holds less than one ten-thousandth of the rows, and is joined in one lane.
+# The broadcast list of hot keys has at most this many rows of 12 bytes. A key that misses a full
+# list holds less than one ten-thousandth of the rows, and is handled like any ordinary key.
 MAX_HOT_KEYS = 10_000
 
 MAX_BROADCAST_IDS = 1_000_000
@@ -33,27 +33,26 @@ def salted_join(
     """
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"A {how} join would return the repeated lookup rows")
-    digest = F.xxhash64(*keys)
-    lanes_needed = F.least(F.ceil(F.col("count") / rows_per_lane), F.lit(MAX_LANES))
-    hot_keys = F.broadcast(
-        rows.groupBy(digest.alias("_digest"))
-        .count()
-        .where(F.col("count") > rows_per_lane)
-        .orderBy(F.desc("count"), "_digest")
-        .limit(MAX_HOT_KEYS)
-        .select("_digest", lanes_needed.cast("int").alias("_lanes"))
-    )
-    lanes = F.coalesce("_lanes", F.lit(1))
+    if any(rows.schema[key].dataType != lookup.schema[key].dataType for key in keys):
+        raise ValueError(f"Both sides must have the same types for {keys}, so that they hash alike")
+    hot, lanes = _hot_keys(rows, keys, rows_per_lane), F.coalesce("_lanes", F.lit(1))
 
     def with_lane(side: DataFrame, lane: Column) -> DataFrame:
-        sized = side.withColumn("_digest", digest).join(hot_keys, "_digest", "left")
-        return sized.select(*side.columns, lane.alias("_lane"))
+        return side.join(hot, _is_listed(keys), "left").select(*side.columns, lane.alias("_lane"))
 
     dealt = with_lane(rows, F.pmod(F.spark_partition_id(), lanes))
     repeated = with_lane(lookup, F.explode(F.sequence(F.lit(0), lanes - 1)))
     return dealt.join(repeated, [*keys, "_lane"], how).drop("_lane")
 
 
+def split_hot_rows(
+    rows: DataFrame, keys: Sequence[str], rows_per_lane: int = ROWS_PER_LANE
+) -> tuple[DataFrame, DataFrame]:
+    """The rows of keys with more than one task should take, and all the other rows."""
+    hot, is_listed = _hot_keys(rows, keys, rows_per_lane), _is_listed(keys)
+    return rows.join(hot, is_listed, "left_semi"), rows.join(hot, is_listed, "left_anti")
+
+
 def keep_keys(rows: DataFrame, wanted: DataFrame) -> DataFrame:
     """The rows whose ids appear in `wanted`, which has only the id columns.
 
@@ -64,3 +63,19 @@ def keep_keys(rows: DataFrame, wanted: DataFrame) -> DataFrame:
     if ids.count() <= MAX_BROADCAST_IDS:
         return rows.join(F.broadcast(ids), ids.columns, "left_semi")
     return salted_join(rows, ids, ids.columns, "left_semi")
+
+
+def _hot_keys(rows: DataFrame, keys: Sequence[str], rows_per_lane: int) -> DataFrame:
+    lanes = F.least(F.ceil(F.col("count") / rows_per_lane), F.lit(MAX_LANES))
+    return F.broadcast(
+        rows.groupBy(F.xxhash64(*keys).alias("_digest"))
+        .count()
+        .where(F.col("count") > rows_per_lane)
+        .orderBy(F.desc("count"), "_digest")
+        .limit(MAX_HOT_KEYS)
+        .select("_digest", lanes.cast("int").alias("_lanes"))
+    )
+
+
+def _is_listed(keys: Sequence[str]) -> Column:
+    return F.xxhash64(*keys) == F.col("_digest")

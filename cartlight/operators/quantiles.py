@@ -9,7 +9,7 @@ from collections.abc import Mapping, Sequence
 from functools import reduce
 from operator import or_
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 # A band spans a thousandth of its magnitude, so values up to a billion fill 21,000 bands at most.
@@ -56,7 +56,7 @@ def exact_quantiles(
     )
 
 
-def _preceding(order) -> Column:
+def _preceding(order: WindowSpec) -> Column:
     """How many values come before this row."""
     return F.sum("_count").over(order.rowsBetween(Window.unboundedPreceding, 0)) - F.col("_count")
 

@@ -61,7 +61,8 @@ def _add_earlier_slices(
 ) -> DataFrame:
     """Turn totals within range slices into global ones. Only one row per slice is collected."""
     offsets, before = [], [0] * len(amounts)
-    for number, *sums in sorted(sliced.groupBy(_SLICE).agg(*map(total, amounts.values())).collect()):
+    per_slice = sliced.groupBy(_SLICE).agg(*map(total, amounts.values()))
+    for number, *sums in sorted(per_slice.collect()):
         offsets.append((number, *before))
         before = [earlier + own for earlier, own in zip(before, sums)]
     schema = ", ".join([f"{_SLICE} int", *(f"_before_{name} long" for name in amounts)])

@@ -1,70 +1,88 @@
-"""Looking back or ahead along each key's timeline, without sorting a whole key in one task.
+"""Looking back or ahead along each key's timeline, without sorting a hot key in one task.
 
-A plain window over a best seller would pull all its events into one task. Here a timeline is cut
-into hours. One window runs inside each hour, and a second one, over a single row per key and hour,
-hands the value at the edge of an hour on to the following hours.
+Ordinary keys take one shuffle and a plain window. The rows of a hot key are aggregated first, and
+its timeline is cut into hours. The same window then runs inside each hour, and a second one, over
+a single row per hour, hands the value at the edge of an hour on to the hours that follow.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
+from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cartlight.functions.times import HOUR, time_slot
+from cartlight.operators.joins import ROWS_PER_LANE, split_hot_rows
 
 
-def look_back(
-    df: DataFrame,
-    keys: Sequence[str],
-    order: Sequence[str],
-    columns: Mapping[str, str],
-    include_current: bool = False,
-) -> DataFrame:
-    """Add the latest earlier non-null value of each column, as `{new name: column}` says.
+@dataclass(frozen=True)
+class Timelines:
+    """`rows` by non-null `keys`, in an `order` of columns that starts with a timestamp.
 
-    `order` starts with a timestamp and must be unique within a key. Keys must not be null.
+    Rows of a key that tie in the order become one row. `merge` names the other columns to keep,
+    each with an aggregate such as `min` that is safe to apply to its own results.
     """
-    return _carry(df, keys, order, columns, include_current, F.asc, F.max_by)
 
+    rows: DataFrame
+    keys: Sequence[str]
+    order: Sequence[str]
+    merge: Mapping[str, Callable[[str], Column]] = field(default_factory=dict)
+    rows_per_lane: int = ROWS_PER_LANE
 
-def look_ahead(
-    df: DataFrame,
-    keys: Sequence[str],
-    order: Sequence[str],
-    columns: Mapping[str, str],
-    include_current: bool = False,
-) -> DataFrame:
-    """Like `look_back`, for the earliest later non-null value."""
-    return _carry(df, keys, order, columns, include_current, F.desc, F.min_by)
+    def look_back(self, columns: Mapping[str, str], include_current: bool = False) -> DataFrame:
+        """Add the latest earlier non-null value of each column, as `{new name: column}` says."""
+        return self._carry(columns, include_current, forwards=True)
 
+    def look_ahead(self, columns: Mapping[str, str], include_current: bool = False) -> DataFrame:
+        """Like `look_back`, for the earliest later non-null value."""
+        return self._carry(columns, include_current, forwards=False)
 
-def _carry(df, keys, order, columns, include_current, direction, at_edge) -> DataFrame:
-    slot = [*keys, "_slot"]
-    rows = df.withColumn("_slot", time_slot(order[0], HOUR))
-    place = F.struct(*order) if len(order) > 1 else F.col(order[0])
-    sources = list(dict.fromkeys(columns.values()))
+    def _carry(
+        self, columns: Mapping[str, str], include_current: bool, forwards: bool
+    ) -> DataFrame:
+        direction, slot = F.asc if forwards else F.desc, [*self.keys, "_slot"]
+        rows = self.rows.select(*self.keys, *self.order, *self.merge)
+        hot, ordinary = split_hot_rows(rows, self.keys, self.rows_per_lane)
+        hot = self._merge_ties(hot.withColumn("_slot", time_slot(self.order[0], HOUR)))
+        slotted = ordinary.withColumn("_slot", F.lit(0)).unionByName(hot).repartition(*slot)
 
-    edges = rows.groupBy(*slot).agg(
-        *(at_edge(name, F.when(F.col(name).isNotNull(), place)).alias(name) for name in sources)
-    )
-    passed_slots = (
-        Window.partitionBy(*keys)
-        .orderBy(direction("_slot"))
-        .rowsBetween(Window.unboundedPreceding, -1)
-    )
-    inherited = F.struct(*(F.last(name, True).over(passed_slots).alias(name) for name in sources))
+        passed_rows = (
+            Window.partitionBy(slot)
+            .orderBy(*map(direction, self.order))
+            .rowsBetween(Window.unboundedPreceding, 0 if include_current else -1)
+        )
+        found = {
+            new: F.coalesce(F.last(name, ignorenulls=True).over(passed_rows), new)
+            for new, name in columns.items()
+        }
+        return (
+            self._merge_ties(slotted)
+            .join(self._inherited(hot, columns, forwards), slot, "left")
+            .withColumns(found)
+            .drop("_slot")
+        )
 
-    passed_rows = (
-        Window.partitionBy(*slot)
-        .orderBy(*map(direction, order))
-        .rowsBetween(Window.unboundedPreceding, 0 if include_current else -1)
-    )
-    found = {
-        new: F.coalesce(F.last(name, True).over(passed_rows), F.col("_inherited")[name])
-        for new, name in columns.items()
-    }
-    return (
-        rows.join(edges.select(*slot, inherited.alias("_inherited")), slot)
-        .withColumns(found)
-        .drop("_slot", "_inherited")
-    )
+    def _merge_ties(self, slotted: DataFrame) -> DataFrame:
+        if not self.merge:
+            return slotted.distinct()
+        merged = (aggregate(name).alias(name) for name, aggregate in self.merge.items())
+        return slotted.groupBy(*self.keys, "_slot", *self.order).agg(*merged)
+
+    def _inherited(self, hot: DataFrame, columns: Mapping[str, str], forwards: bool) -> DataFrame:
+        """For each hour of a hot key, the values that the hours before it end with."""
+        direction, at_edge = (F.asc, F.max_by) if forwards else (F.desc, F.min_by)
+        place = F.struct(*self.order) if len(self.order) > 1 else F.col(self.order[0])
+        edges = (
+            at_edge(name, F.when(F.col(name).isNotNull(), place)).alias(new)
+            for new, name in columns.items()
+        )
+        passed_slots = (
+            Window.partitionBy(*self.keys)
+            .orderBy(direction("_slot"))
+            .rowsBetween(Window.unboundedPreceding, -1)
+        )
+        return (
+            hot.groupBy(*self.keys, "_slot")
+            .agg(*edges)
+            .withColumns({new: F.last(new, ignorenulls=True).over(passed_slots) for new in columns})
+        )

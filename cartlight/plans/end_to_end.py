@@ -36,12 +36,12 @@ class FilesToRanking:
         """Run the chosen stages in order. After a stop, the same call skips the finished ones."""
         if unknown := set(stages) - set(STAGES):
             raise ValueError(f"Unknown stages {sorted(unknown)}; choose from {STAGES}")
-        work = dict(zip(STAGES, (self._load, self._explore, self._features, self._train, self._score)))
+        steps = (self._load, self._explore, self._features, self._train, self._score)
         parameters = {name: value for name, value in vars(self).items() if name != "spark"}
         with Run(self.spark, **parameters) as run:
-            for name in STAGES:
+            for name, step in zip(STAGES, steps, strict=True):
                 if name in stages:
-                    run.stage(name, work[name])
+                    run.stage(name, step)
 
     def ranking(self) -> DataFrame:
         """Every user's features, segment, purchase probability and rank."""

@@ -47,7 +47,7 @@ def build_features(
     with Run(spark, output, source=source, store=store, **dates) as run:
         _refresh(run, tables, read_table(spark, source), cutoff, reference_date)
         report = publish(_build_report(tables), f"{output}/build_report")
-        totals = {row["feature_table"]: tuple(row[name] for name in TYPE_TOTALS) for row in report.head(3)}
+        totals = dict(report.select("feature_table", F.struct(*TYPE_TOTALS)).collect())
         consistent = len(set(totals.values())) == 1
         if consistent and summarise:
             _summarise(run, tables, output)

@@ -53,8 +53,8 @@ def sql_table_purchases(spark: SparkSession, data_dir: str) -> DataFrame:
     database = jdbc.Database.from_settings(spark) or jdbc.Database.embedded(spark, folder)
     table = f"shop_events_{folder[-12:]}"
     jdbc.append_events_jdbc(read_events(spark, data_dir), database, table)
-    purchases = jdbc.scan_purchases_jdbc(spark, database, table)
-    return purchases.select("user_id", "event_time", "product_id", "category_id", "brand", "price")
+    columns = ("user_id", "event_time", "product_id", "category_id", "brand", "price")
+    return jdbc.scan_purchases_jdbc(spark, database, table, columns)
 
 
 def explore_events(spark: SparkSession, data_dir: str) -> DataFrame:

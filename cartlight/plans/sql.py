@@ -13,6 +13,7 @@ PURCHASE_ROWS = """
     SELECT user_id, event_time, product_id, category_id, brand, price
     FROM shop_events WHERE event_type = 'purchase'"""
 
+_ABANDONMENT_ROWS = f"UNPIVOT ({exploration.CART_ABANDONMENT}) ON COLUMNS(*)"
 _CHARTS = {
     "event_type_counts": ("event_type", "events", exploration.EVENT_TYPE_COUNTS),
     "top_categories": ("category_code", "transaction_count", exploration.TOP_CATEGORIES),
@@ -23,7 +24,7 @@ _CHARTS = {
     "user_activity_distribution": ("event_count", "users", exploration.USER_ACTIVITY_DISTRIBUTION),
     "hourly_volume": ("hour", "events", exploration.HOURLY_VOLUME),
     "category_conversion": ("category_code", "conversion_rate", exploration.CATEGORY_CONVERSION),
-    "cart_abandonment": ("name", "value", f"UNPIVOT ({exploration.CART_ABANDONMENT}) ON COLUMNS(*)"),
+    "cart_abandonment": ("name", "value", _ABANDONMENT_ROWS),
 }
 
 EXPLORATION_CHART_POINTS = " UNION ALL ".join(

@@ -58,7 +58,8 @@ def classification_report(confusion: DataFrame) -> DataFrame:
         entry(F.lit("macro avg"), F.lit(1)),
         entry(F.lit("weighted avg"), F.col("support")),
     )
-    means = ((F.sum(F.col(name) * F.col("weight")) / F.sum("weight")).alias(name) for name in MEASURES)
+    weight = F.col("weight")
+    means = ((F.sum(weight * F.col(name)) / F.sum(weight)).alias(name) for name in MEASURES)
     return (
         classes.select("support", F.inline(entries))
         .groupBy("entry")
@@ -92,12 +93,13 @@ def ranking_quality(scored: DataFrame, score: str, above: float = 0.5) -> DataFr
     """
     positives, negatives = F.col("positives"), F.col("negatives")
     outscored = F.sum(negatives * (F.col("true_positives") - positives / 2))
+    comparisons = F.sum(positives).cast("double") * F.sum(negatives)
     targeted = F.col("threshold") > above
     hits = total(F.when(targeted, positives))
     return _threshold_steps(scored, score).agg(
         total(positives + negatives).alias("users"),
         total(positives).alias("buyers"),
-        F.try_divide(outscored, F.sum(positives).cast("double") * F.sum(negatives)).alias("roc_auc"),
+        F.try_divide(outscored, comparisons).alias("roc_auc"),
         ratio(hits, total(F.when(targeted, positives + negatives))).alias("precision"),
         ratio(hits, total(positives)).alias("recall"),
     )

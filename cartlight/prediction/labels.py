@@ -51,7 +51,8 @@ def purchase_labels(
         .agg(F.collect_list("age").alias("_purchase_ages"))
     )
     recency = F.col("recency").cast("long")
-    bought = F.exists("_purchase_ages", lambda age: age.between(recency - horizon_days, recency - 1))
+    youngest, oldest = recency - horizon_days, recency - 1
+    bought = F.exists("_purchase_ages", lambda age: age.between(youngest, oldest))
     return (
         label_windows(users, events, horizon_days)
         .join(ages, "user_id", "left")

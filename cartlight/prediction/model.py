@@ -73,8 +73,10 @@ class PurchaseModel:
 
     def importances(self, spark: SparkSession) -> DataFrame:
         """Each feature's share of the forest's total gain in purity, ranked from the largest."""
-        shares = self.forest.featureImportances.toArray() if self.forest else [0] * len(self.features)
-        ordered = sorted(zip(self.features, map(float, shares)), key=lambda entry: -entry[1])
+        shares = [0.0] * len(self.features)
+        if self.forest is not None:
+            shares = self.forest.featureImportances.toArray().tolist()
+        ordered = sorted(zip(self.features, shares), key=lambda entry: -entry[1])
         rows = ((name, share, rank) for rank, (name, share) in enumerate(ordered, start=1))
         return small_frame(spark, rows, "feature string, importance double, rank int")
 
@@ -92,7 +94,8 @@ class PurchaseModel:
     def load(cls, spark: SparkSession, path: str) -> "PurchaseModel":
         """The model that was saved at `path` last."""
         commits = CommitLog(spark, path)
-        assembler, *forest = PipelineModel.load(commits.folder(commits.published().writes[0])).stages
+        (write_id,) = commits.published().writes
+        assembler, *forest = PipelineModel.load(commits.folder(write_id)).stages
         return cls(tuple(assembler.getInputCols()), *forest)
 
 

@@ -86,11 +86,11 @@ def tune_purchase_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cross-validated candidates; the chosen one also shows how it does on the test users."""
     users = _split_training_set(spark, data_dir)
     tuning = tune_forest(users.where(in_split(TRAIN)))
-    quality = evaluation.ranking_quality(tuning.model.score(users.where(in_split(TEST))), PROBABILITY)
-    on_test = (F.col(name).alias(f"test_{name}") for name in quality.columns)
-    return tuning.candidates.join(
-        quality.select(F.lit(True).alias("chosen"), *on_test), "chosen", "left"
-    )
+    held_out = tuning.model.score(users.where(in_split(TEST)))
+    quality = evaluation.ranking_quality(held_out, PROBABILITY)
+    on_test = F.when(F.col("chosen"), quality.select(F.struct("*")).scalar())
+    measures = {f"test_{name}": on_test[name] for name in quality.columns}
+    return tuning.candidates.withColumns(measures)
 
 
 def _split_training_set(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -37,7 +37,9 @@ def features_as_of(events: str, as_of: str) -> str:
 
 
 PURCHASE_LABELS = f"""
-    SELECT *, if(valid_window, {_bought("w.user_id", "last_event_time", "future_window")}, 0) AS label
+    SELECT *,
+           if(valid_window, {_bought("w.user_id", "last_event_time", "future_window")}, 0)
+               AS label
     FROM (SELECT user_id, t - to_hours(24 * CAST(rfm_metrics.recency AS BIGINT)) AS last_event_time,
                  last_event_time + {_WEEK} AS future_window,
                  coalesce(future_window <= t, false) AS valid_window

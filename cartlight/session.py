@@ -25,6 +25,11 @@ RUNTIME_DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
     # Parquet keeps no min/max statistics for Spark's default INT96 timestamps.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+    # Per-user streaming state outgrows the heap.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
 # On small data, most time goes into touching fresh memory. Small pages and a young generation that

@@ -5,7 +5,7 @@ Events are first reduced to one row per user and week or day, so the calendar bo
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cartlight.functions.events import PURCHASE, is_type, purchase_cents
@@ -15,6 +15,7 @@ from cartlight.functions.times import utc_date
 
 def weekly_retention(events: DataFrame) -> DataFrame:
     """For the users first seen in each week, how many are active and buy in each later week."""
+    # Everyone is active in their first week, so the largest count is the cohort's size.
     cohort_size = F.max("active_users").over(Window.partitionBy("cohort_week"))
     offset = (F.datediff("week", "cohort_week") / 7).cast("int")
     return (
@@ -23,7 +24,8 @@ def weekly_retention(events: DataFrame) -> DataFrame:
         .withColumn("cohort_week", F.min("week").over(Window.partitionBy("user_id")))
         .groupBy("cohort_week", offset.alias("week_offset"))
         .agg(F.count("*").alias("active_users"), F.count_if("bought").alias("buyers"))
-        .select("cohort_week", "week_offset", cohort_size.alias("cohort_users"), "active_users", "buyers")
+        .withColumn("cohort_users", cohort_size)
+        .select("cohort_week", "week_offset", "cohort_users", "active_users", "buyers")
         .withColumn("retention", F.col("active_users") / F.col("cohort_users"))
     )
 
@@ -52,7 +54,7 @@ def daily_shop_metrics(events: DataFrame, spans: Sequence[int] = (7, 30)) -> Dat
         )
     )
 
-    def within(days: int, column: str):
+    def within(days: int, column: str) -> Column:
         return total(F.when(F.col("age") < days, F.col(column)))
 
     metrics = (

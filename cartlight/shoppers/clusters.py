@@ -35,7 +35,8 @@ def behaviour_clusters(
         )
     )
     logs = [F.log1p(F.greatest(F.col(name), F.lit(0))) for name in MEASURES]
-    means, spreads = users.agg(*(F.array(*map(stat, logs)) for stat in (F.avg, F.stddev_pop))).first()
+    moments = users.agg(F.array(*map(F.avg, logs)), F.array(*map(F.stddev_pop, logs)))
+    means, spreads = moments.first()
     axes = (
         (value - mean) / spread if spread else F.lit(0.0)
         for value, mean, spread in zip(logs, means, spreads)

@@ -40,7 +40,8 @@ def ordered_funnel(events: DataFrame) -> DataFrame:
         .agg(*(F.count_if(F.col("step") == name).alias(name) for name in steps))
     )
     waits = purchased.select(day, seconds_between("first_view", "reached").alias("seconds"))
-    return counts.join(exact_quantiles(waits, ["day"], "seconds", {"median_seconds": 0.5}), "day", "left")
+    medians = exact_quantiles(waits, ["day"], "seconds", {"median_seconds": 0.5})
+    return counts.join(medians, "day", "left")
 
 
 def abandoned_carts(events: DataFrame) -> DataFrame:

@@ -124,8 +124,9 @@ def _candidates(
         *(F.col(name).alias(f"other_{name}") for name in ("size", "rest", *_FINGERPRINT)),
     )
     turns = F.sequence(F.lit(pages.start), F.least(F.lit(pages.stop), F.col("pages")) - 1)
+    lists = F.when(F.col("lead"), F.lit([True, False])).otherwise(F.lit([True]))
     probes = (
-        seekers.withColumn("list", F.explode(F.array_distinct(F.array(F.lit(True), ~F.col("lead")))))
+        seekers.withColumn("list", F.explode(lists))
         .withColumn("pages", page_count("list"))
         .where(F.col("pages") > pages.start)
         .withColumn("turn", F.explode(turns))
@@ -133,7 +134,9 @@ def _candidates(
     )
 
     both = F.col("size") + F.col("other_size")
-    differing = sum(F.bit_count(F.col(name).bitwiseXOR(F.col(f"other_{name}"))) for name in _FINGERPRINT)
+    differing = sum(
+        F.bit_count(F.col(name).bitwiseXOR(F.col(f"other_{name}"))) for name in _FINGERPRINT
+    )
     possible = F.least("rest", "other_rest", (both - differing) / 2)
     return (
         probes.join(listed, ["product_id", "list", "page"])

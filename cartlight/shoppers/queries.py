@@ -87,7 +87,8 @@ def user_behaviour_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
 def recommend_products(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write ten recommendations per user, learned from the events up to the as-of time."""
     events = during(read_events(spark, data_dir), CUTOFF, AS_OF)
-    return publish(recommendations.recommend_products(events), work_folder(spark, "recommendations"))
+    lists = recommendations.recommend_products(events)
+    return publish(lists, work_folder(spark, "recommendations"))
 
 
 def _segmented_users(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -56,7 +56,8 @@ def recommend_products(
     products = interests.groupBy("product_id").agg(
         F.sum("interest").alias("appeal"), category_name(F.max("category_id")).alias("category")
     )
-    lists = with_positions(_on_both_lists(products), ["list", F.desc("appeal"), "product_id"], "place")
+    by_appeal = ["list", F.desc("appeal"), "product_id"]
+    lists = with_positions(_on_both_lists(products), by_appeal, "place")
     scores = (
         _read_lists(_tastes(interests, products, lists, k, shop_interest), lists)
         .groupBy(*PAIR)
@@ -108,7 +109,8 @@ def _read_lists(tastes: DataFrame, lists: DataFrame) -> DataFrame:
     shelves = lists.groupBy(shelf("place").alias("shelf")).agg(
         F.collect_list(F.struct("place", "product_id", "appeal")).alias("products")
     )
-    wanted = materialize(tastes).withColumn("shelf", F.explode(F.sequence(shelf("first"), shelf("last"))))
+    each_shelf = F.explode(F.sequence(shelf("first"), shelf("last")))
+    wanted = materialize(tastes).withColumn("shelf", each_shelf)
     return (
         salted_join(wanted, shelves, ["shelf"])
         .select("user_id", "first", "last", "factor", F.inline("products"))

@@ -82,7 +82,8 @@ class FileSystem:
         stream = store.open(location)
         try:
             text = stream if codec is None else codec.createInputStream(stream)
-            self._hadoop.util.LineReader(text).readLine(line, LONGEST_FIRST_LINE, LONGEST_FIRST_LINE)
+            reader = self._hadoop.util.LineReader(text)
+            reader.readLine(line, LONGEST_FIRST_LINE, LONGEST_FIRST_LINE)
         finally:
             stream.close()
         return line.toString().removeprefix("\ufeff")

@@ -1,14 +1,16 @@
 """The event log in a relational database, reached through JDBC."""
 
-from collections.abc import Mapping
+import secrets
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType
 
 from cartlight.functions.events import PURCHASE
-from cartlight.sources.workspace import is_local
+from cartlight.sources.schemas import EVENT_COLUMNS
+from cartlight.sources.workspace import is_local, materialize
 
 SETTINGS_PREFIX = "spark.cartlight.jdbc."
 ROWS_PER_TRIP = "10000"
@@ -55,21 +57,36 @@ def append_events_jdbc(events: DataFrame, database: Database, table: str) -> Non
     """Append events, creating the table if it is absent.
 
     `event_time` is stored as microseconds since the epoch, because SQL timestamps pass through the
-    local zone and lose an hour each autumn. Each task is one transaction. As with any JDBC sink,
-    a task lost between its commit and its report is written again.
+    local zone and lose an hour each autumn. Each task is one transaction, but a task that is lost
+    just after its commit writes its rows again. So every row gets a fixed `load_id` and `row_id`,
+    by which the readers below tell such a copy from a repeated event.
     """
+    identified = events.withColumns(
+        {
+            "event_time": F.unix_micros("event_time"),
+            "load_id": F.lit(secrets.randbits(63)).cast("long"),
+            "row_id": F.monotonically_increasing_id(),
+        }
+    )
     (
-        events.withColumn("event_time", F.unix_micros("event_time"))
+        materialize(identified)
+        .repartition(database.connections, "row_id")
         .write.format("jdbc")
-        .options(**database.connection(table), numPartitions=database.connections)
+        .options(**database.connection(table))
         .save(mode="append")
     )
 
 
-def scan_events_jdbc(spark: SparkSession, database: Database, table: str) -> DataFrame:
-    """Read an event table in parallel time ranges. Filters and columns reach the database.
+def scan_events_jdbc(
+    spark: SparkSession,
+    database: Database,
+    table: str,
+    columns: Sequence[str] = EVENT_COLUMNS,
+    condition: Column | None = None,
+) -> DataFrame:
+    """Read an event table in parallel time ranges. Columns and condition reach the database.
 
-    `event_time` may be stored as microseconds since the epoch or as a timestamp.
+    The table may also be someone else's, with `event_time` as a timestamp and without row ids.
     """
     bounds = f'(SELECT MIN("event_time") AS lo, MAX("event_time") AS hi FROM {table}) bounds'
     limits = spark.read.format("jdbc").options(**database.connection(bounds)).load()
@@ -85,17 +102,22 @@ def scan_events_jdbc(spark: SparkSession, database: Database, table: str) -> Dat
         )
     events = reader.load()
     if isinstance(events.schema["event_time"].dataType, NumericType):
-        return events.withColumn("event_time", F.timestamp_micros(F.col("event_time").cast("long")))
-    return events
+        events = events.withColumn("event_time", F.timestamp_micros(events.event_time.cast("long")))
+    if condition is not None:
+        events = events.where(condition)
+    if "row_id" in events.columns:
+        events = events.select(*columns, "load_id", "row_id").distinct()
+    return events.select(*columns)
 
 
-def scan_purchases_jdbc(spark: SparkSession, database: Database, table: str) -> DataFrame:
+def scan_purchases_jdbc(
+    spark: SparkSession, database: Database, table: str, columns: Sequence[str] = EVENT_COLUMNS
+) -> DataFrame:
     """The events whose type is exactly `purchase`.
 
     Databases may ignore case or trailing spaces, so theirs is only a first cut. Spark then
     compares the bytes, a predicate that it cannot hand over.
     """
     kind = F.col("event_type")
-    return scan_events_jdbc(spark, database, table).where(
-        kind.startswith(PURCHASE) & (kind.cast("binary") == F.lit(PURCHASE.encode()))
-    )
+    is_purchase = kind.startswith(PURCHASE) & (kind.cast("binary") == F.lit(PURCHASE.encode()))
+    return scan_events_jdbc(spark, database, table, columns, is_purchase)

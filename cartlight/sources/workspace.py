@@ -46,6 +46,17 @@ def materialize(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
+def materialize_as_table(df: DataFrame) -> DataFrame:
+    """Like `materialize`, but through Parquet, so that the planner knows the true size.
+
+    A checkpoint inherits its plan's size estimate, which every self-join in a loop squares until
+    planning takes longer than the work.
+    """
+    path = work_folder(df.sparkSession, "step")
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def small_frame(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:
     """A DataFrame of a few rows. Going through Arrow spares starting Python workers for them."""
     declared = StructType.fromDDL(schema)

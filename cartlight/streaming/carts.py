@@ -9,7 +9,7 @@ from cartlight.features.interactions import PAIR
 from cartlight.functions.events import CART, PURCHASE, is_type
 from cartlight.functions.times import micros
 from cartlight.operators.merge import union_batches
-from cartlight.operators.timeline import look_ahead
+from cartlight.operators.timeline import Timelines
 from cartlight.sources.tables import LAST_UPDATED
 from cartlight.streaming.feed import ALLOWED_LATENESS, is_on_time
 from cartlight.streaming.jobs import Flow, MicroBatch, StreamJob
@@ -77,21 +77,19 @@ def cart_outcomes(carts: DataFrame, purchases: DataFrame, clock: int) -> DataFra
         carts.withColumn("carted", F.lit(True)),
         purchases.withColumn("bought", F.col("event_time")),
     ]
-    moments = (
-        union_batches(marked, allow_missing_columns=True)
-        .groupBy(*PAIR, F.col("event_time").alias("cart_time"))
-        .agg(F.bool_or("carted").alias("carted"), F.min("bought").alias("bought"))
-    )
-    cart_time = F.unix_micros("cart_time")
+    moments = union_batches(marked, allow_missing_columns=True)
+    cart_time = F.unix_micros("event_time")
     in_time = F.unix_micros("next_purchase") - cart_time <= micros(TIME_TO_BUY)
     overdue = clock - cart_time > micros(TIME_TO_DECIDE)
+    status = F.when(in_time, "converted").when(overdue, "abandoned").otherwise("pending")
     return (
-        look_ahead(moments, PAIR, ["cart_time"], {"next_purchase": "bought"}, include_current=True)
+        Timelines(moments, PAIR, ["event_time"], {"carted": F.bool_or, "bought": F.min})
+        .look_ahead({"next_purchase": "bought"}, include_current=True)
         .where("carted")
         .select(
             *PAIR,
-            "cart_time",
+            F.col("event_time").alias("cart_time"),
             F.when(in_time, F.col("next_purchase")).alias("purchase_time"),
-            F.when(in_time, "converted").when(overdue, "abandoned").otherwise("pending").alias("status"),
+            status.alias("status"),
         )
     )

@@ -158,7 +158,8 @@ class PurchaseScores(StreamJob):
             "recency": recency_days("last_event", self.as_of),
             "frequency": F.size("purchase_days").cast("long"),
         }
-        return conversion_rates(totals, *USER_RATES).withColumns(derived).select("user_id", *FEATURES)
+        users = conversion_rates(totals, *USER_RATES).withColumns(derived)
+        return users.select("user_id", *FEATURES)
 
 
 def _purchase_days() -> Column:

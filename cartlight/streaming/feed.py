@@ -53,8 +53,8 @@ def replay(
     arrival = F.col("received_at")
     first, last = feed.agg(*(F.unix_micros(end(arrival)) for end in (F.min, F.max))).first()
     first, span = (0, 0) if first is None else (first, last - first + 1)
-    cuts = [F.timestamp_micros(F.lit(first + span * n // deliveries)) for n in range(deliveries + 1)]
-    for number, (start, end) in enumerate(pairwise(cuts)):
+    cuts = (F.lit(first + span * n // deliveries) for n in range(deliveries + 1))
+    for number, (start, end) in enumerate(pairwise(map(F.timestamp_micros, cuts))):
         feed.where((arrival >= start) & (arrival < end)).write.parquet(f"{inbox}/delivery-{number}")
         consume(read_stream(feed.sparkSession, inbox))
 

@@ -77,8 +77,8 @@ class DistinctEvents(StreamJob):
             return
         stored = None
         if self.events.exists():
-            days = [row[0] for row in batch.rows.select(utc_date("event_time")).distinct().collect()]
-            stored = self.events.read().where(F.col(EVENT_DATE).isin(days))
+            days = batch.rows.select(utc_date("event_time")).distinct().collect()
+            stored = self.events.read().where(F.col(EVENT_DATE).isin([day for (day,) in days]))
         first = F.min("received_at").alias("first_received_at")
         distinct = batch.rows.groupBy(*EVENT_COLUMNS).agg(first)
         append_events(batch.unseen(distinct, stored, EVENT_COLUMNS), self.events, batch.marks)

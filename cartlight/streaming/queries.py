@@ -56,7 +56,8 @@ def stream_cart_conversion(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_segment_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     """The feed's daily revenue by the buyer's stored segment."""
     users = table_path(data_dir, "stored_user_features")
-    return _replay_feed(SegmentRevenue(spark, work_folder(spark, "segment-revenue"), users), data_dir)
+    job = SegmentRevenue(spark, work_folder(spark, "segment-revenue"), users)
+    return _replay_feed(job, data_dir)
 
 
 def stream_trending_products(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,6 +6,7 @@ import pytest
 
 from cartlight.session import local_session
 from tests import shops
+from tests.plans import unscalable_operators
 
 
 @pytest.fixture(scope="session")
@@ -23,6 +24,14 @@ def spark(tmp_path_factory):
     session.stop()
 
 
+@pytest.fixture
+def scalable_plans(spark):
+    """Fail a test in which Spark ran a cross join, a global window or Python on the executors."""
+    with unscalable_operators(spark) as found:
+        yield
+    assert found == []
+
+
 @pytest.fixture
 def cluster_like(spark):
     """Plan as for large tables: no join is broadcast by size and no partitions are merged."""

@@ -38,7 +38,9 @@ def arrow_table(records: list[dict], schema: StructType) -> pa.Table:
     return pa.Table.from_pylist(records, to_arrow_schema(schema))
 
 
-def frame(spark: SparkSession, records: list[dict], schema: StructType = schemas.EVENTS) -> DataFrame:
+def frame(
+    spark: SparkSession, records: list[dict], schema: StructType = schemas.EVENTS
+) -> DataFrame:
     """Records as a DataFrame of a declared schema."""
     return spark.createDataFrame(arrow_table(records, schema), schema)
 
@@ -75,8 +77,8 @@ def twelve_events() -> list[dict]:
 USERS = [-(2**63), -5, 0, 7, 1_000_042, 2**53 + 1, 2**53 + 2, 2**63 - 1, *range(100, 140)]
 PRODUCTS = [-3, 0, 2**40, 2**53 + 1, 2**53 + 2, *range(1, 14)]
 TYPES = ["view"] * 6 + ["cart", "purchase"] * 3 + ["View", "purchase ", "wishlist", ""]
-CODES = [None, "unknown", "Unknown", "", ".", "a", "a.b", "a.b.c", "a..c", "a.", " a", "я.\U0001f6d2"]
-BRANDS = [None, "unknown", "", "acme", "acme ", "Acme", 'o"hare, ltd', "～", "\U0001f6d2", "x" * 3000]
+CODES = [None, "unknown", "Unknown", "", ".", "a", "a.b", "a.b.c", "a..c", "a.", " a", "я.🛒"]
+BRANDS = [None, "unknown", "", "acme", "acme ", "Acme", 'o"hare, ltd', "～", "🛒", "x" * 3000]
 PRICES = [None, -19.99, 0.0, 0.01, 0.1, 0.2, 19.99, 33.33, 99.99, 100.0, 250.0, 999.99, 1000.0]
 SESSIONS = [None, "", "s", "s ", "S"]
 LANDMARKS = ["2019-09-30", "2019-10-01", "2019-10-30", "2019-11-03", "2019-11-16", "2019-11-23"]
@@ -121,7 +123,9 @@ def awkward_tables(seed: int = 1) -> dict[str, list[dict]]:
     return {
         "shop_events": log,
         "event_feed": feed,
-        "stored_user_features": [_stored_user(draw, user) for user in [*USERS[::2], *range(20, 50)]],
+        "stored_user_features": [
+            _stored_user(draw, user) for user in [*USERS[::2], *range(20, 50)]
+        ],
         "stored_product_features": [_stored_product(draw, product) for product in (1, 2, 99, 500)],
         "stored_interaction_features": [
             dict.fromkeys(["view_count", "cart_count", "purchase_count"], 1)

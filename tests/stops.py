@@ -21,6 +21,7 @@ def stopped_before_commit(path_ending: str, after_commits: int = 0):
             raise Stopped("stopped on purpose")
         publish(log, *args, **kwargs)
 
-    with pytest.MonkeyPatch.context() as patch, pytest.raises(Exception, match="stopped on purpose"):
+    with pytest.MonkeyPatch.context() as patch:
         patch.setattr(CommitLog, "publish", publish_or_stop)
-        yield
+        with pytest.raises(Exception, match="stopped on purpose"):
+            yield

@@ -85,7 +85,9 @@ def test_a_backfill_touches_only_the_missing_scores(store):
 
 
 @pytest.mark.parametrize("stop_at", ["product_features", "spend_histogram"])
-def test_the_feature_job_resumes_without_redoing_tables(spark, awkward_shop, store, tmp_path, stop_at):
+def test_the_feature_job_resumes_without_redoing_tables(
+    spark, awkward_shop, store, tmp_path, stop_at
+):
     arguments = table_path(awkward_shop, "shop_events"), f"{tmp_path}/store", f"{tmp_path}/out"
     with stopped_before_commit(stop_at):
         build_features(spark, *arguments)
@@ -113,7 +115,8 @@ def test_tables_from_different_events_are_detected_and_then_rebuilt(spark, tmp_p
     table, events = event_table(spark, f"{tmp_path}/events"), frame(spark, twelve_events())
 
     def build():
-        return build_features(spark, table.path, f"{tmp_path}/store", f"{tmp_path}/out", summarise=False)
+        folders = f"{tmp_path}/store", f"{tmp_path}/out"
+        return build_features(spark, table.path, *folders, summarise=False)
 
     append_events(events, table)
     with stopped_before_commit("product_features"):
@@ -128,7 +131,8 @@ def test_prediction_writes_its_reports_from_test_users(spark, sample_shop, tmp_p
     sources = (table_path(sample_shop, name) for name in ("stored_user_features", "shop_events"))
     users = predict_purchases(spark, *sources, str(tmp_path), settings=SMALL_FOREST)
     outcomes = users.where("split = 'test'").groupBy("label", "prediction").count()
-    assert rows(read_table(spark, f"{tmp_path}/confusion_matrix").where("users > 0")) == rows(outcomes)
+    confusion = read_table(spark, f"{tmp_path}/confusion_matrix")
+    assert rows(confusion.where("users > 0")) == rows(outcomes)
     assert read_table(spark, f"{tmp_path}/classification_report").count() == 5
     assert read_table(spark, f"{tmp_path}/label_diagnostics").first().total_users == users.count()
     top = users.where("top_rank IS NOT NULL").select("user_id", PROBABILITY)

@@ -56,7 +56,8 @@ def test_the_batch_commands_chain(spark, folder, tmp_path, capsys):
 )
 def test_feed_commands_fill_their_table(spark, folder, awkward_shop, tmp_path, command, table):
     inbox = table_path(awkward_shop, "event_feed")
-    assert run(f"{command.format(shop=folder, own=tmp_path)} --inbox {inbox} --output {tmp_path}") == 0
+    command = command.format(shop=folder, own=tmp_path)
+    assert run(f"{command} --inbox {inbox} --output {tmp_path}") == 0
     assert not read_table(spark, f"{tmp_path}/{table}").isEmpty()
 
 

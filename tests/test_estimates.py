@@ -6,6 +6,8 @@ from cartlight.exploration import queries
 from cartlight.functions.sql import DAY, RECENT_EVENTS
 from tests.compare import sql_rows
 
+pytestmark = pytest.mark.usefixtures("scalable_plans")
+
 FUNNEL_EVENTS = f"""(
     SELECT *, {DAY} AS d FROM shop_events WHERE event_type IN ('view', 'cart', 'purchase'))"""
 
@@ -85,7 +87,8 @@ def test_category_reach(spark, shop):
 
 def test_frequent_products(spark, shop):
     exact = f"""
-        SELECT event_type, product_id, count(*) AS n, sum(n) OVER (PARTITION BY event_type) AS of_type
+        SELECT event_type, product_id, count(*) AS n,
+               sum(n) OVER (PARTITION BY event_type) AS of_type
         FROM {FUNNEL_EVENTS} GROUP BY 1, 2"""
     condition = """
         if(events IS NULL, n < 0.005 * of_type,

@@ -99,5 +99,6 @@ def test_draws_are_uniform_and_independent_between_purposes_and_seeds(spark):
     draws = spark.range(20_000).select(*(numbers.uniform_draw("id", *each) for each in variants))
     values = np.array(draws.collect())
     assert 0 <= values.min() and values.max() < 1
-    assert np.allclose(np.quantile(values, [0.1, 0.25, 0.9], axis=0).T, [0.1, 0.25, 0.9], atol=0.015)
+    shares = [0.1, 0.25, 0.9]
+    assert np.allclose(np.quantile(values, shares, axis=0).T, shares, atol=0.015)
     assert np.allclose(np.corrcoef(values.T), np.eye(3), atol=0.03)

@@ -13,6 +13,7 @@ from cartlight.operators.filters import price_band
 from cartlight.prediction.labels import purchase_labels
 from cartlight.prediction.snapshots import stored_features
 from cartlight.sources import schemas
+from cartlight.sources.tables import read_table
 from tests.compare import rows
 from tests.shops import at, frame, twelve_events
 
@@ -44,9 +45,8 @@ def test_user_metrics_and_segments(events):
         (5, 1, 0, 0, 0, 0.0, 1, 0, 0.0, 0.0),
         (6, 1, 0, 0, 1, 50.0, 1, 1, 0.0, 0.0),
     ]
-    scores = users.select("user_id", "rfm_metrics.*").select(
-        "user_id", "recency", "frequency", "rfm_score.combined", "rfm_score.segment", "activity_status"
-    )
+    flat = users.select("user_id", "rfm_metrics.*", "rfm_metrics.rfm_score.*")
+    scores = flat["user_id", "recency", "frequency", "combined", "segment", "activity_status"]
     assert rows(scores) == [
         (1, 7, 1, 523, "Recent Customers", "active"),
         (2, -1, 0, 511, "Recent Customers", "active"),
@@ -98,7 +98,8 @@ def test_interaction_scores_follow_cutoff_and_weights(events):
     ],
 )
 def test_features_have_the_stored_schema(spark, events, build, declared):
-    assert build(events).dtypes == frame(spark, [], declared).drop("last_updated", "staff_note").dtypes
+    computed = frame(spark, [], declared).drop("last_updated", "staff_note")
+    assert build(events).dtypes == computed.dtypes
 
 
 @pytest.mark.parametrize(("reference_date", "buyers"), [("2019-11-30", [1, 3]), ("2019-11-27", [])])
@@ -108,7 +109,15 @@ def test_recency_labels_vanish_once_the_log_reaches_the_features(events, referen
     assert [row[0] for row in rows(positive)] == buyers
 
 
-def test_each_cohort_can_be_read_alone(spark, events, tmp_path):
+def test_searching_finds_the_cohort_of_every_id(spark, tmp_path):
+    ids = spark.range(-(2**62), 2**62, 2**56).toDF("user_id")
+    assigned = cohorts.write_cohorts(ids, str(tmp_path), size=3)
+    assert rows(read_table(spark, str(tmp_path))) == rows(assigned.select("user_id", "cohort"))
+
+
+@pytest.mark.parametrize("search_limit", [0, 10], ids=["joined", "searched"])
+def test_each_cohort_can_be_read_alone(spark, events, tmp_path, monkeypatch, search_limit):
+    monkeypatch.setattr(cohorts, "MAX_SEARCHED_COHORTS", search_limit)
     assigned = cohorts.write_cohorts(events, str(tmp_path), key="product_id", size=2)
     assert [row[2] for row in rows(assigned)] == [0, 0, 1, 1, 2]
     second = rows(events.where(F.col("product_id").isin(30, 40)))

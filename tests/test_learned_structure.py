@@ -17,6 +17,8 @@ from cartlight.shoppers.sql import ALL_ALIKE_USERS, ALL_RECOMMENDATION_SCORES
 from tests.compare import assert_matches_sql, rows, sql_rows
 from tests.shops import event, frame
 
+pytestmark = pytest.mark.usefixtures("scalable_plans")
+
 TRAINING_PAIRS = f"""
     SELECT DISTINCT user_id, product_id FROM {RECENT_EVENTS}
     WHERE event_time <= {AS_OF} AND event_type IN ('view', 'cart', 'purchase')"""
@@ -43,7 +45,7 @@ def test_look_alikes_are_found_on_late_pages_among_crowds_and_between_huge_sets(
         for (one, a), (other, b) in permutations(enumerate(sets), 2)
         if min(len(a), len(b)) >= 5 and 5 * len(a & b) >= 2 * len(a | b)
     ]
-    log = [event("2019-10-02", "view", user, item) for user, items in enumerate(sets) for item in items]
+    log = [event("2019-10-02", "view", user, p) for user, own in enumerate(sets) for p in own]
     assert_five_of_each(rows(similar_users(frame(spark, log), page_users=2)), alike)
 
 
@@ -78,7 +80,8 @@ def test_everyone_gets_ten_new_products_or_all_that_are_left(spark, any_shop):
     lists = queries.recommend_products(spark, any_shop).toPandas().sort_values("rank")
     assert not known & set(zip(lists.user_id, lists.product_id))
     assert set(lists.product_id) <= products and np.isfinite(lists.score).all()
-    assert Counter(lists.user_id) == +Counter({u: min(10, len(products) - n) for u, n in seen.items()})
+    owed = Counter({user: min(10, len(products) - n) for user, n in seen.items()})
+    assert Counter(lists.user_id) == owed
     for _, own in lists.groupby("user_id"):
         assert own["rank"].tolist() == list(range(1, len(own) + 1))
         assert own.score.is_monotonic_decreasing and own.product_id.is_unique
@@ -99,7 +102,8 @@ def test_recommendations_beat_best_sellers_on_later_events(spark, large_shop):
     popular = [product for product, _ in audience.most_common()]
     best_sellers = {user: [p for p in popular if p not in known[user]][:10] for user in later}
     hits, best_seller_hits = (
-        sum(not later[user].isdisjoint(lists[user]) for user in later) for lists in (offered, best_sellers)
+        sum(not later[user].isdisjoint(lists[user]) for user in later)
+        for lists in (offered, best_sellers)
     )
     assert len(later) >= 300 and hits > best_seller_hits
 

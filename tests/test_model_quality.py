@@ -21,6 +21,8 @@ from cartlight.streaming.queries import stream_purchase_scores
 from cartlight.streaming.sql import FEATURES_OF_FEED_USERS
 from tests.compare import assert_matches_sql, assert_same_rows, rows
 
+pytestmark = pytest.mark.usefixtures("scalable_plans")
+
 
 def roc_auc(users: pd.DataFrame) -> float:
     """The area by the rank-sum formula, independent of the library's own."""
@@ -34,12 +36,16 @@ def best_first(users: pd.DataFrame) -> pd.DataFrame:
 
 @pytest.mark.parametrize(
     ("query", "labels"),
-    [(plans.predict_purchases, sql.PURCHASE_LABELS), (plans.purchase_model_as_of, sql.TRAINING_SET)],
+    [
+        (plans.predict_purchases, sql.PURCHASE_LABELS),
+        (plans.purchase_model_as_of, sql.TRAINING_SET),
+    ],
     ids=["stored users", "as of a past time"],
 )
 def test_the_model_ranks_held_out_buyers_high(spark, large_shop, query, labels):
     result = query(spark, large_shop)
-    assert_matches_sql(result["user_id", "label"], large_shop, f"SELECT user_id, label FROM ({labels})")
+    expected = f"SELECT user_id, label FROM ({labels})"
+    assert_matches_sql(result.select("user_id", "label"), large_shop, expected)
     users = result.toPandas()
     held_out = users[users.split == "test"]
     assert abs(len(held_out) - len(users) / 4) <= 2 * math.sqrt(len(users))
@@ -60,9 +66,10 @@ def test_the_model_holds_up_in_later_weeks(spark, large_shop):
 def test_backtest_scores_ignore_the_future_and_metrics_describe_them(spark, sample_shop, tmp_path):
     events, forest = read_events(spark, sample_shop), ForestSettings(trees=10, max_depth=4)
     as_of = AS_OF - timedelta(weeks=1)
+    past = events.where(F.col("event_time") <= as_of)
     scores, blind = (
         backtest(known, f"{tmp_path}/{name}", [as_of], settings=forest)
-        for name, known in {"all": events, "past": events.where(F.col("event_time") <= as_of)}.items()
+        for name, known in {"all": events, "past": past}.items()
     )
     assert_same_rows(rows(scores.drop("label")), rows(blind.drop("label")))
     metrics = read_table(spark, f"{tmp_path}/all/backtest_metrics").first()
@@ -90,7 +97,8 @@ def test_streamed_features_equal_a_batch_build(spark, any_shop):
 
 
 def test_every_feature_has_an_importance(spark, any_shop):
-    importances = prediction.purchase_model_importances(spark, any_shop).toPandas().sort_values("rank")
+    result = prediction.purchase_model_importances(spark, any_shop)
+    importances = result.toPandas().sort_values("rank")
     assert sorted(importances.feature) == sorted(FEATURES)
     assert importances.importance.is_monotonic_decreasing
     assert round(importances.importance.sum(), 9) in (0, 1)

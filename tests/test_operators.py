@@ -20,7 +20,7 @@ from cartlight.operators.merge import union_batches
 from cartlight.operators.nested import flatten
 from cartlight.operators.quantiles import exact_quantiles
 from cartlight.operators.ranking import top_k, with_positions, with_running_totals
-from cartlight.operators.timeline import look_ahead, look_back
+from cartlight.operators.timeline import Timelines
 from cartlight.sources.workspace import small_frame
 from tests.compare import assert_same_rows, rows
 from tests.shops import at
@@ -56,9 +56,11 @@ def test_salted_join_spreads_a_hot_key(skewed):
     assert max(Counter(task for key, task in placed if key == 0).values()) <= 2000 / 2
 
 
-def test_salted_join_refuses_outer_joins_of_the_lookup(skewed):
-    with pytest.raises(ValueError):
+def test_salted_join_refuses_what_it_would_get_wrong(skewed):
+    with pytest.raises(ValueError, match="full"):
         joins.salted_join(skewed, skewed, ["key"], "full")
+    with pytest.raises(ValueError, match="types"):
+        joins.salted_join(skewed, skewed.select(skewed.key.cast("int")), ["key"])
 
 
 @pytest.mark.parametrize("broadcast_limit", [0, 1000])
@@ -129,15 +131,19 @@ def test_density_curve_equals_a_direct_sum(spark):
     assert_same_rows(rows(curve), list(zip(range(7), grid, kernels.mean(axis=1))))
 
 
-@pytest.mark.parametrize(("look", "direction"), [(look_back, F.asc), (look_ahead, F.desc)])
+@pytest.mark.parametrize(
+    ("look", "direction"), [(Timelines.look_back, F.asc), (Timelines.look_ahead, F.desc)]
+)
 @pytest.mark.parametrize("include_current", [False, True])
 def test_timeline_lookups_equal_a_plain_window(spark, look, direction, include_current):
     draw = random.Random(3)
-    places = {(draw.randrange(4), draw.randrange(200), draw.randrange(2)) for _ in range(400)}
+    keys = [0] * 200 + [1] * 100 + [2, 3] * 20
+    places = {(key, draw.randrange(-100, 100), draw.randrange(2)) for key in keys}
+    epoch = at("1970-01-01")
     df = small_frame(
         spark,
         (
-            (key, at("2019-10-01") + timedelta(minutes=10 * step), tie, draw.choice([None, None, step]))
+            (key, epoch + timedelta(minutes=10 * step), tie, draw.choice([None, None, step]))
             for key, step, tie in sorted(places)
         ),
         "key int, time timestamp, tie int, x int",
@@ -147,12 +153,19 @@ def test_timeline_lookups_equal_a_plain_window(spark, look, direction, include_c
         .orderBy(direction("time"), direction("tie"))
         .rowsBetween(Window.unboundedPreceding, 0 if include_current else -1)
     )
-    found = look(df, ["key"], ["time", "tie"], {"found": "x"}, include_current)
+    doubled = df.union(df.withColumn("x", df.x + 1))
+    hot, _ = joins.split_hot_rows(doubled, ["key"], rows_per_lane=100)
+    assert rows(hot.select("key").distinct()) == [(0,), (1,)]
+    timelines = Timelines(doubled, ["key"], ["time", "tie"], {"x": F.min}, rows_per_lane=100)
+    found = look(timelines, {"found": "x"}, include_current)
     assert rows(found) == rows(df.withColumn("found", F.last("x", True).over(plain)))
 
 
+group_and_item = st.tuples(st.integers(0, 7), st.integers(0, 9))
+
+
 @few_examples
-@given(st.dictionaries(st.tuples(st.integers(0, 7), st.integers(0, 9)), st.integers(1, 9), min_size=20))
+@given(st.dictionaries(group_and_item, st.integers(1, 9), min_size=20))
 def test_recurring_pairs_equal_pairing_up_every_group(spark, weights):
     groups, shared, dot = defaultdict(list), Counter(), Counter()
     for group, item in sorted(weights):
@@ -164,7 +177,7 @@ def test_recurring_pairs_equal_pairing_up_every_group(spark, weights):
 
     df = small_frame(spark, ((*key, w) for key, w in weights.items()), "g int, i long, w long")
     pairs = recurring_pairs(df, ["g"], "i", "w", tile_items=3)
-    assert sorted(rows(pairs)) == sorted((*pair, n, dot[pair]) for pair, n in shared.items() if n > 1)
+    assert_same_rows(rows(pairs), [(*pair, n, dot[pair]) for pair, n in shared.items() if n > 1])
 
 
 def test_one_giant_group_is_never_paired_up(spark):
@@ -180,12 +193,18 @@ def test_components_follow_long_chains_and_hubs(spark):
     ids = list(range(-20, 180))
     random.Random(5).shuffle(ids)
     chain, hub, (loner, *couple) = ids[:120], ids[120:197], ids[197:]
-    edges = [*pairwise(chain), *((hub[0], leaf) for leaf in hub), couple, couple[::-1], (loner, loner)]
+    edges = [*pairwise(chain), *((hub[0], leaf) for leaf in hub)]
+    edges += [couple, couple[::-1], (loner, loner)]
     found = connected_components(small_frame(spark, edges, "a long, b long"))
     expected = [(node, min(group)) for group in (chain, hub, couple) for node in group]
     assert sorted(rows(found)) == sorted(expected)
 
 
+def test_components_of_a_very_long_chain_take_few_passes(spark):
+    chain = spark.range(20_000).select("id", (F.col("id") + 1).alias("next"))
+    assert rows(connected_components(chain).groupBy("component").count()) == [(0, 20_001)]
+
+
 def test_page_rank_equals_the_solved_system(spark):
     """A hub split into lanes, a two-cycle that traps the walk, dead ends and an isolated node."""
     size = 30

@@ -10,7 +10,12 @@ from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.sql import functions as F
 
 from cartlight.prediction import evaluation, labels, queries, ranking, sampling
-from cartlight.prediction.model import PROBABILITY, ForestSettings, PurchaseModel, train_purchase_model
+from cartlight.prediction.model import (
+    PROBABILITY,
+    ForestSettings,
+    PurchaseModel,
+    train_purchase_model,
+)
 from cartlight.prediction.sampling import TEST, TRAIN, in_split
 from cartlight.prediction.snapshots import FEATURES, training_set
 from cartlight.prediction.sql import TRAINING_SET
@@ -19,7 +24,10 @@ from cartlight.sources.workspace import small_frame
 from tests.compare import assert_matches_sql, assert_same_rows, rows
 from tests.shops import at, event, frame
 
+pytestmark = pytest.mark.usefixtures("scalable_plans")
+
 SMALL_FOREST = ForestSettings(trees=15, max_depth=5)
+OUTCOME = "label int, prediction int"
 TICK = timedelta.resolution
 
 
@@ -27,7 +35,8 @@ TICK = timedelta.resolution
 def planted(spark):
     """Users with random features, some of them null, who buy exactly if they carted 15 times."""
     noise = {
-        name: F.nullif(F.pmod(F.xxhash64(F.lit(name), "id"), F.lit(20)), F.lit(0)) for name in FEATURES
+        name: F.nullif(F.pmod(F.xxhash64(F.lit(name), "id"), F.lit(20)), F.lit(0))
+        for name in FEATURES
     }
     users = spark.range(2000).withColumns(noise).withColumnRenamed("id", "user_id")
     label = F.when(F.col("cart_count") >= 15, 1).otherwise(0)
@@ -102,7 +111,7 @@ def test_real_labels_are_never_relabelled(planted):
 
 def test_classification_report(spark):
     outcomes = [(0, 0)] * 5 + [(0, 1)] + [(1, 0)] * 2 + [(1, 1)] * 2
-    confusion = evaluation.confusion_matrix(small_frame(spark, outcomes, "label int, prediction int"))
+    confusion = evaluation.confusion_matrix(small_frame(spark, outcomes, OUTCOME))
     assert rows(confusion) == [(0, 0, 5), (0, 1, 1), (1, 0, 2), (1, 1, 2)]
     negative, positive = (5 / 7, 5 / 6, 10 / 13), (2 / 3, 1 / 2, 4 / 7)
     assert_same_rows(
@@ -118,7 +127,7 @@ def test_classification_report(spark):
 
 
 def test_a_class_that_is_only_predicted_scores_zero(spark):
-    confusion = evaluation.confusion_matrix(small_frame(spark, [(0, 1)], "label int, prediction int"))
+    confusion = evaluation.confusion_matrix(small_frame(spark, [(0, 1)], OUTCOME))
     report = rows(evaluation.classification_report(confusion))
     assert report[:2] == [("0", 0.0, 0.0, 0.0, 1), ("1", 0.0, 0.0, 0.0, 0)]
 
@@ -170,8 +179,8 @@ def test_tuning_prefers_trees_that_are_allowed_to_split(planted):
 def test_ranks_deciles_and_labels(spark):
     scores = [(7, 0.5), (3, 0.5), (12_000_034, 0.6875), (9, 0.0005)]
     scored = small_frame(spark, scores, f"user_id long, {PROBABILITY} double")
-    ranked = ranking.ranking_labels(ranking.with_top_rank(ranking.with_rank_and_decile(scored), k=2))
-    assert rows(ranked.drop("user_id", PROBABILITY)) == [
+    ranked = ranking.with_top_rank(ranking.with_rank_and_decile(scored), k=2)
+    assert rows(ranking.ranking_labels(ranked).drop("user_id", PROBABILITY)) == [
         (1, 1, 1, "User 000034", "0.688"),
         (2, 3, 2, "User 3", "0.500"),
         (3, 6, None, "User 7", "0.500"),

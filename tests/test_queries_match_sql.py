@@ -18,6 +18,8 @@ from cartlight.streaming import queries as streaming
 from cartlight.streaming import sql as streaming_sql
 from tests.compare import assert_matches_sql
 
+pytestmark = pytest.mark.usefixtures("scalable_plans")
+
 EXPECTED = {
     plans.append_feed_events: plans_sql.DAYS_AFTER_DELIVERIES,
     plans.sql_table_purchases: plans_sql.PURCHASE_ROWS,

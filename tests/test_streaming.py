@@ -150,7 +150,7 @@ def test_user_rfm_takes_events_in_any_order(spark, awkward_shop, tmp_path):
 
 def deliver(spark, job, *arrivals):
     """Append feed rows, given as (received, time, type), and let the job catch up."""
-    feed = [{**event(time, kind, 1, 1), "received_at": at(received)} for received, time, kind in arrivals]
+    feed = [{**event(time, kind, 1, 1), "received_at": at(came)} for came, time, kind in arrivals]
     frame(spark, feed, FEED).write.parquet(f"{job.folder}/inbox", mode="append")
     queries = job.start(read_stream(spark, f"{job.folder}/inbox"))
     for query in queries:

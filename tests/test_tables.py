@@ -68,7 +68,7 @@ def test_patches_are_folded_in_once_they_pile_up(spark, stored, monkeypatch):
     for value in "abcde":
         stored.patch(small_frame(spark, [(2, value)], "id int, v string"))
         assert len(stored.log.latest().writes) <= 3
-        assert rows(stored.read().select("id", "v", "note")) == [(1, "x", "keep"), (2, value, "mine")]
+        assert rows(stored.read()["id", "v", "note"]) == [(1, "x", "keep"), (2, value, "mine")]
 
 
 def test_a_patch_may_bring_a_new_column(spark, stored):
@@ -145,11 +145,22 @@ def test_events_survive_a_relational_database_unchanged(spark, tmp_path):
     assert rows(jdbc.scan_events_jdbc(spark, database, "events")) == rows(events.union(events))
 
 
+def test_rows_that_a_retried_task_wrote_twice_are_read_once(spark, tmp_path):
+    events = frame(spark, twelve_events())
+    database = jdbc.Database.embedded(spark, f"{tmp_path}/db")
+    jdbc.append_events_jdbc(events, database, "events")
+    connection = database.connection("events")
+    written = workspace.materialize(spark.read.load(format="jdbc", **connection))
+    written.write.save(format="jdbc", mode="append", **connection)
+    assert rows(jdbc.scan_events_jdbc(spark, database, "events")) == rows(events)
+
+
 def test_database_settings_come_from_the_session_and_stay_out_of_logs(spark):
     session = spark.newSession()
     assert jdbc.Database.from_settings(session) is None
     # The address and the password are made up for this test.
-    for key, value in {"url": "jdbc:x://db.invalid", "password": "made-up", "connections": "3"}.items():
+    settings = {"url": "jdbc:x://db.invalid", "password": "made-up", "connections": "3"}
+    for key, value in settings.items():
         session.conf.set(jdbc.SETTINGS_PREFIX + key, value)
     database = jdbc.Database.from_settings(session)
     assert database == jdbc.Database("jdbc:x://db.invalid", {"password": "made-up"}, 3)
