@@ -20,7 +20,7 @@ from cartlight.prediction.ranking import top_predicted_users
 from cartlight.prediction.snapshots import stored_features
 from cartlight.session import local_session, open_session
 from cartlight.sources.csv_files import LOADED
-from cartlight.sources.tables import read_table
+from cartlight.sources.tables import Table, read_table
 from cartlight.streaming.carts import CartConversion
 from cartlight.streaming.dashboards import HourlyVolume, SegmentRevenue, TrendingProducts
 from cartlight.streaming.features import InteractionUpsert, PurchaseScores, UserRfm
@@ -43,6 +43,8 @@ ARGUMENTS = {
     "--store": dict(required=True, help="folder of the feature store"),
     "--model": dict(required=True, help="folder of the saved model"),
     "--output": dict(required=True, help="folder for the job's tables"),
+    "--table": dict(required=True, help="folder of a table"),
+    "--rows": dict(type=int, default=50, help="how many rows to print"),
     "--cutoff": dict(type=_utc_time, default=defaults.CUTOFF, help="first instant that counts"),
     "--reference-date": dict(
         type=_utc_time, default=defaults.REFERENCE_DATE, help="instant that recency is measured to"
@@ -125,6 +127,18 @@ def _run(spark, args):
     FilesToRanking(spark, args.files, args.output, *dates, _forest(args)).run(args.stages)
 
 
+@command("compact", "--table")
+def _compact(spark, args):
+    """Rewrite a table as one write. Stop the job that writes to it first."""
+    Table(spark, args.table).compact()
+
+
+@command("show", "--table --rows")
+def _show(spark, args):
+    """Print the first rows of a table."""
+    read_table(spark, args.table).show(args.rows, truncate=60)
+
+
 @command("stream-files", "--inbox --output --every")
 def _stream_files(spark, args):
     """Append the CSV files that appear in a folder to OUTPUT/events."""

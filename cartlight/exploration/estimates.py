@@ -14,12 +14,15 @@ from cartlight.operators.filters import known_values, price_band
 AUDIENCE_SKETCH_BITS = 14
 
 # An approximate percentile is off by at most 1/accuracy in rank.
-MEDIAN_ACCURACY = 1000
-PERCENTILE_ACCURACY = 10_000
+PERCENTILE_ACCURACY = 1000
 
 # A frequent-items sketch of this size miscounts by under 0.04% of all rows.
 TRACKED_PRODUCTS = 10_000
 
+# With only three groups, three tasks would merge the sketches of the whole log. They are merged
+# in this many lanes first.
+MERGE_LANES = 512
+
 
 def approx_daily_funnel(events: DataFrame) -> DataFrame:
     """Per UTC day and funnel stage: exact events, and estimated users on the day and to date."""
@@ -45,7 +48,7 @@ def approx_product_stats(events: DataFrame) -> DataFrame:
     return events.groupBy("product_id").agg(
         F.count("*").alias("events"),
         F.hll_sketch_estimate(_audience()).alias("unique_users"),
-        F.percentile_approx("price", 0.5, MEDIAN_ACCURACY).alias("median_price"),
+        F.percentile_approx("price", 0.5, PERCENTILE_ACCURACY).alias("median_price"),
     )
 
 
@@ -95,18 +98,23 @@ def category_reach(audiences: DataFrame) -> DataFrame:
 def approx_frequent_products(events: DataFrame, min_share: float = 0.005) -> DataFrame:
     """The products with at least `min_share` of the views, the carts or the purchases.
 
-    The bar is lowered by a tenth, more than the sketch can err by at the default share, so no
-    such product is missed and a few just below it may appear.
+    The bar is lowered by a tenth, which is more than the sketch can err by. So no such product is
+    missed, and a few just below the share may appear.
     """
     bar = 0.9 * min_share
     most_possible = int(1 / bar) + 1
-    tracked = max(TRACKED_PRODUCTS, 40 * most_possible)
-    leaders = F.call_function("approx_top_k", "product_id", F.lit(most_possible), F.lit(tracked))
+    tracked = F.lit(max(TRACKED_PRODUCTS, 40 * most_possible))
+    sketch = F.call_function("approx_top_k_accumulate", "product_id", tracked)
+    merged = F.call_function("approx_top_k_combine", "sketch", tracked)
+    leaders = F.call_function("approx_top_k_estimate", "sketch", F.lit(most_possible))
     return (
         events.where(is_type(*FUNNEL_TYPES))
+        .select("event_type", "product_id", (F.spark_partition_id() % MERGE_LANES).alias("lane"))
+        .groupBy("event_type", "lane")
+        .agg(sketch.alias("sketch"), F.count("*").alias("events"))
         .groupBy("event_type")
-        .agg(leaders.alias("leaders"), F.count("*").alias("type_events"))
-        .select("event_type", F.inline("leaders").alias("product_id", "events"), "type_events")
+        .agg(merged.alias("sketch"), F.sum("events").alias("type_events"))
+        .select("event_type", F.inline(leaders).alias("product_id", "events"), "type_events")
         .where(F.col("events") >= bar * F.col("type_events"))
     )
 

@@ -7,7 +7,7 @@ the values of that band are ever sorted together.
 
 from collections.abc import Mapping, Sequence
 from functools import reduce
-from operator import or_
+from operator import and_, or_
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
@@ -23,17 +23,19 @@ def exact_quantiles(
     fractions: Mapping[str, float],
     weight: str | None = None,
 ) -> DataFrame:
-    """One row per group with a column for each of `fractions`. Keys must not be null.
+    """One row per group with a column for each of `fractions`.
 
     Fraction p of n values is interpolated linearly at the zero-based position p * (n - 1). A row
-    stands for `weight` equal values. Nulls are skipped, and a group of nulls only has no row.
+    stands for `weight` equal values. Rows with a null key or value are skipped.
     """
-    number = F.col("_value")
+    magnitude = F.signum("_value") * F.log1p(F.abs("_value"))
+    # With keys and band known not to be null, the join below adds no filter to just one of the two
+    # uses of `values`. They stay identical, and so share one scan and one shuffle.
     values = (
-        df.where(F.col(value).isNotNull())
+        df.where(reduce(and_, (F.col(name).isNotNull() for name in (*keys, value))))
         .groupBy(*keys, F.col(value).cast("double").alias("_value"))
         .agg(F.sum(weight or F.lit(1)).alias("_count"))
-        .withColumn("_band", F.floor(F.signum(number) * F.log1p(F.abs(number)) * BANDS_PER_E_FOLD))
+        .withColumn("_band", F.coalesce(F.floor(magnitude * BANDS_PER_E_FOLD), F.lit(0)))
     )
     positions = {name: fraction * (F.col("_total") - 1) for name, fraction in fractions.items()}
     ranks = [step(position) for position in positions.values() for step in (F.floor, F.ceil)]

@@ -36,7 +36,7 @@ RUNTIME_DEFAULTS = {
 # is reused rather than grown avoid that.
 LOCAL_SETTINGS = {
     "spark.driver.memory": "8g",
-    "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -Xmn768m",
+    "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -Xmn768m -XX:MetaspaceSize=512m",
     "spark.buffer.pageSize": "2m",
     "spark.ui.showConsoleProgress": "false",
 }

@@ -10,7 +10,7 @@ from pyspark.sql.types import StructType
 from cartlight.functions.times import instant
 from cartlight.operators.merge import CHANGE, merge_rows
 from cartlight.sources.commits import WRITE_ID, Commit, CommitLog, Marks
-from cartlight.sources.schemas import check_schema
+from cartlight.sources.schemas import SchemaMismatch, check_schema
 
 LAST_UPDATED = "last_updated"
 MAX_PATCHES = 16
@@ -20,8 +20,9 @@ _LAST_UPSERT = "last_upsert"
 class Table:
     """A Parquet table behind a `CommitLog`.
 
-    `keys` are needed for `upsert` and `patch`. A reader needs only the path. Every write takes
-    `marks`, which are committed together with its rows.
+    `keys` are needed for `upsert` and `patch`. They and the partitioning are stored with the table,
+    so the path alone opens an existing one. Every write takes `marks`, which are committed together
+    with its rows.
     """
 
     def __init__(
@@ -34,8 +35,12 @@ class Table:
         self.spark = spark
         self.log = CommitLog(spark, path)
         self.path = self.log.path
-        self.keys = list(keys)
-        self.partition_by = list(partition_by)
+        stored = self.log.latest().layout
+        self.keys = list(stored.get("keys", keys))
+        self.partition_by = list(stored.get("partition_by", partition_by))
+        for asked, actual in ((keys, self.keys), (partition_by, self.partition_by)):
+            if asked and list(asked) != actual:
+                raise SchemaMismatch(f"{path} is laid out by {actual}, not by {list(asked)}")
 
     def exists(self) -> bool:
         """Whether anything has been committed."""
@@ -45,9 +50,13 @@ class Table:
         """The marks of all committed writes."""
         return self.log.latest().marks
 
-    def read(self) -> DataFrame:
-        """The current rows. The DataFrame keeps showing them whatever is written later."""
-        return self._rows(self.log.published())
+    def read(self, ids: DataFrame | None = None) -> DataFrame:
+        """The current rows. The DataFrame keeps showing them whatever is written later.
+
+        `ids`, a table of some key columns, selects rows before patches are applied. With ids that
+        are broadcast, no other stored row is shuffled.
+        """
+        return self._rows(self.log.published(), ids)
 
     def replace(self, rows: DataFrame, marks: Marks | None = None) -> None:
         """Make `rows` the table's whole content."""
@@ -100,7 +109,7 @@ class Table:
             return
         updates = self._stamped(updates, now)
         if untouched := [name for name in columns if name not in updates.columns]:
-            stored = self._rows(commit).join(updates.select(*self.keys), self.keys, "left_semi")
+            stored = self._rows(commit, updates.select(*self.keys))
             updates = updates.join(stored.select(*self.keys, *untouched), self.keys, "left")
         check_schema(updates.schema, _schema(commit))
         self._write(commit, updates.select(*columns), marks, keep=commit.writes)
@@ -112,14 +121,18 @@ class Table:
 
     def _stamped(self, updates: DataFrame, now: datetime | None) -> DataFrame:
         if not self.keys:
-            raise ValueError(f"Open {self.path} with its keys to upsert into it")
+            raise ValueError(f"{self.path} has no keys to upsert by")
         return updates.withColumn(LAST_UPDATED, instant(now or datetime.now(UTC)))
 
-    def _rows(self, commit: Commit) -> DataFrame:
+    def _rows(self, commit: Commit, ids: DataFrame | None = None) -> DataFrame:
         schema, keys = _schema(commit), commit.layout["keys"]
+
+        def scan(writes: Sequence[int]) -> DataFrame:
+            return _only(self._scan(writes, schema), ids)
+
         if not keys or len(commit.writes) == 1:
-            return self._scan(commit.writes, schema).drop(WRITE_ID)
-        base, patches = self._scan(commit.writes[:1], schema), self._scan(commit.writes[1:], schema)
+            return scan(commit.writes).drop(WRITE_ID)
+        base, patches = scan(commit.writes[:1]), scan(commit.writes[1:])
         newest = patches.withColumn("_newest", F.max(WRITE_ID).over(Window.partitionBy(*keys)))
         return (
             base.join(patches.select(*keys), keys, "left_anti")
@@ -149,7 +162,7 @@ class Table:
         return write_id
 
     def _layout(self, rows: DataFrame) -> dict:
-        return {"schema": rows.schema.jsonValue(), "keys": self.keys}
+        return dict(schema=rows.schema.jsonValue(), keys=self.keys, partition_by=self.partition_by)
 
 
 def publish(rows: DataFrame, path: str) -> DataFrame:
@@ -159,14 +172,15 @@ def publish(rows: DataFrame, path: str) -> DataFrame:
     return table.read()
 
 
-def read_table(spark: SparkSession, path: str) -> DataFrame:
+def read_table(spark: SparkSession, path: str, ids: DataFrame | None = None) -> DataFrame:
     """Read a table that this library wrote, or any plain Parquet file or folder."""
     table = Table(spark, path)
-    if table.log.files.is_file(path) or not table.exists():
-        if table.log.files.exists(table.log.folder(1)):
-            raise FileNotFoundError(f"The first write to {path} was never committed")
-        return spark.read.parquet(path)
-    return table.read()
+    is_ours = table.exists() or table.log.files.exists(table.log.folder(1))
+    return table.read(ids) if is_ours else _only(spark.read.parquet(path), ids)
+
+
+def _only(rows: DataFrame, ids: DataFrame | None) -> DataFrame:
+    return rows if ids is None else rows.join(ids, ids.columns, "left_semi").select(*rows.columns)
 
 
 def _schema(commit: Commit) -> StructType:

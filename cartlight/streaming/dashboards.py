@@ -11,6 +11,7 @@ from cartlight.functions.times import utc_date
 from cartlight.operators.merge import union_batches
 from cartlight.operators.ranking import RANK, top_k_per_group
 from cartlight.sources.tables import LAST_UPDATED, read_table
+from cartlight.sources.workspace import materialize
 from cartlight.streaming.feed import is_on_time, on_time_with_watermark
 from cartlight.streaming.jobs import Flow, MicroBatch, StreamJob
 
@@ -77,9 +78,9 @@ class TrendingProducts(StreamJob):
             return
         contenders = batch.rows
         if self.rankings.exists():
-            leaders = batch.matching(self.result().drop(RANK), batch.rows, ["window_start"])
+            leaders = self.rankings.read(batch.ids(batch.rows, "window_start"))
             contenders = (
-                contenders.unionByName(leaders)
+                contenders.unionByName(leaders.select(contenders.columns))
                 .groupBy("window_start", "product_id")
                 .agg(F.max("score").alias("score"))
             )
@@ -102,7 +103,7 @@ class SegmentRevenue(StreamJob):
 
     def flows(self, stream: DataFrame) -> list[Flow]:
         purchases = stream.where(is_type(PURCHASE)).select(
-            utc_date("event_time").alias("day"), "user_id", purchase_cents().alias("cents")
+            "event_time", "user_id", purchase_cents().alias("cents")
         )
         return [Flow("segment-revenue", purchases, self._attribute)]
 
@@ -115,21 +116,23 @@ class SegmentRevenue(StreamJob):
         if not batch.is_due(self.buyers):
             return
         buyer = ["day", "segment", "user_id"]
-        stored = user_summary(read_table(self.spark, self.users))
-        spending = (
-            batch.rows.groupBy("day", "user_id")
+        stored = user_summary(read_table(self.spark, self.users, batch.ids(batch.rows, "user_id")))
+        spending = materialize(
+            batch.rows.groupBy(utc_date("event_time").alias("day"), "user_id")
             .agg(F.count("*").alias("purchases"), total("cents").alias("cents"))
-            .join(batch.matching(stored, batch.rows, ["user_id"]), "user_id", "left")
+            .join(stored, "user_id", "left")
             .withColumn("segment", F.coalesce("rfm_segment", F.lit(NEW_SEGMENT)))
             .select(*buyer, "purchases", "cents")
         )
-        known_buyers = self.buyers.read() if self.buyers.exists() else None
+        known_buyers = None
+        if self.buyers.exists():
+            known_buyers = self.buyers.read().where(F.col("day").isin(batch.event_days()))
         new_buyers = batch.unseen(spending.select(buyer), known_buyers, buyer)
 
         if batch.is_due(self.totals):
             parts = [spending, new_buyers.withColumn("buyers", F.lit(1))]
             if self.totals.exists():
-                parts.append(batch.matching(self.totals.read(), spending, ["day", "segment"]))
+                parts.append(self.totals.read(batch.ids(spending, "day", "segment")))
             totals = (
                 union_batches(parts, allow_missing_columns=True)
                 .groupBy("day", "segment")

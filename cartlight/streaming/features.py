@@ -49,7 +49,7 @@ class InteractionUpsert(StreamJob):
             return
         pairs = interaction_features(batch.rows, self.cutoff)
         if self.interactions.exists():
-            stored = batch.matching(self.interactions.read().select(pairs.columns), pairs, PAIR)
+            stored = self.interactions.read(batch.ids(pairs, *PAIR)).select(pairs.columns)
             pairs = scored_pairs(
                 pairs.unionByName(stored)
                 .groupBy(*PAIR)
@@ -141,7 +141,7 @@ class PurchaseScores(StreamJob):
         """Totals come before pairs, so a repeated batch still sees which pairs were new."""
 
         def touched_totals() -> DataFrame:
-            return batch.matching(self.totals.read(), batch.rows, ["user_id"]).drop(LAST_UPDATED)
+            return self.totals.read(batch.ids(batch.rows, "user_id")).drop(LAST_UPDATED)
 
         new_pairs = batch.unseen(batch.rows.select(*PAIR).distinct(), self.pairs.read(), PAIR)
         if batch.is_due(self.totals):

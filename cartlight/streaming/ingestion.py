@@ -5,8 +5,8 @@ from urllib.parse import unquote
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cartlight.functions.times import utc_date
 from cartlight.operators.filters import EVENT_DATE
+from cartlight.session import run_concurrently
 from cartlight.sources import csv_files
 from cartlight.sources.event_table import SOURCE, append_events, event_table
 from cartlight.sources.filesystem import FileSystem
@@ -43,7 +43,8 @@ class FileIngestion(StreamJob):
 
     def _load(self, batch: MicroBatch) -> None:
         parts = [unquote(row.part) for row in batch.rows.select("part").distinct().collect()]
-        lines = csv_files.apply_headers(batch.rows, map(self._inspect, parts))
+        files = run_concurrently(self.spark, self._inspect, parts)
+        lines = csv_files.apply_headers(batch.rows, files)
         if batch.is_due(self.quarantine):
             rejected = csv_files.rejected_lines(csv_files.audit_lines(lines))
             self.quarantine.append(rejected, batch.marks)
@@ -77,8 +78,7 @@ class DistinctEvents(StreamJob):
             return
         stored = None
         if self.events.exists():
-            days = batch.rows.select(utc_date("event_time")).distinct().collect()
-            stored = self.events.read().where(F.col(EVENT_DATE).isin([day for (day,) in days]))
+            stored = self.events.read().where(F.col(EVENT_DATE).isin(batch.event_days()))
         first = F.min("received_at").alias("first_received_at")
         distinct = batch.rows.groupBy(*EVENT_COLUMNS).agg(first)
         append_events(batch.unseen(distinct, stored, EVENT_COLUMNS), self.events, batch.marks)

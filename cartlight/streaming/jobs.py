@@ -8,13 +8,15 @@ the tables that have the batch already.
 from abc import ABC, abstractmethod
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from datetime import date
 from functools import partial
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from cartlight.functions.times import utc_date
 from cartlight.operators.joins import MAX_BROADCAST_IDS
 from cartlight.sources.commits import Marks
 from cartlight.sources.filesystem import FileSystem
@@ -42,21 +44,24 @@ class MicroBatch:
         (key,) = self.marks
         return self.size > 0 and table.marks().get(key, -1) < self.number
 
-    def matching(self, stored: DataFrame, rows: DataFrame, ids: Sequence[str]) -> DataFrame:
-        """The stored rows whose ids occur in `rows`, which are no more than the batch has.
+    def event_days(self) -> list[date]:
+        """The UTC days on which the batch's events happened, for skipping the other stored days."""
+        return [day for (day,) in self.rows.select(utc_date("event_time")).distinct().collect()]
 
-        The ids of a small batch are broadcast, so the table is filtered but not shuffled.
+    def ids(self, rows: DataFrame, *columns: Column | str) -> DataFrame:
+        """The distinct ids of `rows`, which are no more than the batch has, to look up in a table.
+
+        The ids of a small batch are broadcast, so that the table is filtered but not shuffled.
         """
-        wanted = rows.select(*ids).distinct()
-        wanted = F.broadcast(wanted) if self.size <= MAX_BROADCAST_IDS else wanted
-        return stored.join(wanted, list(ids), "left_semi")
+        wanted = rows.select(*columns).distinct()
+        return F.broadcast(wanted) if self.size <= MAX_BROADCAST_IDS else wanted
 
     def unseen(self, rows: DataFrame, stored: DataFrame | None, key: Sequence[str]) -> DataFrame:
         """Those of `rows` whose key is not stored. Null equals null, and keys may be long texts."""
         if stored is None:
             return rows
         digest = F.xxhash64(*key).alias("_digest")
-        seen = self.matching(stored.select(*key, digest), rows.select(digest), ["_digest"])
+        seen = stored.select(*key, digest).join(self.ids(rows, digest), "_digest", "left_semi")
         return rows.join(seen, [rows[name].eqNullSafe(seen[name]) for name in key], "left_anti")
 
 

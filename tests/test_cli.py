@@ -61,8 +61,16 @@ def test_feed_commands_fill_their_table(spark, folder, awkward_shop, tmp_path, c
     assert not read_table(spark, f"{tmp_path}/{table}").isEmpty()
 
 
+def test_a_table_can_be_compacted_and_shown(folder, capsys):
+    table = f"--table {folder}/exploration/purchase_funnel"
+    assert run(f"compact {table}") == run(f"show {table}") == 0
+    assert "Purchase" in capsys.readouterr().out
+
+
 @pytest.mark.parametrize("name", COMMANDS)
 def test_every_command_explains_itself(name, capsys):
     with pytest.raises(SystemExit):
         run(f"{name} --help")
-    assert "--output" in capsys.readouterr().out
+    _, arguments = COMMANDS[name]
+    usage = capsys.readouterr().out
+    assert all(argument in usage for argument in arguments)

@@ -3,6 +3,7 @@
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
 from cartlight.exploration import queries as exploration
 from cartlight.features import queries as features
@@ -11,6 +12,7 @@ from cartlight.operators.filters import since_cutoff
 from cartlight.plans.queries import sql_table_purchases
 from cartlight.shoppers import queries as shoppers
 from cartlight.sources.event_table import append_events, event_table
+from cartlight.sources.tables import Table
 from tests.plans import unscalable_operators
 from tests.shops import frame, twelve_events
 
@@ -20,6 +22,10 @@ def plan(df) -> str:
     return df._sc._jvm.PythonSQLUtils.explainString(df._jdf.queryExecution(), "formatted")
 
 
+def steps_from_the_first_scan(df) -> list[str]:
+    return re.findall(r"^\(\d+\) (\w+)", plan(df), re.MULTILINE)
+
+
 def test_unscalable_operators_are_recognised(spark):
     """The `scalable_plans` fixture relies on this to watch every query in the other modules."""
     with unscalable_operators(spark) as found:
@@ -46,6 +52,23 @@ def test_the_cutoff_prunes_the_days_of_an_event_table(spark, tmp_path):
     assert re.search(pruning, plan(user_metrics(since_cutoff(table.read()))))
 
 
+@pytest.mark.usefixtures("cluster_like")
+def test_a_lookup_in_a_patched_table_shuffles_no_other_stored_rows(spark, tmp_path):
+    table = Table(spark, str(tmp_path), keys=["id"])
+    for ids in (1000, 10):
+        table.patch(spark.range(ids))
+    lookup = table.read(F.broadcast(spark.range(5, 15)))
+    assert lookup.count() == 10
+    steps = steps_from_the_first_scan(lookup)
+    assert steps.index("BroadcastHashJoin") < steps.index("Exchange")
+
+
+def test_the_exact_median_reads_the_events_once(spark, sample_shop):
+    medians = features.product_median_price(spark, sample_shop)
+    medians.collect()
+    assert plan(medians).split("== Initial Plan ==")[0].count("Scan parquet") == 1
+
+
 def test_the_database_filters_rows_and_columns(spark, awkward_shop):
     purchases = plan(sql_table_purchases(spark, awkward_shop))
     assert "StringStartsWith(event_type,purchase)" in purchases and "user_session" not in purchases
@@ -55,10 +78,8 @@ def test_the_database_filters_rows_and_columns(spark, awkward_shop):
     "query", [features.user_metrics, features.user_rfm_segments, exploration.purchase_funnel]
 )
 def test_distinct_counts_take_two_shuffles_and_copy_no_rows(spark, sample_shop, query):
-    result = query(spark, sample_shop)
-    steps_from_the_scan = re.findall(r"^\(\d+\) (\w+)", plan(result), re.MULTILINE)
-    assert steps_from_the_scan.count("Exchange") == 2
-    assert "Expand" not in steps_from_the_scan[: steps_from_the_scan.index("Exchange")]
+    steps = steps_from_the_first_scan(query(spark, sample_shop))
+    assert steps.count("Exchange") == 2 and "Expand" not in steps[: steps.index("Exchange")]
 
 
 def test_top_k_per_group_is_cut_before_the_shuffle(spark, sample_shop):

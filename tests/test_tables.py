@@ -111,9 +111,16 @@ def test_appending_twice_doubles_and_compaction_changes_nothing(spark, tmp_path)
     append_events(events, table)
     append_events(events.select(*reversed(events.columns)), table)
     assert rows(table.read().select(*EVENT_COLUMNS)) == rows(events.union(events))
-    table.compact()
+    Table(spark, table.path).compact()
     assert rows(table.read().select(*EVENT_COLUMNS)) == rows(events.union(events))
     assert len(table.log.latest().writes) == 1
+    append_events(events, table)
+    assert table.read().where("event_date = '2019-09-30'").count() == 3
+
+
+def test_a_table_cannot_be_opened_with_other_keys(spark, stored):
+    with pytest.raises(SchemaMismatch):
+        Table(spark, stored.path, keys=["v"])
 
 
 def test_each_delivery_is_appended_once_under_the_day_it_happened(spark, tmp_path):
