@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cartlight.features import cohorts, products, summaries, users
+from cartlight.features import audit, cohorts, interactions, products, summaries, users
 from cartlight.features.interactions import PAIR, pair_totals
 from cartlight.features.store import FeatureStore
 from cartlight.functions.events import DAYPARTS
@@ -72,6 +72,21 @@ def user_id_cohorts(spark: SparkSession, data_dir: str) -> DataFrame:
     return cohorts.write_cohorts(_recent_events(spark, data_dir), work_folder(spark, "cohorts"))
 
 
+def user_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every user's nested feature document with both maps, without touching a store."""
+    return users.user_features(dataset.read_events(spark, data_dir))
+
+
+def product_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every product's features, without touching a store."""
+    return products.product_features(dataset.read_events(spark, data_dir))
+
+
+def interaction_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every user-product pair's features, without touching a store."""
+    return interactions.interaction_features(dataset.read_events(spark, data_dir))
+
+
 def build_user_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Upsert fresh user documents and show the resulting table with its nested fields lifted."""
     store = _empty_store(spark)
@@ -126,6 +141,15 @@ def backfill_rfm_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return repaired.select("user_id", "rfm_metrics.rfm_score.*", "rfm_metrics.activity_status")
 
 
+def feature_store_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many stored rows break each of the store's consistency rules."""
+    return audit.audit_store(
+        dataset.read_stored_users(spark, data_dir),
+        dataset.read_stored_products(spark, data_dir),
+        dataset.read_stored_interactions(spark, data_dir),
+    )
+
+
 def stored_user_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Status, spending and segment of every stored user."""
     return summaries.user_summary(dataset.read_stored_users(spark, data_dir))

@@ -121,6 +121,27 @@ USER_ID_COHORTS = f"""
            (row_number() OVER (ORDER BY user_id) - 1) // 10000 AS cohort, count(*) AS events
     FROM {RECENT_EVENTS} GROUP BY 1"""
 
+USER_DOCUMENTS = f"""
+    SELECT user_id,
+           struct_pack(total_events, view_count, cart_count, purchase_count, total_spent,
+                       unique_products_interacted, unique_products_purchased) AS basic_metrics,
+           struct_pack(cart_conversion_rate, purchase_conversion_rate) AS conversion_metrics,
+           struct_pack(recency, frequency, monetary,
+                       rfm_score, activity_status) AS rfm_metrics,
+           category_preferences,
+           MAP(['morning', 'afternoon', 'evening', 'night'], [morning, afternoon, evening, night])
+               AS time_patterns
+    FROM ({USER_METRICS})
+    JOIN (SELECT *, struct_pack(r_score, f_score, m_score, combined, segment) AS rfm_score
+          FROM ({USER_RFM_SEGMENTS})) USING (user_id)
+    JOIN (SELECT user_id, map_from_entries(list((category, percent) ORDER BY category))
+                              AS category_preferences
+          FROM ({USER_CATEGORY_PREFERENCES}) GROUP BY 1) USING (user_id)
+    JOIN ({USER_TIME_PATTERNS}) USING (user_id)"""
+
+PRODUCT_FEATURES = _product_features(RECENT_EVENTS)
+INTERACTION_FEATURES = interaction_features(RECENT_EVENTS)
+
 UPSERTED_USER_FEATURES = f"""
     WITH fresh AS (
         SELECT * EXCLUDE (r_score, f_score, m_score)
@@ -141,7 +162,7 @@ UPSERTED_USER_FEATURES = f"""
     FROM stored_user_features ANTI JOIN fresh USING (user_id)"""
 
 UPSERTED_PRODUCT_FEATURES = f"""
-    WITH fresh AS ({_product_features(RECENT_EVENTS)})
+    WITH fresh AS ({PRODUCT_FEATURES})
     SELECT product_id, if(last_updated IS NULL, 'inserted', 'replaced') AS change,
            fresh.* EXCLUDE (product_id), staff_note
     FROM fresh LEFT JOIN stored_product_features USING (product_id)
@@ -150,7 +171,7 @@ UPSERTED_PRODUCT_FEATURES = f"""
     FROM stored_product_features ANTI JOIN fresh USING (product_id)"""
 
 UPSERTED_INTERACTION_FEATURES = f"""
-    WITH fresh AS ({interaction_features(RECENT_EVENTS)})
+    WITH fresh AS ({INTERACTION_FEATURES})
     SELECT user_id, product_id, if(last_updated IS NULL, 'inserted', 'replaced') AS change,
            fresh.* EXCLUDE (user_id, product_id)
     FROM fresh LEFT JOIN stored_interaction_features USING (user_id, product_id)
@@ -168,6 +189,36 @@ BACKFILLED_RFM_SCORES = f"""
     FROM (SELECT user_id, rfm_metrics.* FROM stored_user_features)
     WHERE rfm_score IS NULL AND recency + frequency + monetary IS NOT NULL"""
 
+_SUMS_TO_100 = "abs(nullif(list_sum(map_values({0})), 0) - 100) <= 0.00501 * cardinality({0})"
+_RESCORED_USERS = f"""(
+    SELECT *, {_RFM_SCORES} FROM (SELECT rfm_metrics.* FROM stored_user_features)
+    WHERE recency + frequency + monetary IS NOT NULL)"""
+_STORE_RULES = {
+    "user has an RFM score": "rfm_metrics.rfm_score IS NOT NULL FROM stored_user_features",
+    "RFM score follows the thresholds": f"rfm_score.combined = combined FROM {_RESCORED_USERS}",
+    "category preferences sum to 100": f"""{_SUMS_TO_100.format("category_preferences")}
+        FROM stored_user_features""",
+    "time patterns sum to 100": f"{_SUMS_TO_100.format('time_patterns')} FROM stored_user_features",
+    "product rates follow the counts": f"""
+        abs(cart_rate - {ratio("cart_count", "view_count")}) <= 1e-9
+        AND abs(purchase_rate - {ratio("purchase_count", "cart_count")}) <= 1e-9
+        FROM stored_product_features""",
+    "pair score follows the counts": """
+        interaction_score = view_count + 3 * cart_count + 5 * purchase_count
+        FROM stored_interaction_features""",
+    "user of the pair is stored": """user_id IN (SELECT user_id FROM stored_user_features)
+        FROM stored_interaction_features""",
+    "product of the pair is stored": """
+        product_id IN (SELECT product_id FROM stored_product_features)
+        FROM stored_interaction_features""",
+}
+
+FEATURE_STORE_AUDIT = " UNION ALL ".join(
+    f"""SELECT '{rule}' AS rule, count(holds) AS checked, count(*) FILTER (NOT holds) AS failed
+        FROM (SELECT {outcome}) AS outcomes(holds)"""
+    for rule, outcome in _STORE_RULES.items()
+)
+
 STORED_USER_SUMMARY = """
     SELECT user_id, rfm_metrics.activity_status, basic_metrics.total_spent,
            coalesce(rfm_metrics.rfm_score.segment, 'Unknown') AS rfm_segment
@@ -244,7 +295,7 @@ TOP_CART_RATE_PRODUCTS = top(
 )
 
 LARGEST_CATEGORIES = top(
-    f"""SELECT category_code, count(*) AS products FROM ({_product_features(RECENT_EVENTS)})
+    f"""SELECT category_code, count(*) AS products FROM ({PRODUCT_FEATURES})
         WHERE category_code IS NOT NULL GROUP BY 1""",
     "products DESC, category_code",
     8,
@@ -259,7 +310,7 @@ CATEGORY_PRICE_BOX = f"""
                  quantile_cont(price, 0.5) OVER code AS median,
                  quantile_cont(price, 0.75) OVER code AS q3,
                  price BETWEEN q1 - 1.5 * (q3 - q1) AND q3 + 1.5 * (q3 - q1) AS inside
-          FROM ({_product_features(RECENT_EVENTS)})
+          FROM ({PRODUCT_FEATURES})
           JOIN ({LARGEST_CATEGORIES}) USING (category_code)
           WINDOW code AS (PARTITION BY category_code))
     GROUP BY ALL"""

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cartlight.sources.workspace import materialize
+from cartlight.sources.workspace import materialize, small_frame
 
 ROWS_PER_LANE = 100_000
 MAX_LANES = 65_536
@@ -35,7 +35,8 @@ def salted_join(
         raise ValueError(f"A {how} join would return the repeated lookup rows")
     if any(rows.schema[key].dataType != lookup.schema[key].dataType for key in keys):
         raise ValueError(f"Both sides must have the same types for {keys}, so that they hash alike")
-    hot, lanes = _hot_keys(rows, keys, rows_per_lane), F.coalesce("_lanes", F.lit(1))
+    hot = F.broadcast(_hot_keys(rows, keys, rows_per_lane))
+    lanes = F.coalesce("_lanes", F.lit(1))
 
     def with_lane(side: DataFrame, lane: Column) -> DataFrame:
         return side.join(hot, _is_listed(keys), "left").select(*side.columns, lane.alias("_lane"))
@@ -47,9 +48,13 @@ def salted_join(
 
 def split_hot_rows(
     rows: DataFrame, keys: Sequence[str], rows_per_lane: int = ROWS_PER_LANE
-) -> tuple[DataFrame, DataFrame]:
-    """The rows of keys with more than one task should take, and all the other rows."""
-    hot, is_listed = _hot_keys(rows, keys, rows_per_lane), _is_listed(keys)
+) -> tuple[DataFrame | None, DataFrame]:
+    """The rows of keys with more than one task should take, if there are any, and the rest."""
+    counted = _hot_keys(rows, keys, rows_per_lane)
+    if not (found := counted.collect()):
+        return None, rows
+    hot = F.broadcast(small_frame(rows.sparkSession, found, counted.schema.toDDL()))
+    is_listed = _is_listed(keys)
     return rows.join(hot, is_listed, "left_semi"), rows.join(hot, is_listed, "left_anti")
 
 
@@ -67,7 +72,7 @@ def keep_keys(rows: DataFrame, wanted: DataFrame) -> DataFrame:
 
 def _hot_keys(rows: DataFrame, keys: Sequence[str], rows_per_lane: int) -> DataFrame:
     lanes = F.least(F.ceil(F.col("count") / rows_per_lane), F.lit(MAX_LANES))
-    return F.broadcast(
+    return (
         rows.groupBy(F.xxhash64(*keys).alias("_digest"))
         .count()
         .where(F.col("count") > rows_per_lane)

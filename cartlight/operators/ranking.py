@@ -9,7 +9,7 @@ from cartlight.functions.numbers import total
 from cartlight.sources.workspace import materialize, small_frame
 
 RANK = "rank"
-_SLICE = "_slice"
+SLICE, PLACE = "_slice", "_place"
 
 # `monotonically_increasing_id` counts the rows of a partition in its lowest 33 bits.
 _ROW_IN_PARTITION_MASK = (1 << 33) - 1
@@ -35,23 +35,32 @@ def top_k_per_group(
     return df.withColumn(RANK, F.row_number().over(order)).where(F.col(RANK) <= k)
 
 
-def with_positions(df: DataFrame, order: Sequence[Column | str], name: str) -> DataFrame:
-    """Number all rows from 1 in `order`, which must be unique."""
-    row_in_slice = F.monotonically_increasing_id().bitwiseAND(_ROW_IN_PARTITION_MASK) + 1
-    sliced = materialize(
+def in_slices(df: DataFrame, order: Sequence[Column | str]) -> DataFrame:
+    """Cut the rows into consecutive ranges of `order` of about equal size.
+
+    `SLICE` numbers the ranges and `PLACE` the rows of each, both from 0. Spark picks the bounds
+    from a sample, so the result is checkpointed to fix them.
+    """
+    place = F.monotonically_increasing_id().bitwiseAND(_ROW_IN_PARTITION_MASK)
+    return materialize(
         df.repartitionByRange(*order)
         .sortWithinPartitions(*order)
-        .withColumns({_SLICE: F.spark_partition_id(), name: row_in_slice})
+        .withColumns({SLICE: F.spark_partition_id(), PLACE: place})
     )
-    return _add_earlier_slices(sliced, sliced, {name: F.lit(1)})
+
+
+def with_positions(df: DataFrame, order: Sequence[Column | str], name: str) -> DataFrame:
+    """Number all rows from 1 in `order`, which must be unique."""
+    sliced = in_slices(df, order)
+    return _add_earlier_slices(sliced.withColumn(name, F.col(PLACE) + 1), sliced, {name: F.lit(1)})
 
 
 def with_running_totals(
     df: DataFrame, order: Sequence[Column | str], amounts: Mapping[str, Column]
 ) -> DataFrame:
     """Add the sum of each whole-number amount over all rows up to this one in a unique `order`."""
-    sliced = materialize(df.repartitionByRange(*order).withColumn(_SLICE, F.spark_partition_id()))
-    so_far = Window.partitionBy(_SLICE).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
+    sliced = in_slices(df, order)
+    so_far = Window.partitionBy(SLICE).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
     within = {name: F.sum(amount).over(so_far) for name, amount in amounts.items()}
     return _add_earlier_slices(sliced.withColumns(within), sliced, amounts)
 
@@ -61,13 +70,13 @@ def _add_earlier_slices(
 ) -> DataFrame:
     """Turn totals within range slices into global ones. Only one row per slice is collected."""
     offsets, before = [], [0] * len(amounts)
-    per_slice = sliced.groupBy(_SLICE).agg(*map(total, amounts.values()))
+    per_slice = sliced.groupBy(SLICE).agg(*map(total, amounts.values()))
     for number, *sums in sorted(per_slice.collect()):
         offsets.append((number, *before))
         before = [earlier + own for earlier, own in zip(before, sums)]
-    schema = ", ".join([f"{_SLICE} int", *(f"_before_{name} long" for name in amounts)])
+    schema = ", ".join([f"{SLICE} int", *(f"_before_{name} long" for name in amounts)])
     return (
-        partial.join(F.broadcast(small_frame(sliced.sparkSession, offsets, schema)), _SLICE)
+        partial.join(F.broadcast(small_frame(sliced.sparkSession, offsets, schema)), SLICE)
         .withColumns({name: F.col(name) + F.col(f"_before_{name}") for name in amounts})
-        .select(*partial.drop(_SLICE).columns)
+        .select(*partial.drop(SLICE, PLACE).columns)
     )

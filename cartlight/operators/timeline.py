@@ -1,8 +1,9 @@
 """Looking back or ahead along each key's timeline, without sorting a hot key in one task.
 
-Ordinary keys take one shuffle and a plain window. The rows of a hot key are aggregated first, and
-its timeline is cut into hours. The same window then runs inside each hour, and a second one, over
-a single row per hour, hands the value at the edge of an hour on to the hours that follow.
+Ordinary keys take one shuffle and a plain window. The rows of hot keys are aggregated first and
+cut into pieces of bounded size, however they bunch up in time. The same window then runs inside
+each piece, and a second one, over a single row per key and piece, hands the value at the edge of a
+piece on to the pieces that follow.
 """
 
 from collections.abc import Callable, Mapping, Sequence
@@ -11,16 +12,18 @@ from dataclasses import dataclass, field
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from cartlight.functions.times import HOUR, time_slot
 from cartlight.operators.joins import ROWS_PER_LANE, split_hot_rows
+from cartlight.operators.ranking import PLACE, SLICE, in_slices
+
+_PIECE = (SLICE, "_part")
 
 
 @dataclass(frozen=True)
 class Timelines:
-    """`rows` by non-null `keys`, in an `order` of columns that starts with a timestamp.
+    """`rows` by non-null `keys`, in the `order` of some columns.
 
     Rows of a key that tie in the order become one row. `merge` names the other columns to keep,
-    each with an aggregate such as `min` that is safe to apply to its own results.
+    each with its aggregate, such as `min`.
     """
 
     rows: DataFrame
@@ -40,49 +43,54 @@ class Timelines:
     def _carry(
         self, columns: Mapping[str, str], include_current: bool, forwards: bool
     ) -> DataFrame:
-        direction, slot = F.asc if forwards else F.desc, [*self.keys, "_slot"]
+        def latest(name: str, within: Sequence[str]) -> Column:
+            passed_rows = (
+                Window.partitionBy(*within)
+                .orderBy(*map(F.asc if forwards else F.desc, self.order))
+                .rowsBetween(Window.unboundedPreceding, 0 if include_current else -1)
+            )
+            return F.last(name, ignorenulls=True).over(passed_rows)
+
         rows = self.rows.select(*self.keys, *self.order, *self.merge)
         hot, ordinary = split_hot_rows(rows, self.keys, self.rows_per_lane)
-        hot = self._merge_ties(hot.withColumn("_slot", time_slot(self.order[0], HOUR)))
-        slotted = ordinary.withColumn("_slot", F.lit(0)).unionByName(hot).repartition(*slot)
-
-        passed_rows = (
-            Window.partitionBy(slot)
-            .orderBy(*map(direction, self.order))
-            .rowsBetween(Window.unboundedPreceding, 0 if include_current else -1)
+        ordinary = self._merge_ties(ordinary.repartition(*self.keys)).withColumns(
+            {new: latest(name, self.keys) for new, name in columns.items()}
         )
-        found = {
-            new: F.coalesce(F.last(name, ignorenulls=True).over(passed_rows), new)
-            for new, name in columns.items()
-        }
-        return (
-            self._merge_ties(slotted)
-            .join(self._inherited(hot, columns, forwards), slot, "left")
+        if hot is None:
+            return ordinary
+
+        piece = [*self.keys, *_PIECE]
+        sliced = in_slices(self._merge_ties(hot), [*self.keys, *self.order])
+        sliced = sliced.withColumn("_part", F.floor(F.col(PLACE) / self.rows_per_lane))
+        # One key's rows compress so well that adaptive execution would merge the pieces again.
+        tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        found = {new: F.coalesce(latest(name, piece), new) for new, name in columns.items()}
+        return ordinary.unionByName(
+            sliced.repartition(tasks, *piece)
+            .join(self._inherited(sliced, columns, forwards), piece)
             .withColumns(found)
-            .drop("_slot")
+            .drop(*_PIECE, PLACE)
         )
 
-    def _merge_ties(self, slotted: DataFrame) -> DataFrame:
+    def _merge_ties(self, rows: DataFrame) -> DataFrame:
         if not self.merge:
-            return slotted.distinct()
+            return rows.distinct()
         merged = (aggregate(name).alias(name) for name, aggregate in self.merge.items())
-        return slotted.groupBy(*self.keys, "_slot", *self.order).agg(*merged)
+        return rows.groupBy(*self.keys, *self.order).agg(*merged)
 
-    def _inherited(self, hot: DataFrame, columns: Mapping[str, str], forwards: bool) -> DataFrame:
-        """For each hour of a hot key, the values that the hours before it end with."""
+    def _inherited(
+        self, sliced: DataFrame, columns: Mapping[str, str], forwards: bool
+    ) -> DataFrame:
+        """For each key and piece, the values that the key's passed pieces end with."""
         direction, at_edge = (F.asc, F.max_by) if forwards else (F.desc, F.min_by)
-        place = F.struct(*self.order) if len(self.order) > 1 else F.col(self.order[0])
         edges = (
-            at_edge(name, F.when(F.col(name).isNotNull(), place)).alias(new)
+            at_edge(name, F.when(F.col(name).isNotNull(), F.col(PLACE))).alias(new)
             for new, name in columns.items()
         )
-        passed_slots = (
+        passed_pieces = (
             Window.partitionBy(*self.keys)
-            .orderBy(direction("_slot"))
+            .orderBy(*map(direction, _PIECE))
             .rowsBetween(Window.unboundedPreceding, -1)
         )
-        return (
-            hot.groupBy(*self.keys, "_slot")
-            .agg(*edges)
-            .withColumns({new: F.last(new, ignorenulls=True).over(passed_slots) for new in columns})
-        )
+        inherited = {new: F.last(new, ignorenulls=True).over(passed_pieces) for new in columns}
+        return sliced.groupBy(*self.keys, *_PIECE).agg(*edges).withColumns(inherited)

@@ -3,9 +3,18 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cartlight.defaults import AS_OF, REFERENCE_DATE
 from cartlight.features.users import rfm_segments, user_rfm_base
 from cartlight.operators.filters import since_cutoff
-from cartlight.prediction import baselines, evaluation, labels, ranking, sampling, snapshots
+from cartlight.prediction import (
+    baselines,
+    evaluation,
+    labels,
+    monitoring,
+    ranking,
+    sampling,
+    snapshots,
+)
 from cartlight.prediction.backtest import backtest
 from cartlight.prediction.model import PROBABILITY, train_purchase_model
 from cartlight.prediction.sampling import TEST, TRAIN, in_split
@@ -77,6 +86,25 @@ def purchase_model_importances(spark: SparkSession, data_dir: str) -> DataFrame:
     return train_purchase_model(train).importances(spark)
 
 
+def purchase_model_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Precision, recall and F1 of the trained forest on the users it has not seen."""
+    confusion = evaluation.confusion_matrix(_held_out_predictions(spark, data_dir))
+    return evaluation.classification_report(confusion)
+
+
+def purchase_model_gains(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What targeting each tenth of the forest's ranking achieves, on users it has not seen."""
+    return monitoring.gains_table(_held_out_predictions(spark, data_dir))
+
+
+def feature_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far each feature has moved between the training date and the scoring date."""
+    events = read_events(spark, data_dir)
+    return monitoring.feature_drift(
+        snapshots.features_as_of(events, AS_OF), snapshots.features_as_of(events, REFERENCE_DATE)
+    )
+
+
 def purchase_model_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Out-of-time scores for four successive weeks."""
     return backtest(read_events(spark, data_dir), work_folder(spark, "backtest"))
@@ -95,3 +123,8 @@ def tune_purchase_model(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _split_training_set(spark: SparkSession, data_dir: str) -> DataFrame:
     return materialize(sampling.train_test_split(training_set_as_of(spark, data_dir)))
+
+
+def _held_out_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
+    users = _split_training_set(spark, data_dir)
+    return train_purchase_model(users.where(in_split(TRAIN))).predict(users.where(in_split(TEST)))

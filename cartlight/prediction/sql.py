@@ -6,6 +6,7 @@ from cartlight.functions.sql import (
     PURCHASE_DAYS,
     PURCHASES,
     RECENT_EVENTS,
+    REFERENCE_DATE,
     REVENUE,
     SCORE,
     TYPE_COUNTS,
@@ -99,6 +100,20 @@ BASELINE_THRESHOLD_CURVE = f"""
            {ratio("false_positives", "count(*) FILTER (label = 0)")} AS false_positive_rate
     FROM (SELECT DISTINCT score AS threshold FROM outcomes), outcomes GROUP BY 1"""
 
+FEATURE_DRIFT = f"""
+    WITH observed AS (
+        UNPIVOT (SELECT true AS old, * FROM ({features_as_of(RECENT_EVENTS, AS_OF)})
+                 UNION ALL SELECT false, * FROM ({features_as_of(RECENT_EVENTS, REFERENCE_DATE)}))
+        ON COLUMNS(* EXCLUDE (old, user_id)) INTO NAME feature VALUE x)
+    SELECT feature, avg(x) FILTER (old) AS training_mean, avg(x) FILTER (NOT old) AS current_mean,
+           max(gap) AS distance
+    FROM (SELECT *, abs(count_if(old) OVER so_far / nullif(count_if(old) OVER whole, 0)
+                        - count_if(NOT old) OVER so_far / nullif(count_if(NOT old) OVER whole, 0))
+                    AS gap
+          FROM observed
+          WINDOW whole AS (PARTITION BY feature), so_far AS (PARTITION BY feature ORDER BY x))
+    GROUP BY 1"""
+
 _ENGAGEMENT = f"""
     SELECT user_id, {SCORE} / ({SCORE} + 1000) AS purchase_probability
     FROM {RECENT_EVENTS} GROUP BY 1"""

@@ -57,6 +57,27 @@ def test_the_model_ranks_held_out_buyers_high(spark, large_shop, query, labels):
         assert users.top_rank.count() == 10
 
 
+def test_report_and_gains_describe_the_held_out_predictions(spark, sample_shop):
+    users = plans.purchase_model_as_of(spark, sample_shop).toPandas()
+    users = best_first(users[users.split == "test"])
+
+    report = prediction.purchase_model_report(spark, sample_shop).toPandas().set_index("entry")
+    assert report.f1["accuracy"] == pytest.approx((users.label == users.prediction).mean())
+    assert report.recall["1"] == pytest.approx(users.prediction[users.label == 1].mean())
+
+    gains = prediction.purchase_model_gains(spark, sample_shop).toPandas().sort_values("decile")
+    labels = users.label.groupby([n * 10 // len(users) for n in range(len(users))])
+    assert gains.users.tolist() == labels.size().tolist()
+    assert gains.lift.tolist() == pytest.approx(list(labels.mean() / users.label.mean()))
+    reached = labels.sum().cumsum() / users.label.sum()
+    assert gains.buyers_reached.tolist() == pytest.approx(list(reached))
+
+
+def test_report_and_gains_are_empty_without_users(spark, empty_shop):
+    assert prediction.purchase_model_report(spark, empty_shop).isEmpty()
+    assert prediction.purchase_model_gains(spark, empty_shop).isEmpty()
+
+
 def test_the_model_holds_up_in_later_weeks(spark, large_shop):
     weeks = prediction.purchase_model_backtest(spark, large_shop).toPandas().groupby("as_of")
     assert [f"{day:%m-%d}" for day, _ in weeks] == ["11-02", "11-09", "11-16", "11-23"]

@@ -47,6 +47,10 @@ EXPECTED = {
     features.product_variants: features_sql.PRODUCT_VARIANTS,
     features.product_median_price: features_sql.PRODUCT_MEDIAN_PRICE,
     features.user_id_cohorts: features_sql.USER_ID_COHORTS,
+    features.user_features: features_sql.USER_DOCUMENTS,
+    features.product_features: features_sql.PRODUCT_FEATURES,
+    features.interaction_features: features_sql.INTERACTION_FEATURES,
+    features.feature_store_audit: features_sql.FEATURE_STORE_AUDIT,
     features.build_user_features: features_sql.UPSERTED_USER_FEATURES,
     features.build_product_features: features_sql.UPSERTED_PRODUCT_FEATURES,
     features.build_interaction_features: features_sql.UPSERTED_INTERACTION_FEATURES,
@@ -71,6 +75,7 @@ EXPECTED = {
     prediction.baseline_confusion_matrix: prediction_sql.BASELINE_CONFUSION_MATRIX,
     prediction.baseline_classification_report: prediction_sql.BASELINE_CLASSIFICATION_REPORT,
     prediction.baseline_threshold_curve: prediction_sql.BASELINE_THRESHOLD_CURVE,
+    prediction.feature_drift: prediction_sql.FEATURE_DRIFT,
     prediction.top_users_export: prediction_sql.MOST_ENGAGED_USERS,
     shoppers.segment_profile: shoppers_sql.SEGMENT_PROFILE,
     shoppers.segment_migration: shoppers_sql.SEGMENT_MIGRATION,
