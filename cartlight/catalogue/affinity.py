@@ -11,7 +11,7 @@ from cartlight.operators.graphs import page_rank
 from cartlight.operators.joins import salted_join
 from cartlight.operators.ranking import top_k_per_group
 from cartlight.operators.timeline import Timelines
-from cartlight.sources.workspace import materialize
+from cartlight.workspace import materialize
 
 # Two users may share a session token, so a session is identified by both.
 SESSION = ("user_id", "user_session")

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from cartlight.functions.events import UNKNOWN, is_known
 from cartlight.operators.joins import salted_join
 from cartlight.operators.timeline import Timelines
-from cartlight.sources.workspace import materialize
+from cartlight.workspace import materialize
 
 _PRODUCT, _TIME = ["product_id"], ["event_time"]
 

@@ -6,7 +6,7 @@ from cartlight.catalogue import affinity, categories, history
 from cartlight.operators.filters import since_cutoff
 from cartlight.sources.dataset import read_events
 from cartlight.sources.tables import publish
-from cartlight.sources.workspace import work_folder
+from cartlight.workspace import work_folder
 
 
 def fill_unknown_attributes(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,7 +6,7 @@ from cartlight.exploration import analyses, estimates, quality
 from cartlight.operators import filters
 from cartlight.sources.dataset import read_events
 from cartlight.sources.tables import publish
-from cartlight.sources.workspace import work_folder
+from cartlight.workspace import work_folder
 
 
 def event_type_counts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -14,7 +14,7 @@ from cartlight.operators.merge import CHANGE
 from cartlight.operators.nested import flatten
 from cartlight.sources import dataset
 from cartlight.sources.tables import LAST_UPDATED
-from cartlight.sources.workspace import work_folder
+from cartlight.workspace import work_folder
 
 _RFM_COLUMNS = ("recency", "frequency", "monetary", *SCORE_FIELDS, "activity_status")
 

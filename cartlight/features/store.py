@@ -11,7 +11,7 @@ from cartlight.features.users import missing_rfm_scores, user_features
 from cartlight.operators.filters import since_cutoff
 from cartlight.operators.joins import keep_keys
 from cartlight.sources.tables import Table
-from cartlight.sources.workspace import materialize
+from cartlight.workspace import materialize
 
 USERS, PRODUCTS, INTERACTIONS = "user_features", "product_features", "interaction_features"
 

@@ -9,7 +9,7 @@ from cartlight.operators.distributions import density_curve, histogram
 from cartlight.operators.merge import union_batches
 from cartlight.operators.quantiles import exact_quantiles
 from cartlight.operators.ranking import RANK, top_k
-from cartlight.sources.workspace import materialize
+from cartlight.workspace import materialize
 
 # The segment of a stored user without a score, and of a user who is not stored at all.
 UNKNOWN_SEGMENT = "Unknown"

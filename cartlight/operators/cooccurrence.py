@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from cartlight.operators.joins import salted_join
 from cartlight.operators.ranking import with_positions
-from cartlight.sources.workspace import materialize
+from cartlight.workspace import materialize
 
 TILE_ITEMS = 256
 

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from cartlight.functions.numbers import total
 from cartlight.operators.joins import ROWS_PER_LANE, salted_join
-from cartlight.sources.workspace import materialize, materialize_as_table
+from cartlight.workspace import materialize, materialize_as_table
 
 STEPS_PER_CHECKPOINT = 5
 

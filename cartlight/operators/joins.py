@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cartlight.sources.workspace import materialize, small_frame
+from cartlight.workspace import materialize, small_frame
 
 ROWS_PER_LANE = 100_000
 MAX_LANES = 65_536

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cartlight.functions.numbers import total
-from cartlight.sources.workspace import materialize, small_frame
+from cartlight.workspace import materialize, small_frame
 
 RANK = "rank"
 SLICE, PLACE = "_slice", "_place"

@@ -13,7 +13,7 @@ from cartlight.functions.times import hour_start
 from cartlight.operators.merge import union_batches
 from cartlight.session import run_concurrently
 from cartlight.sources.tables import publish, read_table
-from cartlight.sources.workspace import materialize
+from cartlight.workspace import materialize
 
 log = logging.getLogger(__name__)
 

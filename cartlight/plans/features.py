@@ -19,7 +19,7 @@ from cartlight.operators.merge import CHANGE, CHANGES, KEPT, union_batches
 from cartlight.plans.runs import Run
 from cartlight.session import run_concurrently
 from cartlight.sources.tables import Table, publish, read_table
-from cartlight.sources.workspace import materialize
+from cartlight.workspace import materialize
 
 TYPE_TOTALS = ("views", "carts", "purchases")
 

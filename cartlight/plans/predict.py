@@ -11,13 +11,13 @@ from cartlight.prediction.model import (
     DEFAULT_FOREST,
     ForestSettings,
     PurchaseModel,
-    train_purchase_model,
+    split_and_train,
 )
-from cartlight.prediction.sampling import TEST, TRAIN, in_split, train_test_split
+from cartlight.prediction.sampling import TEST, in_split
 from cartlight.prediction.snapshots import FEATURES
 from cartlight.sources.exports import write_ranking_csv
 from cartlight.sources.tables import publish, read_table
-from cartlight.sources.workspace import materialize
+from cartlight.workspace import materialize
 
 log = logging.getLogger(__name__)
 
@@ -39,11 +39,11 @@ def predict_purchases(
     top ten as CSV. If the labels hold one class, that is reported and everyone scores 0, unless
     `synthetic_labels` asks for a trial run on made-up positives.
     """
-    log_rows = read_table(spark, events)
+    event_log = read_table(spark, events)
     features = snapshots.stored_features(read_table(spark, users))
-    labelled = materialize(labels.purchase_labels(features, log_rows, horizon_days))
+    labelled = materialize(labels.purchase_labels(features, event_log, horizon_days))
 
-    diagnostics = labels.label_diagnostics(labelled, log_rows)
+    diagnostics = labels.label_diagnostics(labelled, event_log)
     log.info("Labels: %s", publish(diagnostics, f"{output}/label_diagnostics").first().asDict())
 
     labelled = labelled.select("user_id", *FEATURES, "label")
@@ -66,7 +66,7 @@ def train_as_of(
 
     Writes `predictions`, and the test users' `confusion_matrix` and `classification_report`.
     """
-    labelled = materialize(snapshots.training_set(events, as_of, horizon_days, cutoff))
+    labelled = snapshots.training_set(events, as_of, horizon_days, cutoff)
     return _train_and_evaluate(labelled, output, settings)
 
 
@@ -85,13 +85,7 @@ def score_users(features: DataFrame, model_path: str, output: str) -> DataFrame:
 def _train_and_evaluate(
     labelled: DataFrame, output: str, settings: ForestSettings
 ) -> tuple[PurchaseModel, DataFrame]:
-    users = train_test_split(labelled, seed=settings.seed)
-    if users.isEmpty():
-        log.error("There are no users, so no model is trained")
-        model = PurchaseModel()
-    else:
-        model = train_purchase_model(users.where(in_split(TRAIN)), settings)
-
+    model, users = split_and_train(labelled, settings)
     predictions = publish(model.predict(users).drop(*FEATURES), f"{output}/predictions")
     confusion = evaluation.confusion_matrix(predictions.where(in_split(TEST)))
     confusion = publish(confusion, f"{output}/confusion_matrix")

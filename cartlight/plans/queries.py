@@ -11,8 +11,8 @@ from cartlight.operators.filters import EVENT_DATE
 from cartlight.plans import predict
 from cartlight.plans.explore import explore
 from cartlight.plans.features import build_features
-from cartlight.prediction.model import PROBABILITY
-from cartlight.prediction.snapshots import features_as_of
+from cartlight.prediction.model import PROBABILITY, split_and_train
+from cartlight.prediction.snapshots import features_as_of, training_set
 from cartlight.session import run_concurrently
 from cartlight.sources import dataset, jdbc
 from cartlight.sources.dataset import read_events, table_path
@@ -23,14 +23,15 @@ from cartlight.sources.event_table import (
     append_events,
     event_table,
 )
-from cartlight.sources.workspace import work_folder
+from cartlight.sources.tables import read_table
+from cartlight.workspace import work_folder
 
 
 def append_feed_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the log, append the feed's daily deliveries, and describe each day of the table."""
     table = event_table(spark, work_folder(spark, "events"))
     append_events(read_events(spark, data_dir), table)
-    append_deliveries(dataset.read_feed(spark, data_dir), table)
+    append_deliveries(read_table(spark, table_path(data_dir, "event_feed")), table)
     return (
         table.read()
         .groupBy(EVENT_DATE)
@@ -97,7 +98,7 @@ def purchase_model_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
 def score_users_with_saved_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train and save the model, then load it to rank all users on features a week newer."""
     folder, events = work_folder(spark, "scoring"), read_events(spark, data_dir)
-    model, _ = predict.train_as_of(events, f"{folder}/evaluation")
+    model, _ = split_and_train(training_set(events))
     model.save(spark, f"{folder}/model")
     scores = predict.score_users(features_as_of(events, REFERENCE_DATE), f"{folder}/model", folder)
     shown = ("total_events", "purchase_count", "recency", PROBABILITY, "rank", "decile")

@@ -19,7 +19,7 @@ from cartlight.prediction.model import (
 from cartlight.prediction.snapshots import training_set
 from cartlight.session import run_concurrently
 from cartlight.sources.tables import publish
-from cartlight.sources.workspace import materialize
+from cartlight.workspace import materialize
 
 LAST_FOUR_WEEKS = tuple(AS_OF - timedelta(weeks=back) for back in (3, 2, 1, 0))
 

@@ -13,10 +13,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cartlight.defaults import SEED
-from cartlight.prediction.sampling import balanced_weight, class_sizes
+from cartlight.prediction.sampling import (
+    TRAIN,
+    balanced_weight,
+    class_sizes,
+    in_split,
+    train_test_split,
+)
 from cartlight.prediction.snapshots import FEATURES
 from cartlight.sources.commits import CommitLog
-from cartlight.sources.workspace import small_frame
+from cartlight.workspace import materialize, small_frame
 
 log = logging.getLogger(__name__)
 
@@ -133,3 +139,14 @@ def train_purchase_model(
     """Fit the forest. It reads `train` several times, so pass a table or a checkpoint."""
     matrix = training_matrix(train)
     return PurchaseModel(forest=None if matrix is None else settings.estimator().fit(matrix))
+
+
+def split_and_train(
+    labelled: DataFrame, settings: ForestSettings = DEFAULT_FOREST
+) -> tuple[PurchaseModel, DataFrame]:
+    """Hold out the test users and fit on the rest; return the model and everyone with `split`."""
+    users = materialize(train_test_split(labelled, seed=settings.seed))
+    if users.isEmpty():
+        log.error("There are no users, so no model is trained")
+        return PurchaseModel(), users
+    return train_purchase_model(users.where(in_split(TRAIN)), settings), users

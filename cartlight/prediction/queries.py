@@ -16,12 +16,12 @@ from cartlight.prediction import (
     snapshots,
 )
 from cartlight.prediction.backtest import backtest
-from cartlight.prediction.model import PROBABILITY, train_purchase_model
+from cartlight.prediction.model import PROBABILITY, split_and_train
 from cartlight.prediction.sampling import TEST, TRAIN, in_split
 from cartlight.prediction.tuning import tune_forest
 from cartlight.sources.dataset import read_events, read_stored_users
 from cartlight.sources.exports import read_ranking_csv, write_ranking_csv
-from cartlight.sources.workspace import materialize, work_folder
+from cartlight.workspace import materialize, work_folder
 
 
 def purchase_labels(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -82,8 +82,8 @@ def top_users_export(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def purchase_model_importances(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much the trained forest relies on each feature."""
-    train = _split_training_set(spark, data_dir).where(in_split(TRAIN))
-    return train_purchase_model(train).importances(spark)
+    model, _ = split_and_train(training_set_as_of(spark, data_dir))
+    return model.importances(spark)
 
 
 def purchase_model_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -112,7 +112,7 @@ def purchase_model_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def tune_purchase_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cross-validated candidates; the chosen one also shows how it does on the test users."""
-    users = _split_training_set(spark, data_dir)
+    users = materialize(sampling.train_test_split(training_set_as_of(spark, data_dir)))
     tuning = tune_forest(users.where(in_split(TRAIN)))
     held_out = tuning.model.score(users.where(in_split(TEST)))
     quality = evaluation.ranking_quality(held_out, PROBABILITY)
@@ -121,10 +121,6 @@ def tune_purchase_model(spark: SparkSession, data_dir: str) -> DataFrame:
     return tuning.candidates.withColumns(measures)
 
 
-def _split_training_set(spark: SparkSession, data_dir: str) -> DataFrame:
-    return materialize(sampling.train_test_split(training_set_as_of(spark, data_dir)))
-
-
 def _held_out_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
-    users = _split_training_set(spark, data_dir)
-    return train_purchase_model(users.where(in_split(TRAIN))).predict(users.where(in_split(TEST)))
+    model, users = split_and_train(training_set_as_of(spark, data_dir))
+    return model.predict(users.where(in_split(TEST)))

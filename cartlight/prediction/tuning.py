@@ -17,7 +17,7 @@ from cartlight.prediction.model import (
     training_matrix,
 )
 from cartlight.session import CONCURRENT_JOBS
-from cartlight.sources.workspace import small_frame
+from cartlight.workspace import small_frame
 
 _CANDIDATE_SCHEMA = (
     "max_depth int, min_leaf_users int, cv_roc_auc double, cv_roc_auc_std double, chosen boolean"

@@ -11,7 +11,7 @@ from cartlight.defaults import REFERENCE_DATE, SEED
 from cartlight.functions.events import purchase_cents, type_counts
 from cartlight.functions.numbers import from_cents
 from cartlight.functions.rfm import recency_days
-from cartlight.sources.workspace import materialize
+from cartlight.workspace import materialize
 
 MEASURES = ("view_count", "cart_count", "purchase_count", "total_spent", "recency")
 

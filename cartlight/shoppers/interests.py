@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from cartlight.operators.filters import known_values
 from cartlight.operators.joins import salted_join
-from cartlight.sources.workspace import materialize, small_frame
+from cartlight.workspace import materialize, small_frame
 
 _SCHEMA = "categories array<string>, size int, users long, support double"
 

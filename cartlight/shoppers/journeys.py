@@ -12,7 +12,7 @@ from cartlight.functions.times import seconds_between, time_slot, utc_date
 from cartlight.operators.joins import salted_join
 from cartlight.operators.merge import union_batches
 from cartlight.operators.quantiles import exact_quantiles
-from cartlight.sources.workspace import materialize
+from cartlight.workspace import materialize
 
 VISIT_PAUSE = timedelta(minutes=30)
 

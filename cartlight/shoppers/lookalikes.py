@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from cartlight.features.interactions import PAIR
 from cartlight.operators.joins import salted_join
 from cartlight.operators.ranking import RANK, top_k_per_group
-from cartlight.sources.workspace import materialize
+from cartlight.workspace import materialize
 
 PAGE_USERS = 32
 PAGES_GROWTH = 16

@@ -17,7 +17,7 @@ from cartlight.shoppers import (
 )
 from cartlight.sources.dataset import read_events, read_stored_users
 from cartlight.sources.tables import publish
-from cartlight.sources.workspace import work_folder
+from cartlight.workspace import work_folder
 
 
 def segment_profile(spark: SparkSession, data_dir: str) -> DataFrame:

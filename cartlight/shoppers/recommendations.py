@@ -20,7 +20,7 @@ from cartlight.features.interactions import PAIR
 from cartlight.functions.events import FUNNEL_TYPES, category_name, event_points, is_type
 from cartlight.operators.joins import salted_join
 from cartlight.operators.ranking import RANK, top_k_per_group, with_positions
-from cartlight.sources.workspace import materialize
+from cartlight.workspace import materialize
 
 # Interest is kept in whole hundredths, so that its sums do not depend on row order.
 INTEREST_SCALE = 100

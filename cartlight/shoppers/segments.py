@@ -9,7 +9,7 @@ from cartlight.functions.numbers import from_cents, ratio, to_cents
 from cartlight.operators.filters import known_values
 from cartlight.operators.quantiles import exact_quantiles
 from cartlight.operators.ranking import top_k_per_group
-from cartlight.sources.workspace import materialize
+from cartlight.workspace import materialize
 
 # The segment of a stored user who has no events any more.
 ABSENT_SEGMENT = "Absent"

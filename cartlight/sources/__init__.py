@@ -1 +1 @@
-"""Sources and sinks: schemas, CSV files, Parquet tables, JDBC and the shared work folder."""
+"""Sources and sinks: schemas, CSV files, Parquet tables and JDBC."""

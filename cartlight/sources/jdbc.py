@@ -10,7 +10,7 @@ from pyspark.sql.types import NumericType
 
 from cartlight.functions.events import PURCHASE
 from cartlight.sources.schemas import EVENT_COLUMNS
-from cartlight.sources.workspace import is_local, materialize
+from cartlight.workspace import is_local, materialize
 
 SETTINGS_PREFIX = "spark.cartlight.jdbc."
 ROWS_PER_TRIP = "10000"
@@ -45,7 +45,10 @@ class Database:
         """The Derby that ships with Spark, for local trials. Only this process can see it."""
         if not is_local(spark):
             raise RuntimeError(f"Set {SETTINGS_PREFIX}url to a database that executors can reach")
-        return cls(f"jdbc:derby:{folder.removeprefix('file:')};create=true")
+        folder = folder.removeprefix("file:")
+        # Derby would otherwise leave its log in the current directory.
+        spark._jvm.System.setProperty("derby.stream.error.file", f"{folder}.log")
+        return cls(f"jdbc:derby:{folder};create=true")
 
     def connection(self, table: str) -> dict[str, str]:
         """Options for Spark's JDBC reader and writer."""

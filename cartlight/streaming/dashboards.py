@@ -11,9 +11,9 @@ from cartlight.functions.times import utc_date
 from cartlight.operators.merge import union_batches
 from cartlight.operators.ranking import RANK, top_k_per_group
 from cartlight.sources.tables import LAST_UPDATED, read_table
-from cartlight.sources.workspace import materialize
 from cartlight.streaming.feed import is_on_time, on_time_with_watermark
 from cartlight.streaming.jobs import Flow, MicroBatch, StreamJob
+from cartlight.workspace import materialize
 
 
 class HourlyVolume(StreamJob):

@@ -11,9 +11,9 @@ from cartlight.sources import csv_files
 from cartlight.sources.event_table import SOURCE, append_events, event_table
 from cartlight.sources.filesystem import FileSystem
 from cartlight.sources.schemas import EVENT_COLUMNS, EVENTS
-from cartlight.sources.workspace import small_frame
 from cartlight.streaming.feed import FILES_PER_BATCH, watch
 from cartlight.streaming.jobs import Flow, MicroBatch, StreamJob
+from cartlight.workspace import small_frame
 
 
 class FileIngestion(StreamJob):

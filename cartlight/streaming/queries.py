@@ -5,16 +5,17 @@ from datetime import UTC, datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from cartlight.features.store import FeatureStore
-from cartlight.plans.predict import train_as_of
+from cartlight.prediction.model import split_and_train
+from cartlight.prediction.snapshots import training_set
 from cartlight.sources.dataset import read_events, read_feed, table_path
 from cartlight.sources.schemas import EVENTS
-from cartlight.sources.workspace import work_folder
 from cartlight.streaming.carts import CartConversion
 from cartlight.streaming.dashboards import HourlyVolume, SegmentRevenue, TrendingProducts
 from cartlight.streaming.features import InteractionUpsert, PurchaseScores, UserRfm
 from cartlight.streaming.feed import read_stream, replay
 from cartlight.streaming.ingestion import DistinctEvents
 from cartlight.streaming.jobs import StreamJob
+from cartlight.workspace import work_folder
 
 # The job stops after each delivery and resumes from its checkpoint for the next.
 DELIVERIES = 2
@@ -68,7 +69,7 @@ def stream_trending_products(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_purchase_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train and save the model on the log, then rescore users as the feed changes them."""
     folder, events = work_folder(spark, "purchase-scores"), read_events(spark, data_dir)
-    model, _ = train_as_of(events, f"{folder}/evaluation")
+    model, _ = split_and_train(training_set(events))
     model.save(spark, f"{folder}/model")
     job = PurchaseScores(spark, folder, f"{folder}/model", SCORING_TIME)
     job.seed(events)

@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from cartlight.functions import events, numbers, rfm, times
-from cartlight.sources.workspace import small_frame
+from cartlight.workspace import small_frame
 from tests.shops import at
 
 

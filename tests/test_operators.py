@@ -21,7 +21,7 @@ from cartlight.operators.nested import flatten
 from cartlight.operators.quantiles import exact_quantiles
 from cartlight.operators.ranking import top_k, with_positions, with_running_totals
 from cartlight.operators.timeline import Timelines
-from cartlight.sources.workspace import small_frame
+from cartlight.workspace import small_frame
 from tests.compare import assert_same_rows, rows
 from tests.shops import at
 

@@ -20,7 +20,7 @@ from cartlight.prediction.sampling import TEST, TRAIN, in_split
 from cartlight.prediction.snapshots import FEATURES, training_set
 from cartlight.prediction.sql import TRAINING_SET
 from cartlight.prediction.tuning import tune_forest
-from cartlight.sources.workspace import small_frame
+from cartlight.workspace import small_frame
 from tests.compare import assert_matches_sql, assert_same_rows, rows
 from tests.shops import at, event, frame
 

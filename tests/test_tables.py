@@ -5,13 +5,14 @@ from pathlib import Path
 
 import pytest
 
-from cartlight.sources import jdbc, tables, workspace
+from cartlight import workspace
+from cartlight.sources import jdbc, tables
 from cartlight.sources.commits import CommitLog
 from cartlight.sources.event_table import append_deliveries, append_events, event_table
 from cartlight.sources.exports import read_ranking_csv, write_ranking_csv
 from cartlight.sources.schemas import EVENT_COLUMNS, FEED, SchemaMismatch
 from cartlight.sources.tables import Table, publish, read_table
-from cartlight.sources.workspace import small_frame
+from cartlight.workspace import small_frame
 from tests.compare import rows
 from tests.shops import at, awkward_tables, event, frame, twelve_events
 from tests.stops import stopped_before_commit
