@@ -5,11 +5,11 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from cartlight.features.interactions import PAIR, summed
+from cartlight.features.interactions import PAIR
 from cartlight.functions.events import CART, PURCHASE, VIEW, is_type, purchase_cents
 from cartlight.functions.numbers import from_cents
 from cartlight.functions.times import seconds_between, time_slot, utc_date
-from cartlight.operators.joins import salted_join
+from cartlight.operators.joins import ROWS_PER_LANE, salted_join, split_hot_rows
 from cartlight.operators.merge import union_batches
 from cartlight.operators.quantiles import exact_quantiles
 from cartlight.workspace import materialize
@@ -66,38 +66,45 @@ def abandoned_carts(events: DataFrame) -> DataFrame:
     )
 
 
-def user_visits(events: DataFrame, pause: timedelta = VISIT_PAUSE) -> DataFrame:
+def user_visits(
+    events: DataFrame, pause: timedelta = VISIT_PAUSE, rows_per_lane: int = ROWS_PER_LANE
+) -> DataFrame:
     """One row per visit: a run of a user's events with no gap longer than `pause`.
 
-    Time is cut into slots as long as the pause, so a visit cannot end inside one. The window that
-    finds the gaps then sees one row per slot, 48 a day, however busy the account is.
+    Ordinary users take a single shuffle. For very busy accounts, time is cut into slots as long as
+    the pause, so that no visit can end inside one. The window that finds their gaps then sees one
+    row per slot, 48 a day, however many events there are.
     """
-    events, slot = events.withColumn("slot", time_slot("event_time", pause)), ["user_id", "slot"]
-    in_order = Window.partitionBy("user_id").orderBy("slot")
-    gap = seconds_between(F.lag("last").over(in_order), "first")
-    opening = F.when(gap.isNull() | (gap > pause.total_seconds()), F.col("first"))
-    visit_of_slot = (
-        events.groupBy(slot)
-        .agg(F.min("event_time").alias("first"), F.max("event_time").alias("last"))
-        .withColumn("opening", opening)
-        .select(*slot, "last", F.max("opening").over(in_order).alias("visit_start"))
+    busy, ordinary = split_hot_rows(events, ["user_id"], rows_per_lane)
+    visits = _summarise(_with_visit_start(ordinary, "event_time", "event_time", pause))
+    if busy is None:
+        return visits
+
+    busy, slot = busy.withColumn("slot", time_slot("event_time", pause)), ["user_id", "slot"]
+    spans = busy.groupBy(slot).agg(
+        F.min("event_time").alias("from"), F.max("event_time").alias("to")
     )
-    return (
-        events.groupBy(*slot, "product_id")
-        .agg(
-            F.count("*").alias("events"),
-            F.count_if(is_type(PURCHASE)).alias("purchases"),
-            F.sum(purchase_cents()).alias("cents"),
-        )
-        .join(visit_of_slot, slot)
-        .groupBy("user_id", "visit_start")
-        .agg(
-            F.max("last").alias("visit_end"),
-            *summed("events"),
-            F.count_distinct("product_id").alias("products"),
-            *summed("purchases"),
-            from_cents(F.sum("cents")).alias("revenue"),
-        )
+    starts = _with_visit_start(spans, "from", "to", pause).select(*slot, "visit_start")
+    return visits.unionByName(_summarise(salted_join(busy, starts, slot, "inner", rows_per_lane)))
+
+
+def _with_visit_start(spans: DataFrame, start: str, end: str, pause: timedelta) -> DataFrame:
+    """Add `visit_start` to each user's spans of activity, which must not overlap."""
+    in_order = Window.partitionBy("user_id").orderBy(start)
+    gap = seconds_between(F.lag(end).over(in_order), start)
+    opening = F.when(gap.isNull() | (gap > pause.total_seconds()), F.col(start))
+    return spans.withColumn("opening", opening).withColumn(
+        "visit_start", F.max("opening").over(in_order)
+    )
+
+
+def _summarise(events: DataFrame) -> DataFrame:
+    return events.groupBy("user_id", "visit_start").agg(
+        F.max("event_time").alias("visit_end"),
+        F.count("*").alias("events"),
+        F.count_distinct("product_id").alias("products"),
+        F.count_if(is_type(PURCHASE)).alias("purchases"),
+        from_cents(F.sum(purchase_cents())).alias("revenue"),
     )
 
 

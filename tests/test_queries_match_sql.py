@@ -14,6 +14,8 @@ from cartlight.prediction import queries as prediction
 from cartlight.prediction import sql as prediction_sql
 from cartlight.shoppers import queries as shoppers
 from cartlight.shoppers import sql as shoppers_sql
+from cartlight.shoppers.journeys import user_visits
+from cartlight.sources.dataset import read_events
 from cartlight.streaming import queries as streaming
 from cartlight.streaming import sql as streaming_sql
 from tests.compare import assert_matches_sql
@@ -105,3 +107,9 @@ EXPECTED = {
 @pytest.mark.parametrize("query", EXPECTED, ids=lambda query: query.__name__)
 def test_query_matches_its_sql(spark, any_shop, query):
     assert_matches_sql(query(spark, any_shop), any_shop, EXPECTED[query])
+
+
+@pytest.mark.usefixtures("cluster_like")
+def test_visits_of_busy_accounts_match_the_same_sql(spark, any_shop):
+    visits = user_visits(read_events(spark, any_shop), rows_per_lane=12)
+    assert_matches_sql(visits, any_shop, shoppers_sql.USER_VISITS)

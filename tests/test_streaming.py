@@ -79,6 +79,14 @@ def test_feed_jobs_survive_stops(spark, sample_shop, tmp_path, kind, stop_at, ex
     assert_matches_sql(job.result(), sample_shop, expected)
 
 
+def test_sending_the_whole_feed_again_adds_no_event(spark, awkward_shop, tmp_path):
+    job = DistinctEvents(spark, str(tmp_path))
+    for _ in range(2):
+        read_feed(spark, awkward_shop).write.parquet(f"{tmp_path}/inbox", mode="append")
+        job.catch_up(read_stream(spark, f"{tmp_path}/inbox"))
+    assert_matches_sql(job.result(), awkward_shop, sql.DISTINCT_FEED_EVENTS)
+
+
 def test_hourly_volume_survives_stops_and_keeps_late_rows(spark, sample_shop, tmp_path):
     job = replay_with_stops(
         spark, sample_shop, lambda: HourlyVolume(spark, str(tmp_path)), "hourly_volume"
