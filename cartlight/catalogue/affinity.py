@@ -66,7 +66,7 @@ def similar_products(
         (F.col("dot") / (F.col("length_a") * F.col("length_b"))).alias("similarity"),
     )
     # Nine decimals make equal cosines tie, whatever their last bits.
-    closeness = F.round("similarity", 9)
+    closeness = F.floor(F.col("similarity") * 1e9 + 0.5)
     return top_k_per_group(neighbours, ["product_id"], k, closeness, "similar_product_id")
 
 

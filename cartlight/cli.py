@@ -8,7 +8,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from cartlight import defaults
-from cartlight.features.store import USERS, FeatureStore
+from cartlight.features.store import INTERACTIONS, PRODUCTS, USERS, FeatureStore
 from cartlight.functions.times import as_utc
 from cartlight.plans.end_to_end import STAGES, FilesToRanking
 from cartlight.plans.explore import explore
@@ -20,6 +20,7 @@ from cartlight.prediction.ranking import top_predicted_users
 from cartlight.prediction.snapshots import stored_features
 from cartlight.session import local_session, open_session
 from cartlight.sources.csv_files import LOADED
+from cartlight.sources.event_table import scan_events
 from cartlight.sources.tables import Table, read_table
 from cartlight.streaming.carts import CartConversion
 from cartlight.streaming.dashboards import HourlyVolume, SegmentRevenue, TrendingProducts
@@ -38,7 +39,8 @@ def _utc_time(text: str) -> datetime:
 
 ARGUMENTS = {
     "files": dict(nargs="+", help="event CSV files"),
-    "--events": dict(required=True, help="event table, or Parquet file or folder of events"),
+    "name": dict(choices=(USERS, PRODUCTS, INTERACTIONS), help="name of the feature table"),
+    "--events": dict(required=True, help="event table, plain Parquet, or jdbc:TABLE"),
     "--inbox": dict(required=True, help="folder in which new files appear"),
     "--store": dict(required=True, help="folder of the feature store"),
     "--model": dict(required=True, help="folder of the saved model"),
@@ -107,7 +109,7 @@ def _predict(spark, args):
 @command("train", "--events --model --output --as-of --horizon-days --cutoff --trees --max-depth")
 def _train(spark, args):
     """Train, evaluate and save the purchase model on features as of a past time."""
-    events, window = read_table(spark, args.events), (args.as_of, args.horizon_days, args.cutoff)
+    events, window = scan_events(spark, args.events), (args.as_of, args.horizon_days, args.cutoff)
     model, _ = train_as_of(events, args.output, *window, _forest(args))
     model.save(spark, args.model)
     read_table(spark, f"{args.output}/classification_report").orderBy("entry").show()
@@ -127,6 +129,12 @@ def _run(spark, args):
     FilesToRanking(spark, args.files, args.output, *dates, _forest(args)).run(args.stages)
 
 
+@command("import", "name --table --store")
+def _import(spark, args):
+    """Start one table of a feature store as a copy of existing Parquet features."""
+    FeatureStore(spark, args.store).import_table(args.name, read_table(spark, args.table))
+
+
 @command("compact", "--table")
 def _compact(spark, args):
     """Rewrite a table as one write. Stop the job that writes to it first."""
@@ -193,7 +201,7 @@ def _stream_segments(spark, args):
 def _stream_scores(spark, args):
     """Rescore users with a saved model as their events arrive."""
     job = PurchaseScores(spark, args.output, args.model, args.until, args.cutoff)
-    job.seed(read_table(spark, args.events))
+    job.seed(scan_events(spark, args.events))
     _follow(job, args)
 
 

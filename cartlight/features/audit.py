@@ -39,8 +39,8 @@ def audit_store(documents: DataFrame, products: DataFrame, pairs: DataFrame) ->
             _tally(rfm_scores(users), user_rules),
             _tally(products, {"product rates follow the counts": rate_error <= RATE_TOLERANCE}),
             _tally(pairs, {"pair score follows the counts": is_scored_right}),
-            _references(pairs, documents, "user_id", "user of the pair is stored"),
-            _references(pairs, products, "product_id", "product of the pair is stored"),
+            _owner_check(pairs, documents, "user_id", "user of the pair is stored"),
+            _owner_check(pairs, products, "product_id", "product of the pair is stored"),
         ]
     )
 
@@ -51,7 +51,7 @@ def _sums_to_100(percents: str) -> Column:
     return F.when(added != 0, F.abs(added - 100) <= PERCENT_TOLERANCE * F.size(percents))
 
 
-def _references(pairs: DataFrame, owners: DataFrame, key: str, rule: str) -> DataFrame:
+def _owner_check(pairs: DataFrame, owners: DataFrame, key: str, rule: str) -> DataFrame:
     """Pairs are counted per id first, so the join has one row for even the busiest."""
     stored = owners.select(key, F.lit(True).alias("stored"))
     counts = pairs.groupBy(key).count().join(stored, key, "left")

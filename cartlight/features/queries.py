@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from cartlight.features import audit, cohorts, interactions, products, summaries, users
 from cartlight.features.interactions import PAIR, pair_totals
-from cartlight.features.store import FeatureStore
+from cartlight.features.store import INTERACTIONS, PRODUCTS, USERS, FeatureStore
 from cartlight.functions.events import DAYPARTS
 from cartlight.functions.rfm import SCORE_FIELDS
 from cartlight.functions.times import instant
@@ -90,7 +90,7 @@ def interaction_features(spark: SparkSession, data_dir: str) -> DataFrame:
 def build_user_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Upsert fresh user documents and show the resulting table with its nested fields lifted."""
     store = _empty_store(spark)
-    store.users.replace(dataset.read_stored_users(spark, data_dir))
+    store.import_table(USERS, dataset.read_stored_users(spark, data_dir))
     preferences = F.col("category_preferences")
     return store.build_users(dataset.read_events(spark, data_dir)).select(
         "user_id",
@@ -112,14 +112,14 @@ def build_user_features(spark: SparkSession, data_dir: str) -> DataFrame:
 def build_product_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Upsert fresh product features and show the resulting table."""
     store = _empty_store(spark)
-    store.products.replace(dataset.read_stored_products(spark, data_dir))
+    store.import_table(PRODUCTS, dataset.read_stored_products(spark, data_dir))
     return _led_by(store.build_products(dataset.read_events(spark, data_dir)), "product_id", CHANGE)
 
 
 def build_interaction_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Upsert fresh user-product features and show the resulting table."""
     store = _empty_store(spark)
-    store.interactions.replace(dataset.read_stored_interactions(spark, data_dir))
+    store.import_table(INTERACTIONS, dataset.read_stored_interactions(spark, data_dir))
     return _led_by(store.build_interactions(dataset.read_events(spark, data_dir)), *PAIR, CHANGE)
 
 
@@ -135,7 +135,7 @@ def refresh_products_from_feed(spark: SparkSession, data_dir: str) -> DataFrame:
 def backfill_rfm_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fill in the missing scores of stored users and show the repaired ones."""
     store = _empty_store(spark)
-    store.users.replace(dataset.read_stored_users(spark, data_dir))
+    store.import_table(USERS, dataset.read_stored_users(spark, data_dir))
     stamp = store.backfill_rfm_scores()
     repaired = store.users.read().where(F.col(LAST_UPDATED) == instant(stamp))
     return repaired.select("user_id", "rfm_metrics.rfm_score.*", "rfm_metrics.activity_status")

@@ -32,6 +32,13 @@ class FeatureStore:
         """The three tables by name."""
         return {USERS: self.users, PRODUCTS: self.products, INTERACTIONS: self.interactions}
 
+    def import_table(self, name: str, features: DataFrame) -> None:
+        """Start a table as a copy of features that were stored elsewhere."""
+        table = self.tables()[name]
+        if table.exists():
+            raise FileExistsError(f"{table.path} exists already")
+        table.replace(features)
+
     def build_users(
         self,
         events: DataFrame,

@@ -12,7 +12,8 @@ from cartlight.functions.events import PURCHASE, is_type
 from cartlight.functions.times import hour_start
 from cartlight.operators.merge import union_batches
 from cartlight.session import run_concurrently
-from cartlight.sources.tables import publish, read_table
+from cartlight.sources.event_table import scan_events
+from cartlight.sources.tables import publish
 from cartlight.workspace import materialize
 
 log = logging.getLogger(__name__)
@@ -94,7 +95,7 @@ def explore(spark: SparkSession, source: str, output: str) -> Exploration:
 
     An analysis that fails is logged and returned by name, and the others go on.
     """
-    events, outcome = read_table(spark, source), Exploration()
+    events, outcome = scan_events(spark, source), Exploration()
 
     def run_group(tally: Transform) -> None:
         try:

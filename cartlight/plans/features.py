@@ -18,7 +18,8 @@ from cartlight.operators.filters import since_cutoff
 from cartlight.operators.merge import CHANGE, CHANGES, KEPT, union_batches
 from cartlight.plans.runs import Run
 from cartlight.session import run_concurrently
-from cartlight.sources.tables import Table, publish, read_table
+from cartlight.sources.event_table import scan_events
+from cartlight.sources.tables import Table, publish
 from cartlight.workspace import materialize
 
 TYPE_TOTALS = ("views", "carts", "purchases")
@@ -45,7 +46,7 @@ def build_features(
     tables = FeatureStore(spark, store)
     dates = {"cutoff": cutoff, "reference_date": reference_date}
     with Run(spark, output, source=source, store=store, **dates) as run:
-        _refresh(run, tables, read_table(spark, source), cutoff, reference_date)
+        _refresh(run, tables, scan_events(spark, source), cutoff, reference_date)
         report = publish(_build_report(tables), f"{output}/build_report")
         totals = dict(report.select("feature_table", F.struct(*TYPE_TOTALS)).collect())
         consistent = len(set(totals.values())) == 1

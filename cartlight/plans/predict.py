@@ -15,6 +15,7 @@ from cartlight.prediction.model import (
 )
 from cartlight.prediction.sampling import TEST, in_split
 from cartlight.prediction.snapshots import FEATURES
+from cartlight.sources.event_table import scan_events
 from cartlight.sources.exports import write_ranking_csv
 from cartlight.sources.tables import publish, read_table
 from cartlight.workspace import materialize
@@ -39,7 +40,7 @@ def predict_purchases(
     top ten as CSV. If the labels hold one class, that is reported and everyone scores 0, unless
     `synthetic_labels` asks for a trial run on made-up positives.
     """
-    event_log = read_table(spark, events)
+    event_log = scan_events(spark, events)
     features = snapshots.stored_features(read_table(spark, users))
     labelled = materialize(labels.purchase_labels(features, event_log, horizon_days))
 

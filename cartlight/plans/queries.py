@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cartlight.defaults import REFERENCE_DATE
-from cartlight.features.store import FeatureStore
+from cartlight.features.store import INTERACTIONS, PRODUCTS, USERS, FeatureStore
 from cartlight.functions.events import purchase_cents
 from cartlight.functions.numbers import from_cents
 from cartlight.operators.filters import EVENT_DATE
@@ -70,11 +70,11 @@ def build_all_features(spark: SparkSession, data_dir: str) -> DataFrame:
     folder = work_folder(spark, "features")
     store = FeatureStore(spark, f"{folder}/store")
     copies = {
-        store.users: dataset.read_stored_users(spark, data_dir),
-        store.products: dataset.read_stored_products(spark, data_dir),
-        store.interactions: dataset.read_stored_interactions(spark, data_dir),
+        USERS: dataset.read_stored_users(spark, data_dir),
+        PRODUCTS: dataset.read_stored_products(spark, data_dir),
+        INTERACTIONS: dataset.read_stored_interactions(spark, data_dir),
     }
-    run_concurrently(spark, lambda table: table.replace(copies[table]), copies)
+    run_concurrently(spark, lambda name: store.import_table(name, copies[name]), copies)
     source = table_path(data_dir, "shop_events")
     return build_features(spark, source, f"{folder}/store", f"{folder}/summaries")
 

@@ -6,7 +6,7 @@ from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import NumericType
+from pyspark.sql.types import DataType, NumericType, StringType
 
 from cartlight.functions.events import PURCHASE
 from cartlight.sources.schemas import EVENT_COLUMNS
@@ -87,25 +87,25 @@ def scan_events_jdbc(
     columns: Sequence[str] = EVENT_COLUMNS,
     condition: Column | None = None,
 ) -> DataFrame:
-    """Read an event table in parallel time ranges. Columns and condition reach the database.
+    """Read an event table in parallel ranges. Columns and condition reach the database.
 
-    The table may also be someone else's, with `event_time` as a timestamp and without row ids.
+    The table may also be someone else's, without row ids and with `event_time` as a timestamp or
+    as UTC text. Text has no ranges, so such a table is divided by product.
     """
-    bounds = f'(SELECT MIN("event_time") AS lo, MAX("event_time") AS hi FROM {table}) bounds'
-    limits = spark.read.format("jdbc").options(**database.connection(bounds)).load()
-    first, last = limits.select(*(F.col(name).cast("string") for name in limits.columns)).first()
-
-    reader = spark.read.format("jdbc").options(**database.connection(table))
-    if first is not None:
-        reader = reader.options(
-            partitionColumn="event_time",
-            lowerBound=first,
-            upperBound=last,
-            numPartitions=database.connections,
-        )
-    events = reader.load()
-    if isinstance(events.schema["event_time"].dataType, NumericType):
-        events = events.withColumn("event_time", F.timestamp_micros(events.event_time.cast("long")))
+
+    def read(relation: str, **options: object) -> DataFrame:
+        return spark.read.load(format="jdbc", **database.connection(relation), **options)
+
+    events = read(table)
+    stored_as = events.schema["event_time"].dataType
+    split = "product_id" if isinstance(stored_as, StringType) else "event_time"
+    limits = read(f'(SELECT MIN("{split}") AS lo, MAX("{split}") AS hi FROM {table}) bounds')
+    low, high = limits.select(*(F.col(name).cast("string") for name in limits.columns)).first()
+    if low is not None:
+        ranges = dict(lowerBound=low, upperBound=high, numPartitions=database.connections)
+        events = read(table, partitionColumn=split, **ranges)
+
+    events = events.withColumn("event_time", _as_instant(F.col("event_time"), stored_as))
     if condition is not None:
         events = events.where(condition)
     if "row_id" in events.columns:
@@ -124,3 +124,11 @@ def scan_purchases_jdbc(
     kind = F.col("event_type")
     is_purchase = kind.startswith(PURCHASE) & (kind.cast("binary") == F.lit(PURCHASE.encode()))
     return scan_events_jdbc(spark, database, table, columns, is_purchase)
+
+
+def _as_instant(time: Column, stored_as: DataType) -> Column:
+    if isinstance(stored_as, NumericType):
+        return F.timestamp_micros(time.cast("long"))
+    if isinstance(stored_as, StringType):
+        return F.concat(F.regexp_replace(time, " UTC$", ""), F.lit(" UTC")).cast("timestamp")
+    return time

@@ -10,10 +10,12 @@ from pyspark.sql.types import StructType
 from cartlight.functions.times import instant
 from cartlight.operators.merge import CHANGE, merge_rows
 from cartlight.sources.commits import WRITE_ID, Commit, CommitLog, Marks
+from cartlight.sources.filesystem import base_name
 from cartlight.sources.schemas import SchemaMismatch, check_schema
 
 LAST_UPDATED = "last_updated"
 MAX_PATCHES = 16
+MAX_PATCHED_SHARE = 0.2
 _LAST_UPSERT = "last_upsert"
 
 
@@ -97,14 +99,14 @@ class Table:
     ) -> None:
         """Upsert by writing only the updated rows, which readers prefer to older ones.
 
-        Once `MAX_PATCHES` have piled up, or when columns are new, this becomes a full `upsert`.
+        Patches that pile up are folded together. New columns take a full `upsert`.
         """
         commit = self.log.latest()
         if not commit.number:
             self._write(commit, self._stamped(updates, now), marks)
             return
         columns = _schema(commit).fieldNames()
-        if len(commit.writes) > MAX_PATCHES or not set(updates.columns) <= set(columns):
+        if not set(updates.columns) <= set(columns):
             self.upsert(updates, marks, now)
             return
         updates = self._stamped(updates, now)
@@ -113,12 +115,24 @@ class Table:
             updates = updates.join(stored.select(*self.keys, *untouched), self.keys, "left")
         check_schema(updates.schema, _schema(commit))
         self._write(commit, updates.select(*columns), marks, keep=commit.writes)
+        if len(commit.writes) > MAX_PATCHES:
+            self._fold_patches()
 
     def compact(self) -> None:
         """Rewrite the current rows as one write, so that readers open fewer files."""
         commit = self.log.published()
         self._write(commit, self._rows(commit), None)
 
+    def _fold_patches(self) -> None:
+        """Merge the patches into one. The base is rewritten only once they rival it in size."""
+        commit = self.log.latest()
+        base = self._scan(commit.writes[:1], _schema(commit))
+        patches = self._scan(commit.writes[1:], _schema(commit))
+        if patches.count() > MAX_PATCHED_SHARE * base.count():
+            self.compact()
+        else:
+            self._write(commit, _newest(patches, self.keys), None, keep=commit.writes[:1])
+
     def _stamped(self, updates: DataFrame, now: datetime | None) -> DataFrame:
         if not self.keys:
             raise ValueError(f"{self.path} has no keys to upsert by")
@@ -133,12 +147,8 @@ class Table:
         if not keys or len(commit.writes) == 1:
             return scan(commit.writes).drop(WRITE_ID)
         base, patches = scan(commit.writes[:1]), scan(commit.writes[1:])
-        newest = patches.withColumn("_newest", F.max(WRITE_ID).over(Window.partitionBy(*keys)))
-        return (
-            base.join(patches.select(*keys), keys, "left_anti")
-            .unionByName(newest.where(F.col(WRITE_ID) == F.col("_newest")).drop("_newest"))
-            .select(*schema.fieldNames())
-        )
+        unpatched = base.join(patches.select(*keys), keys, "left_anti")
+        return unpatched.select(*schema.fieldNames()).unionByName(_newest(patches, keys))
 
     def _scan(self, writes: Sequence[int], schema: StructType) -> DataFrame:
         schema = StructType(list(schema.fields)).add(WRITE_ID, "integer")
@@ -151,6 +161,8 @@ class Table:
         self.log.publish(after, [*keep, self._save(after, rows)], marks, self._layout(rows))
 
     def _save(self, after: Commit, rows: DataFrame) -> int:
+        if not after.number and self._holds_plain_parquet():
+            raise FileExistsError(f"{self.path} holds plain Parquet, which a table would hide")
         if self.partition_by:
             # Rebalancing gives each folder few files and still splits a very large one.
             rows = rows.hint("rebalance", *self.partition_by)
@@ -161,6 +173,12 @@ class Table:
         rows.write.parquet(self.log.folder(write_id), partitionBy=self.partition_by or None)
         return write_id
 
+    def _holds_plain_parquet(self) -> bool:
+        files = self.log.files
+        names = map(base_name, files.children(self.path) if files.exists(self.path) else [])
+        foreign = (name for name in names if not name.startswith(f"{WRITE_ID}="))
+        return any(name.endswith(".parquet") or "=" in name for name in foreign)
+
     def _layout(self, rows: DataFrame) -> dict:
         return dict(schema=rows.schema.jsonValue(), keys=self.keys, partition_by=self.partition_by)
 
@@ -179,6 +197,11 @@ def read_table(spark: SparkSession, path: str, ids: DataFrame | None = None) ->
     return table.read(ids) if is_ours else _only(spark.read.parquet(path), ids)
 
 
+def _newest(patches: DataFrame, keys: Sequence[str]) -> DataFrame:
+    marked = patches.withColumn("_newest", F.max(WRITE_ID).over(Window.partitionBy(*keys)))
+    return marked.where(F.col(WRITE_ID) == F.col("_newest")).drop(WRITE_ID, "_newest")
+
+
 def _only(rows: DataFrame, ids: DataFrame | None) -> DataFrame:
     return rows if ids is None else rows.join(ids, ids.columns, "left_semi").select(*rows.columns)
 

@@ -61,6 +61,15 @@ def test_feed_commands_fill_their_table(spark, folder, awkward_shop, tmp_path, c
     assert not read_table(spark, f"{tmp_path}/{table}").isEmpty()
 
 
+def test_stored_features_are_imported_only_into_an_empty_store(spark, awkward_shop, tmp_path):
+    stored = table_path(awkward_shop, "stored_product_features")
+    command = f"import product_features --table {stored} --store {tmp_path}"
+    assert run(command) == 0
+    assert read_table(spark, f"{tmp_path}/product_features").count() == 4
+    with pytest.raises(FileExistsError):
+        run(command)
+
+
 def test_a_table_can_be_compacted_and_shown(folder, capsys):
     table = f"--table {folder}/exploration/purchase_funnel"
     assert run(f"compact {table}") == run(f"show {table}") == 0

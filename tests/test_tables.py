@@ -8,13 +8,13 @@ import pytest
 from cartlight import workspace
 from cartlight.sources import jdbc, tables
 from cartlight.sources.commits import CommitLog
-from cartlight.sources.event_table import append_deliveries, append_events, event_table
+from cartlight.sources.event_table import append_deliveries, append_events, event_table, scan_events
 from cartlight.sources.exports import read_ranking_csv, write_ranking_csv
-from cartlight.sources.schemas import EVENT_COLUMNS, FEED, SchemaMismatch
+from cartlight.sources.schemas import EVENT_COLUMNS, EVENTS, FEED, SchemaMismatch
 from cartlight.sources.tables import Table, publish, read_table
 from cartlight.workspace import small_frame
 from tests.compare import rows
-from tests.shops import at, awkward_tables, event, frame, twelve_events
+from tests.shops import at, awkward_tables, event, frame, twelve_events, write_csv
 from tests.stops import stopped_before_commit
 
 OLD, NEW = at("2019-09-01"), at("2019-12-01")
@@ -64,12 +64,24 @@ def test_a_stopped_write_is_invisible_and_can_be_repeated(spark, stored, updates
     assert reopened.read().count() == 3 and reopened.marks()["done"]
 
 
-def test_patches_are_folded_in_once_they_pile_up(spark, stored, monkeypatch):
+@pytest.mark.parametrize(("tolerated_share", "keeps_base"), [(0.2, False), (10, True)])
+def test_patches_are_folded_once_they_pile_up(
+    spark, stored, monkeypatch, tolerated_share, keeps_base
+):
     monkeypatch.setattr(tables, "MAX_PATCHES", 2)
+    monkeypatch.setattr(tables, "MAX_PATCHED_SHARE", tolerated_share)
     for value in "abcde":
         stored.patch(small_frame(spark, [(2, value)], "id int, v string"))
         assert len(stored.log.latest().writes) <= 3
         assert rows(stored.read()["id", "v", "note"]) == [(1, "x", "keep"), (2, value, "mine")]
+    assert (stored.log.latest().writes[0] == 1) == keeps_base
+
+
+def test_a_table_is_never_started_on_top_of_plain_parquet(spark, updates, tmp_path):
+    updates.write.parquet(f"{tmp_path}/plain")
+    with pytest.raises(FileExistsError):
+        Table(spark, f"{tmp_path}/plain", keys=["id"]).upsert(updates.limit(1))
+    assert read_table(spark, f"{tmp_path}/plain").count() == 2
 
 
 def test_a_patch_may_bring_a_new_column(spark, stored):
@@ -163,6 +175,20 @@ def test_rows_that_a_retried_task_wrote_twice_are_read_once(spark, tmp_path):
     assert rows(jdbc.scan_events_jdbc(spark, database, "events")) == rows(events)
 
 
+def test_jobs_can_read_a_database_table_with_times_as_text(spark, tmp_path):
+    events = frame(spark, twelve_events())
+    database = jdbc.Database.embedded(spark, f"{tmp_path}/db")
+    schema = EVENTS.toDDL().replace("TIMESTAMP", "STRING")
+    as_loaded = spark.read.csv(write_csv(tmp_path / "a.csv", twelve_events()), schema, header=True)
+    as_loaded.write.save(format="jdbc", **database.connection("theirs"))
+
+    session = spark.newSession()
+    with pytest.raises(ValueError, match=jdbc.SETTINGS_PREFIX):
+        scan_events(session, "jdbc:theirs")
+    session.conf.set(f"{jdbc.SETTINGS_PREFIX}url", database.url)
+    assert rows(scan_events(session, "jdbc:theirs")) == rows(events)
+
+
 def test_database_settings_come_from_the_session_and_stay_out_of_logs(spark):
     session = spark.newSession()
     assert jdbc.Database.from_settings(session) is None
