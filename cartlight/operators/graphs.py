@@ -8,6 +8,10 @@ from cartlight.operators.joins import ROWS_PER_LANE, salted_join
 from cartlight.workspace import materialize, materialize_as_table
 
 STEPS_PER_CHECKPOINT = 5
+MAX_CHECKPOINTS = 400
+
+# A hub's sum over millions of edges wavers by this share with the order of its terms.
+_SUMMING_NOISE = 1e-12
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -83,8 +87,9 @@ def _visiting_shares(
     part of the error. If a step changes no node by over r times `jump`, every node is within a
     share r of its limit, and within about 2r after normalising.
     """
-    nodes, change = state.drop("visits"), F.col("visits") - F.col("previous")
-    while True:
+    nodes, moved = state.drop("visits"), F.col("visits") - F.col("previous")
+    change = F.when(F.abs(moved) > _SUMMING_NOISE * F.col("visits"), moved).otherwise(0.0)
+    for _ in range(MAX_CHECKPOINTS):
         for _ in range(STEPS_PER_CHECKPOINT - 1):
             state = _step(state, nodes, moves, jump)
         state = materialize(state)
@@ -97,6 +102,7 @@ def _visiting_shares(
             everyone = state.agg(F.sum("previous")).scalar()
             return state.select("node", (F.col("previous") / everyone).alias("score"))
         jump -= mean
+    raise RuntimeError(f"The walk has not settled to within {tolerance}; lower the damping")
 
 
 def _step(state: DataFrame, nodes: DataFrame, moves: DataFrame, jump: float) -> DataFrame:

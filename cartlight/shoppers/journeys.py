@@ -23,12 +23,8 @@ def ordered_funnel(events: DataFrame) -> DataFrame:
     Each step is the first such event at or after the step before. `median_seconds` is the time
     from the first view to the purchase.
     """
-    viewed = (
-        events.where(is_type(VIEW))
-        .groupBy(*PAIR)
-        .agg(F.min("event_time").alias("first_view"))
-        .withColumn("reached", F.col("first_view"))
-    )
+    views = events.where(is_type(VIEW)).groupBy(*PAIR).agg(F.min("event_time").alias("first_view"))
+    viewed = materialize(views).withColumn("reached", F.col("first_view"))
     carted = materialize(_next_step(viewed, events.where(is_type(CART))))
     purchased = materialize(_next_step(carted, events.where(is_type(PURCHASE))))
 

@@ -12,6 +12,7 @@ from cartlight.plans import queries as plans
 from cartlight.plans import sql as plans_sql
 from cartlight.prediction import queries as prediction
 from cartlight.prediction import sql as prediction_sql
+from cartlight.session import run_concurrently
 from cartlight.shoppers import queries as shoppers
 from cartlight.shoppers import sql as shoppers_sql
 from cartlight.shoppers.journeys import user_visits
@@ -105,8 +106,17 @@ EXPECTED = {
 
 
 @pytest.mark.parametrize("query", EXPECTED, ids=lambda query: query.__name__)
-def test_query_matches_its_sql(spark, any_shop, query):
-    assert_matches_sql(query(spark, any_shop), any_shop, EXPECTED[query])
+def test_query_matches_its_sql(spark, sample_shop, awkward_shop, empty_shop, query):
+    """The shops run side by side, which is faster and shows that runs do not disturb each other."""
+
+    def check(shop: str) -> None:
+        try:
+            assert_matches_sql(query(spark, shop), shop, EXPECTED[query])
+        except Exception as error:
+            error.add_note(f"in {shop}")
+            raise
+
+    run_concurrently(spark, check, (sample_shop, awkward_shop, empty_shop))
 
 
 @pytest.mark.usefixtures("cluster_like")
