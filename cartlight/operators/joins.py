@@ -5,7 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cartlight.workspace import materialize, small_frame
+from cartlight.functions.numbers import total
+from cartlight.workspace import materialize, materialize_as_table, small_frame
 
 ROWS_PER_LANE = 100_000
 MAX_LANES = 65_536
@@ -15,6 +16,7 @@ MAX_LANES = 65_536
 MAX_HOT_KEYS = 10_000
 
 MAX_BROADCAST_IDS = 1_000_000
+MAX_BROADCAST_BYTES = 16 << 20
 
 
 def salted_join(
@@ -46,6 +48,21 @@ def salted_join(
     return dealt.join(repeated, [*keys, "_lane"], how).drop("_lane")
 
 
+def lookup_join(
+    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner"
+) -> DataFrame:
+    """Join wide `rows` to a lookup of unknown size, without moving them if that can be avoided.
+
+    The lookup is computed once and measured. Up to `MAX_BROADCAST_BYTES` it is broadcast; beyond
+    that the join is salted.
+    """
+    lookup = materialize_as_table(lookup)
+    (size,) = lookup.agg(total(F.octet_length(F.to_json(F.struct("*"))))).first()
+    if size <= MAX_BROADCAST_BYTES:
+        return rows.join(F.broadcast(lookup), list(keys), how)
+    return salted_join(rows, lookup, keys, how)
+
+
 def split_hot_rows(
     rows: DataFrame, keys: Sequence[str], rows_per_lane: int = ROWS_PER_LANE
 ) -> tuple[DataFrame | None, DataFrame]:

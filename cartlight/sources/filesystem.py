@@ -64,12 +64,16 @@ class FileSystem:
             stream.close()
 
     def create_text(self, path: str, text: str) -> None:
+        """`create_bytes` for text, in UTF-8."""
+        self.create_bytes(path, text.encode())
+
+    def create_bytes(self, path: str, content: bytes) -> None:
         """Create a small file that appears complete or not at all, and never replaces another."""
         draft = f"{path}.{uuid.uuid4().hex}.draft"
         store, location = self._locate(draft)
         stream = store.create(location, False)
         try:
-            stream.write(text.encode())
+            stream.write(content)
         finally:
             stream.close()
         self.rename(draft, path)
