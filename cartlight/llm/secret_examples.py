@@ -44,7 +44,7 @@ _ALPHABETS = (
 _PREFIXES = ("", "", "", "", "ghp_", "glpat-", "sk-", "sk_live_", "xoxb-", "AIza", "eyJ", "hf_")
 _PLACEHOLDERS = (
     "${{{upper}}}", "${upper}", "<your-{lower}>", "[{upper}]", "{{{{{lower}}}}}", "%({lower})s",
-    "********", "xxxxxxxx", "config.get({lower})", "self.{lower}", "{lower}", "{lower},",
+    "{masked}", "{masked}", "config.get({lower})", "self.{lower}", "{lower}", "{lower},",
 )
 
 
@@ -111,7 +111,8 @@ def _password(draw: random.Random) -> str:
 
 def _placeholder(draw: random.Random) -> str:
     name = "_".join(_word(draw) for _ in range(draw.randint(1, 3)))
-    return draw.choice(_PLACEHOLDERS).format(lower=name, upper=name.upper())
+    masked = draw.choice("**xX#.-") * draw.randint(6, 32)
+    return draw.choice(_PLACEHOLDERS).format(lower=name, upper=name.upper(), masked=masked)
 
 
 def _name(draw: random.Random) -> str:

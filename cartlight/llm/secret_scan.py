@@ -91,19 +91,19 @@ def fit_scanner(
     """Fit a scanner on rows of `kind`, `before`, `value`, `after` and `label`, 1 for a secret.
 
     A quarter of the values is held out. A kind's threshold is one half, or lower if that is what
-    it takes to keep the recall on its held-out secrets. Repeated rows count once, a null context
-    is empty, and rows without a value or a label are ignored. Both labels must occur.
+    it takes to keep the recall on its held-out secrets. A repeated value counts once, so that no
+    boilerplate sways the fit. A null context is empty, and rows without a value or a label are
+    ignored. Both labels must occur.
     """
+    context = F.struct(
+        F.right(whole_text("before"), F.lit(BEFORE_CHARS)).alias("before"),
+        F.left(whole_text("after"), F.lit(AFTER_CHARS)).alias("after"),
+    )
     labelled = materialize_as_table(
         findings.where((F.col("value") != "") & F.col("label").isin(0, 1))
-        .select(
-            "kind",
-            F.right(whole_text("before"), F.lit(BEFORE_CHARS)).alias("before"),
-            "value",
-            F.left(whole_text("after"), F.lit(AFTER_CHARS)).alias("after"),
-            F.col("label").cast("int"),
-        )
-        .distinct()
+        .groupBy("kind", "value", F.col("label").cast("int").alias("label"))
+        .agg(F.min_by(context, F.xxhash64(context)).alias("context"))
+        .select("kind", "value", "label", "context.*")
     )
     is_held_out = F.pmod(F.xxhash64(F.lit(settings.seed), "value"), F.lit(4)) == 0
     network = _fit_on_sample(labelled.where(~is_held_out), settings)
