@@ -13,7 +13,7 @@ shard. A task passes on a spanning forest of its links, never the links themselv
 import math
 from collections.abc import Iterator
 from functools import partial
-from itertools import combinations
+from itertools import chain, combinations
 
 import numpy as np
 import pyarrow as pa
@@ -141,28 +141,28 @@ def index_shards(prints: DataFrame, max_distance: int, shard_size: int) -> DataF
     two parts at least, so each choice of two parts becomes a family of smaller shards. Crowds of
     near copies are split again, until they fit `shard_size` or have too few bits left to cut.
     """
-    pending = prints.select(
-        F.lit(-1).cast("long").alias("free_bits"),
-        F.lit(0).cast("long").alias("fixed_bits"),
-        "fingerprint",
-    )
-    masks, finished = {_ALL_BITS}, []
+
+    def dealt(rows: DataFrame, masks: Column) -> DataFrame:
+        fixed = F.col("fingerprint").bitwiseAND(F.bitwise_not("free_bits")).alias("fixed_bits")
+        copies = rows.select(F.explode(masks).alias("free_bits"), "fingerprint")
+        return copies.select("free_bits", fixed, "fingerprint")
+
+    if prints.count() <= shard_size:
+        return dealt(prints, _as_longs([_ALL_BITS]))
+    masks = _narrower_masks(_ALL_BITS, max_distance)
+    pending, finished = dealt(prints, _as_longs(masks)), []
     while min(mask.bit_count() for mask in masks) >= max_distance + 2:
         sizes = pending.groupBy(*_SHARD).count()
-        overfull = materialize_as_table(sizes.where(F.col("count") > shard_size).select(*_SHARD))
+        overfull = materialize_as_table(sizes.where(F.col("count") > shard_size))
         if overfull.isEmpty():
             break
-        marked = lookup_join(pending, overfull.withColumn("split", F.lit(True)), _SHARD, "left")
-        finished.append(marked.where(F.col("split").isNull()).drop("split"))
-        children = {mask: _narrower_masks(mask, max_distance) for mask in masks}
-        pending = (
-            marked.where("split")
-            .select(F.explode(_mask_table(children)[F.col("free_bits")]), "fingerprint")
-            .toDF("free_bits", "fingerprint")
-            .withColumn("fixed_bits", F.col("fingerprint").bitwiseAND(F.bitwise_not("free_bits")))
-        )
-        masks = {child for own in children.values() for child in own}
-    return union_batches([*finished, pending]).select(*_SHARD, "fingerprint")
+        marked = lookup_join(pending, overfull, _SHARD, "left")
+        finished.append(marked.where(F.col("count").isNull()).drop("count"))
+        children = [_narrower_masks(mask, max_distance) for mask in masks]
+        children_of = F.map_from_arrays(_as_longs(masks), F.array(*map(_as_longs, children)))
+        pending = dealt(marked.where(F.col("count").isNotNull()), children_of[F.col("free_bits")])
+        masks = sorted(set(chain(*children)))
+    return union_batches([*finished, pending])
 
 
 def count_filter(
@@ -226,11 +226,8 @@ def _narrower_masks(mask: int, max_distance: int) -> list[int]:
     return [sum(free) for free in combinations(parts, max_distance)]
 
 
-def _mask_table(children: dict[int, list[int]]) -> Column:
-    def signed(masks: list[int]) -> Column:
-        return F.lit(np.array(masks, np.uint64).view(np.int64)).cast("array<long>")
-
-    return F.map_from_arrays(signed(list(children)), F.array(*map(signed, children.values())))
+def _as_longs(masks: list[int]) -> Column:
+    return F.lit(np.array(masks, np.uint64).view(np.int64))
 
 
 def _forests(max_distance: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
