@@ -126,7 +126,9 @@ def _weighted_queries(index: SearchIndex, queries: DataFrame) -> DataFrame:
     words = per_text(queries.sparkSession, _word_lists, "array<long>")(whole_text())
     counts = (
         queries.where(F.col("query_id").isNotNull())
-        .select(F.col("query_id").cast("long"), F.xxhash64("text").alias("row"), words.alias("all"))
+        .select(F.col("query_id").cast("long"), "text")
+        .distinct()
+        .select("query_id", F.xxhash64("text").alias("row"), words.alias("all"))
         .select("query_id", "row", F.explode_outer("all").alias("term"))
         .groupBy("query_id", "row", "term")
         .count()
