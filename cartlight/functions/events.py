@@ -6,7 +6,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from cartlight.functions.numbers import to_cents
-from cartlight.functions.times import utc_hour
+from cartlight.functions.times import utc_date, utc_hour
 
 # Types are compared exactly. Any other type counts as an event but scores nothing.
 VIEW, CART, PURCHASE = FUNNEL_TYPES = ("view", "cart", "purchase")
@@ -69,6 +69,11 @@ def purchase_cents() -> Column:
     return F.when(is_type(PURCHASE), to_cents(F.col("price")))
 
 
+def purchase_day() -> Column:
+    """The UTC day of a purchase; null for other events."""
+    return F.when(is_type(PURCHASE), utc_date("event_time"))
+
+
 def daypart(time: Column | str) -> Column:
     """The name of the part of the UTC day that holds `time`."""
     hour = utc_hour(time)

@@ -43,6 +43,12 @@ def utc_hour(time: Column | str) -> Column:
     return F.pmod(time_slot(time, HOUR), F.lit(24)).cast("int")
 
 
+def utc_text(time: Column | str, pattern: str) -> Column:
+    """The UTC clock time as text. Unlike `date_format`, the JSON writer takes its own zone."""
+    options = {"timeZone": "UTC", "timestampFormat": pattern}
+    return F.nullif(F.btrim(F.to_json(F.array(time), options), F.lit('["]')), F.lit("null"))
+
+
 def hour_start(time: Column | str) -> Column:
     """The beginning of the UTC clock hour."""
     return F.timestamp_micros(time_slot(time, HOUR) * micros(HOUR))

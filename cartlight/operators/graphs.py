@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from cartlight.functions.numbers import total
 from cartlight.operators.joins import ROWS_PER_LANE, salted_join
-from cartlight.workspace import materialize, materialize_as_table
+from cartlight.workspace import Scratch, materialize
 
 STEPS_PER_CHECKPOINT = 5
 MAX_CHECKPOINTS = 400
@@ -21,10 +21,12 @@ def connected_components(edges: DataFrame) -> DataFrame:
     MapReduce and Beyond" (2014). The number of edges never grows, and the number of passes grows
     with the logarithm of a chain's length.
     """
-    links = materialize_as_table(_downhill(edges))
+    scratch = Scratch()
+    links = scratch.table(_downhill(edges))
     while not _are_stars(links):
         for step in (_large_star, _small_star):
-            links = materialize_as_table(_downhill(step(links)))
+            links = scratch.table(_downhill(step(links)))
+            scratch.release(keep_newest=1)
     node = F.explode(F.array("high", "low")).alias("node")
     return links.select(node, F.col("low").alias("component")).distinct()
 

@@ -1,11 +1,10 @@
 """Small file operations through Hadoop, so that they work on every store Spark can read."""
 
+import re
 import uuid
 
 from pyspark.sql import SparkSession
 
-LONGEST_FIRST_LINE = 1 << 20
-
 
 class FileSystem:
     """Paths may be local or have any scheme that the session's Hadoop settings know."""
@@ -42,9 +41,32 @@ class FileSystem:
 
     def children(self, path: str) -> list[str]:
         """What a folder holds, without the hidden entries Spark skips; for a file, the file."""
+        return list(self.versions(path))
+
+    def versions(self, path: str) -> dict[str, tuple[int, int]]:
+        """The size and the time of the last change of each of the `children`."""
         store, location = self._locate(path)
-        found = (status.getPath().toString() for status in store.listStatus(location))
-        return sorted(child for child in found if not base_name(child).startswith(("_", ".")))
+        found = {
+            status.getPath().toString(): (status.getLen(), status.getModificationTime())
+            for status in store.listStatus(location)
+        }
+        itself = store.makeQualified(location).toString()
+        return {at: found[at] for at in sorted(found) if at == itself or not is_hidden(at)}
+
+    def hidden_children(self, folder: str) -> list[str]:
+        """The entries of a folder that Spark skips because of how their names begin."""
+        store, pattern = self._locate(f"{literal_pattern(folder)}/[_.]*")
+        return sorted(status.getPath().toString() for status in store.globStatus(pattern))
+
+    def size(self, path: str) -> int:
+        """The bytes of a file, or of all files under a folder."""
+        store, location = self._locate(path)
+        return store.getContentSummary(location).getLength()
+
+    def copy(self, source: str, target: str) -> None:
+        """Copy a file to a new path, possibly on another store."""
+        ends = (*self._locate(source), *self._locate(target))
+        self._hadoop.fs.FileUtil.copy(*ends, False, False, self._settings)
 
     def rename(self, source: str, target: str) -> None:
         """Give a file or folder a name that is not taken yet."""
@@ -78,8 +100,8 @@ class FileSystem:
             stream.close()
         self.rename(draft, path)
 
-    def first_line(self, path: str) -> str:
-        """The first line of a plain or compressed text file, as Spark's text source reads it."""
+    def first_line(self, path: str, max_bytes: int) -> str:
+        """Up to `max_bytes` of the first line of a plain or compressed text file."""
         store, location = self._locate(path)
         codec = self._hadoop.io.compress.CompressionCodecFactory(self._settings).getCodec(location)
         line = self._hadoop.io.Text()
@@ -87,10 +109,10 @@ class FileSystem:
         try:
             text = stream if codec is None else codec.createInputStream(stream)
             reader = self._hadoop.util.LineReader(text)
-            reader.readLine(line, LONGEST_FIRST_LINE, LONGEST_FIRST_LINE)
+            reader.readLine(line, max_bytes, max_bytes)
         finally:
             stream.close()
-        return line.toString().removeprefix("\ufeff")
+        return line.toString()
 
     def _locate(self, path: str):
         location = self._path_class(path)
@@ -100,3 +122,13 @@ class FileSystem:
 def base_name(path: str) -> str:
     """The last component of a path."""
     return path.rstrip("/").rsplit("/", 1)[-1]
+
+
+def is_hidden(path: str) -> bool:
+    """Whether Spark's file sources pass over a file or folder of this name."""
+    return base_name(path).startswith(("_", "."))
+
+
+def literal_pattern(path: str) -> str:
+    """A glob pattern that matches only this path."""
+    return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path)

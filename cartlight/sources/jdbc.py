@@ -1,15 +1,19 @@
 """The event log in a relational database, reached through JDBC."""
 
 import secrets
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
+from contextlib import closing, contextmanager
 from dataclasses import dataclass, field
 
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType, NumericType, StringType
+from pyspark.sql.types import DataType, NumericType, StringType, StructField
 
 from cartlight.functions.events import PURCHASE
-from cartlight.sources.schemas import EVENT_COLUMNS
+from cartlight.functions.times import utc_text
+from cartlight.sources.schemas import EVENT_COLUMNS, SchemaMismatch
 from cartlight.workspace import is_local, materialize
 
 SETTINGS_PREFIX = "spark.cartlight.jdbc."
@@ -40,6 +44,13 @@ class Database:
         url, connections = options.pop("url"), options.pop("connections", cls.connections)
         return cls(url, options, int(connections))
 
+    @classmethod
+    def required(cls, spark: SparkSession) -> "Database":
+        """`from_settings`, for a job that cannot do without."""
+        if (database := cls.from_settings(spark)) is None:
+            raise ValueError(f"Set {SETTINGS_PREFIX}url to use a database table")
+        return database
+
     @classmethod
     def embedded(cls, spark: SparkSession, folder: str) -> "Database":
         """The Derby that ships with Spark, for local trials. Only this process can see it."""
@@ -55,28 +66,60 @@ class Database:
         batching = {"batchsize": ROWS_PER_TRIP, "fetchsize": ROWS_PER_TRIP}
         return {**batching, **self.options, "url": self.url, "dbtable": table}
 
+    def execute(self, spark: SparkSession, statement: str) -> None:
+        """Run one SQL statement as a transaction of its own."""
+        properties = spark._jvm.java.util.Properties()
+        for key, value in self.options.items():
+            properties.setProperty(key, value)
+        manager = spark._jvm.java.sql.DriverManager
+        with closing(manager.getConnection(self.url, properties)) as session:
+            session.createStatement().execute(statement)
+
+    def columns(self, spark: SparkSession, table: str) -> dict[str, StructField]:
+        """A table's columns by their names in lower case."""
+        schema = spark.read.load(format="jdbc", **self.connection(table)).schema
+        return {column.name.lower(): column for column in schema}
+
 
 def append_events_jdbc(events: DataFrame, database: Database, table: str) -> None:
     """Append events, creating the table if it is absent.
 
-    `event_time` is stored as microseconds since the epoch, because SQL timestamps pass through the
-    local zone and lose an hour each autumn. Each task is one transaction, but a task that is lost
-    just after its commit writes its rows again. So every row gets a fixed `load_id` and `row_id`,
-    by which the readers below tell such a copy from a repeated event.
+    A task that is lost just after its commit writes its rows again. So in a new table every row
+    has a fixed `load_id` and `row_id`, by which the readers below tell such a copy from a repeated
+    event, and `event_time` is microseconds since the epoch.
+
+    A table that someone else made keeps its definition. Columns are matched by name, and its
+    `event_time` gets UTC as a timestamp or text. The rows go to a staging table first, and enter
+    the table in one transaction once they have been counted.
     """
-    identified = events.withColumns(
-        {
+    spark = events.sparkSession
+    try:
+        columns = database.columns(spark, table)
+    except (Py4JJavaError, PySparkException):
+        # Databases report an absent table in their own ways. Any other fault recurs in the write.
+        columns = None
+    if columns is None or "row_id" in columns:
+        identity = {
             "event_time": F.unix_micros("event_time"),
             "load_id": F.lit(secrets.randbits(63)).cast("long"),
             "row_id": F.monotonically_increasing_id(),
         }
-    )
-    (
-        materialize(identified)
-        .write.format("jdbc")
-        .options(**database.connection(table), numPartitions=database.connections)
-        .save(mode="append")
-    )
+        _write(materialize(events.withColumns(identity)), database, table)
+        return
+
+    if unknown := [name for name in events.columns if name.lower() not in columns]:
+        raise SchemaMismatch(f"{table} has no columns {unknown}")
+    stored_as, values = columns["event_time"].dataType, {n: f'"{n}"' for n in events.columns}
+    if isinstance(stored_as, NumericType):
+        time, staged_type = F.unix_micros("event_time"), "BIGINT"
+    else:
+        time, staged_type = utc_text("event_time", "yyyy-MM-dd HH:mm:ss.SSSSSS"), "VARCHAR(32)"
+    if _is_sql_timestamp(stored_as):
+        values["event_time"] = 'CAST("event_time" AS TIMESTAMP)'
+    targets = ", ".join(f'"{columns[name.lower()].name}"' for name in values)
+    with _staged(events.withColumn("event_time", time), database, staged_type) as staging:
+        selection = f"SELECT {', '.join(values.values())} FROM {staging}"
+        database.execute(spark, f"INSERT INTO {table} ({targets}) {selection}")
 
 
 def scan_events_jdbc(
@@ -89,20 +132,25 @@ def scan_events_jdbc(
     """Read an event table in parallel ranges. Columns and condition reach the database.
 
     The table may also be someone else's, without row ids and with `event_time` as a timestamp or
-    as UTC text. Text has no ranges, so such a table is divided by product.
+    as text, in UTC. Text has no ranges, and a timestamp is fetched as text so that no local zone
+    shifts it, so such a table is divided by product.
     """
 
-    def read(relation: str, **options: object) -> DataFrame:
-        return spark.read.load(format="jdbc", **database.connection(relation), **options)
-
-    events = read(table)
-    stored_as = events.schema["event_time"].dataType
-    split = "product_id" if isinstance(stored_as, StringType) else "event_time"
-    limits = read(f'(SELECT MIN("{split}") AS lo, MAX("{split}") AS hi FROM {table}) bounds')
-    low, high = limits.select(*(F.col(name).cast("string") for name in limits.columns)).first()
-    if low is not None:
-        ranges = dict(lowerBound=low, upperBound=high, numPartitions=database.connections)
-        events = read(table, partitionColumn=split, **ranges)
+    def read(query: str, **options: object) -> DataFrame:
+        return spark.read.load(format="jdbc", **database.connection(f"({query}) t"), **options)
+
+    stored = database.columns(spark, table)
+    values = {name: f'"{column.name}"' for name, column in stored.items()}
+    stored_as = stored["event_time"].dataType
+    if _is_sql_timestamp(stored_as):
+        values["event_time"] = f"CAST({values['event_time']} AS VARCHAR(40))"
+    split = "event_time" if isinstance(stored_as, NumericType) else "product_id"
+    limits = read(f"SELECT MIN({values[split]}) AS lo, MAX({values[split]}) AS hi FROM {table}")
+    low, high = (bound or 0 for bound in limits.first())
+    ranges = dict(lowerBound=low, upperBound=high, numPartitions=database.connections)
+    renamed = ", ".join(f'{value} AS "{name}"' for name, value in values.items())
+    selection = "*" if all(value == f'"{name}"' for name, value in values.items()) else renamed
+    events = read(f"SELECT {selection} FROM {table}", partitionColumn=split, **ranges)
 
     events = events.withColumn("event_time", _as_instant(F.col("event_time"), stored_as))
     if condition is not None:
@@ -125,9 +173,33 @@ def scan_purchases_jdbc(
     return scan_events_jdbc(spark, database, table, columns, is_purchase)
 
 
+def _write(rows: DataFrame, database: Database, table: str, **options: str) -> None:
+    connection = database.connection(table) | {"numPartitions": database.connections}
+    rows.write.save(format="jdbc", **{"mode": "append", **connection, **options})
+
+
+@contextmanager
+def _staged(rows: DataFrame, database: Database, time_type: str) -> Iterator[str]:
+    """The name of a new table that holds exactly these rows, and is dropped afterwards."""
+    spark, staging = rows.sparkSession, f"staged_{secrets.token_hex(8)}"
+    types = f"event_time {time_type}"
+    _write(rows.limit(0), database, staging, mode="error", createTableColumnTypes=types)
+    try:
+        _write(rows, database, staging)
+        counted = database.connection(f"(SELECT COUNT(*) AS n FROM {staging}) t")
+        if spark.read.load(format="jdbc", **counted).first()[0] != rows.count():
+            raise RuntimeError("A retried task wrote rows twice. Nothing was appended; run again")
+        yield staging
+    finally:
+        database.execute(spark, f"DROP TABLE {staging}")
+
+
+def _is_sql_timestamp(stored_as: DataType) -> bool:
+    return not isinstance(stored_as, (NumericType, StringType))
+
+
 def _as_instant(time: Column, stored_as: DataType) -> Column:
     if isinstance(stored_as, NumericType):
         return F.timestamp_micros(time.cast("long"))
-    if isinstance(stored_as, StringType):
-        return F.concat(F.regexp_replace(time, " UTC$", ""), F.lit(" UTC")).cast("timestamp")
-    return time
+    names_its_zone = time.rlike(r":\d\d(\.\d+)? ?(UTC|Z|[+-][\d:]+)$")
+    return F.when(names_its_zone, time).otherwise(F.concat(time, F.lit(" UTC"))).cast("timestamp")

@@ -3,7 +3,7 @@
 from collections.abc import Sequence
 from datetime import UTC, datetime
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -16,7 +16,8 @@ from cartlight.sources.schemas import SchemaMismatch, check_schema
 LAST_UPDATED = "last_updated"
 MAX_PATCHES = 16
 MAX_PATCHED_SHARE = 0.2
-_LAST_UPSERT = "last_upsert"
+MAX_APPENDS = 16
+_LAST_UPSERT, _REVISION = "last_upsert", "revision"
 
 
 class Table:
@@ -52,25 +53,55 @@ class Table:
         """The marks of all committed writes."""
         return self.log.latest().marks
 
-    def read(self, ids: DataFrame | None = None) -> DataFrame:
+    def read(self, ids: DataFrame | None = None, where: Column | None = None) -> DataFrame:
         """The current rows. The DataFrame keeps showing them whatever is written later.
 
-        `ids`, a table of some key columns, selects rows before patches are applied. With ids that
-        are broadcast, no other stored row is shuffled.
+        `ids`, a table of some key columns, and `where`, a condition that a row's key decides,
+        select rows before patches are applied. Every folder is then scanned once, and with ids
+        that are broadcast, no other stored row is shuffled.
         """
-        return self._rows(self.log.published(), ids)
+        return self._rows(self.log.published(), ids, where)
+
+    def revision(self) -> int:
+        """How many writes have changed the rows. Folding and compacting do not count."""
+        return self.marks().get(_REVISION, 0)
 
     def replace(self, rows: DataFrame, marks: Marks | None = None) -> None:
         """Make `rows` the table's whole content."""
-        self._write(self.log.latest(), rows, marks)
+        commit = self.log.latest()
+        self._write(commit, rows, _revised(commit, marks))
+
+    def append(self, rows: DataFrame, marks: Marks | None = None, widen: bool = False) -> None:
+        """Add rows with the table's columns and types, creating the table if it is absent.
 
-    def append(self, rows: DataFrame, marks: Marks | None = None) -> None:
-        """Add rows with the table's columns and types, creating the table if it is absent."""
+        With `widen`, a column that only one side has is null on the other.
+        """
         commit = self.log.latest()
         if commit.number:
-            check_schema(rows.schema, _schema(commit))
-            rows = rows.select(*_schema(commit).fieldNames())
-        self._write(commit, rows, marks, keep=commit.writes)
+            schema = _schema(commit)
+            if widen:
+                absent = [field for field in schema if field.name not in rows.columns]
+                new = [field for field in rows.schema if field.name not in schema.names]
+                rows = rows.withColumns({f.name: F.lit(None).cast(f.dataType) for f in absent})
+                schema = StructType([*schema.fields, *new])
+            check_schema(rows.schema, schema)
+            rows = rows.select(*schema.fieldNames())
+        self._write(commit, rows, _revised(commit, marks), keep=commit.writes)
+
+    def fold_appends(self) -> None:
+        """Merge the newest appends into one once there are over `MAX_APPENDS` folders.
+
+        An older folder takes part only if all that came after it is as large, so history is
+        rewritten a logarithmic number of times.
+        """
+        commit = self.log.latest()
+        if len(commit.writes) <= MAX_APPENDS:
+            return
+        sizes = [self.log.files.size(self.log.folder(write)) for write in commit.writes]
+        small = (at for at in range(len(sizes) - 2) if sizes[at] <= sum(sizes[at + 1 :]))
+        first = next(small, len(sizes) - 2)
+        newest = self._scan(commit.writes[first:], _schema(commit)).drop(WRITE_ID)
+        self._write(commit, newest, None, keep=commit.writes[:first])
 
     def upsert(
         self, updates: DataFrame, marks: Marks | None = None, now: datetime | None = None
@@ -85,7 +116,7 @@ class Table:
         stored = self._rows(commit) if commit.number else updates.limit(0)
         merged = merge_rows(stored, updates, self.keys)
         write_id = self._save(commit, merged)
-        marks = {**(marks or {}), _LAST_UPSERT: write_id}
+        marks = {**_revised(commit, marks), _LAST_UPSERT: write_id}
         self.log.publish(commit, [write_id], marks, self._layout(merged.drop(CHANGE)))
 
     def last_upsert(self) -> DataFrame:
@@ -103,7 +134,7 @@ class Table:
         """
         commit = self.log.latest()
         if not commit.number:
-            self._write(commit, self._stamped(updates, now), marks)
+            self._write(commit, self._stamped(updates, now), _revised(commit, marks))
             return
         columns = _schema(commit).fieldNames()
         if not set(updates.columns) <= set(columns):
@@ -114,7 +145,7 @@ class Table:
             stored = self._rows(commit, updates.select(*self.keys))
             updates = updates.join(stored.select(*self.keys, *untouched), self.keys, "left")
         check_schema(updates.schema, _schema(commit))
-        self._write(commit, updates.select(*columns), marks, keep=commit.writes)
+        self._write(commit, updates.select(*columns), _revised(commit, marks), keep=commit.writes)
         if len(commit.writes) > MAX_PATCHES:
             self._fold_patches()
 
@@ -138,17 +169,18 @@ class Table:
             raise ValueError(f"{self.path} has no keys to upsert by")
         return updates.withColumn(LAST_UPDATED, instant(now or datetime.now(UTC)))
 
-    def _rows(self, commit: Commit, ids: DataFrame | None = None) -> DataFrame:
+    def _rows(
+        self, commit: Commit, ids: DataFrame | None = None, where: Column | None = None
+    ) -> DataFrame:
         schema, keys = _schema(commit), commit.layout["keys"]
-
-        def scan(writes: Sequence[int]) -> DataFrame:
-            return _only(self._scan(writes, schema), ids)
-
-        if not keys or len(commit.writes) == 1:
-            return scan(commit.writes).drop(WRITE_ID)
-        base, patches = scan(commit.writes[:1]), scan(commit.writes[1:])
-        unpatched = base.join(patches.select(*keys), keys, "left_anti")
-        return unpatched.select(*schema.fieldNames()).unionByName(_newest(patches, keys))
+        is_patched = keys and len(commit.writes) > 1
+        if is_patched and ids is None and where is None:
+            base, patches = (self._scan(w, schema) for w in (commit.writes[:1], commit.writes[1:]))
+            unpatched = base.join(patches.select(*keys), keys, "left_anti")
+            return unpatched.select(*schema.fieldNames()).unionByName(_newest(patches, keys))
+        rows = self._scan(commit.writes, schema)
+        rows = _only(rows if where is None else rows.where(where), ids)
+        return _newest(rows, keys) if is_patched else rows.drop(WRITE_ID)
 
     def _scan(self, writes: Sequence[int], schema: StructType) -> DataFrame:
         schema = StructType(list(schema.fields)).add(WRITE_ID, "integer")
@@ -206,5 +238,9 @@ def _only(rows: DataFrame, ids: DataFrame | None) -> DataFrame:
     return rows if ids is None else rows.join(ids, ids.columns, "left_semi").select(*rows.columns)
 
 
+def _revised(commit: Commit, marks: Marks | None) -> Marks:
+    return {**(marks or {}), _REVISION: commit.marks.get(_REVISION, 0) + 1}
+
+
 def _schema(commit: Commit) -> StructType:
     return StructType.fromJson(commit.layout["schema"])

@@ -15,25 +15,29 @@ from cartlight.sources.filesystem import FileSystem
 from cartlight.sources.schemas import FEED
 
 ALLOWED_LATENESS = timedelta(hours=24)
-FILES_PER_BATCH = 10_000
 
+# A batch is cached while it is applied, so its size is bounded in bytes rather than in files.
+BYTES_PER_BATCH = 4 << 30
 
-def watch(spark: SparkSession, files_per_batch: int = FILES_PER_BATCH) -> DataStreamReader:
+
+def watch(spark: SparkSession, files_per_batch: int | None = None) -> DataStreamReader:
     """A reader for the files that appear anywhere under a folder.
 
-    Spark would skip files dated a week before the newest one, which loses old files that are moved
-    in late, so that limit is lifted.
+    A batch takes `BYTES_PER_BATCH` of them, or else `files_per_batch`. Spark would skip files dated
+    a week before the newest one, which loses old files that are moved in late, so that limit is
+    lifted.
     """
-    return spark.readStream.options(
-        maxFilesPerTrigger=files_per_batch, recursiveFileLookup=True, maxFileAge="36500d"
-    )
+    reader = spark.readStream.options(recursiveFileLookup=True, maxFileAge="36500d")
+    if files_per_batch:
+        return reader.option("maxFilesPerTrigger", files_per_batch)
+    return reader.option("maxBytesPerTrigger", BYTES_PER_BATCH)
 
 
 def read_stream(
     spark: SparkSession,
     path: str,
     schema: StructType = FEED,
-    files_per_batch: int = FILES_PER_BATCH,
+    files_per_batch: int | None = None,
 ) -> DataFrame:
     """A Parquet folder, or a single Parquet file, as a stream."""
     if FileSystem(spark).is_file(path):

@@ -1,6 +1,7 @@
 """Streaming jobs that fill an event table."""
 
-from urllib.parse import unquote
+import logging
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -8,52 +9,89 @@ from pyspark.sql import functions as F
 from cartlight.operators.filters import EVENT_DATE
 from cartlight.session import run_concurrently
 from cartlight.sources import csv_files
+from cartlight.sources.csv_files import LOADED, QUARANTINE_SCHEMA, UNREADABLE, CsvFile, CsvFormat
 from cartlight.sources.event_table import SOURCE, append_events, event_table
-from cartlight.sources.filesystem import FileSystem
-from cartlight.sources.schemas import EVENT_COLUMNS, EVENTS
-from cartlight.streaming.feed import FILES_PER_BATCH, watch
+from cartlight.sources.filesystem import FileSystem, base_name, is_hidden
+from cartlight.sources.schemas import EVENT_COLUMNS
+from cartlight.streaming.feed import watch
 from cartlight.streaming.jobs import Flow, MicroBatch, StreamJob
-from cartlight.workspace import small_frame
+from cartlight.workspace import Scratch, small_frame
+
+log = logging.getLogger(__name__)
+
+# Put in front of a delivered name that starts with `_` or `.`, which Spark would pass over.
+_UNHIDDEN = "unhidden+"
+
+_FILE_SCHEMA = "path string, modificationTime timestamp, length long, content binary"
 
 
 class FileIngestion(StreamJob):
     """Appends the valid lines of the CSV files that appear in `inbox`, and quarantines the rest.
 
     Files must appear whole, by being moved in. A sub-folder stands for one file in several parts.
+    The stream lists the arrivals and each batch parses its own against the declared schema, so a
+    file that cannot be read stops nothing. A file that is left out gets a quarantine row without a
+    line.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, inbox: str):
+    def __init__(
+        self, spark: SparkSession, folder: str, inbox: str, layout: CsvFormat = CsvFormat()
+    ):
         super().__init__(spark, folder)
         self.files = FileSystem(spark)
         self.inbox = self.files.qualified(inbox)
+        self.layout = layout
         self.events = event_table(spark, f"{folder}/events")
         self.quarantine = self.table("quarantine")
 
-    def stream(self, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
-        """The lines of the inbox, parsed against the event schema."""
-        return csv_files.parse_lines(watch(self.spark, files_per_batch).text(self.inbox))
+    def deliver(self, path: str) -> None:
+        """Move a finished file into the inbox. It is loaded under its own name, even if hidden."""
+        name = base_name(path)
+        needs_prefix = is_hidden(name) or name.startswith(_UNHIDDEN)
+        self.files.rename(path, f"{self.inbox}/{_UNHIDDEN * needs_prefix}{name}")
+
+    def hidden_entries(self) -> list[str]:
+        """Names in the inbox that are not loaded, since by convention they are not finished."""
+        names = [base_name(path) for path in self.files.hidden_children(self.inbox)]
+        if names:
+            log.warning("Not loading the hidden entries of %s: %s", self.inbox, ", ".join(names))
+        return names
+
+    def stream(self, files_per_batch: int | None = None) -> DataFrame:
+        """The paths of the files that arrive."""
+        arrivals = watch(self.spark, files_per_batch).format("binaryFile").schema(_FILE_SCHEMA)
+        return arrivals.load(self.inbox).select("path")
 
     def flows(self, stream: DataFrame) -> list[Flow]:
         return [Flow("files", stream, self._load)]
 
     def result(self) -> DataFrame:
         if not self.events.exists():
-            return small_frame(self.spark, [], f"file_name string, {EVENTS.toDDL()}")
-        return self.events.read().select(F.col(SOURCE).alias("file_name"), *EVENT_COLUMNS)
+            return small_frame(self.spark, [], f"file_name string, {self.layout.schema.toDDL()}")
+        events = self.events.read().drop(EVENT_DATE)
+        return events.select(F.col(SOURCE).alias("file_name"), *events.drop(SOURCE).columns)
 
     def _load(self, batch: MicroBatch) -> None:
-        parts = [unquote(row.part) for row in batch.rows.select("part").distinct().collect()]
+        self.hidden_entries()
+        if not batch.is_due(self.events):
+            return
+        parts = [row.path for row in batch.rows.collect()]
         files = run_concurrently(self.spark, self._inspect, parts)
-        lines = csv_files.apply_headers(batch.rows, files)
-        if batch.is_due(self.quarantine):
-            rejected = csv_files.rejected_lines(csv_files.audit_lines(lines))
-            self.quarantine.append(rejected, batch.marks)
-        if batch.is_due(self.events):
-            append_events(csv_files.valid_events(lines), self.events, batch.marks)
-
-    def _inspect(self, part: str) -> csv_files.CsvFile:
-        name = part.removeprefix(f"{self.inbox}/").split("/")[0]
-        return csv_files.inspect_file(self.files, f"{self.inbox}/{name}", parts=[part])
+        with Scratch() as scratch:
+            lines, broken = csv_files.parse_once(self.spark, files, self.layout, scratch)
+            if batch.is_due(self.quarantine):
+                outcomes = {(f.name, UNREADABLE if f in broken else f.status) for f in files}
+                left_out = [(name, None, fault, 1) for name, fault in outcomes if fault != LOADED]
+                records = small_frame(self.spark, left_out, QUARANTINE_SCHEMA)
+                self.quarantine.append(csv_files.rejected_lines(lines).union(records), batch.marks)
+            append_events(csv_files.valid_events(lines), self.events, batch.marks, widen=True)
+        self.quarantine.fold_appends()
+        self.events.fold_appends()
+
+    def _inspect(self, part: str) -> CsvFile:
+        name = part.removeprefix(f"{self.inbox}/").split("/")[0].removeprefix(_UNHIDDEN)
+        inspected = csv_files.inspect_file(self.spark, part, self.layout)
+        return replace(inspected, path=f"{self.inbox}/{name}")
 
 
 class DistinctEvents(StreamJob):
@@ -78,7 +116,8 @@ class DistinctEvents(StreamJob):
             return
         stored = None
         if self.events.exists():
-            stored = self.events.read().where(F.col(EVENT_DATE).isin(batch.event_days()))
+            stored = self.events.read(where=F.col(EVENT_DATE).isin(batch.event_days()))
         first = F.min("received_at").alias("first_received_at")
         distinct = batch.rows.groupBy(*EVENT_COLUMNS).agg(first)
         append_events(batch.unseen(distinct, stored, EVENT_COLUMNS), self.events, batch.marks)
+        self.events.fold_appends()

@@ -52,9 +52,37 @@ def materialize_as_table(df: DataFrame) -> DataFrame:
     A checkpoint inherits its plan's size estimate, which every self-join in a loop squares until
     planning takes longer than the work.
     """
-    path = work_folder(df.sparkSession, "step")
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+    return Scratch().table(df)
+
+
+class Scratch:
+    """Intermediate tables that are removed once a job is done with them, or its `with` block ends.
+
+    Only the new folders that `table` has written are ever removed.
+    """
+
+    def __init__(self):
+        self._written: list[tuple[SparkSession, str]] = []
+
+    def __enter__(self) -> "Scratch":
+        return self
+
+    def __exit__(self, error_type, error, traceback) -> None:
+        self.release()
+
+    def table(self, df: DataFrame) -> DataFrame:
+        """Write `df` as Parquet in the shared folder, and return it read back."""
+        spark, path = df.sparkSession, work_folder(df.sparkSession, "step")
+        df.write.parquet(path)
+        self._written.append((spark, path))
+        return spark.read.schema(df.schema).parquet(path)
+
+    def release(self, keep_newest: int = 0) -> None:
+        """Remove all tables but the newest few. Nothing may read them afterwards."""
+        while len(self._written) > keep_newest:
+            spark, path = self._written.pop(0)
+            folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+            folder.getFileSystem(spark._jsc.hadoopConfiguration()).delete(folder, True)
 
 
 def small_frame(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:

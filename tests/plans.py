@@ -14,8 +14,8 @@ UNSCALABLE = {
 
 
 @contextmanager
-def unscalable_operators(spark: SparkSession) -> Iterator[list[str]]:
-    """Yields a list that afterwards names those the block ran, in checkpoints and writes too."""
+def executed_plans(spark: SparkSession) -> Iterator[list[str]]:
+    """Yields a list that afterwards holds all plans that the block ran, even in writes."""
     store = spark._jsparkSession.sharedState().statusStore()
 
     def last_execution() -> int:
@@ -23,9 +23,27 @@ def unscalable_operators(spark: SparkSession) -> Iterator[list[str]]:
         spark._jsc.sc().listenerBus().waitUntilEmpty()
         return store.executionsList().last().executionId()
 
-    found, before = [], last_execution()
-    yield found
+    plans, before = [], last_execution()
+    yield plans
     executions = map(store.execution, range(before + 1, last_execution()))
-    plans = [each.get().physicalPlanDescription() for each in executions if each.isDefined()]
-    text = "".join(filter(None, plans))
-    found += [what for what, sign in UNSCALABLE.items() if re.search(sign, text)]
+    plans += [each.get().physicalPlanDescription() or "" for each in executions if each.isDefined()]
+
+
+@contextmanager
+def unscalable_operators(spark: SparkSession) -> Iterator[list[str]]:
+    """Yields a list that afterwards names those the block ran."""
+    found = []
+    with executed_plans(spark) as plans:
+        yield found
+    found += [what for what, sign in UNSCALABLE.items() if re.search(sign, "".join(plans))]
+
+
+def scans_of(plans: list[str], location: str) -> list[str]:
+    """The details of every file scan at `location` in the final form of these plans."""
+    scans = []
+    for plan in plans:
+        final = re.sub(r"(?m)^([ :]*)\+- == Initial Plan ==\n(\1 .*\n)*", "", plan)
+        numbers = tuple(set(re.findall(r"Scan \w+ +(\(\d+\))", final)))
+        nodes = (node.strip() for node in plan.split("\n\n"))
+        scans += [node for node in nodes if node.startswith(numbers)]
+    return [scan for scan in scans if re.search(f"Location: .*{re.escape(location)}", scan)]

@@ -6,6 +6,7 @@ from pathlib import Path
 import pytest
 
 from cartlight import workspace
+from cartlight.plans.ingest import files_left_out, load_files_into_database
 from cartlight.sources import jdbc, tables
 from cartlight.sources.commits import CommitLog
 from cartlight.sources.event_table import append_deliveries, append_events, event_table, scan_events
@@ -13,7 +14,7 @@ from cartlight.sources.exports import read_ranking_csv, write_ranking_csv
 from cartlight.sources.schemas import EVENT_COLUMNS, EVENTS, FEED, SchemaMismatch
 from cartlight.sources.tables import Table, publish, read_table
 from cartlight.workspace import small_frame
-from tests.compare import rows
+from tests.compare import assert_same_rows, rows
 from tests.shops import at, awkward_tables, event, frame, twelve_events, write_csv
 from tests.stops import stopped_before_commit
 
@@ -148,6 +149,37 @@ def test_each_delivery_is_appended_once_under_the_day_it_happened(spark, tmp_pat
     assert rows(table.read().select("event_date")) == [(date(2019, 11, 20),)] * 2
 
 
+def test_a_day_that_was_under_way_is_completed_but_never_rewritten(spark, tmp_path):
+    table = event_table(spark, str(tmp_path))
+    morning, noon, evening = (
+        {**event("2019-12-01", "view", 1, 1), "received_at": at(f"2019-12-01 {hour}:00")}
+        for hour in (10, 12, 20)
+    )
+    append_deliveries(frame(spark, [noon], FEED), table)
+    assert append_deliveries(frame(spark, [noon, evening], FEED), table) == [date(2019, 12, 1)]
+    with pytest.raises(ValueError, match="gained rows"):
+        append_deliveries(frame(spark, [morning, noon, evening], FEED), table)
+    assert table.read().count() == 2
+
+
+def test_forty_small_appends_leave_few_folders_and_the_history_untouched(spark, tmp_path):
+    table = Table(spark, str(tmp_path))
+    table.append(spark.range(100_000))
+    for number in range(40):
+        table.append(spark.range(-number - 1, -number, 1, 1), {"batch": number})
+        table.fold_appends()
+        assert len(table.log.latest().writes) <= tables.MAX_APPENDS
+    assert table.log.latest().writes[0] == 1 and table.marks()["batch"] == 39
+    assert table.read().count() == table.read().distinct().count() == 100_040
+
+
+def test_scratch_tables_are_removed_after_use(spark):
+    with workspace.Scratch() as scratch:
+        (file,) = scratch.table(spark.range(0, 5, 1, 1)).inputFiles()
+        assert Path(file.removeprefix("file://")).exists()
+    assert not Path(file.removeprefix("file://")).parent.exists()
+
+
 def test_events_of_another_shape_are_refused(spark, tmp_path):
     table, events = event_table(spark, str(tmp_path)), frame(spark, twelve_events())
     append_events(events, table)
@@ -165,6 +197,38 @@ def test_events_survive_a_relational_database_unchanged(spark, tmp_path):
     assert rows(jdbc.scan_events_jdbc(spark, database, "events")) == rows(events.union(events))
 
 
+@pytest.fixture
+def machine_far_from_utc(spark):
+    zones = spark._jvm.java.util.TimeZone
+    own = zones.getDefault()
+    zones.setDefault(zones.getTimeZone("America/St_Johns"))
+    yield
+    zones.setDefault(own)
+
+
+@pytest.mark.usefixtures("machine_far_from_utc")
+def test_files_are_appended_to_a_table_that_someone_else_made(spark, tmp_path):
+    database = jdbc.Database.embedded(spark, f"{tmp_path}/db")
+    texts = (f"{name} VARCHAR(99)" for name in ("user_session", "brand", "category_code"))
+    numbers = (f"{name} BIGINT" for name in ("user_id", "product_id", "category_id"))
+    columns = [*texts, *numbers, "price DOUBLE", "event_type VARCHAR(9)", "event_time TIMESTAMP"]
+    database.execute(spark, f"CREATE TABLE theirs ({', '.join(columns)})")
+    earlier = "NULL, NULL, NULL, 1, 1, NULL, NULL, 'view', '2019-11-03 03:45:00'"
+    database.execute(spark, f"INSERT INTO theirs VALUES ({earlier})")
+    definition = database.columns(spark, "theirs")
+
+    # That machine's clock shows a quarter past one at both of the last two times.
+    events = [*twelve_events(), *(event(f"2019-11-03 0{h}:45", "cart", 2, 2) for h in (3, 4))]
+    paths = [write_csv(tmp_path / "log.csv", events), f"{tmp_path}/absent.csv"]
+    report = load_files_into_database(spark, paths, database, "theirs")
+
+    assert files_left_out(report) == {"absent.csv": "missing"}
+    assert database.columns(spark, "theirs") == definition
+    first = (at("2019-11-03 03:45"), "view", 1, None, None, None, None, 1, None)
+    stored = rows(jdbc.scan_events_jdbc(spark, database, "theirs"))
+    assert_same_rows(stored, [first, *rows(frame(spark, events))])
+
+
 def test_rows_that_a_retried_task_wrote_twice_are_read_once(spark, tmp_path):
     events = frame(spark, twelve_events())
     database = jdbc.Database.embedded(spark, f"{tmp_path}/db")
