@@ -25,7 +25,10 @@ RUNTIME_DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
     # Parquet keeps no min/max statistics for Spark's default INT96 timestamps.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
-    # Per-user streaming state outgrows the heap.
+}
+
+# Per-user streaming state outgrows the heap. Streaming jobs apply these in any session.
+STATE_STORE_DEFAULTS = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
@@ -52,11 +55,16 @@ def open_session(
     if master:
         builder = builder.master(master)
     spark = builder.config(map={**STARTUP_SETTINGS, **(settings or {})}).getOrCreate()
+    apply_defaults(spark, RUNTIME_DEFAULTS)
+    return spark
+
+
+def apply_defaults(spark: SparkSession, defaults: Mapping[str, str]) -> None:
+    """Apply those of the settings for which nobody has chosen a value."""
     chosen = spark.conf.getAll
-    for key, value in RUNTIME_DEFAULTS.items():
+    for key, value in defaults.items():
         if key not in chosen:
             spark.conf.set(key, value)
-    return spark
 
 
 def local_session(

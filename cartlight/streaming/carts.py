@@ -7,12 +7,13 @@ from pyspark.sql import functions as F
 
 from cartlight.features.interactions import PAIR
 from cartlight.functions.events import CART, PURCHASE, is_type
-from cartlight.functions.times import micros
+from cartlight.functions.times import micros, utc_date
 from cartlight.operators.merge import union_batches
 from cartlight.operators.timeline import Timelines
-from cartlight.sources.tables import LAST_UPDATED
+from cartlight.sources.tables import LAST_UPDATED, Table
 from cartlight.streaming.feed import ALLOWED_LATENESS, is_on_time
 from cartlight.streaming.jobs import Flow, MicroBatch, StreamJob
+from cartlight.workspace import materialize
 
 TIME_TO_BUY = timedelta(hours=24)
 
@@ -31,15 +32,15 @@ class CartConversion(StreamJob):
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
-        self.outcomes = self.table("cart_outcomes", keys=[*PAIR, "cart_time"])
-        self.purchases = self.table("purchases")
+        self.outcomes = self.table("cart_outcomes", [*PAIR, "cart_time"], partition_by=["day"])
+        self.purchases = self.table("purchases", partition_by=["day"])
 
     def flows(self, stream: DataFrame) -> list[Flow]:
         rows = stream.select("received_at", "event_time", "event_type", *PAIR)
         return [Flow("cart-conversion", rows, self._follow)]
 
     def result(self) -> DataFrame:
-        return self.outcomes.read().drop(LAST_UPDATED)
+        return self.outcomes.read().drop(LAST_UPDATED, "day")
 
     def _follow(self, batch: MicroBatch) -> None:
         carts, purchases = (
@@ -47,7 +48,8 @@ class CartConversion(StreamJob):
             for kind in (CART, PURCHASE)
         )
         if batch.is_due(self.purchases):
-            self.purchases.append(purchases, batch.marks)
+            self.purchases.append(purchases.withColumn("day", utc_date("event_time")), batch.marks)
+            self.purchases.fold_appends()
         if not batch.is_due(self.outcomes):
             return
 
@@ -57,13 +59,18 @@ class CartConversion(StreamJob):
         clock = max(earlier_clock, last)
         horizon = F.timestamp_micros(F.lit(min(earlier_clock, first) - micros(TIME_TO_DECIDE)))
 
-        recent_purchases = self.purchases.read().where(F.col("event_time") >= horizon)
+        def recent(table: Table, time: str) -> DataFrame:
+            rows = table.read(where=(F.col("day") >= utc_date(horizon)) & (F.col(time) >= horizon))
+            return materialize(rows.drop(LAST_UPDATED, "day"))
+
+        recent_purchases = recent(self.purchases, "event_time")
         if self.outcomes.exists():
-            stored = self.result().where(F.col("cart_time") >= horizon)
+            stored = recent(self.outcomes, "cart_time")
             carts = carts.union(stored.select(*PAIR, "cart_time"))
             changed = cart_outcomes(carts, recent_purchases, clock).subtract(stored)
         else:
             changed = cart_outcomes(carts, recent_purchases, clock)
+        changed = changed.withColumn("day", utc_date("cart_time"))
         self.outcomes.patch(changed, {**batch.marks, _CLOCK: clock})
 
 

@@ -49,6 +49,7 @@ class HourlyVolume(StreamJob):
     def _set_aside(self, batch: MicroBatch) -> None:
         if batch.is_due(self.too_late):
             self.too_late.append(batch.rows, batch.marks)
+            self.too_late.fold_appends()
 
 
 class TrendingProducts(StreamJob):
@@ -99,7 +100,7 @@ class SegmentRevenue(StreamJob):
         super().__init__(spark, folder)
         self.users = users
         self.totals = self.table("segment_revenue", keys=["day", "segment"])
-        self.buyers = self.table("daily_buyers")
+        self.buyers = self.table("daily_buyers", partition_by=["day"])
 
     def flows(self, stream: DataFrame) -> list[Flow]:
         purchases = stream.where(is_type(PURCHASE)).select(
@@ -126,8 +127,8 @@ class SegmentRevenue(StreamJob):
         )
         known_buyers = None
         if self.buyers.exists():
-            known_buyers = self.buyers.read().where(F.col("day").isin(batch.event_days()))
-        new_buyers = batch.unseen(spending.select(buyer), known_buyers, buyer)
+            known_buyers = self.buyers.read(where=F.col("day").isin(batch.event_days()))
+        new_buyers = materialize(batch.unseen(spending.select(buyer), known_buyers, buyer))
 
         if batch.is_due(self.totals):
             parts = [spending, new_buyers.withColumn("buyers", F.lit(1))]
@@ -140,3 +141,4 @@ class SegmentRevenue(StreamJob):
             )
             self.totals.patch(totals, batch.marks)
         self.buyers.append(new_buyers, batch.marks)
+        self.buyers.fold_appends()

@@ -14,47 +14,81 @@ from cartlight.features.interactions import (
     summed,
 )
 from cartlight.features.users import USER_RATES, rfm_segments
-from cartlight.functions.events import PURCHASE, TYPE_COUNTS, is_type, purchase_cents, type_counts
+from cartlight.functions.events import (
+    FUNNEL_TYPES,
+    TYPE_COUNTS,
+    is_type,
+    purchase_cents,
+    purchase_day,
+)
 from cartlight.functions.numbers import from_cents
 from cartlight.functions.rfm import recency_days
-from cartlight.functions.times import utc_date
 from cartlight.operators.filters import during, since_cutoff
-from cartlight.operators.merge import union_batches
 from cartlight.prediction.model import PurchaseModel
 from cartlight.prediction.snapshots import FEATURES
 from cartlight.sources.tables import LAST_UPDATED, Table
 from cartlight.streaming.jobs import Flow, MicroBatch, StreamJob
+from cartlight.workspace import small_frame
 
 _COUNTED_COLUMNS = (*PAIR, "event_type", "event_time", "price")
+_COPIED_REVISION = "copied revision"
 
 
 class InteractionUpsert(StreamJob):
-    """Adds every event of the stream to the user-product features in `interactions`."""
+    """Adds every event of the stream to the user-product features in `interactions`.
+
+    At its first start the job copies the table into Spark's state store, so that a batch costs the
+    same however many pairs are stored. It then stops with an error if another job writes to the
+    table. A `shared` job may take turns with others, but has to scan the table in every batch.
+    """
 
     def __init__(
-        self, spark: SparkSession, folder: str, interactions: Table, cutoff: datetime = CUTOFF
+        self,
+        spark: SparkSession,
+        folder: str,
+        interactions: Table,
+        cutoff: datetime = CUTOFF,
+        shared: bool = False,
     ):
         super().__init__(spark, folder)
         self.interactions = interactions
         self.cutoff = cutoff
+        self.shared = shared
+        self.first_pairs = self.table("first_pairs")
 
     def flows(self, stream: DataFrame) -> list[Flow]:
-        return [Flow("interactions", stream.select(*_COUNTED_COLUMNS), self._add)]
+        if self.shared:
+            return [Flow("interactions", stream.select(*_COUNTED_COLUMNS), self._add_to_stored)]
+        events = since_cutoff(stream, self.cutoff).select(
+            *PAIR, *_type_flags(), F.col("event_time").alias("last_interaction")
+        )
+        if not self.first_pairs.exists():
+            revision, stored = self.interactions.revision(), self.interactions
+            empty = small_frame(self.spark, [], events.schema.toDDL())
+            rows = stored.read().select(events.columns) if stored.exists() else empty
+            self.first_pairs.replace(rows, {_COPIED_REVISION: revision})
+        totals = _pair_sums(self.seeded(events, self.first_pairs), _any_live())
+        return [Flow("interactions", scored_pairs(totals.where("is_live")), self._store, "update")]
 
     def result(self) -> DataFrame:
         return self.interactions.read().drop(LAST_UPDATED)
 
-    def _add(self, batch: MicroBatch) -> None:
+    def _store(self, batch: MicroBatch) -> None:
+        table, own = self.interactions, f"revision by {batch.checkpoint}"
+        if not batch.is_due(table):
+            return
+        expected = table.marks().get(own, self.first_pairs.marks()[_COPIED_REVISION])
+        if table.revision() != expected:
+            raise RuntimeError(f"Another job has written to {table.path}; this one is not shared")
+        table.patch(batch.rows, {**batch.marks, own: expected + 1})
+
+    def _add_to_stored(self, batch: MicroBatch) -> None:
         if not batch.is_due(self.interactions):
             return
         pairs = interaction_features(batch.rows, self.cutoff)
         if self.interactions.exists():
             stored = self.interactions.read(batch.ids(pairs, *PAIR)).select(pairs.columns)
-            pairs = scored_pairs(
-                pairs.unionByName(stored)
-                .groupBy(*PAIR)
-                .agg(*summed(*TYPE_COUNTS), F.max("last_interaction").alias("last_interaction"))
-            )
+            pairs = scored_pairs(_pair_sums(pairs.unionByName(stored)))
         self.interactions.patch(pairs, batch.marks)
 
 
@@ -82,7 +116,7 @@ class UserRfm(StreamJob):
             .groupBy("user_id")
             .agg(
                 F.max("event_time").alias("last_event"),
-                F.size(_purchase_days()).cast("long").alias("frequency"),
+                F.size(F.collect_set(purchase_day())).cast("long").alias("frequency"),
                 from_cents(F.sum(purchase_cents())).alias("monetary"),
             )
         )
@@ -102,8 +136,8 @@ class UserRfm(StreamJob):
 class PurchaseScores(StreamJob):
     """Updates the model features of the users in each batch, and rescores them with a saved model.
 
-    `seed` reduces the history to running totals per user and the pairs seen so far. After that
-    the event log is never read again. Events after `as_of` do not count.
+    `seed` reduces the history to totals that start off Spark's state store, which then holds a row
+    per user and per pair seen. A batch reads no table. Events after `as_of` do not count.
     """
 
     def __init__(
@@ -118,38 +152,46 @@ class PurchaseScores(StreamJob):
         self.model = PurchaseModel.load(spark, model_path)
         self.as_of = as_of
         self.cutoff = cutoff
-        self.totals = self.table("user_totals", keys=["user_id"])
-        self.pairs = self.table("seen_pairs")
+        self.history = self.table("history")
         self.scores = self.table("purchase_scores", keys=["user_id"])
 
     def seed(self, history: DataFrame) -> None:
         """Start from the events that precede the stream. A job that has started ignores this."""
-        history = during(history, self.cutoff, self.as_of)
-        if not self.pairs.exists():
-            self.pairs.append(history.select(*PAIR).distinct())
-        if not self.totals.exists():
-            self.totals.patch(_running_totals(history, self.pairs.read()))
+        if not self.history.exists():
+            groups = self._contributions(history).groupBy(*PAIR, "purchase_day")
+            self.history.replace(groups.agg(*_user_sums()))
 
     def flows(self, stream: DataFrame) -> list[Flow]:
-        events = during(stream, self.cutoff, self.as_of)
-        return [Flow("scores", events.select(*_COUNTED_COLUMNS), self._update)]
+        rows = self.seeded(self._contributions(stream), self.history)
+        new_pairs = rows.select(*PAIR).dropDuplicates().withColumn("is_new_pair", F.lit(True))
+        totals = (
+            rows.unionByName(new_pairs, allowMissingColumns=True)
+            .groupBy("user_id")
+            .agg(
+                *_user_sums(),
+                F.count("is_new_pair").alias("unique_products_interacted"),
+                F.collect_set("purchase_day").alias("purchase_days"),
+                _any_live(),
+            )
+        )
+        return [Flow("scores", self._features(totals.where("is_live")), self._rescore, "update")]
 
     def result(self) -> DataFrame:
         return self.scores.read().drop(LAST_UPDATED)
 
-    def _update(self, batch: MicroBatch) -> None:
-        """Totals come before pairs, so a repeated batch still sees which pairs were new."""
-
-        def touched_totals() -> DataFrame:
-            return self.totals.read(batch.ids(batch.rows, "user_id")).drop(LAST_UPDATED)
+    def _contributions(self, events: DataFrame) -> DataFrame:
+        return during(events, self.cutoff, self.as_of).select(
+            *PAIR,
+            purchase_day().alias("purchase_day"),
+            F.lit(1).cast("long").alias("total_events"),
+            *_type_flags(),
+            purchase_cents().alias("cents"),
+            F.col("event_time").alias("last_event"),
+        )
 
-        new_pairs = batch.unseen(batch.rows.select(*PAIR).distinct(), self.pairs.read(), PAIR)
-        if batch.is_due(self.totals):
-            self.totals.patch(_running_totals(batch.rows, new_pairs, touched_totals()), batch.marks)
-        if batch.is_due(self.pairs):
-            self.pairs.append(new_pairs, batch.marks)
+    def _rescore(self, batch: MicroBatch) -> None:
         if batch.is_due(self.scores):
-            self.scores.patch(self.model.score(self._features(touched_totals())), batch.marks)
+            self.scores.patch(self.model.score(batch.rows), batch.marks)
 
     def _features(self, totals: DataFrame) -> DataFrame:
         derived = {
@@ -162,27 +204,19 @@ class PurchaseScores(StreamJob):
         return users.select("user_id", *FEATURES)
 
 
-def _purchase_days() -> Column:
-    """The set of days with a purchase, which the calendar bounds."""
-    return F.collect_set(F.when(is_type(PURCHASE), utc_date("event_time")))
-
-
-def _running_totals(events: DataFrame, new_pairs: DataFrame, *earlier: DataFrame) -> DataFrame:
-    """Per-user totals of the events and of the pairs they introduce, on top of earlier totals."""
-    activity = events.groupBy("user_id").agg(
-        F.count("*").alias("total_events"),
-        *type_counts(),
-        F.sum(purchase_cents()).alias("cents"),
-        F.max("event_time").alias("last_event"),
-        _purchase_days().alias("purchase_days"),
-    )
-    reach = new_pairs.groupBy("user_id").agg(F.count("*").alias("unique_products_interacted"))
-    return (
-        union_batches([activity, reach, *earlier], allow_missing_columns=True)
-        .groupBy("user_id")
-        .agg(
-            *summed("total_events", *TYPE_COUNTS, "cents", "unique_products_interacted"),
-            F.max("last_event").alias("last_event"),
-            F.array_distinct(F.flatten(F.collect_list("purchase_days"))).alias("purchase_days"),
-        )
-    )
+def _type_flags() -> list[Column]:
+    """What a single event adds to each type count."""
+    return [is_type(kind).cast("long").alias(name) for kind, name in zip(FUNNEL_TYPES, TYPE_COUNTS)]
+
+
+def _any_live() -> Column:
+    return F.max("is_live").alias("is_live")
+
+
+def _pair_sums(rows: DataFrame, *more: Column) -> DataFrame:
+    latest = F.max("last_interaction").alias("last_interaction")
+    return rows.groupBy(*PAIR).agg(*summed(*TYPE_COUNTS), latest, *more)
+
+
+def _user_sums() -> list[Column]:
+    return [*summed("total_events", *TYPE_COUNTS, "cents"), F.max("last_event").alias("last_event")]

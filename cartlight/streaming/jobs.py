@@ -18,6 +18,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from cartlight.functions.times import utc_date
 from cartlight.operators.joins import MAX_BROADCAST_IDS
+from cartlight.session import STATE_STORE_DEFAULTS, apply_defaults
 from cartlight.sources.commits import Marks
 from cartlight.sources.filesystem import FileSystem
 from cartlight.sources.tables import Table
@@ -91,6 +92,7 @@ class StreamJob(ABC):
 
     def start(self, stream: DataFrame, every: str | None = None) -> list[StreamingQuery]:
         """Process new input at an interval such as "1 minute", or else just what is there now."""
+        apply_defaults(self.spark, STATE_STORE_DEFAULTS)
         trigger = {"processingTime": every} if every else {"availableNow": True}
         checkpoints = FileSystem(self.spark).qualified(f"{self.folder}/checkpoints")
         return [
@@ -112,9 +114,19 @@ class StreamJob(ABC):
             for query in queries:
                 query.stop()
 
-    def table(self, name: str, keys: Sequence[str] = ()) -> Table:
+    def table(self, name: str, keys: Sequence[str] = (), partition_by: Sequence[str] = ()) -> Table:
         """One of the job's own tables."""
-        return Table(self.spark, f"{self.folder}/{name}", keys)
+        return Table(self.spark, f"{self.folder}/{name}", keys, partition_by)
+
+    def seeded(self, stream: DataFrame, seed: Table) -> DataFrame:
+        """The stream with the rows of a one-write table in its first batch, to start a state from.
+
+        `is_live` is false for those rows.
+        """
+        (write_id,) = seed.log.published().writes
+        start = self.spark.readStream.schema(stream.schema).parquet(seed.log.folder(write_id))
+        live = stream.withColumn("is_live", F.lit(True))
+        return live.union(start.withColumn("is_live", F.lit(False)))
 
 
 def _apply_cached(flow: Flow, checkpoint: str, rows: DataFrame, number: int) -> None:

@@ -1,6 +1,8 @@
 """Streaming results do not depend on how the feed is cut, or on where a job is stopped."""
 
+import gzip
 import os
+import re
 from contextlib import suppress
 
 import pytest
@@ -8,8 +10,14 @@ from pyspark.errors import StreamingQueryException
 
 from cartlight.features.store import FeatureStore
 from cartlight.functions.sql import CUTOFF
-from cartlight.prediction.model import PROBABILITY, ForestSettings, train_purchase_model
+from cartlight.prediction.model import (
+    PROBABILITY,
+    ForestSettings,
+    PurchaseModel,
+    train_purchase_model,
+)
 from cartlight.prediction.snapshots import training_set
+from cartlight.sources import tables
 from cartlight.sources.dataset import read_events, read_feed, table_path
 from cartlight.sources.schemas import EVENTS, FEED
 from cartlight.streaming import sql
@@ -21,7 +29,8 @@ from cartlight.streaming.ingestion import DistinctEvents, FileIngestion
 from cartlight.streaming.jobs import Flow, StreamJob
 from cartlight.streaming.queries import SCORING_TIME
 from tests.compare import assert_matches_sql, rows
-from tests.shops import at, event, frame, twelve_events, write_csv
+from tests.plans import executed_plans, scans_of
+from tests.shops import HEADER, at, event, frame, twelve_events, write_csv
 from tests.stops import Stopped, stopped_before_commit
 
 
@@ -129,7 +138,7 @@ def test_two_feeds_can_take_turns_on_one_interaction_table(spark, tmp_path):
     assert rows(table.read().select("view_count")) == [(2,)]
 
 
-def test_purchase_scores_survive_a_stop_between_their_tables(spark, sample_shop, tmp_path):
+def test_purchase_scores_survive_stops(spark, sample_shop, tmp_path):
     events = read_events(spark, sample_shop)
     model = train_purchase_model(training_set(events), ForestSettings(trees=5, max_depth=4))
     model.save(spark, f"{tmp_path}/model")
@@ -139,7 +148,7 @@ def test_purchase_scores_survive_a_stop_between_their_tables(spark, sample_shop,
         job.seed(events)
         return job
 
-    scores = replay_with_stops(spark, sample_shop, make_job, "seen_pairs").result()
+    scores = replay_with_stops(spark, sample_shop, make_job, "purchase_scores").result()
     assert_matches_sql(scores.drop(PROBABILITY), sample_shop, sql.FEATURES_OF_FEED_USERS)
     assert rows(scores) == rows(model.score(scores.drop(PROBABILITY)))
 
@@ -211,4 +220,79 @@ def test_files_are_ingested_once_whenever_they_arrive(spark, tmp_path):
     assert rows(job.quarantine.read()) == [
         ("first 50%.csv", "junk", "malformed line", 1),
         ("foreign.csv", "now;view", "bad header", 1),
+        ("foreign.csv", "when;what", "bad header", 1),
+        ("foreign.csv", None, "bad_header", 1),
+    ]
+
+
+def test_no_arrival_vanishes_or_blocks_the_others(spark, tmp_path, caplog):
+    inbox = tmp_path / "inbox"
+    inbox.mkdir()
+    job = FileIngestion(spark, f"{tmp_path}/target", str(inbox))
+    # The damaged archives are made up for this test.
+    many = "".join(f"2019-10-07 14:31:25 UTC,view,{n},,,,,{n * n},\n" for n in range(20_000))
+    (inbox / "cut-short.csv.gz").write_bytes(gzip.compress(f"{HEADER}\n{many}".encode())[:-9000])
+    (inbox / "not-packed.csv.gz").write_text("plain")
+    write_csv(inbox / ".uploading.csv", twelve_events())
+    job.deliver(write_csv(tmp_path / "_late.csv", twelve_events()))
+    job.catch_up(job.stream())
+
+    assert rows(job.result().groupBy("file_name").count()) == [("_late.csv", 12)]
+    assert rows(job.quarantine.read()) == [
+        ("cut-short.csv.gz", None, "unreadable", 1),
+        ("not-packed.csv.gz", None, "unreadable", 1),
     ]
+    assert ".uploading.csv" in caplog.text and job.hidden_entries() == [".uploading.csv"]
+
+
+def deliver_days(spark, job, days) -> list[str]:
+    """A cart and a purchase on each day of December in turn; returns the last batch's plans."""
+    for time in (f"2019-12-{day:02} {hour:02}:00" for hour, day in enumerate(days)):
+        with executed_plans(spark) as plans:
+            deliver(spark, job, (time, time, "cart"), (time, time, "purchase"))
+    return plans
+
+
+@pytest.mark.parametrize(
+    ("kind", "stored"),
+    [
+        (DistinctEvents, ["events"]),
+        (CartConversion, ["purchases", "cart_outcomes"]),
+        (SegmentRevenue, ["daily_buyers"]),
+    ],
+    ids=["distinct", "carts", "revenue"],
+)
+def test_a_batch_reads_only_its_days_of_few_folders(
+    spark, empty_shop, tmp_path, monkeypatch, kind, stored
+):
+    users = [table_path(empty_shop, "stored_user_features")] if kind is SegmentRevenue else []
+    job = kind(spark, str(tmp_path), *users)
+    plans = deliver_days(spark, job, (1, 9, 9))
+    for name in stored:
+        (scan,) = scans_of(plans, f"{tmp_path}/{name}/")
+        assert re.search(r"PartitionFilters: .*(day|event_date)#\d+ >?= 2019-12-0", scan)
+    monkeypatch.setattr(tables, "MAX_APPENDS", 3)
+    deliver_days(spark, job, [13])
+    assert len(job.table(stored[0]).log.latest().writes) <= 3
+
+
+def test_a_batch_of_pairs_or_scores_reads_no_stored_table(spark, tmp_path):
+    events, store = frame(spark, twelve_events()), FeatureStore(spark, f"{tmp_path}/store")
+    store.build_interactions(events)
+    PurchaseModel().save(spark, f"{tmp_path}/model")
+    scores = PurchaseScores(spark, f"{tmp_path}/scores", f"{tmp_path}/model", SCORING_TIME)
+    scores.seed(events)
+    for job in (InteractionUpsert(spark, f"{tmp_path}/pairs", store.interactions), scores):
+        assert scans_of(deliver_days(spark, job, (1, 2)), "write_id=") == []
+
+
+def test_only_a_shared_job_goes_on_after_another_has_written(spark, tmp_path):
+    table = FeatureStore(spark, f"{tmp_path}/store").interactions
+    alone, shared = (
+        InteractionUpsert(spark, f"{tmp_path}/{flag}", table, shared=flag) for flag in (False, True)
+    )
+    for job in (shared, alone, shared):
+        deliver_days(spark, job, [1])
+    with pytest.raises(StreamingQueryException, match="Another job"):
+        deliver_days(spark, alone, [1])
+    assert rows(table.read().select("cart_count")) == [(3,)]
