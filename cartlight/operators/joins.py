@@ -9,10 +9,9 @@ from cartlight.functions.numbers import total
 from cartlight.workspace import materialize, materialize_as_table, small_frame
 
 ROWS_PER_LANE = 100_000
-MAX_LANES = 65_536
 
-# The broadcast list of hot keys has at most this many rows of 12 bytes. A key that misses a full
-# list holds less than one ten-thousandth of the rows, and is handled like any ordinary key.
+# Lanes grow with the table, so that no more keys than this overflow one. That bounds the broadcast
+# list of hot keys, at 12 bytes each, without leaving any of them out.
 MAX_HOT_KEYS = 10_000
 
 MAX_BROADCAST_IDS = 1_000_000
@@ -24,7 +23,8 @@ def salted_join(
     lookup: DataFrame,
     keys: Sequence[str],
     how: str = "inner",
-    rows_per_lane: int = ROWS_PER_LANE,
+    rows_per_lane: int | None = None,
+    counts: DataFrame | None = None,
 ) -> DataFrame:
     """`rows.join(lookup, keys, how)` for a lookup with few rows per key and skewed `rows`.
 
@@ -32,12 +32,14 @@ def salted_join(
     which is how most lookups here arise. So keys are counted first. The rows of a hot key are
     dealt into lanes, and its lookup rows are repeated for each lane. The lane follows the input
     partition, which also separates exact copies and is the same when a task is retried.
+
+    `counts`, with the keys and a `count`, spares a pass over `rows` if the caller has them already.
     """
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"A {how} join would return the repeated lookup rows")
     if any(rows.schema[key].dataType != lookup.schema[key].dataType for key in keys):
         raise ValueError(f"Both sides must have the same types for {keys}, so that they hash alike")
-    hot = F.broadcast(_hot_keys(rows, keys, rows_per_lane))
+    hot = F.broadcast(_hot_keys(counts or _once_each(rows, keys), keys, rows_per_lane))
     lanes = F.coalesce("_lanes", F.lit(1))
 
     def with_lane(side: DataFrame, lane: Column) -> DataFrame:
@@ -64,10 +66,10 @@ def lookup_join(
 
 
 def split_hot_rows(
-    rows: DataFrame, keys: Sequence[str], rows_per_lane: int = ROWS_PER_LANE
+    rows: DataFrame, keys: Sequence[str], rows_per_lane: int | None = None
 ) -> tuple[DataFrame | None, DataFrame]:
     """The rows of keys with more than one task should take, if there are any, and the rest."""
-    counted = _hot_keys(rows, keys, rows_per_lane)
+    counted = _hot_keys(_once_each(rows, keys), keys, rows_per_lane)
     if not (found := counted.collect()):
         return None, rows
     hot = F.broadcast(small_frame(rows.sparkSession, found, counted.schema.toDDL()))
@@ -87,15 +89,26 @@ def keep_keys(rows: DataFrame, wanted: DataFrame) -> DataFrame:
     return salted_join(rows, ids, ids.columns, "left_semi")
 
 
-def _hot_keys(rows: DataFrame, keys: Sequence[str], rows_per_lane: int) -> DataFrame:
-    lanes = F.least(F.ceil(F.col("count") / rows_per_lane), F.lit(MAX_LANES))
-    return (
-        rows.groupBy(F.xxhash64(*keys).alias("_digest"))
-        .count()
-        .where(F.col("count") > rows_per_lane)
+def _once_each(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    return rows.select(*keys, F.lit(1).alias("count"))
+
+
+def _hot_keys(counts: DataFrame, keys: Sequence[str], rows_per_lane: int | None) -> DataFrame:
+    """A lane takes `rows_per_lane`, or as many rows as the first key beyond a full list has."""
+    largest = (
+        counts.groupBy(F.xxhash64(*keys).alias("_digest"))
+        .agg(F.sum("count").alias("count"))
+        .where(F.col("count") > (rows_per_lane or ROWS_PER_LANE))
         .orderBy(F.desc("count"), "_digest")
-        .limit(MAX_HOT_KEYS)
-        .select("_digest", lanes.cast("int").alias("_lanes"))
+        .limit(MAX_HOT_KEYS + 1)
+    )
+    overflow = F.when(F.count("*") > MAX_HOT_KEYS, F.min("count"))
+    lane = F.coalesce(overflow, F.lit(rows_per_lane or ROWS_PER_LANE)).alias("lane")
+    return (
+        largest.agg(lane, F.collect_list(F.struct("*")).alias("keys"))
+        .select("lane", F.inline("keys"))
+        .where(F.col("count") > F.col("lane"))
+        .select("_digest", F.ceil(F.col("count") / F.col("lane")).cast("int").alias("_lanes"))
     )
 
 

@@ -12,7 +12,7 @@ from dataclasses import dataclass, field
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from cartlight.operators.joins import ROWS_PER_LANE, split_hot_rows
+from cartlight.operators import joins
 from cartlight.operators.ranking import PLACE, SLICE, in_slices
 
 _PIECE = (SLICE, "_part")
@@ -30,7 +30,7 @@ class Timelines:
     keys: Sequence[str]
     order: Sequence[str]
     merge: Mapping[str, Callable[[str], Column]] = field(default_factory=dict)
-    rows_per_lane: int = ROWS_PER_LANE
+    rows_per_lane: int = field(default_factory=lambda: joins.ROWS_PER_LANE)
 
     def look_back(self, columns: Mapping[str, str], include_current: bool = False) -> DataFrame:
         """Add the latest earlier non-null value of each column, as `{new name: column}` says."""
@@ -52,7 +52,7 @@ class Timelines:
             return F.last(name, ignorenulls=True).over(passed_rows)
 
         rows = self.rows.select(*self.keys, *self.order, *self.merge)
-        hot, ordinary = split_hot_rows(rows, self.keys, self.rows_per_lane)
+        hot, ordinary = joins.split_hot_rows(rows, self.keys, self.rows_per_lane)
         ordinary = self._merge_ties(ordinary.repartition(*self.keys)).withColumns(
             {new: latest(name, self.keys) for new, name in columns.items()}
         )

@@ -1,11 +1,12 @@
 """Users whose sets of products largely overlap.
 
 Candidates come from prefix filtering (Xiao et al., "Efficient Similarity Joins for Near Duplicate
-Detection", 2008). With products ordered from rare to popular, two alike sets must share one of
-their first few, so best sellers seldom bring users together. The users of each product are dealt
-into small pages. A user reads one page per product at first, and ever more in later passes, until
-enough look-alikes are found or no page is left. A crowd of near-identical users is thus settled in
-one pass, while someone with few look-alikes still finds every one of them.
+Detection", 2008), on pairs of products. With products ordered from rare to popular, two alike sets
+must share two of their first few. Users are listed under such pairs, so a single shared product
+never brings them together, however many have touched it. The users of each list are dealt into
+small pages. A user reads one page per list at first, and ever more in later passes, until enough
+look-alikes are found or no page is left. A crowd of near-identical users is thus settled in one
+pass, while someone with few look-alikes still finds every one of them.
 """
 
 from pyspark.sql import Column, DataFrame, Window
@@ -39,7 +40,7 @@ def similar_users(
     products reaches `min_jaccard`. Where more than `k` are alike, any `k` of them are returned.
     """
     sets = materialize(events.select(*PAIR).distinct())
-    entries = materialize(_with_pages(_prefixes(sets, min_jaccard, min_products), page_users))
+    entries = list_entries(sets, min_jaccard, min_products, page_users)
     most_pages = entries.agg(F.max(F.greatest("lead_pages", "tail_pages"))).first()[0] or 1
 
     found, seekers, pages = None, entries, range(1)
@@ -47,18 +48,71 @@ def similar_users(
         matches = _verified(_candidates(seekers, entries, pages, min_jaccard), sets, min_jaccard)
         matches = matches if found is None else matches.unionByName(found.drop(RANK)).distinct()
         found = materialize(top_k_per_group(matches, ["user_id"], k, "jaccard", "similar_user_id"))
-        seekers = entries.join(found.where(F.col(RANK) == k), "user_id", "left_anti")
+        settled = found.where(F.col(RANK) == k).select("user_id")
+        seekers = salted_join(entries, settled, ["user_id"], "left_anti")
         pages = range(pages.stop, pages.stop * PAGES_GROWTH)
     return found.drop(RANK)
 
 
+def list_entries(
+    sets: DataFrame, min_jaccard: float, min_products: int, page_users: int = PAGE_USERS
+) -> DataFrame:
+    """The `signature`s, each a pair of products, under which a user may meet an alike one.
+
+    A large set would have too many pairs, so its products are hashed into `groups`, and only those
+    of one group are paired. Any `groups + 1` shared products hold such a pair. Two sets meet at the
+    number of groups that suits the smaller one, so a user is listed for up to three such numbers.
+    `rest` bounds an overlap whose first pair this is. A `lead` pair is early enough to be the first
+    with a set that is as large or larger.
+    """
+    size, groups = F.col("size"), F.col("groups")
+    fewest, own = (_group_bits(n, min_jaccard) for n in (size * min_jaccard - _SLACK, size))
+    user = ["user_id", "size", *_FINGERPRINT, "groups"]
+    grouped = (
+        _prefixes(sets, min_jaccard, min_products)
+        .withColumn("groups", F.explode(F.transform(F.sequence(fewest, own), _power_of_two)))
+        .groupBy(*user, F.pmod(F.xxhash64("product_id", "groups"), groups))
+        .agg(F.sort_array(F.collect_list(F.struct("band", "product_id", "rest"))).alias("products"))
+    )
+    # A product is paired with itself for a set so small that one shared product can be enough.
+    is_single = F.col("first.product_id") == F.col("second.product_id")
+    reach = F.least(F.col("first.rest") + groups - 1, F.col("second.rest") + groups)
+    share = F.col("rest") / size + _SLACK
+    entries = (
+        grouped.select("*", F.posexplode("products").alias("at", "first"))
+        .withColumn("second", F.explode(F.slice("products", F.col("at") + 1, F.size("products"))))
+        .withColumn("rest", F.when(is_single, 1).otherwise(reach))
+        .where(share >= min_jaccard)
+        .select(
+            *user[:-1],
+            "rest",
+            F.xxhash64("groups", "first.product_id", "second.product_id").alias("signature"),
+            ((groups == _power_of_two(own)) & (share >= _lead_share(min_jaccard))).alias("lead"),
+        )
+    )
+    return materialize(_with_pages(materialize(entries), page_users))
+
+
+def _lead_share(min_jaccard: float) -> float:
+    """The share of its products that a set has in common with an alike set that is no smaller."""
+    return 2 * min_jaccard / (1 + min_jaccard)
+
+
+def _group_bits(size: Column, min_jaccard: float) -> Column:
+    """A set has a power of two of groups, at most a quarter of the products that it must share."""
+    return F.floor(F.log2(F.greatest(size * _lead_share(min_jaccard) / 4, F.lit(1)))).cast("int")
+
+
+def _power_of_two(bits: Column) -> Column:
+    return F.call_function("shiftleft", F.lit(1).cast("long"), bits)
+
+
 def _prefixes(sets: DataFrame, min_jaccard: float, min_products: int) -> DataFrame:
-    """The products at which a user's overlap with an alike user can begin.
+    """The products that can be in the first pair of a user's overlap with an alike user.
 
     Products are ordered by band: a popularity class, split 256 ways. `rest` counts the user's
-    products from this band on, which bounds an overlap that begins here. A `lead` product is early
-    enough to begin the overlap with a set that is as large or larger. The window runs over bands
-    and not products, so it stays small for an account that has touched everything.
+    products from this band on. The window runs over bands and not products, so it stays small for
+    an account that has touched everything.
     """
     popularity = F.floor(8 * F.log2(F.count("*")))
     bands = sets.groupBy("product_id").agg(
@@ -67,10 +121,11 @@ def _prefixes(sets: DataFrame, min_jaccard: float, min_products: int) -> DataFra
     banded = salted_join(sets, bands, ["product_id"])
 
     bit = F.pmod(F.xxhash64("product_id"), F.lit(64 * len(_FINGERPRINT))).cast("int")
-    mask = F.call_function("shiftleft", F.lit(1).cast("long"), bit % 64)
+    mask = _power_of_two(bit % 64)
     user = Window.partitionBy("user_id")
     onwards = user.orderBy(F.desc("band")).rowsBetween(Window.unboundedPreceding, 0)
-    share = F.col("rest") / F.col("size") + _SLACK
+    most_groups = _power_of_two(_group_bits(F.col("size"), min_jaccard))
+    share = (F.col("rest") + most_groups) / F.col("size") + _SLACK
     early_bands = (
         banded.groupBy("user_id", "band")
         .agg(
@@ -88,19 +143,22 @@ def _prefixes(sets: DataFrame, min_jaccard: float, min_products: int) -> DataFra
             *(F.bit_xor(name).over(user).alias(name) for name in _FINGERPRINT),
         )
         .where((F.col("size") >= min_products) & (share >= min_jaccard))
-        .withColumn("lead", share >= 2 * min_jaccard / (1 + min_jaccard))
     )
-    return banded.join(early_bands, ["user_id", "band"]).drop("band")
+    return banded.join(early_bands, ["user_id", "band"])
 
 
-def _with_pages(prefixes: DataFrame, page_users: int) -> DataFrame:
-    """Add how many pages the product has of users it leads, and of its other users."""
-    prefixes = materialize(prefixes)
-    pages = prefixes.groupBy("product_id").agg(
-        F.ceil(F.count_if("lead") / page_users).alias("lead_pages"),
-        F.ceil(F.count_if(~F.col("lead")) / page_users).alias("tail_pages"),
+def _with_pages(entries: DataFrame, page_users: int) -> DataFrame:
+    """Add a signature's pages of users it leads and of others. One that joins nobody goes."""
+    pages = (
+        entries.groupBy("signature")
+        .agg(
+            F.ceil(F.count_if("lead") / page_users).alias("lead_pages"),
+            F.ceil(F.count_if(~F.col("lead")) / page_users).alias("tail_pages"),
+            F.count("*").alias("users"),
+        )
+        .where((F.col("users") > 1) & (F.col("lead_pages") > 0))
     )
-    return salted_join(prefixes, pages, ["product_id"])
+    return salted_join(entries, pages.drop("users"), ["signature"])
 
 
 def _candidates(
@@ -108,7 +166,7 @@ def _candidates(
 ) -> DataFrame:
     """Pairs that pass the filters on `pages`, which are counted from each seeker's own page.
 
-    The first shared product of alike users leads the smaller set, so two users whom a product
+    The first shared pair of alike users leads the smaller set, so two users whom a signature
     does not lead are never compared on it.
     """
 
@@ -117,7 +175,7 @@ def _candidates(
 
     own_page = F.hash("user_id").cast("long")
     listed = entries.select(
-        "product_id",
+        "signature",
         F.col("lead").alias("list"),
         F.pmod(own_page, page_count("lead")).alias("page"),
         F.col("user_id").alias("similar_user_id"),
@@ -139,7 +197,7 @@ def _candidates(
     )
     possible = F.least("rest", "other_rest", (both - differing) / 2)
     return (
-        probes.join(listed, ["product_id", "list", "page"])
+        probes.join(listed, ["signature", "list", "page"])
         .where(F.col("user_id") != F.col("similar_user_id"))
         .where(possible / both + _SLACK >= min_jaccard / (1 + min_jaccard))
         .select("user_id", "similar_user_id", both.alias("both"))
@@ -152,7 +210,7 @@ def _verified(candidates: DataFrame, sets: DataFrame, min_jaccard: float) -> Dat
     theirs = sets.withColumnRenamed("user_id", "similar_user_id")
     shared = F.col("shared_products")
     return (
-        candidates.join(sets, "user_id")
+        salted_join(sets, candidates, ["user_id"])
         .join(theirs, ["similar_user_id", "product_id"])
         .groupBy("user_id", "similar_user_id", "both")
         .agg(F.count("*").alias("shared_products"))
