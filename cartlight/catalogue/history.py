@@ -27,15 +27,20 @@ def fill_unknown_attributes(
     latest = {f"_latest_{name}": name for name in attributes}
     complete = reduce(and_, map(is_known, attributes))
 
-    facts = events.withColumns({**known, "_complete": complete})
-    merge = {**dict.fromkeys(attributes, F.min), "_complete": F.bool_and}
+    moments = materialize(
+        events.groupBy(*_PRODUCT, *_TIME).agg(
+            *(F.min(value).alias(name) for name, value in known.items()),
+            F.count_if(~complete).alias("count"),
+        )
+    )
     gaps = (
-        Timelines(facts, _PRODUCT, _TIME, merge)
+        Timelines(moments, _PRODUCT, _TIME, dict.fromkeys([*attributes, "count"], F.min))
         .look_back(latest, include_current=True)
-        .where(~F.col("_complete"))
+        .where(F.col("count") > 0)
         .select(*_PRODUCT, *_TIME, *latest)
     )
-    filled = salted_join(events.where(~complete), gaps, _PRODUCT + _TIME).withColumns(
+    matched = salted_join(events.where(~complete), gaps, _PRODUCT + _TIME, counts=moments)
+    filled = matched.withColumns(
         {name: F.coalesce(known[name], source, F.lit(UNKNOWN)) for source, name in latest.items()}
     )
     return events.where(complete).unionByName(filled.drop(*latest))

@@ -10,6 +10,7 @@ from cartlight.features.interactions import conversion_rates, pair_totals, summe
 from cartlight.functions.events import TYPE_COUNTS, type_counts
 from cartlight.operators.filters import since_cutoff
 from cartlight.operators.quantiles import exact_quantiles
+from cartlight.workspace import materialize
 
 ATTRIBUTES = ("category_id", "category_code", "brand")
 PRODUCT_RATES = ("cart_rate", "purchase_rate")
@@ -41,17 +42,22 @@ def product_descriptions(events: DataFrame) -> DataFrame:
     """One row per product: the attributes of its latest event and its median `price`.
 
     The attributes come together from one event, even where they are null. Among events at the
-    same instant the lowest attributes win, nulls last.
+    same instant the lowest attributes win, nulls last. One pass over the events counts each
+    variant, and both results derive from those counts.
     """
+    variants = materialize(
+        events.groupBy("product_id", *ATTRIBUTES, "price").agg(
+            F.max("event_time").alias("last_seen"), F.count("*").alias("events")
+        )
+    )
+    medians = exact_quantiles(variants, ["product_id"], "price", {"median_price": 0.5}, "events")
     newest_first = Window.partitionBy("product_id").orderBy(
         F.desc("last_seen"), *map(F.asc_nulls_last, ATTRIBUTES)
     )
     return (
-        events.groupBy("product_id", *ATTRIBUTES)
-        .agg(F.max("event_time").alias("last_seen"))
-        .withColumn("age", F.row_number().over(newest_first))
+        variants.withColumn("age", F.row_number().over(newest_first))
         .where(F.col("age") == 1)
-        .join(product_median_price(events), "product_id", "left")
+        .join(medians, "product_id", "left")
         .select("product_id", *ATTRIBUTES, F.col("median_price").alias("price"))
     )
 

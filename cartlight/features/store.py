@@ -10,10 +10,11 @@ from cartlight.features.products import ATTRIBUTES, product_features
 from cartlight.features.users import missing_rfm_scores, user_features
 from cartlight.operators.filters import since_cutoff
 from cartlight.operators.joins import keep_keys
+from cartlight.sources.schemas import INTERACTION_FEATURES, PRODUCT_FEATURES, USER_FEATURES
 from cartlight.sources.tables import Table
-from cartlight.workspace import materialize
 
 USERS, PRODUCTS, INTERACTIONS = "user_features", "product_features", "interaction_features"
+SCHEMAS = {USERS: USER_FEATURES, PRODUCTS: PRODUCT_FEATURES, INTERACTIONS: INTERACTION_FEATURES}
 
 
 class FeatureStore:
@@ -71,7 +72,7 @@ class FeatureStore:
         history, arrivals = (since_cutoff(df, cutoff).select(columns) for df in (history, arrivals))
         affected = keep_keys(history, arrivals.select("product_id")).unionByName(arrivals)
         now = datetime.now(UTC)
-        self.products.patch(product_features(materialize(affected), cutoff), now=now)
+        self.products.patch(product_features(affected, cutoff), now=now)
         return now
 
     def backfill_rfm_scores(self) -> datetime:

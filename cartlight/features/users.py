@@ -20,10 +20,11 @@ from cartlight.functions.events import (
     interaction_score,
     is_type,
     purchase_cents,
+    purchase_day,
     type_counts,
 )
 from cartlight.functions.numbers import from_cents, percent
-from cartlight.functions.times import utc_date, utc_hour
+from cartlight.functions.times import utc_hour
 from cartlight.operators.filters import since_cutoff
 from cartlight.sources.schemas import USER_FEATURES
 
@@ -49,19 +50,10 @@ def user_metrics(events: DataFrame) -> DataFrame:
     return conversion_rates(user_event_stats(pair_totals(events)), *USER_RATES).drop("last_event")
 
 
-def user_totals(events: DataFrame, pairs: DataFrame | None = None) -> DataFrame:
-    """`user_metrics` with `last_event`, `frequency` and `monetary`.
-
-    `pairs` are the events' `pair_totals`, for callers that have them already.
-    """
-    stats = user_event_stats(pair_totals(events) if pairs is None else pairs)
+def user_totals(events: DataFrame) -> DataFrame:
+    """`user_metrics` with `last_event`, `frequency` and `monetary`."""
     buyers = events.where(is_type(PURCHASE)).groupBy("user_id").agg(_purchase_days())
-    return (
-        conversion_rates(stats, *USER_RATES)
-        .join(buyers, "user_id", "left")
-        .fillna(0, "frequency")
-        .withColumn("monetary", F.col("total_spent"))
-    )
+    return _with_rates(pair_totals(events)).join(buyers, "user_id", "left").fillna(0, "frequency")
 
 
 def user_rfm_base(events: DataFrame, recency_basis: RecencyBasis = "any") -> DataFrame:
@@ -141,11 +133,10 @@ def user_features(
     `pairs` are the `pair_totals` of those events, for callers that have them already.
     """
     events = since_cutoff(events, cutoff)
-    return (
-        rfm_segments(user_totals(events, pairs), reference_date)
-        .select("user_id", *(_nested(USER_FEATURES[group]) for group in METRIC_GROUPS))
-        .join(_taste_maps(events), "user_id")
-    )
+    totals = _with_rates(pair_totals(events) if pairs is None else pairs)
+    documents = rfm_segments(totals.join(_habits(events), "user_id"), reference_date)
+    groups = (_nested(USER_FEATURES[group]) for group in METRIC_GROUPS)
+    return documents.select("user_id", *groups, "category_preferences", "time_patterns")
 
 
 def missing_rfm_scores(documents: DataFrame) -> DataFrame:
@@ -160,18 +151,36 @@ def missing_rfm_scores(documents: DataFrame) -> DataFrame:
     )
 
 
-def _taste_maps(events: DataFrame) -> DataFrame:
-    """Both maps of the document, from one pass over the events."""
+def _with_rates(pairs: DataFrame) -> DataFrame:
+    users = conversion_rates(user_event_stats(pairs), *USER_RATES)
+    return users.withColumn("monetary", F.col("total_spent"))
+
+
+def _habits(events: DataFrame) -> DataFrame:
+    """Both maps of the document and the `frequency`, from one pass over the events.
+
+    A purchase gets a second row, which is grouped by its day instead of by its category.
+    """
+    no_day = F.lit(None).cast("date")
+    days = F.when(is_type(PURCHASE), F.array(no_day, purchase_day())).otherwise(F.array(no_day))
+    is_category = F.col("day").isNull()
     entry = F.struct(category_name(F.col("category_id")), "score")
-    scores = F.map_from_entries(F.sort_array(F.collect_list(entry)))
+    scores = F.map_from_entries(F.sort_array(F.collect_list(F.when(is_category, entry))))
     return (
         _with_daypart(events)
-        .groupBy("user_id", "category_id")
+        .withColumn("day", F.explode(days))
+        .groupBy("user_id", "day", F.when(is_category, F.col("category_id")).alias("category_id"))
         .agg(F.sum(event_points()).alias("score"), *_daypart_counts())
         .groupBy("user_id")
-        .agg(scores.alias("scores"), F.sum("score").alias("total_score"), *summed(*DAYPARTS))
+        .agg(
+            scores.alias("scores"),
+            F.count("day").alias("frequency"),
+            F.sum(F.when(is_category, F.col("score"))).alias("total_score"),
+            *(F.sum(F.when(is_category, F.col(part))).alias(part) for part in DAYPARTS),
+        )
         .select(
             "user_id",
+            "frequency",
             F.transform_values("scores", lambda _, score: percent(score, "total_score")).alias(
                 "category_preferences"
             ),
@@ -190,7 +199,7 @@ def _nested(field: StructField) -> Column:
 
 
 def _purchase_days() -> Column:
-    return F.count_distinct(F.when(is_type(PURCHASE), utc_date("event_time"))).alias("frequency")
+    return F.count_distinct(purchase_day()).alias("frequency")
 
 
 def _with_daypart(events: DataFrame) -> DataFrame:

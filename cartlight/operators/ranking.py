@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cartlight.functions.numbers import total
+from cartlight.operators.joins import split_hot_rows
 from cartlight.workspace import materialize, small_frame
 
 RANK = "rank"
@@ -35,6 +36,25 @@ def top_k_per_group(
     return df.withColumn(RANK, F.row_number().over(order)).where(F.col(RANK) <= k)
 
 
+def with_ranks_per_group(
+    df: DataFrame, group: Sequence[str], order: Sequence[Column | str]
+) -> DataFrame:
+    """Add every row's `rank` from 1 within its group, in an `order` that is unique there.
+
+    Ordinary groups take a window. The rows of very large ones are numbered across many tasks.
+    """
+    hot, ordinary = split_hot_rows(df, group)
+    within = F.row_number().over(Window.partitionBy(*group).orderBy(*order))
+    ranked = ordinary.withColumn(RANK, within)
+    if hot is None:
+        return ranked
+    placed = with_positions(hot, [*group, *order], RANK)
+    starts = placed.groupBy(*group).agg((F.min(RANK) - 1).alias("_before"))
+    own_rank = (F.col(RANK) - F.col("_before")).cast("int")
+    # There is one row for each hot group, and their number is bounded.
+    return ranked.union(placed.join(F.broadcast(starts), group).select(*df.columns, own_rank))
+
+
 def in_slices(df: DataFrame, order: Sequence[Column | str]) -> DataFrame:
     """Cut the rows into consecutive ranges of `order` of about equal size.
 

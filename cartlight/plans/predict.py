@@ -42,9 +42,10 @@ def predict_purchases(
     """
     event_log = scan_events(spark, events)
     features = snapshots.stored_features(read_table(spark, users))
-    labelled = materialize(labels.purchase_labels(features, event_log, horizon_days))
+    span = labels.purchase_span(event_log)
+    labelled = materialize(labels.purchase_labels(features, event_log, horizon_days, span))
 
-    diagnostics = labels.label_diagnostics(labelled, event_log)
+    diagnostics = labels.label_diagnostics(labelled, span)
     log.info("Labels: %s", publish(diagnostics, f"{output}/label_diagnostics").first().asDict())
 
     labelled = labelled.select("user_id", *FEATURES, "label")

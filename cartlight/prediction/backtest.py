@@ -16,7 +16,7 @@ from cartlight.prediction.model import (
     ForestSettings,
     train_purchase_model,
 )
-from cartlight.prediction.snapshots import training_set
+from cartlight.prediction.snapshots import Snapshots
 from cartlight.session import run_concurrently
 from cartlight.sources.tables import publish
 from cartlight.workspace import materialize
@@ -35,12 +35,14 @@ def backtest(
     """Score the users of each date with a forest whose labels were all known by that date.
 
     Writes `backtest_scores`, which it returns, and each date's ROC AUC, precision and recall as
-    `backtest_metrics`. A snapshot that tests one date and trains the next is built once.
+    `backtest_metrics`. The log is read once for all snapshots.
     """
     spark, horizon = events.sparkSession, timedelta(days=horizon_days)
+    times = (as_of + shift * horizon for as_of in dates for shift in (-1, 0, 1))
+    history = Snapshots(events, times, cutoff)
 
     def snapshot(as_of: datetime) -> DataFrame:
-        return materialize(training_set(events, as_of, horizon_days, cutoff))
+        return materialize(history.training_set(as_of, as_of + horizon))
 
     needed = sorted({*dates, *(as_of - horizon for as_of in dates)})
     snapshots = dict(zip(needed, run_concurrently(spark, snapshot, needed)))

@@ -6,6 +6,7 @@ label is 0; `snapshots.training_set` is the way to learn from those.
 """
 
 import logging
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -18,15 +19,26 @@ from cartlight.operators.filters import purchase_events
 log = logging.getLogger(__name__)
 
 
-def label_windows(
-    users: DataFrame, events: DataFrame, horizon_days: int = HORIZON_DAYS
-) -> DataFrame:
+class PurchaseSpan(NamedTuple):
+    """The times of the log's first and latest purchase as literals, null without a purchase."""
+
+    first: Column
+    latest: Column
+
+
+def purchase_span(events: DataFrame) -> PurchaseSpan:
+    """Both ends from one pass. Callers that label and diagnose hand the result to each."""
+    time = F.unix_micros("event_time")
+    ends = purchase_events(events).agg(F.min(time), F.max(time)).first()
+    return PurchaseSpan(*(F.timestamp_micros(F.lit(end).cast("long")) for end in ends))
+
+
+def label_windows(users: DataFrame, latest: Column, horizon_days: int = HORIZON_DAYS) -> DataFrame:
     """Add `last_event_time`, `future_window` and `valid_window` to users with a `recency`.
 
-    A window is valid if the log covers all of it. Without a recency or without any purchase in the
-    log, there is no window.
+    A window is valid if it ends by the `latest` purchase. Without a recency or without any purchase
+    in the log, there is no window.
     """
-    latest = _latest_purchase(events)
     start = plus_days(latest, -F.col("recency").cast("long"))
     return (
         users.withColumn("last_event_time", start)
@@ -36,16 +48,20 @@ def label_windows(
 
 
 def purchase_labels(
-    users: DataFrame, events: DataFrame, horizon_days: int = HORIZON_DAYS
+    users: DataFrame,
+    events: DataFrame,
+    horizon_days: int = HORIZON_DAYS,
+    span: PurchaseSpan | None = None,
 ) -> DataFrame:
     """Add the windows and `label`: 1 for a purchase after a valid window's start, up to its end.
 
     Windows begin and end whole days before the latest purchase. So a user's purchases reduce to
     the set of their ages in whole days, which the calendar bounds even for a guest account.
     """
+    latest = (span or purchase_span(events)).latest
     ages = (
         purchase_events(events)
-        .select("user_id", whole_days("event_time", _latest_purchase(events)).alias("age"))
+        .select("user_id", whole_days("event_time", latest).alias("age"))
         .distinct()
         .groupBy("user_id")
         .agg(F.collect_list("age").alias("_purchase_ages"))
@@ -54,14 +70,14 @@ def purchase_labels(
     youngest, oldest = recency - horizon_days, recency - 1
     bought = F.exists("_purchase_ages", lambda age: age.between(youngest, oldest))
     return (
-        label_windows(users, events, horizon_days)
+        label_windows(users, latest, horizon_days)
         .join(ages, "user_id", "left")
         .withColumn("label", F.when(F.col("valid_window") & bought, 1).otherwise(0))
         .drop("_purchase_ages")
     )
 
 
-def label_diagnostics(labelled: DataFrame, events: DataFrame) -> DataFrame:
+def label_diagnostics(labelled: DataFrame, span: PurchaseSpan) -> DataFrame:
     """One row with the time ranges, the usable windows and the class balance of labelled users."""
     return labelled.agg(
         F.min("last_event_time").alias("first_window_start"),
@@ -70,11 +86,7 @@ def label_diagnostics(labelled: DataFrame, events: DataFrame) -> DataFrame:
         F.count_if("valid_window").alias("valid_users"),
         F.count_if(F.col("label") == 1).alias("positive_users"),
         F.count_if(F.col("label") == 0).alias("negative_users"),
-    ).select(
-        purchase_events(events).agg(F.min("event_time")).scalar().alias("first_purchase"),
-        _latest_purchase(events).alias("last_purchase"),
-        "*",
-    )
+    ).select(span.first.alias("first_purchase"), span.latest.alias("last_purchase"), "*")
 
 
 def sample_relabel(labelled: DataFrame, fraction: float = 0.1, seed: int = SEED) -> DataFrame:
@@ -89,7 +101,3 @@ def sample_relabel(labelled: DataFrame, fraction: float = 0.1, seed: int = SEED)
         chosen = uniform_draw("user_id", "relabel", seed) < fraction
     label = F.when(chosen, 1).otherwise(F.col("label"))
     return labelled.withColumns({"label": label, "label_is_synthetic": chosen})
-
-
-def _latest_purchase(events: DataFrame) -> Column:
-    return purchase_events(events).agg(F.max("event_time")).scalar()

@@ -112,11 +112,13 @@ def feature_matrix(users: DataFrame, features: Sequence[str] = FEATURES) -> Data
     return assembler.transform(users.withColumns(filled)).drop(*filled)
 
 
-def training_matrix(train: DataFrame) -> DataFrame | None:
+def training_matrix(
+    train: DataFrame, features: Sequence[str] = FEATURES, keys: Sequence[str] = ("user_id",)
+) -> DataFrame | None:
     """Vectors, labels and balanced weights; None if there are not two classes to tell apart.
 
-    Bootstrap samples follow the layout of the rows, so the layout is made to depend on the users
-    alone: the same users give the same forest on any cluster and after any retry. Each partition
+    Bootstrap samples follow the layout of the rows, so the layout is made to depend on their `keys`
+    alone: the same rows give the same forest on any cluster and after any retry. Each partition
     ships a histogram per tree node, so their number grows only with the root of the users.
     """
     sizes = class_sizes(train)
@@ -124,9 +126,9 @@ def training_matrix(train: DataFrame) -> DataFrame | None:
         log.warning("Training users by label are %s, so every probability will be 0", sizes)
         return None
     partitions = math.ceil(math.sqrt(sum(sizes.values())) / 16)
-    arranged = train.repartition(partitions, "user_id").sortWithinPartitions("user_id")
-    return feature_matrix(arranged).select(
-        "user_id",
+    arranged = train.repartition(partitions, *keys).sortWithinPartitions(*keys)
+    return feature_matrix(arranged, features).select(
+        *keys,
         "features",
         F.col("label").cast("double").alias("label", metadata=_TWO_CLASSES),
         balanced_weight(sizes).alias("weight"),

@@ -29,13 +29,18 @@ def gains_table(scored: DataFrame) -> DataFrame:
             F.avg("label").alias("buy_rate"),
         )
     )
-    deciles = with_running_totals(deciles, ["decile"], {"buyers_reached": F.col("buyers")})
-    users, buyers = (deciles.agg(F.sum(name)).scalar() for name in ("users", "buyers"))
-    return deciles.withColumns(
-        {
-            "buyers_reached": ratio("buyers_reached", buyers),
-            "lift": ratio(F.col("buy_rate") * users, buyers),
-        }
+    # There are ten rows, so each simply carries all of them.
+    table = deciles.agg(F.collect_list(F.struct("*")).alias("all")).select("all", F.inline("all"))
+
+    def added(rows: Column, name: str) -> Column:
+        return F.aggregate(rows, F.lit(0).cast("long"), lambda so_far, row: so_far + row[name])
+
+    users, buyers = (added(F.col("all"), name) for name in ("users", "buyers"))
+    reached = added(F.filter("all", lambda row: row["decile"] <= F.col("decile")), "buyers")
+    return table.select(
+        *deciles.columns,
+        ratio(reached, buyers).alias("buyers_reached"),
+        ratio(F.col("buy_rate") * users, buyers).alias("lift"),
     )
 
 

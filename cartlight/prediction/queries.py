@@ -17,6 +17,7 @@ from cartlight.prediction import (
 )
 from cartlight.prediction.backtest import backtest
 from cartlight.prediction.model import PROBABILITY, split_and_train
+from cartlight.prediction.products import rank_touched_products
 from cartlight.prediction.sampling import TEST, TRAIN, in_split
 from cartlight.prediction.tuning import tune_forest
 from cartlight.sources.dataset import read_events, read_stored_users
@@ -32,7 +33,10 @@ def purchase_labels(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def label_diagnostics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether the stored users' labels are fit to train on."""
-    return labels.label_diagnostics(purchase_labels(spark, data_dir), read_events(spark, data_dir))
+    events = read_events(spark, data_dir)
+    span = labels.purchase_span(events)
+    users = snapshots.stored_features(read_stored_users(spark, data_dir))
+    return labels.label_diagnostics(labels.purchase_labels(users, events, span=span), span)
 
 
 def single_class_relabel(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -99,10 +103,13 @@ def purchase_model_gains(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def feature_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far each feature has moved between the training date and the scoring date."""
-    events = read_events(spark, data_dir)
-    return monitoring.feature_drift(
-        snapshots.features_as_of(events, AS_OF), snapshots.features_as_of(events, REFERENCE_DATE)
-    )
+    history = snapshots.Snapshots(read_events(spark, data_dir), [AS_OF, REFERENCE_DATE])
+    return monitoring.feature_drift(history.features(AS_OF), history.features(REFERENCE_DATE))
+
+
+def predict_product_purchases(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each user's touched products, ranked by the chance that the user buys them within a week."""
+    return rank_touched_products(read_events(spark, data_dir), work_folder(spark, "products"))
 
 
 def purchase_model_backtest(spark: SparkSession, data_dir: str) -> DataFrame:

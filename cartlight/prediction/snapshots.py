@@ -1,14 +1,21 @@
 """The model's input: eleven features per user, as stored or as they stood at a past time."""
 
+from collections.abc import Iterable
 from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cartlight.defaults import AS_OF, CUTOFF, HORIZON_DAYS
-from cartlight.features.users import METRIC_GROUPS, user_totals
+from cartlight.features.interactions import PAIR, conversion_rates, summed
+from cartlight.features.users import METRIC_GROUPS, USER_RATES, user_totals
+from cartlight.functions.events import TYPE_COUNTS, purchase_cents, purchase_day, type_counts
+from cartlight.functions.numbers import from_cents
 from cartlight.functions.rfm import recency_days
+from cartlight.functions.times import instant
 from cartlight.operators.filters import during, purchase_events
+from cartlight.operators.merge import union_batches
+from cartlight.workspace import materialize
 
 # The model's features, in the order of its input vector.
 FEATURES = (
@@ -57,3 +64,57 @@ def training_set(
 ) -> DataFrame:
     """Features up to `as_of` with a `label` from the days after it, so that nothing leaks."""
     return flag_buyers(features_as_of(events, as_of, cutoff), events, as_of, horizon_days, "label")
+
+
+class Snapshots:
+    """Features and labels as of several `times`, from a single pass over the log.
+
+    The times cut the log into periods, and it is reduced to one row per user and period. A product
+    or a purchase day counts in the period in which the user first had it, so that distinct counts
+    add up like the others.
+    """
+
+    def __init__(self, events: DataFrame, times: Iterable[datetime], cutoff: datetime = CUTOFF):
+        self._times = sorted(set(times))
+        period = sum((F.col("event_time") > instant(time)).cast("int") for time in self._times)
+        cells = materialize(
+            during(events, cutoff, self._times[-1])
+            .groupBy(*PAIR, period.alias("period"), purchase_day().alias("day"))
+            .agg(
+                F.count("*").alias("total_events"),
+                *type_counts(),
+                F.sum(purchase_cents()).alias("cents"),
+                F.max("event_time").alias("last_event"),
+            )
+        )
+
+        def firsts(column: str, name: str) -> DataFrame:
+            known = cells.where(F.col(column).isNotNull()).groupBy("user_id", column)
+            return known.agg(F.min("period").alias("period"), F.lit(1).alias(name))
+
+        news = firsts("product_id", "unique_products_interacted"), firsts("day", "frequency")
+        rows = union_batches([cells, *news], allow_missing_columns=True)
+        self._periods = materialize(_added_up(rows, "user_id", "period"))
+
+    def features(self, as_of: datetime) -> DataFrame:
+        """What `features_as_of` gives for one of the times."""
+        known = self._periods.where(F.col("period") <= self._times.index(as_of))
+        derived = {
+            "total_spent": from_cents("cents"),
+            "monetary": from_cents("cents"),
+            "recency": recency_days("last_event", as_of),
+        }
+        users = conversion_rates(_added_up(known, "user_id"), *USER_RATES).withColumns(derived)
+        return users.fillna(0, "frequency").select("user_id", *FEATURES)
+
+    def training_set(self, as_of: datetime, until: datetime) -> DataFrame:
+        """What `training_set` gives for a label window from one of the times to a later one."""
+        window = F.col("period").between(self._times.index(as_of) + 1, self._times.index(until))
+        buyers = self._periods.where(window & (F.col("purchase_count") > 0)).select("user_id")
+        labels = buyers.distinct().withColumn("label", F.lit(1))
+        return self.features(as_of).join(labels, "user_id", "left").fillna(0, "label")
+
+
+def _added_up(rows: DataFrame, *keys: str) -> DataFrame:
+    sums = summed("total_events", *TYPE_COUNTS, "cents", "unique_products_interacted", "frequency")
+    return rows.groupBy(*keys).agg(*sums, F.max("last_event").alias("last_event"))

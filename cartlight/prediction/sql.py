@@ -123,3 +123,16 @@ MOST_ENGAGED_USERS = f"""
            CAST(round(CAST(purchase_probability AS DECIMAL(18, 15)), 3) AS VARCHAR)
                AS probability_text
     FROM ({top(_ENGAGEMENT, "purchase_probability DESC, user_id", 10)})"""
+
+LABELLED_PAIRS = f"""
+    WITH known AS (FROM {RECENT_EVENTS} WHERE event_time <= {AS_OF}),
+    bought AS (SELECT DISTINCT user_id, product_id, 1 AS label FROM shop_events
+               WHERE event_type = 'purchase'
+                 AND event_time > {AS_OF} AND event_time <= {AS_OF} + {_WEEK})
+    SELECT * REPLACE (coalesce(label, 0) AS label)
+    FROM (SELECT user_id, product_id, {SCORE} AS interaction_score FROM known GROUP BY 1, 2)
+    JOIN (SELECT user_id, {whole_days("max(event_time)", AS_OF)} AS user_recency
+          FROM known GROUP BY 1) USING (user_id)
+    JOIN (SELECT product_id, {ratio(CARTS, VIEWS)} AS product_cart_rate
+          FROM known GROUP BY 1) USING (product_id)
+    LEFT JOIN bought USING (user_id, product_id)"""

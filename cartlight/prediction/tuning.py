@@ -1,5 +1,6 @@
 """Choosing the forest's depth and leaf size by cross-validation."""
 
+import logging
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
 from itertools import product
@@ -10,15 +11,20 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cartlight.functions.numbers import uniform_draw
+from cartlight.operators.ranking import with_positions
 from cartlight.prediction.model import (
     DEFAULT_FOREST,
     ForestSettings,
     PurchaseModel,
+    train_purchase_model,
     training_matrix,
 )
+from cartlight.prediction.sampling import class_sizes
 from cartlight.session import CONCURRENT_JOBS
 from cartlight.workspace import small_frame
 
+log = logging.getLogger(__name__)
+
 _CANDIDATE_SCHEMA = (
     "max_depth int, min_leaf_users int, cv_roc_auc double, cv_roc_auc_std double, chosen boolean"
 )
@@ -42,34 +48,34 @@ def tune_forest(
 ) -> Tuning:
     """Pick the depth and leaf size with the best mean ROC AUC over folds of the training users.
 
-    With a single class, or too few users to fill every fold, nothing can be compared: the scores
-    are null and the first candidate stands.
+    Each class is dealt evenly into the folds. If one has fewer users than there are folds, nothing
+    can be compared: the scores are null, no candidate is chosen, and the `base` settings stand.
     """
-    grid = list(product(depths, leaf_sizes))
-    fold = F.floor(uniform_draw("user_id", "fold", base.seed) * folds).cast("int")
-    matrix = training_matrix(train)
+    spark, grid, sizes = train.sparkSession, list(product(depths, leaf_sizes)), class_sizes(train)
+    if len(sizes) < 2 or min(sizes.values()) < folds:
+        log.warning("No candidate is chosen: users by label %s cannot fill %d folds", sizes, folds)
+        rows = ((*candidate, None, None, False) for candidate in grid)
+        candidates = small_frame(spark, rows, _CANDIDATE_SCHEMA)
+        return Tuning(candidates, base, train_purchase_model(train, base))
 
-    if matrix is not None and train.select(fold).distinct().count() == folds:
-        forest = base.estimator()
-        validated = CrossValidator(
-            estimator=forest,
-            estimatorParamMaps=[
-                {forest.maxDepth: depth, forest.minInstancesPerNode: leaf} for depth, leaf in grid
-            ],
-            evaluator=BinaryClassificationEvaluator(rawPredictionCol="probability", numBins=0),
-            numFolds=folds,
-            foldCol="fold",
-            parallelism=CONCURRENT_JOBS,
-        ).fit(matrix.withColumn("fold", fold))
-        scores = list(zip(map(float, validated.avgMetrics), map(float, validated.stdMetrics)))
-        best = max(range(len(grid)), key=lambda index: scores[index][0])
-        fitted = validated.bestModel
-    else:
-        scores, best, fitted = [(None, None)] * len(grid), 0, None
+    shuffled = ["label", uniform_draw("user_id", "fold", base.seed), "user_id"]
+    dealt = with_positions(train, shuffled, "fold")
+    dealt = dealt.withColumn("fold", (F.col("fold") % folds).cast("int"))
+    forest = base.estimator()
+    validated = CrossValidator(
+        estimator=forest,
+        estimatorParamMaps=[
+            {forest.maxDepth: depth, forest.minInstancesPerNode: leaf} for depth, leaf in grid
+        ],
+        evaluator=BinaryClassificationEvaluator(rawPredictionCol="probability", numBins=0),
+        numFolds=folds,
+        foldCol="fold",
+        parallelism=CONCURRENT_JOBS,
+    ).fit(training_matrix(dealt, keys=("user_id", "fold")))
+    scores = list(zip(map(float, validated.avgMetrics), map(float, validated.stdMetrics)))
+    best = max(range(len(grid)), key=lambda index: scores[index][0])
 
-    settings = replace(base, max_depth=grid[best][0], min_leaf_users=grid[best][1])
-    if fitted is None and matrix is not None:
-        fitted = settings.estimator().fit(matrix)
     rows = ((*grid[index], *score, index == best) for index, score in enumerate(scores))
-    candidates = small_frame(train.sparkSession, rows, _CANDIDATE_SCHEMA)
-    return Tuning(candidates, settings, PurchaseModel(forest=fitted))
+    settings = replace(base, max_depth=grid[best][0], min_leaf_users=grid[best][1])
+    model = PurchaseModel(forest=validated.bestModel)
+    return Tuning(small_frame(spark, rows, _CANDIDATE_SCHEMA), settings, model)

@@ -25,8 +25,10 @@ def ordered_funnel(events: DataFrame) -> DataFrame:
     """
     views = events.where(is_type(VIEW)).groupBy(*PAIR).agg(F.min("event_time").alias("first_view"))
     viewed = materialize(views).withColumn("reached", F.col("first_view"))
-    carted = materialize(_next_step(viewed, events.where(is_type(CART))))
-    purchased = materialize(_next_step(carted, events.where(is_type(PURCHASE))))
+    later = events.where(is_type(CART, PURCHASE)).select(*PAIR, "event_type", "event_time")
+    later = materialize(later)
+    carted = materialize(_next_step(viewed, later.where(is_type(CART))))
+    purchased = materialize(_next_step(carted, later.where(is_type(PURCHASE))))
 
     day = utc_date("first_view").alias("day")
     steps = {"viewed": viewed, "carted": carted, "purchased": purchased}

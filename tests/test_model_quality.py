@@ -9,12 +9,13 @@ from pyspark.sql import functions as F
 
 from cartlight.defaults import AS_OF
 from cartlight.functions.sql import RECENT_EVENTS, REFERENCE_DATE
+from cartlight.operators import joins
 from cartlight.plans import queries as plans
 from cartlight.prediction import queries as prediction
 from cartlight.prediction import sql
 from cartlight.prediction.backtest import backtest
 from cartlight.prediction.model import PROBABILITY, ForestSettings
-from cartlight.prediction.snapshots import FEATURES
+from cartlight.prediction.snapshots import FEATURES, Snapshots, training_set
 from cartlight.sources.dataset import read_events
 from cartlight.sources.tables import read_table
 from cartlight.streaming.queries import stream_purchase_scores
@@ -117,16 +118,45 @@ def test_streamed_features_equal_a_batch_build(spark, any_shop):
     assert result.toPandas()[PROBABILITY].between(0, 1).all()
 
 
-def test_every_feature_has_an_importance(spark, any_shop):
+def test_every_feature_has_an_importance(spark, any_shop, sample_shop):
     result = prediction.purchase_model_importances(spark, any_shop)
     importances = result.toPandas().sort_values("rank")
     assert sorted(importances.feature) == sorted(FEATURES)
     assert importances.importance.is_monotonic_decreasing
-    assert round(importances.importance.sum(), 9) in (0, 1)
+    assert round(importances.importance.sum(), 9) in ((1,) if any_shop == sample_shop else (0, 1))
 
 
-def test_tuning_tests_only_the_best_candidate(spark, any_shop):
-    candidates = prediction.tune_purchase_model(spark, any_shop).toPandas()
-    assert candidates.chosen.sum() == 1
+def test_tuning_tests_only_the_best_candidate(spark, sample_shop):
+    candidates = prediction.tune_purchase_model(spark, sample_shop).toPandas()
+    assert candidates.cv_roc_auc.between(0.6, 1).all()
     assert (candidates.test_users.notna() == candidates.chosen).all()
-    assert not (candidates.cv_roc_auc > candidates[candidates.chosen].cv_roc_auc.item()).any()
+    assert candidates[candidates.chosen].cv_roc_auc.item() == candidates.cv_roc_auc.max()
+
+
+def test_tuning_chooses_nothing_if_nothing_can_be_compared(spark, empty_shop, caplog):
+    candidates = prediction.tune_purchase_model(spark, empty_shop).toPandas()
+    assert not candidates.chosen.any() and candidates.cv_roc_auc.isna().all()
+    assert "No candidate is chosen" in caplog.text
+
+
+def test_snapshots_from_one_pass_equal_those_built_alone(spark, any_shop):
+    events, week = read_events(spark, any_shop), timedelta(weeks=1)
+    history = Snapshots(events, [AS_OF - week, AS_OF - week / 2, AS_OF, AS_OF + week])
+    for as_of in (AS_OF - week, AS_OF):
+        together, alone = history.training_set(as_of, as_of + week), training_set(events, as_of)
+        assert together.dtypes == alone.dtypes and rows(together) == rows(alone)
+
+
+def test_each_user_s_products_are_ranked_even_for_hot_users(spark, awkward_shop, monkeypatch):
+    monkeypatch.setattr(joins, "ROWS_PER_LANE", 5)
+    result = prediction.predict_product_purchases(spark, awkward_shop)
+    assert_matches_sql(result.drop("split", PROBABILITY, "rank"), awkward_shop, sql.LABELLED_PAIRS)
+    pairs = result.toPandas().sort_values([PROBABILITY, "product_id"], ascending=[False, True])
+    assert (pairs["rank"] == pairs.groupby("user_id").cumcount() + 1).all()
+    assert (pairs.groupby("user_id").split.nunique() == 1).all()
+
+
+def test_the_product_model_holds_up_on_unseen_users(spark, large_shop, empty_shop):
+    pairs = prediction.predict_product_purchases(spark, large_shop).toPandas()
+    assert roc_auc(pairs[pairs.split == "test"]) >= 0.75
+    assert prediction.predict_product_purchases(spark, empty_shop).isEmpty()

@@ -5,15 +5,17 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
+from cartlight.catalogue import queries as catalogue
 from cartlight.exploration import queries as exploration
 from cartlight.features import queries as features
 from cartlight.features.users import user_metrics
 from cartlight.operators.filters import since_cutoff
-from cartlight.plans.queries import sql_table_purchases
+from cartlight.plans import queries as plans
+from cartlight.prediction import queries as prediction
 from cartlight.shoppers import queries as shoppers
 from cartlight.sources.event_table import append_events, event_table
 from cartlight.sources.tables import Table
-from tests.plans import unscalable_operators
+from tests.plans import executed_plans, scans_of, unscalable_operators
 from tests.shops import frame, twelve_events
 
 
@@ -69,8 +71,29 @@ def test_the_exact_median_reads_the_events_once(spark, sample_shop):
     assert plan(medians).split("== Initial Plan ==")[0].count("Scan parquet") == 1
 
 
+@pytest.mark.parametrize(
+    ("query", "scans"),
+    [
+        (features.build_user_features, 2),
+        (features.build_product_features, 2),
+        (features.category_price_box, 1),
+        (plans.build_all_features, 3),
+        (plans.predict_purchases, 2),
+        (prediction.purchase_model_backtest, 1),
+        (prediction.feature_drift, 1),
+        (shoppers.ordered_funnel, 2),
+        (catalogue.fill_unknown_attributes, 3),
+    ],
+    ids=lambda value: getattr(value, "__name__", value),
+)
+def test_jobs_share_their_passes_over_the_log(spark, awkward_shop, query, scans):
+    with executed_plans(spark) as executed:
+        query(spark, awkward_shop).collect()
+    assert len(scans_of(executed, "shop_events.parquet")) == scans
+
+
 def test_the_database_filters_rows_and_columns(spark, awkward_shop):
-    purchases = plan(sql_table_purchases(spark, awkward_shop))
+    purchases = plan(plans.sql_table_purchases(spark, awkward_shop))
     assert "StringStartsWith(event_type,purchase)" in purchases and "user_session" not in purchases
 
 
