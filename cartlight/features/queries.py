@@ -10,9 +10,9 @@ from cartlight.functions.events import DAYPARTS
 from cartlight.functions.rfm import SCORE_FIELDS
 from cartlight.functions.times import instant
 from cartlight.operators.filters import since_cutoff
-from cartlight.operators.merge import CHANGE
+from cartlight.operators.merge import CHANGE, union_batches
 from cartlight.operators.nested import flatten
-from cartlight.sources import dataset
+from cartlight.sources import dataset, json_documents
 from cartlight.sources.tables import LAST_UPDATED
 from cartlight.workspace import work_folder
 
@@ -150,6 +150,30 @@ def feature_store_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def export_feature_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Export the three stored tables as JSON documents, and list the lines of the files."""
+    folder = work_folder(spark, "documents")
+    tables = {
+        USERS: dataset.read_stored_users(spark, data_dir),
+        PRODUCTS: dataset.read_stored_products(spark, data_dir),
+        INTERACTIONS: dataset.read_stored_interactions(spark, data_dir),
+    }
+    json_documents.export_documents(spark, tables, folder)
+
+    def listed(name: str) -> DataFrame:
+        keys = [key for key in PAIR if key in tables[name].columns]
+        fields = json_documents.parsed("value", tables[name].select(*keys, LAST_UPDATED).schema)
+        lines = spark.read.text(f"{folder}/{name}").withColumn("fields", fields)
+        return lines.select(
+            F.lit(name).alias("collection"),
+            F.concat_ws(":", *(f"fields.{key}" for key in keys)).alias("document_id"),
+            F.col("value").alias("document"),
+            f"fields.{LAST_UPDATED}",
+        )
+
+    return union_batches(map(listed, tables))
+
+
 def stored_user_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Status, spending and segment of every stored user."""
     return summaries.user_summary(dataset.read_stored_users(spark, data_dir))

@@ -18,7 +18,7 @@ from cartlight.functions.sql import (
     whole_days,
 )
 
-_RFM_SCORES = """
+RFM_SCORES = """
     CASE WHEN recency <= 7 THEN 5 WHEN recency <= 14 THEN 4 WHEN recency <= 30 THEN 3
          WHEN recency <= 90 THEN 2 ELSE 1 END AS r_score,
     CASE WHEN frequency >= 10 THEN 5 WHEN frequency >= 5 THEN 4 WHEN frequency >= 3 THEN 3
@@ -75,13 +75,13 @@ USER_METRICS = f"""
     FROM {RECENT_EVENTS} GROUP BY 1"""
 
 USER_RFM_SEGMENTS = f"""
-    SELECT *, {_RFM_SCORES}, if(recency <= 30, 'active', 'lapsed') AS activity_status
+    SELECT *, {RFM_SCORES}, if(recency <= 30, 'active', 'lapsed') AS activity_status
     FROM (SELECT user_id, {whole_days("max(event_time)", REFERENCE_DATE)} AS recency,
                  {PURCHASE_DAYS} AS frequency, {REVENUE} AS monetary
           FROM {RECENT_EVENTS} GROUP BY 1)"""
 
 USER_RFM_BY_LAST_PURCHASE = f"""
-    SELECT *, {_RFM_SCORES},
+    SELECT *, {RFM_SCORES},
            if(frequency = 0, 'inactive', if(recency <= 30, 'active', 'lapsed')) AS activity_status
     FROM (SELECT user_id, max(event_time) FILTER (event_type = 'purchase') AS last_purchase,
                  coalesce({whole_days("last_purchase", REFERENCE_DATE)}, 999) AS recency,
@@ -185,13 +185,13 @@ REFRESHED_PRODUCT_FEATURES = f"""
     JOIN ({_product_features(RECENT_EVENTS_AND_FEED)}) USING (product_id)"""
 
 BACKFILLED_RFM_SCORES = f"""
-    SELECT user_id, {_RFM_SCORES}, activity_status
+    SELECT user_id, {RFM_SCORES}, activity_status
     FROM (SELECT user_id, rfm_metrics.* FROM stored_user_features)
     WHERE rfm_score IS NULL AND recency + frequency + monetary IS NOT NULL"""
 
 _SUMS_TO_100 = "abs(nullif(list_sum(map_values({0})), 0) - 100) <= 0.00501 * cardinality({0})"
 _RESCORED_USERS = f"""(
-    SELECT *, {_RFM_SCORES} FROM (SELECT rfm_metrics.* FROM stored_user_features)
+    SELECT *, {RFM_SCORES} FROM (SELECT rfm_metrics.* FROM stored_user_features)
     WHERE recency + frequency + monetary IS NOT NULL)"""
 _STORE_RULES = {
     "user has an RFM score": "rfm_metrics.rfm_score IS NOT NULL FROM stored_user_features",

@@ -37,6 +37,12 @@ def segment_top_categories(spark: SparkSession, data_dir: str) -> DataFrame:
     return segments.segment_top_categories(events, _segmented_users(spark, data_dir))
 
 
+def user_segment_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the dated periods of every user's segment and activity status, and read them back."""
+    history = segments.segment_history(read_events(spark, data_dir))
+    return publish(history, work_folder(spark, "segment-history"))
+
+
 def ordered_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often, and how fast, a view leads to a cart and then to a purchase."""
     return journeys.ordered_funnel(read_events(spark, data_dir))

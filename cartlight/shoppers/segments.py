@@ -1,12 +1,18 @@
 """Reports on the RFM customer segments. `users` is the result of `rfm_segments`."""
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from cartlight.defaults import CUTOFF
 from cartlight.features.summaries import NEW_SEGMENT, user_summary
-from cartlight.functions.events import event_points
+from cartlight.features.users import rfm_scores
+from cartlight.functions import rfm
+from cartlight.functions.events import PURCHASE, event_points, is_type, purchase_cents
 from cartlight.functions.numbers import from_cents, ratio, to_cents
-from cartlight.operators.filters import known_values
+from cartlight.functions.times import DAY, micros, utc_date, whole_days
+from cartlight.operators.filters import known_values, since_cutoff
 from cartlight.operators.quantiles import exact_quantiles
 from cartlight.operators.ranking import top_k_per_group
 from cartlight.workspace import materialize
@@ -14,6 +20,8 @@ from cartlight.workspace import materialize
 # The segment of a stored user who has no events any more.
 ABSENT_SEGMENT = "Absent"
 
+_STATE_COLUMNS = ("segment", "activity_status", "recency", "frequency", "monetary")
+
 
 def segment_profile(users: DataFrame) -> DataFrame:
     """Size, buyers, revenue, median spending and mean recency of each segment."""
@@ -70,3 +78,48 @@ def segment_top_categories(events: DataFrame, users: DataFrame, k: int = 5) -> D
         .where(F.col("score") > 0)
     )
     return top_k_per_group(interest, ["segment"], k, by="score", key="category_code")
+
+
+def segment_history(events: DataFrame, cutoff: datetime = CUTOFF) -> DataFrame:
+    """The periods of days in which each user kept one segment and activity status.
+
+    A day's state counts the events up to its end and measures recency from its start. `valid_to`
+    is exclusive, and null for the period that reaches the log's last day. Between events only
+    recency moves, so just the active days and the days on which it passes a threshold are looked
+    at. The windows therefore see a few rows per day, however busy the user.
+    """
+    days = materialize(
+        since_cutoff(events, cutoff)
+        .groupBy("user_id", utc_date("event_time").alias("day"))
+        .agg(
+            F.max("event_time").alias("last_event"),
+            F.max(is_type(PURCHASE).cast("int")).alias("bought"),
+            F.sum(purchase_cents()).alias("cents"),
+        )
+    )
+    by_day, by_start = (Window.partitionBy("user_id").orderBy(c) for c in ("day", "valid_from"))
+    after_log = F.date_add(days.agg(F.max("day")).scalar(), 1)
+    midnight = F.timestamp_micros(F.unix_date("day").cast("long") * micros(DAY))
+    passed = sorted({limit + 1 for limit in (*rfm.RECENCY_DAYS_AT_MOST, rfm.ACTIVE_DAYS)})
+    turning_days = (
+        days.withColumns(
+            {
+                "frequency": F.sum("bought").over(by_day),
+                "monetary": from_cents(F.sum("cents").over(by_day)),
+                "next_day": F.lead("day").over(by_day),
+                "freshest": whole_days("last_event", midnight),
+            }
+        )
+        .withColumn("recency", F.explode(F.array("freshest", *map(F.lit, passed))))
+        .withColumn("valid_from", F.date_add("day", F.col("recency") - F.col("freshest")))
+        .where(F.col("valid_from") < F.coalesce("next_day", after_log))
+        .withColumn("activity_status", rfm.activity_status(F.col("last_event"), F.col("recency")))
+    )
+    state = F.struct("segment", "activity_status")
+    return (
+        rfm_scores(turning_days)
+        .withColumn("is_same", state.eqNullSafe(F.lag(state).over(by_start)))
+        .where(~F.col("is_same"))
+        .withColumn("valid_to", F.lead("valid_from").over(by_start))
+        .select("user_id", "valid_from", "valid_to", *_STATE_COLUMNS)
+    )

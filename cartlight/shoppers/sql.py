@@ -1,10 +1,11 @@
 """What the shopper queries return, in DuckDB SQL."""
 
-from cartlight.features.sql import STORED_USER_SUMMARY, USER_RFM_SEGMENTS
+from cartlight.features.sql import RFM_SCORES, STORED_USER_SUMMARY, USER_RFM_SEGMENTS
 from cartlight.functions.sql import (
     AS_OF,
     BUYERS,
     DAY,
+    PURCHASE_DAYS,
     PURCHASES,
     RECENT_EVENTS,
     REVENUE,
@@ -12,6 +13,7 @@ from cartlight.functions.sql import (
     money,
     ratio,
     top,
+    whole_days,
 )
 
 SEGMENT_PROFILE = f"""
@@ -151,3 +153,19 @@ ALL_RECOMMENDATION_SCORES = f"""
     CROSS JOIN products p
     LEFT JOIN tastes t ON t.user_id = u.user_id AND t.category IS NOT DISTINCT FROM p.category
     ANTI JOIN pairs known ON known.user_id = u.user_id AND known.product_id = p.product_id"""
+
+SEGMENT_HISTORY = f"""
+    WITH calendar AS (
+        SELECT unnest(generate_series(min({DAY}), max({DAY}), INTERVAL 1 DAY)) AS midnight
+        FROM {RECENT_EVENTS}),
+    states AS (
+        SELECT *, {RFM_SCORES}, if(recency <= 30, 'active', 'lapsed') AS activity_status
+        FROM (SELECT user_id, CAST(midnight AS DATE) AS valid_from,
+                     {whole_days("max(event_time)", "midnight")} AS recency,
+                     {PURCHASE_DAYS} AS frequency, {REVENUE} AS monetary
+              FROM {RECENT_EVENTS} JOIN calendar ON {DAY} <= midnight GROUP BY user_id, midnight))
+    SELECT user_id, valid_from,
+           lead(valid_from) OVER (PARTITION BY user_id ORDER BY valid_from) AS valid_to,
+           segment, activity_status, recency, frequency, monetary
+    FROM (FROM states QUALIFY segment || activity_status IS DISTINCT FROM
+              lag(segment || activity_status) OVER (PARTITION BY user_id ORDER BY valid_from))"""

@@ -8,6 +8,8 @@ from cartlight.exploration import queries as exploration
 from cartlight.exploration import sql as exploration_sql
 from cartlight.features import queries as features
 from cartlight.features import sql as features_sql
+from cartlight.operators import joins
+from cartlight.operators.ranking import SLICE
 from cartlight.plans import queries as plans
 from cartlight.plans import sql as plans_sql
 from cartlight.prediction import queries as prediction
@@ -19,7 +21,8 @@ from cartlight.shoppers.journeys import user_visits
 from cartlight.sources.dataset import read_events
 from cartlight.streaming import queries as streaming
 from cartlight.streaming import sql as streaming_sql
-from tests.compare import assert_matches_sql
+from tests.compare import assert_matches_sql, assert_same_rows, rows
+from tests.plans import executed_plans
 
 pytestmark = pytest.mark.usefixtures("scalable_plans")
 
@@ -83,6 +86,7 @@ EXPECTED = {
     shoppers.segment_profile: shoppers_sql.SEGMENT_PROFILE,
     shoppers.segment_migration: shoppers_sql.SEGMENT_MIGRATION,
     shoppers.segment_top_categories: shoppers_sql.SEGMENT_TOP_CATEGORIES,
+    shoppers.user_segment_history: shoppers_sql.SEGMENT_HISTORY,
     shoppers.ordered_funnel: shoppers_sql.ORDERED_FUNNEL,
     shoppers.abandoned_carts: shoppers_sql.ABANDONED_CARTS,
     shoppers.user_visits: shoppers_sql.USER_VISITS,
@@ -123,3 +127,21 @@ def test_query_matches_its_sql(spark, sample_shop, awkward_shop, empty_shop, que
 def test_visits_of_busy_accounts_match_the_same_sql(spark, any_shop):
     visits = user_visits(read_events(spark, any_shop), rows_per_lane=12)
     assert_matches_sql(visits, any_shop, shoppers_sql.USER_VISITS)
+
+
+@pytest.mark.parametrize(
+    "query",
+    [
+        catalogue.fill_unknown_attributes,
+        catalogue.product_price_history,
+        catalogue.product_walk_rank,
+        streaming.stream_cart_conversion,
+    ],
+    ids=lambda query: query.__name__,
+)
+def test_hot_keys_change_no_timeline(spark, awkward_shop, monkeypatch, query):
+    ordinary = rows(query(spark, awkward_shop))
+    monkeypatch.setattr(joins, "ROWS_PER_LANE", 2)
+    with executed_plans(spark) as executed:
+        assert_same_rows(rows(query(spark, awkward_shop)), ordinary)
+    assert SLICE in "".join(executed)
