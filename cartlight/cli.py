@@ -8,20 +8,24 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from cartlight import defaults
-from cartlight.features.store import INTERACTIONS, PRODUCTS, USERS, FeatureStore
+from cartlight.features.store import INTERACTIONS, PRODUCTS, SCHEMAS, USERS, FeatureStore
 from cartlight.functions.times import as_utc
 from cartlight.plans.end_to_end import STAGES, FilesToRanking
 from cartlight.plans.explore import explore
 from cartlight.plans.features import build_features
-from cartlight.plans.ingest import EventLoader
+from cartlight.plans.ingest import EventLoader, files_left_out, load_files_into_database
 from cartlight.plans.predict import predict_purchases, score_users, train_as_of
 from cartlight.prediction.model import DEFAULT_FOREST, ForestSettings
+from cartlight.prediction.products import rank_touched_products
 from cartlight.prediction.ranking import top_predicted_users
 from cartlight.prediction.snapshots import stored_features
 from cartlight.session import local_session, open_session
-from cartlight.sources.csv_files import LOADED
+from cartlight.shoppers.segments import segment_history
+from cartlight.sources.csv_files import CsvFormat
 from cartlight.sources.event_table import scan_events
-from cartlight.sources.tables import Table, read_table
+from cartlight.sources.jdbc import Database
+from cartlight.sources.json_documents import export_documents, import_documents
+from cartlight.sources.tables import Table, publish, read_table
 from cartlight.streaming.carts import CartConversion
 from cartlight.streaming.dashboards import HourlyVolume, SegmentRevenue, TrendingProducts
 from cartlight.streaming.features import InteractionUpsert, PurchaseScores, UserRfm
@@ -46,6 +50,12 @@ ARGUMENTS = {
     "--model": dict(required=True, help="folder of the saved model"),
     "--output": dict(required=True, help="folder for the job's tables"),
     "--table": dict(required=True, help="folder of a table"),
+    "--sql-table": dict(required=True, help="table of the database in spark.cartlight.jdbc.url"),
+    "--documents": dict(required=True, help="folder of exported JSON documents"),
+    "--extra-columns": dict(default="", help="further CSV columns, such as 'quantity int'"),
+    "--byte-order-mark": dict(action="store_true", help="accept U+FEFF in front of a header"),
+    "--summarise": dict(action="store_true", help="also write the feature summaries"),
+    "--shared": dict(action="store_true", help="let other jobs write to the table in between"),
     "--rows": dict(type=int, default=50, help="how many rows to print"),
     "--cutoff": dict(type=_utc_time, default=defaults.CUTOFF, help="first instant that counts"),
     "--reference-date": dict(
@@ -61,6 +71,8 @@ ARGUMENTS = {
     "--every": dict(help="interval such as '1 minute'; without it, catch up and stop"),
 }
 
+_CSV_OPTIONS = "--extra-columns --byte-order-mark"
+
 Handler = Callable[[SparkSession, argparse.Namespace], int | None]
 COMMANDS: dict[str, tuple[Handler, Sequence[str]]] = {}
 
@@ -75,12 +87,17 @@ def command(name: str, arguments: str) -> Callable[[Handler], Handler]:
     return register
 
 
-@command("ingest", "files --output")
+@command("ingest", f"files --output {_CSV_OPTIONS}")
 def _ingest(spark, args):
     """Load CSV files into OUTPUT/events, skipping those that are loaded already."""
-    report = EventLoader(spark, args.output).load(args.files)
-    report.show(len(args.files), truncate=False)
-    return 0 if report.where(report.status != LOADED).isEmpty() else INCOMPLETE
+    return _file_outcome(EventLoader(spark, args.output, _layout(args)).load(args.files), args)
+
+
+@command("ingest-sql", f"files --sql-table {_CSV_OPTIONS}")
+def _ingest_sql(spark, args):
+    """Append CSV files to a relational table, which keeps its definition if it exists."""
+    target = Database.required(spark), args.sql_table
+    return _file_outcome(load_files_into_database(spark, args.files, *target, _layout(args)), args)
 
 
 @command("explore", "--events --output")
@@ -122,11 +139,48 @@ def _score(spark, args):
     top_predicted_users(score_users(features, args.model, args.output)).show()
 
 
-@command("run", "files --output --stages --cutoff --reference-date --as-of --trees --max-depth")
+@command("rank-products", "--events --output --as-of --horizon-days --cutoff --trees --max-depth")
+def _rank_products(spark, args):
+    """Rank the products that each user has touched by the chance that they buy them."""
+    window = args.as_of, args.horizon_days, args.cutoff
+    rank_touched_products(scan_events(spark, args.events), args.output, *window, _forest(args))
+    read_table(spark, f"{args.output}/product_model_quality").show()
+
+
+@command("segment-history", "--events --table --cutoff")
+def _segment_history(spark, args):
+    """Write the dated periods of every user's segment and activity status."""
+    publish(segment_history(scan_events(spark, args.events), args.cutoff), args.table)
+
+
+@command(
+    "run",
+    "files --output --stages --cutoff --reference-date --as-of --trees --max-depth --summarise"
+    f" {_CSV_OPTIONS}",
+)
 def _run(spark, args):
     """Go all the way from CSV files to a ranking of likely buyers."""
-    dates = args.cutoff, args.reference_date, args.as_of
-    FilesToRanking(spark, args.files, args.output, *dates, _forest(args)).run(args.stages)
+    settings = args.cutoff, args.reference_date, args.as_of, _forest(args), _layout(args)
+    job = FilesToRanking(spark, args.files, args.output, *settings, args.summarise)
+    left_out = job.run(args.stages)
+    for name, reason in (*left_out.files.items(), *left_out.analyses.items()):
+        print(f"Left out {name}: {reason}")
+    return INCOMPLETE if any(left_out) else 0
+
+
+@command("export-documents", "--store --documents")
+def _export_documents(spark, args):
+    """Write the three feature tables as nested JSON documents."""
+    tables = FeatureStore(spark, args.store).tables()
+    export_documents(spark, {name: table.read() for name, table in tables.items()}, args.documents)
+
+
+@command("import-documents", "--documents --store")
+def _import_documents(spark, args):
+    """Start a feature store from exported JSON documents."""
+    store = FeatureStore(spark, args.store)
+    for name, schema in SCHEMAS.items():
+        store.import_table(name, import_documents(spark, f"{args.documents}/{name}", schema))
 
 
 @command("import", "name --table --store")
@@ -147,11 +201,12 @@ def _show(spark, args):
     read_table(spark, args.table).show(args.rows, truncate=60)
 
 
-@command("stream-files", "--inbox --output --every")
+@command("stream-files", f"--inbox --output --every {_CSV_OPTIONS}")
 def _stream_files(spark, args):
     """Append the CSV files that appear in a folder to OUTPUT/events."""
-    job = FileIngestion(spark, args.output, args.inbox)
+    job = FileIngestion(spark, args.output, args.inbox, _layout(args))
     _follow(job, args, job.stream())
+    return INCOMPLETE if job.hidden_entries() else 0
 
 
 @command("stream-distinct", "--inbox --output --every")
@@ -184,11 +239,11 @@ def _stream_revenue(spark, args):
     _follow(SegmentRevenue(spark, args.output, f"{args.store}/{USERS}"), args)
 
 
-@command("stream-interactions", "--inbox --store --output --cutoff --every")
+@command("stream-interactions", "--inbox --store --output --cutoff --shared --every")
 def _stream_interactions(spark, args):
     """Keep the store's user-product features current."""
     table = FeatureStore(spark, args.store).interactions
-    _follow(InteractionUpsert(spark, args.output, table, args.cutoff), args)
+    _follow(InteractionUpsert(spark, args.output, table, args.cutoff, args.shared), args)
 
 
 @command("stream-segments", "--inbox --output --cutoff --reference-date --every")
@@ -226,6 +281,15 @@ def _forest(args: argparse.Namespace) -> ForestSettings:
     return ForestSettings(trees=args.trees, max_depth=args.max_depth)
 
 
+def _layout(args: argparse.Namespace) -> CsvFormat:
+    return CsvFormat(args.extra_columns, args.byte_order_mark)
+
+
+def _file_outcome(report: DataFrame, args: argparse.Namespace) -> int:
+    report.show(len(args.files), truncate=False)
+    return INCOMPLETE if files_left_out(report) else 0
+
+
 def _follow(job: StreamJob, args: argparse.Namespace, stream: DataFrame | None = None) -> None:
     """Run a streaming job, by default over the Parquet feed in the inbox."""
     stream = read_stream(job.spark, args.inbox) if stream is None else stream

@@ -1,25 +1,35 @@
 """From raw CSV files to a ranking of likely buyers, in five restartable stages."""
 
-from collections.abc import Collection, Sequence
+from collections import defaultdict
+from collections.abc import Collection, Mapping, Sequence
 from dataclasses import dataclass
 from datetime import datetime
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
 from cartlight.defaults import AS_OF, CUTOFF, REFERENCE_DATE
 from cartlight.features.store import FeatureStore
 from cartlight.plans.explore import explore
-from cartlight.plans.features import build_features
-from cartlight.plans.ingest import load_event_files
+from cartlight.plans.features import build_features, summary_values
+from cartlight.plans.ingest import EventLoader, files_left_out
 from cartlight.plans.predict import score_users, train_as_of
 from cartlight.plans.runs import Run
 from cartlight.prediction.model import DEFAULT_FOREST, ForestSettings
 from cartlight.prediction.snapshots import stored_features
-from cartlight.sources.tables import read_table
+from cartlight.sources.csv_files import CsvFormat
+from cartlight.sources.tables import Table, read_table
 
 STAGES = ("load", "explore", "features", "train", "score")
 
 
+class LeftOut(NamedTuple):
+    """The status of each file that was not loaded, and the error of each analysis that failed."""
+
+    files: Mapping[str, str]
+    analyses: Mapping[str, str]
+
+
 @dataclass(frozen=True)
 class FilesToRanking:
     """Each stage reads what earlier stages left under `folder`, so any of them can run alone."""
@@ -31,27 +41,43 @@ class FilesToRanking:
     reference_date: datetime = REFERENCE_DATE
     as_of: datetime = AS_OF
     forest: ForestSettings = DEFAULT_FOREST
+    layout: CsvFormat = CsvFormat()
+    summarise: bool = False
 
-    def run(self, stages: Collection[str] = STAGES) -> None:
-        """Run the chosen stages in order. After a stop, the same call skips the finished ones."""
+    def run(self, stages: Collection[str] = STAGES) -> LeftOut:
+        """Run the chosen stages in order. A bad file or analysis is returned and stops nothing.
+
+        After a stop or a failed analysis, the same call skips the finished stages, unless more
+        events have been loaded since.
+        """
         if unknown := set(stages) - set(STAGES):
             raise ValueError(f"Unknown stages {sorted(unknown)}; choose from {STAGES}")
         steps = (self._load, self._explore, self._features, self._train, self._score)
         parameters = {name: value for name, value in vars(self).items() if name != "spark"}
+        events, gaps = Table(self.spark, f"{self.folder}/events"), defaultdict(dict)
         with Run(self.spark, **parameters) as run:
             for name, step in zip(STAGES, steps, strict=True):
                 if name in stages:
-                    run.stage(name, step)
+                    loaded = None if name == "load" else events.revision()
+                    gaps[name] = run.stage(name, step, loaded)
+            if gaps["explore"]:
+                run.keep_open()
+        return LeftOut(gaps["load"], gaps["explore"])
 
     def ranking(self) -> DataFrame:
         """Every user's features, segment, purchase probability and rank."""
         return read_table(self.spark, f"{self.folder}/ranking/scores")
 
-    def _load(self) -> None:
-        load_event_files(self.spark, self.paths, self.folder)
+    def summary_values(self) -> DataFrame:
+        """The figures of the feature summaries, which a run with `summarise` has written."""
+        return summary_values(self.spark, f"{self.folder}/feature_reports")
+
+    def _load(self) -> dict[str, str]:
+        return files_left_out(EventLoader(self.spark, self.folder, self.layout).load(self.paths))
 
-    def _explore(self) -> None:
-        explore(self.spark, f"{self.folder}/events", f"{self.folder}/exploration")
+    def _explore(self) -> dict[str, str]:
+        outcome = explore(self.spark, f"{self.folder}/events", f"{self.folder}/exploration")
+        return {name: repr(error) for name, error in outcome.failures.items()}
 
     def _features(self) -> None:
         build_features(
@@ -61,7 +87,7 @@ class FilesToRanking:
             output=f"{self.folder}/feature_reports",
             cutoff=self.cutoff,
             reference_date=self.reference_date,
-            summarise=False,
+            summarise=self.summarise,
         )
 
     def _train(self) -> None:

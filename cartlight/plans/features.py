@@ -19,11 +19,24 @@ from cartlight.operators.merge import CHANGE, CHANGES, KEPT, union_batches
 from cartlight.plans.runs import Run
 from cartlight.session import run_concurrently
 from cartlight.sources.event_table import scan_events
-from cartlight.sources.tables import Table, publish
+from cartlight.sources.tables import Table, publish, read_table
 from cartlight.workspace import materialize
 
 TYPE_TOTALS = ("views", "carts", "purchases")
 
+# The table that holds each charted summary, and the column that tells its rows apart.
+CHARTED_SUMMARIES = {
+    "activity_status_share": ("activity_status_share", "activity_status"),
+    "spend_histogram": ("spend_histogram", "bin"),
+    "rfm_segment_counts": ("rfm_segment_counts", "segment"),
+    "top_viewed_products": ("top_viewed_products", "product_id"),
+    "top_cart_rate_products": ("top_cart_rate_products", "product_id"),
+    "category_price_box": ("category_price_box", "category_code"),
+    "interaction_totals": ("interaction_totals", "event_type"),
+    "products_per_user_histogram": ("products_per_user", "bin"),
+    "users_per_product_histogram": ("users_per_product", "bin"),
+}
+
 
 class InconsistentFeatures(RuntimeError):
     """The three tables were not built from the same events."""
@@ -58,6 +71,21 @@ def build_features(
     return report
 
 
+def summary_values(spark: SparkSession, output: str) -> DataFrame:
+    """The charted summaries under `output` as rows of `summary`, `label`, `measure` and `value`."""
+
+    def values(name: str, table: str, key: str) -> DataFrame:
+        rows = read_table(spark, f"{output}/{table}")
+        measures = rows.drop(key).columns
+        return rows.select(
+            F.lit(name).alias("summary"),
+            F.col(key).cast("string").alias("label"),
+            *(F.col(measure).cast("double") for measure in measures),
+        ).unpivot(["summary", "label"], measures, "measure", "value")
+
+    return union_batches(values(name, *stored) for name, stored in CHARTED_SUMMARIES.items())
+
+
 def _refresh(
     run: Run, store: FeatureStore, events: DataFrame, cutoff: datetime, reference_date: datetime
 ) -> None:

@@ -2,7 +2,7 @@
 
 import logging
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
 
 from pyspark.sql import SparkSession
 
@@ -21,6 +21,7 @@ class Run:
     def __init__(self, spark: SparkSession, folder: str, **parameters: object):
         self._commits = CommitLog(spark, f"{folder}/_runs")
         self._parameters = {name: str(value) for name, value in parameters.items()}
+        self._stays_open = False
         self.id = ""
 
     def __enter__(self) -> "Run":
@@ -34,7 +35,7 @@ class Run:
         return self
 
     def __exit__(self, error_type, error, traceback) -> None:
-        if error_type is None:
+        if error_type is None and not self._stays_open:
             self._record({"unfinished": None})
 
     @property
@@ -46,14 +47,28 @@ class Run:
         """Whether a table with these marks has been written by this run."""
         return table_marks.get("run") == self.id
 
-    def stage(self, name: str, work: Callable[[], object]) -> None:
-        """Do `work` unless this run has finished it. A stop makes it run again from its start."""
-        if self._commits.latest().marks.get(f"stage {name}") == self.id:
+    def stage(
+        self, name: str, work: Callable[[], Mapping[str, str] | None], inputs: object = None
+    ) -> Mapping[str, str]:
+        """Do `work` unless this run has finished it on the same `inputs`.
+
+        `work` may return what it had to leave out, which is passed on. That, like a stop, leaves
+        the stage unfinished, to be run again from its start.
+        """
+        finished = f"{self.id} on {inputs}"
+        if self._commits.latest().marks.get(f"stage {name}") == finished:
             log.info("Stage %s is finished already", name)
-            return
+            return {}
         log.info("Starting stage %s", name)
-        work()
-        self._record({f"stage {name}": self.id})
+        if left_out := work():
+            log.error("Stage %s is incomplete: %s", name, left_out)
+        else:
+            self._record({f"stage {name}": finished})
+        return left_out or {}
+
+    def keep_open(self) -> None:
+        """Have the next start resume this run, although it ends without an error."""
+        self._stays_open = True
 
     def _record(self, marks: Marks) -> None:
         self._commits.publish(self._commits.latest(), marks=marks)

@@ -3,8 +3,11 @@
 import pytest
 
 from cartlight.cli import COMMANDS, INCOMPLETE, main
+from cartlight.features.store import SCHEMAS
+from cartlight.sources.commits import CommitLog
 from cartlight.sources.dataset import table_path
 from cartlight.sources.tables import read_table
+from tests.compare import rows
 from tests.shops import awkward_tables, write_csv
 
 FOREST = "--trees 3 --max-depth 2"
@@ -33,9 +36,11 @@ def test_the_batch_commands_chain(spark, folder, tmp_path, capsys):
         f"predict {events} {store} {FOREST}",
         f"train {events} {model} --as-of 2019-11-16T00:00+01:00 {FOREST}",
         f"score {store} {model}",
+        f"rank-products {events} {FOREST}",
     ):
         assert run(f"{command} --output {tmp_path}/out") == 0
     assert read_table(spark, f"{tmp_path}/out/scores").agg({"recency": "min"}).first()[0] >= 29
+    assert run(f"segment-history {events} --table {tmp_path}/history") == 0
 
 
 @pytest.mark.parametrize(
@@ -70,6 +75,29 @@ def test_stored_features_are_imported_only_into_an_empty_store(spark, awkward_sh
         run(command)
 
 
+def test_a_failed_analysis_is_named_and_written_by_a_restart(spark, folder, tmp_path, capsys):
+    command = f"run {folder}/log.csv {folder}/absent.csv --output {tmp_path} {FOREST}"
+    obstacle = tmp_path / "exploration" / "top_brands"
+    obstacle.parent.mkdir()
+    obstacle.write_text("a file where the result's folder should be")
+    assert run(command) == INCOMPLETE
+    said = capsys.readouterr().out
+    assert "Left out absent.csv: missing" in said and "Left out top_brands" in said
+
+    obstacle.unlink()
+    assert run(command) == INCOMPLETE and "top_brands" not in capsys.readouterr().out
+    for table in ("exploration/top_brands", "model", "ranking/scores"):
+        assert CommitLog(spark, f"{tmp_path}/{table}").latest().number == 1
+
+
+def test_a_store_survives_export_and_import(spark, folder, tmp_path):
+    assert run(f"export-documents --store {folder}/store --documents {tmp_path}/json") == 0
+    assert run(f"import-documents --documents {tmp_path}/json --store {tmp_path}/store") == 0
+    for name in SCHEMAS:
+        before, after = (read_table(spark, f"{top}/store/{name}") for top in (folder, tmp_path))
+        assert rows(after.select(before.columns)) == rows(before)
+
+
 def test_a_table_can_be_compacted_and_shown(folder, capsys):
     table = f"--table {folder}/exploration/purchase_funnel"
     assert run(f"compact {table}") == run(f"show {table}") == 0
