@@ -3,10 +3,14 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+_LARGEST_AMOUNT = 9e16
+
 
 def to_cents(amount: Column) -> Column:
     """An amount as whole cents. Sums of cents are exact and do not depend on row order."""
-    return F.rint(amount * 100).cast("long")
+    too_large = F.concat(F.lit("An amount is too large to count in cents: "), amount.cast("string"))
+    checked = F.when(F.abs(amount) > _LARGEST_AMOUNT, F.raise_error(too_large)).otherwise(amount)
+    return F.rint(checked * 100).cast("long")
 
 
 def from_cents(cents: Column | str) -> Column:

@@ -1,5 +1,7 @@
 """The cluster's shared work folder, for checkpoints and for tables that a query writes."""
 
+import atexit
+import shutil
 import tempfile
 import uuid
 from collections.abc import Iterable, Sequence
@@ -15,8 +17,8 @@ SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 def shared_folder(spark: SparkSession) -> str:
     """The folder that `spark.checkpoint.dir` names.
 
-    A local session that names none gets a temporary folder. On a cluster that would be invisible
-    to the executors, so there the setting is required.
+    A local session that names none gets a temporary folder until the program ends. On a cluster
+    that would be invisible to the executors, so there the setting is required.
     """
     context = spark.sparkContext
     folder = spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()
@@ -24,6 +26,7 @@ def shared_folder(spark: SparkSession) -> str:
         if not is_local(spark):
             raise RuntimeError(f"Set {SHARED_FOLDER_SETTING} to a folder that all executors share")
         folder = tempfile.mkdtemp(prefix="cartlight-")
+        atexit.register(shutil.rmtree, folder, ignore_errors=True)
     if context.getCheckpointDir() is None:
         context.setCheckpointDir(folder)
     return folder.rstrip("/")

@@ -94,6 +94,11 @@ def test_sums_of_cents_reach_a_threshold_that_doubles_miss(spark):
     assert in_doubles < in_cents == 100
 
 
+def test_an_amount_beyond_any_number_of_cents_is_named(spark):
+    with pytest.raises(Exception, match="too large to count in cents: 1.0E20"):
+        evaluate(spark, "price double", [1e20], numbers.to_cents(F.col("price")))
+
+
 def test_draws_are_uniform_and_independent_between_purposes_and_seeds(spark):
     variants = [("split", 42), ("relabel", 42), ("split", 43)]
     draws = spark.range(20_000).select(*(numbers.uniform_draw("id", *each) for each in variants))
