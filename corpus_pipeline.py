@@ -6,11 +6,13 @@ but the last return the columns that they were given, extra ones included. A nul
 empty, and an empty table stays empty.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cartlight.llm.bpe import encode_documents
-from cartlight.llm.corpus import read_documents, read_labels
+from cartlight.llm.bpe import decode_documents, encode_documents
+from cartlight.llm.corpus import read_documents, read_labels, whole_text
 from cartlight.llm.mixing import mixed_stream
 from cartlight.llm.secret_examples import bootstrap_findings
 from cartlight.llm.secret_scan import fit_scanner, redact_secrets
@@ -18,6 +20,7 @@ from cartlight.llm.simhash import drop_near_duplicates
 from cartlight.llm.toxicity import drop_toxic, fit_toxicity
 from cartlight.llm.training import training_sample
 from cartlight.llm.vocabulary import Vocabulary
+from cartlight.session import open_session
 from cartlight.workspace import work_folder
 
 
@@ -43,9 +46,19 @@ def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """For every row: `doc_id`, `lang`, `source`, the `token_ids` of its text, and `n_tokens`."""
-    encoded = encode_documents(docs, Vocabulary.load(spark), keys=("doc_id", "lang", "source"))
-    return encoded.withColumn("n_tokens", F.size("token_ids").cast("long"))
+    """For every row: `doc_id`, `lang`, `source`, the `token_ids` of its text, and `n_tokens`.
+
+    The ids are decoded again, and `round_trips` tells whether that gives back the very text.
+    """
+    vocabulary, keys = Vocabulary.load(spark), ["doc_id", "lang", "source"]
+    digested = docs.select(*keys, "text", F.xxhash64(whole_text()).alias("digest"))
+    encoded = encode_documents(digested, vocabulary, [*keys, "digest"])
+    return decode_documents(encoded, vocabulary).select(
+        *keys,
+        "token_ids",
+        F.size("token_ids").cast("long").alias("n_tokens"),
+        (F.xxhash64("text") == F.col("digest")).alias("round_trips"),
+    )
 
 
 STAGES = [
@@ -68,3 +81,11 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
         stage(spark, docs, sf_dir).write.parquet(f"{folder}/{name}")
         docs = spark.read.parquet(f"{folder}/{name}")
     return docs
+
+
+if __name__ == "__main__":
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("data", help="folder that holds documents.parquet and labels.parquet")
+    parser.add_argument("output", help="new folder for the tokens")
+    args = parser.parse_args()
+    run(open_session("corpus-pipeline"), args.data).write.parquet(args.output)
