@@ -24,8 +24,8 @@ def read_pages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def whole_text(name: str = "text") -> Column:
-    """A text column in which null counts as empty."""
-    return F.coalesce(F.col(name).cast("string"), F.lit(""))
+    """A text column in which null counts as empty, and bytes that are not UTF-8 as U+FFFD."""
+    return F.coalesce(F.make_valid_utf8(F.col(name).cast("string")), F.lit(""))
 
 
 def computed_once(value: Column, use: Callable[[Column], Column]) -> Column:

@@ -73,6 +73,12 @@ def test_broken_ids_decode_as_the_public_library_does(spark, vocabulary, tokeniz
     assert texts == ["", "", "ab", tokenizer.decode(half_emoji), "a", "<|endoftext|>"]
 
 
+def test_bytes_that_are_not_text_are_replaced(spark, vocabulary):
+    damaged = spark.sql("SELECT 1 AS doc_id, CAST(X'61FF62' AS STRING) AS text")
+    decoded = decode_documents(encode_documents(damaged, vocabulary), vocabulary)
+    assert decoded.first().text == "a\ufffdb"
+
+
 def test_an_empty_table_has_no_tokens(no_docs, vocabulary):
     assert rows(decode_documents(encode_documents(no_docs, vocabulary), vocabulary)) == []
 
