@@ -28,6 +28,8 @@ _END_OF_TEXT, _REPEATED_WORD = 0, 1
 # An odd number near 2^32 divided by the golden ratio, for multiplicative hashing.
 _SPREAD = np.uint32(0x9E3779B1)
 
+_CHARACTERS_AT_ONCE = 1 << 17
+
 
 @dataclass(frozen=True)
 class EmbeddingSettings:
@@ -140,16 +142,18 @@ def _character_grams(texts: pa.Array, lengths: range) -> Iterator[tuple[np.ndarr
     """
     padded = [f" {text} " for text in texts.to_pylist()]
     offsets = offsets_of([len(text) for text in padded])
-    codes = np.maximum(np.frombuffer("".join(padded).encode("utf-32-le"), np.uint32), ord(" "))
-    solid = codes != ord(" ")
-    hashes, within = codes * _SPREAD, solid
-    for length in range(1, lengths.stop):
-        if length > 1:
-            hashes = ((hashes ^ (hashes >> 15))[:-1] + codes[length - 1 :]) * _SPREAD
-            within = solid[:-1] | solid[1:] if length == 2 else within[:-1] & solid[length - 2 : -1]
-        if length in lengths:
-            starts = np.flatnonzero(within)
-            yield hashes.take(starts), np.searchsorted(starts, offsets)
+    joined = "".join(padded)
+    for base in range(0, len(joined), _CHARACTERS_AT_ONCE):
+        stretch = joined[base : base + _CHARACTERS_AT_ONCE + lengths.stop]
+        codes = np.maximum(np.frombuffer(stretch.encode("utf-32-le"), np.uint32), ord(" "))
+        solid = codes != ord(" ")
+        hashes, within = codes * _SPREAD, solid
+        for length in range(1, lengths.stop):
+            if length in lengths:
+                starts = np.flatnonzero(within[:_CHARACTERS_AT_ONCE])
+                yield hashes.take(starts), np.searchsorted(starts, offsets - base)
+            hashes = ((hashes ^ (hashes >> 15))[:-1] + codes[length:]) * _SPREAD
+            within = solid[:-1] | solid[1:] if length == 1 else within[:-1] & solid[length - 1 : -1]
 
 
 def _softmax(logits: np.ndarray) -> np.ndarray:

@@ -23,7 +23,7 @@ from xxhash import xxh64_intdigest
 
 from cartlight.llm.arrays import offsets_of, owners_of, ranges, run_starts
 from cartlight.llm.corpus import whole_text
-from cartlight.llm.words import byte_runs
+from cartlight.llm.words import byte_runs, joined_bytes
 from cartlight.llm.workers import map_batches, per_text, runs_within
 from cartlight.operators.graphs import connected_components
 from cartlight.operators.joins import lookup_join
@@ -37,7 +37,9 @@ SEED = 42
 
 _BYTES = 8
 _TALLIES_AT_ONCE = 1 << 20
+_SHINGLES_AT_ONCE = 1 << 13
 _ALL_BITS = (1 << 64) - 1
+_PLAIN_BYTE = bytes.maketrans(b"\t\n\v\f\r", b"     ").lower()
 _NOT_SPACE = bytes(byte != ord(" ") for byte in range(256))
 
 # A shard holds the fingerprints that equal `fixed_bits` outside the mask `free_bits`.
@@ -104,23 +106,28 @@ def fingerprints(texts: pa.Array, shingle_words: int = SHINGLE_WORDS) -> pa.Arra
     Words are separated by ASCII white space, and only A to Z are lower-cased. A text of fewer
     words than a shingle is a single shingle.
     """
-    word_lists = [text.lower().split() for text in texts.cast(pa.large_binary()).to_pylist()]
-    data = b" ".join([b" ".join(words) for words in word_lists])
-    starts, ends = byte_runs(data, _NOT_SPACE)
-    words = np.array([len(each) for each in word_lists])
+    spaced, offsets = joined_bytes(texts)
+    spaced = spaced.translate(_PLAIN_BYTE)
+    starts, ends = byte_runs(spaced, _NOT_SPACE)
+    words = np.diff(np.searchsorted(starts, offsets))
+    # With just one space left after each word, a shingle is a slice.
+    codes = np.frombuffer(spaced, np.uint8)
+    is_kept = codes != ord(" ")
+    is_kept[ends] = True
+    data, word_at = codes[is_kept].tobytes(), offsets_of(ends - starts + 1)
+
     widths = np.clip(words, 1, shingle_words)
     shingles = words - widths + 1
-
-    first, owners = ranges(offsets_of(words)[:-1], shingles), owners_of(shingles)
-    spans = zip(starts[first].tolist(), ends[first + widths[owners] - 1].tolist())
-    hashes = np.array([xxh64_intdigest(data[start:end], SEED) for start, end in spans], "<u8")
-
-    bits = np.zeros((len(texts), 64), bool)
-    filled = np.flatnonzero(shingles)
-    set_bits = np.unpackbits(hashes.view(np.uint8), bitorder="little").reshape(-1, 64)
-    votes = np.add.reduceat(set_bits, offsets_of(shingles)[filled], dtype=np.uint32)
-    bits[filled] = votes > shingles[filled, None] // 2
-    return pa.array(np.packbits(bits, bitorder="little").view("<i8"))
+    firsts, owners = ranges(offsets_of(words)[:-1], shingles), owners_of(shingles)
+    votes = np.zeros((len(texts), 64), np.int64)
+    for at in range(0, len(firsts), _SHINGLES_AT_ONCE):
+        first, owner = firsts[at : at + _SHINGLES_AT_ONCE], owners[at : at + _SHINGLES_AT_ONCE]
+        spans = zip(word_at[first].tolist(), (word_at[first + widths[owner]] - 1).tolist())
+        hashes = np.array([xxh64_intdigest(data[start:end], SEED) for start, end in spans], "<u8")
+        bits = np.unpackbits(hashes.view(np.uint8), bitorder="little").reshape(-1, 64)
+        runs = run_starts(owner)
+        votes[owner[runs]] += np.add.reduceat(bits, runs, dtype=np.uint16)
+    return pa.array(np.packbits(2 * votes > shingles[:, None], bitorder="little").view("<i8"))
 
 
 def fingerprint_links(
@@ -140,6 +147,7 @@ def index_shards(prints: DataFrame, max_distance: int, shard_size: int) -> DataF
     An overfull shard's free bits are cut into `max_distance + 2` parts. A linked pair agrees on
     two parts at least, so each choice of two parts becomes a family of smaller shards. Crowds of
     near copies are split again, until they fit `shard_size` or have too few bits left to cut.
+    Each split makes 6 copies for a distance of 2 and 10 for 3, so this suits small distances.
     """
 
     def dealt(rows: DataFrame, masks: Column) -> DataFrame:

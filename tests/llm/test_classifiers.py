@@ -7,7 +7,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from cartlight.llm import queries
+from cartlight.llm import quality, queries
 from cartlight.llm.corpus import read_labels
 from cartlight.llm.quality import EmbeddingSettings, bags_of, fit_quality, score_quality
 from cartlight.llm.toxicity import drop_toxic, fit_toxicity, score_toxicity
@@ -95,6 +95,15 @@ def test_quality_is_the_softmax_of_the_mean_vector(sample):
     assert model.probabilities(texts) == pytest.approx(powers[:, 1] / powers.sum(axis=1), abs=1e-4)
 
 
+def test_reading_a_text_in_stretches_loses_no_gram(monkeypatch):
+    texts, settings = pa.array(["ab, c", "", prose(3, 40)]), EmbeddingSettings()
+    whole = bags_of(texts, settings)
+    # The end, two words, their bigram, and six, four and two grams of two to four characters.
+    assert whole[0][1] == pytest.approx([1 / 16] * 16)
+    monkeypatch.setattr(quality, "_CHARACTERS_AT_ONCE", 3)
+    np.testing.assert_equal(bags_of(texts, settings), whole)
+
+
 def test_odd_rows_are_scored_by_their_own_text_alone(classifier, odd_docs, no_docs):
     model, score = classifier
     scored = score(odd_docs, model)

@@ -68,6 +68,7 @@ def test_a_corpus_keeps_all_rule_matches_and_gains_few_spans(spark, sample_shop)
 
 
 def test_the_network_tells_keys_from_look_alikes(scanner):
+    # The token and the password are made up for this test.
     secrets = ["use ghp_Zq81LmXw0Rt5Yb7NcK3vHs9Df2Ja6Ue4Po1G now", "pwd = 'k9#Tq!2vZx&Lw'"]
     harmless = ["write to jo@mail7.example.com", "call getCustomerAddressLine", "pwd = ${DB_PASS}"]
     found = scanner.spans(pa.array(secrets + harmless))
