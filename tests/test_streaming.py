@@ -249,7 +249,7 @@ def deliver_days(spark, job, days) -> list[str]:
     """A cart and a purchase on each day of December in turn; returns the last batch's plans."""
     for time in (f"2019-12-{day:02} {hour:02}:00" for hour, day in enumerate(days)):
         with executed_plans(spark) as plans:
-            deliver(spark, job, (time, time, "cart"), (time, time, "purchase"))
+            deliver(spark, job, (time, time[:10], "cart"), (time, time, "purchase"))
     return plans
 
 
