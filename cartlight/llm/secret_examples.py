@@ -91,8 +91,8 @@ def _snippet(draw: random.Random, is_secret: bool) -> tuple[str, tuple[int, int]
     else:
         value = _placeholder(draw) if is_announced and draw.random() < 0.7 else _name(draw)
     lead, tail = draw.choice(_SENSITIVE_SETTINGS if is_announced else _NEUTRAL_SETTINGS).split("{}")
-    lead = "".join(_word(draw) + draw.choice("    \n") for _ in range(draw.randint(0, 5))) + lead
-    tail += "".join(draw.choice("    \n") + _word(draw) for _ in range(draw.randint(0, 3)))
+    lead = "".join(_filler(draw) + draw.choice("    \n") for _ in range(draw.randint(0, 5))) + lead
+    tail += "".join(draw.choice("    \n") + _filler(draw) for _ in range(draw.randint(0, 3)))
     return lead + value + tail, (len(lead), len(lead) + len(value))
 
 
@@ -132,6 +132,13 @@ def _name(draw: random.Random) -> str:
     return name.upper() if draw.random() < 0.15 else name
 
 
+def _filler(draw: random.Random) -> str:
+    """A word of the surrounding text. Signs and digits there must not make a value suspicious."""
+    signs, number = draw.choice(string.punctuation) * draw.randint(1, 3), str(draw.randint(0, 999))
+    word = _word(draw) + draw.choice(("", "", "", "", "é", signs, signs, number))
+    return draw.choice((word, word, word, word.title(), word.upper()))
+
+
 def _word(draw: random.Random) -> str:
     onsets = (*"bcdfghjklmnprstvwyz", "", "", "th", "st", "ch", "pr", "qu", "sch")
     endings = (*"nrstlmxdc", "", "", "", "", "", "ng", "nt")
