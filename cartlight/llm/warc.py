@@ -12,6 +12,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from cartlight.llm.warc_format import MAGIC, RECORD, parse_records
 from cartlight.llm.workers import map_batches
+from cartlight.operators.joins import salted_join
 from cartlight.workspace import materialize_as_table
 
 CAPTURE_TYPES = ("response", "revisit", "resource")
@@ -71,13 +72,13 @@ def assemble_captures(records: DataFrame) -> DataFrame:
 def with_originals(captures: DataFrame, refers_to: str = "response.refers_to") -> DataFrame:
     """Add to each revisit, as `original`, all columns of the capture that it refers to.
 
-    It is null for other captures, and when that capture is not among those given. Both sides are
-    read from a table, so that adaptive execution can split a payload with very many revisits.
+    It is null for other captures, and when that capture is not among those given. The join is
+    salted, since one payload, such as an error page, may have very many revisits.
     """
     captures = materialize_as_table(captures.drop("original"))
     rows = captures.select(F.struct("*"), refers_to).toDF("row", "wanted")
     originals = captures.select("capture_id", F.struct("*")).toDF("wanted", "original")
-    revisits = rows.where(F.col("wanted").isNotNull()).join(originals, "wanted", "left")
+    revisits = salted_join(rows.where(F.col("wanted").isNotNull()), originals, ["wanted"], "left")
     others = rows.where(F.col("wanted").isNull())
     return revisits.unionByName(others, allowMissingColumns=True).select("row.*", "original")
 

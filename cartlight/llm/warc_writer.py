@@ -113,13 +113,13 @@ def _capture(row: dict, copy: int, date: str) -> Iterator[bytes]:
     if main == "response":
         yield record("response", f"{HTTP_TYPE}; msgtype=response", head + row["payload"], digest)
     else:
-        reference = (
+        pointer = (
             ("WARC-Profile", _REVISIT_PROFILE),
             ("WARC-Refers-To", _record_id(original, row["digest"], 0, "response")),
             ("WARC-Refers-To-Target-URI", _uri(original)),
             ("WARC-Refers-To-Date", date),
         )
-        yield record("revisit", f"{HTTP_TYPE}; msgtype=response", head, digest, *reference)
+        yield record("revisit", f"{HTTP_TYPE}; msgtype=response", head, digest, *pointer)
 
     host, _, path = uri.partition("#")[0].partition("://")[2].partition("/")
     request = f"GET /{path} HTTP/1.1\r\nHost: {host}\r\n\r\n".encode()
