@@ -12,7 +12,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cartlight.llm.corpus import computed_once, repeat_rows, whole_text
+from cartlight.llm.corpus import repeat_rows, whole_text
 
 SAMPLES = 32
 
@@ -41,9 +41,8 @@ def weighted_fingerprints(
         F.xxhash64(whole_text(), F.spark_partition_id()).alias("digest"),
         whole_text().alias("text"),
     )
-    entries = F.posexplode(_weighted_terms(F.col("text"), seed)).alias("place", "entry")
-    terms = rows.select("*", entries).select(*own_keys, "digest", "place", "entry.*")
-    lowest = [F.min(_draw(F.col("term"), F.col("log_weight"), each)) for each in range(samples)]
+    lowest = [F.min(_draw(F.col("term"), F.col("weight"), each)) for each in range(samples)]
+    terms = _weighted_terms(rows, seed)
     sampled = terms.groupBy(*own_keys, "digest").agg(
         F.count_if(F.col("place") == 0).alias("copies"), F.array(*lowest).alias("draws")
     )
@@ -64,40 +63,44 @@ def likeness(first: Column | str, second: Column | str) -> Column:
     return F.array_size(equal) / F.array_size(starts)
 
 
-def _weighted_terms(text: Column, seed: int) -> Column:
-    """For each distinct term, its hash and the logarithm of its count."""
+def _weighted_terms(rows: DataFrame, seed: int) -> DataFrame:
+    """A row for each distinct `term` of a text, with its `place` among them and its `weight`.
 
-    def runs(hashes: Column) -> Column:
-        def is_edge(at: Column) -> Column:
-            return ~F.get(hashes, at - 1).eqNullSafe(F.get(hashes, at))
-
-        def entries(ends: Column) -> Column:
-            return F.transform(
-                ends,
-                lambda end, run: F.struct(
-                    F.coalesce(F.get(hashes, end - 1), F.lit(0)).alias("term"),
-                    F.log(end - F.coalesce(F.get(ends, run - 1), F.lit(0))).alias("log_weight"),
-                ),
-            )
-
-        return computed_once(F.filter(F.sequence(F.lit(1), F.size(hashes)), is_edge), entries)
+    Equal terms are runs among the text's sorted hashes. A text without terms gets one of hash 0.
+    """
 
-    def or_empty_term(words: Column) -> Column:
-        return F.when(F.size(words) > 0, words).otherwise(F.array(F.lit("")))
+    def hashed(term: Column) -> Column:
+        return F.xxhash64(F.lit(seed), term)
+
+    def ends_run(at: Column) -> Column:
+        return ~F.get("hashes", at - 1).eqNullSafe(F.get("hashes", at))
+
+    hashes = F.array_remove(F.transform(F.split("text", r"\s+"), hashed), hashed(F.lit("")))
+    ends = F.filter(F.sequence(F.lit(1), F.size("hashes")), ends_run)
+    end, start = F.col("end"), F.coalesce(F.get("ends", F.col("place") - 1), F.lit(0))
+    # Exploding a single value keeps the optimizer from computing it anew wherever it is used.
+    return (
+        rows.withColumn("hashes", F.explode(F.array(F.sort_array(hashes))))
+        .withColumn("ends", F.explode(F.array(ends)))
+        .select("*", F.posexplode_outer("ends").alias("place", "end"))
+        .withColumns({"term": F.get("hashes", end - 1), "weight": end - start})
+        .fillna({"place": 0, "term": 0, "weight": 1})
+    )
 
-    terms = computed_once(F.array_remove(F.split(text, r"\s+"), ""), or_empty_term)
-    hashes = F.transform(terms, lambda term: F.xxhash64(F.lit(seed), term))
-    return computed_once(F.sort_array(hashes), runs)
 
+def _draw(term: Column, weight: Column, sample: int) -> Column:
+    """The term's draw in one sample. The lowest wins, and its value tells the term and level.
 
-def _draw(term: Column, log_weight: Column, sample: int) -> Column:
-    """The term's draw in one sample. The lowest wins, and its value tells the term and level."""
+    With r and c from Gamma(2, 1) and a uniform b, the level is t = floor(ln(weight) / r + b) and
+    the draw is c / exp(r * (t - b + 1)). For uniform u and v, r = -ln(uv) and b = ln(u) / ln(uv)
+    are just such numbers. The draw is then c * v * (uv)^t, and t is 0 whenever weight * v < 1,
+    which spares most terms two of three logarithms.
+    """
     first, second = (F.xxhash64(F.lit(2 * sample + half), term) for half in range(2))
-    step = -F.log(_uniform(first, 0) * _uniform(first, 1))
-    scale = -F.log(_uniform(second, 0) * _uniform(second, 1))
-    offset = _uniform(first, 2)
-    level = F.floor(log_weight / step + offset)
-    return scale * F.exp(-step * (level - offset + 1))
+    u, v = _uniform(first, 0), _uniform(first, 1)
+    gamma = -F.log(_uniform(second, 0) * _uniform(second, 1))
+    level = F.floor(F.log(u / weight) / F.log(u * v))
+    return gamma * v * F.when(weight * v < 1, 1.0).otherwise(F.pow(u * v, level))
 
 
 def _uniform(bits: Column, part: int) -> Column:
