@@ -38,12 +38,15 @@ def encode_documents(
     vocabulary: Vocabulary,
     keys: Sequence[str] = ("doc_id",),
     leaf_chars: int = LEAF_CHARS,
+    verify: bool = False,
 ) -> DataFrame:
     """For every row, its `keys` and the `token_ids` of its whole `text`, as one pass would give.
 
     A text of up to `leaf_chars` is a single leaf and is encoded where it is read. Only longer ones
     are shuffled. Null and empty texts have no tokens. Keys may be null or repeated, and repeated
     rows stay. Other columns are ignored, and an empty table gives an empty result.
+
+    With `verify`, the task that makes ids also decodes them, and fails unless the text comes back.
     """
     shared = docs.sparkSession.sparkContext.broadcast(vocabulary)
     rows = docs.select(F.struct(*keys).alias("key"), whole_text().alias("text"))
@@ -59,14 +62,14 @@ def encode_documents(
         .agg(F.count("*").alias("copies"))
         .select("key", "tree", "copies", "place", "text")
     )
-    encode, encoded = partial(_encode, shared), "token_ids array<int>"
+    encode, encoded = partial(_encode, shared, verify), "token_ids array<int>"
     in_order = F.sort_array(F.collect_list(F.struct("place", "token_ids")))["token_ids"]
     trees = (
         _convert_last(leaves, encode, encoded)
         .groupBy("key", "tree", "copies")
         .agg(in_order.alias("leaves"))
     )
-    joined = _convert_last(trees.drop("tree"), partial(_join, shared), encoded)
+    joined = _convert_last(trees.drop("tree"), partial(_join, shared, verify), encoded)
     return (
         _convert_last(rows.where(~is_long), encode, encoded)
         .unionByName(repeat_rows(joined, "copies"))
@@ -163,12 +166,24 @@ def _cut(leaf_chars: int, texts: pa.Array) -> _Converted:
         yield rows, pa.array([halves(text, leaf_chars) for text in texts[rows].to_pylist()])
 
 
-def _encode(shared: Broadcast[Vocabulary], texts: pa.Array) -> _Converted:
+def _encode(shared: Broadcast[Vocabulary], verify: bool, texts: pa.Array) -> _Converted:
     for rows in text_slices(texts):
-        yield rows, list_array([shared.value.encode(text) for text in texts[rows].to_pylist()])
+        ids = list_array([shared.value.encode(text) for text in texts[rows].to_pylist()])
+        if verify:
+            _require_round_trip(shared.value, ids, texts[rows])
+        yield rows, ids
+
+
+def _join(shared: Broadcast[Vocabulary], verify: bool, trees: pa.Array) -> _Converted:
+    for row, tree in enumerate(trees):
+        leaves = [leaf.values.to_numpy() for leaf in tree]
+        ids = list_array([concatenate(shared.value, leaves)])
+        if verify:
+            text = shared.value.decode(list_array([np.concatenate(leaves)]))
+            _require_round_trip(shared.value, ids, text)
+        yield slice(row, row + 1), ids
 
 
-def _join(shared: Broadcast[Vocabulary], trees: pa.Array) -> _Converted:
-    for row, leaves in enumerate(trees):
-        ids = concatenate(shared.value, [leaf.values.to_numpy() for leaf in leaves])
-        yield slice(row, row + 1), list_array([ids])
+def _require_round_trip(vocabulary: Vocabulary, ids: pa.Array, texts: pa.Array) -> None:
+    if not pc.all(pc.equal(vocabulary.decode(ids), texts)).as_py():
+        raise ValueError("Token ids do not decode to the text that they were made from")

@@ -79,6 +79,13 @@ def test_bytes_that_are_not_text_are_replaced(spark, vocabulary):
     assert decoded.first().text == "a\ufffdb"
 
 
+def test_verification_catches_a_vocabulary_that_loses_text(spark, vocabulary):
+    lossy = Vocabulary([*vocabulary.tokens[:-1], b"?"], vocabulary.special)
+    docs = small_frame(spark, [(1, "a<|endoftext|>")], "doc_id long, text string")
+    with pytest.raises(Exception, match="do not decode"):
+        encode_documents(docs, lossy, verify=True).collect()
+
+
 def test_an_empty_table_has_no_tokens(no_docs, vocabulary):
     assert rows(decode_documents(encode_documents(no_docs, vocabulary), vocabulary)) == []
 

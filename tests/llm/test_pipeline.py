@@ -49,7 +49,6 @@ def test_each_stage_acts_on_odd_rows_despite_executor_loss(spark, tmp_path, toke
     decoded = Counter(tokenizer.decode(row.token_ids, False) for row in docs.collect())
     assert decoded == Counter(text or "" for (text,) in rows(mixed.select("text")))
     assert f"{prose(700, 50)} password={PLACEHOLDER} end" in decoded
-    assert docs.where("NOT round_trips").isEmpty()
 
 
 def test_an_empty_corpus_gives_no_tokens(spark, no_docs, tmp_path):
