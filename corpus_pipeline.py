@@ -11,8 +11,8 @@ import argparse
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cartlight.llm.bpe import decode_documents, encode_documents
-from cartlight.llm.corpus import read_documents, read_labels, whole_text
+from cartlight.llm.bpe import encode_documents
+from cartlight.llm.corpus import read_documents, read_labels
 from cartlight.llm.mixing import mixed_stream
 from cartlight.llm.secret_examples import bootstrap_findings
 from cartlight.llm.secret_scan import fit_scanner, redact_secrets
@@ -48,17 +48,11 @@ def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """For every row: `doc_id`, `lang`, `source`, the `token_ids` of its text, and `n_tokens`.
 
-    The ids are decoded again, and `round_trips` tells whether that gives back the very text.
+    All ids are decoded again, and the stage fails unless that gives back every text.
     """
-    vocabulary, keys = Vocabulary.load(spark), ["doc_id", "lang", "source"]
-    digested = docs.select(*keys, "text", F.xxhash64(whole_text()).alias("digest"))
-    encoded = encode_documents(digested, vocabulary, [*keys, "digest"])
-    return decode_documents(encoded, vocabulary).select(
-        *keys,
-        "token_ids",
-        F.size("token_ids").cast("long").alias("n_tokens"),
-        (F.xxhash64("text") == F.col("digest")).alias("round_trips"),
-    )
+    keys = ("doc_id", "lang", "source")
+    encoded = encode_documents(docs, Vocabulary.load(spark), keys, verify=True)
+    return encoded.withColumn("n_tokens", F.size("token_ids").cast("long"))
 
 
 STAGES = [
