@@ -2,13 +2,14 @@
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cartlight.defaults import CUTOFF
 from cartlight.features.interactions import conversion_rates, pair_totals, summed
 from cartlight.functions.events import TYPE_COUNTS, type_counts
 from cartlight.operators.filters import since_cutoff
+from cartlight.operators.joins import split_hot_rows
 from cartlight.operators.quantiles import exact_quantiles
 from cartlight.workspace import materialize
 
@@ -43,23 +44,24 @@ def product_descriptions(events: DataFrame) -> DataFrame:
 
     The attributes come together from one event, even where they are null. Among events at the
     same instant the lowest attributes win, nulls last. One pass over the events counts each
-    variant, and both results derive from those counts.
+    variant, and both results derive from those counts. Only a product with more variants than a
+    task should hold takes the longer way to its median.
     """
     variants = materialize(
         events.groupBy("product_id", *ATTRIBUTES, "price").agg(
             F.max("event_time").alias("last_seen"), F.count("*").alias("events")
         )
     )
-    medians = exact_quantiles(variants, ["product_id"], "price", {"median_price": 0.5}, "events")
-    newest_first = Window.partitionBy("product_id").orderBy(
-        F.desc("last_seen"), *map(F.asc_nulls_last, ATTRIBUTES)
-    )
-    return (
-        variants.withColumn("age", F.row_number().over(newest_first))
-        .where(F.col("age") == 1)
-        .join(medians, "product_id", "left")
-        .select("product_id", *ATTRIBUTES, F.col("median_price").alias("price"))
-    )
+    nulls_last = (key for name in ATTRIBUTES for key in (F.col(name).isNull(), F.col(name)))
+    latest = F.min(F.struct(-F.unix_micros("last_seen"), *nulls_last)).alias("latest")
+    hot, ordinary = split_hot_rows(variants, ["product_id"])
+    median = F.percentile("price", 0.5, F.col("events")).alias("price")
+    products = ordinary.groupBy("product_id").agg(latest, median)
+    if hot is not None:
+        medians = exact_quantiles(hot, ["product_id"], "price", {"price": 0.5}, "events")
+        described = hot.groupBy("product_id").agg(latest).join(medians, "product_id", "left")
+        products = products.union(described)
+    return products.select("product_id", *(f"latest.{name}" for name in ATTRIBUTES), "price")
 
 
 def product_features(

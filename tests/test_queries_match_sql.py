@@ -145,3 +145,9 @@ def test_hot_keys_change_no_timeline(spark, awkward_shop, monkeypatch, query):
     with executed_plans(spark) as executed:
         assert_same_rows(rows(query(spark, awkward_shop)), ordinary)
     assert SLICE in "".join(executed)
+
+
+def test_products_with_very_many_variants_match_the_same_sql(spark, awkward_shop, monkeypatch):
+    monkeypatch.setattr(joins, "ROWS_PER_LANE", 2)
+    products = features.product_features(spark, awkward_shop)
+    assert_matches_sql(products, awkward_shop, features_sql.PRODUCT_FEATURES)
