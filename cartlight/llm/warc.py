@@ -117,9 +117,9 @@ def _nearest_captures(responses: DataFrame, companions: DataFrame) -> DataFrame:
 
 def _records(payloads: bool, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     pieces = (
-        (file, piece.as_py())
+        row
         for batch in batches
-        for file, piece in zip(batch["file"].to_pylist(), batch["piece"])
+        for row in zip(*(column.to_numpy(zero_copy_only=False) for column in batch.columns))
     )
     rows, size = [], 0
     for file, own in groupby(pieces, itemgetter(0)):

@@ -13,7 +13,9 @@ HTTP_TYPE = "application/http"
 
 _BLANK_LINE = b"\r\n\r\n"
 _LINE_ENDS = re.compile(rb"[\r\n]*")
-_FOLDED_LINE = re.compile(r"\r?\n[ \t]+")
+_CONTENT_LENGTH = re.compile(rb"\n(?i:content-length):[ \t]*(\d+)")
+_FOLDED_LINE = re.compile(r"\r\n[ \t]+")
+_FIELD = re.compile(r"\n([^\s:]+):[ \t]*(.*\S|)")
 
 type Fields = list[tuple[str, str]]
 
@@ -69,19 +71,18 @@ def parse_records(file: str, chunks: Iterable[bytes]) -> Iterator[dict]:
     buffer, wanted = bytearray(), 0
     for chunk in chunks:
         buffer += chunk
-        while len(buffer) >= wanted:
+        while buffer and len(buffer) >= wanted:
             del buffer[: _LINE_ENDS.match(buffer).end()]
             if not MAGIC.encode().startswith(buffer[: len(MAGIC)]):
                 raise ValueError(f"{file} has other data where a WARC record should begin")
             if (head_end := buffer.find(_BLANK_LINE)) < 0:
                 break
-            headers = _parse_fields(buffer[:head_end])
-            length = {name.lower(): value for name, value in headers}.get("content-length", "")
-            if not length.isdecimal():
+            if not (length := _CONTENT_LENGTH.search(buffer, 0, head_end)):
                 raise ValueError(f"{file} has a WARC record without a Content-Length")
             block_start = head_end + len(_BLANK_LINE)
-            wanted = block_start + int(length)
+            wanted = block_start + int(length[1])
             if len(buffer) >= wanted:
+                headers = _parse_fields(buffer[:head_end])
                 yield _row(file, headers, bytes(buffer[block_start:wanted]))
                 del buffer[:wanted]
                 wanted = 0
@@ -90,9 +91,7 @@ def parse_records(file: str, chunks: Iterable[bytes]) -> Iterator[dict]:
 
 
 def _parse_fields(data: bytes | bytearray) -> Fields:
-    lines = _FOLDED_LINE.sub(" ", data.decode(errors="replace")).split("\n")
-    parts = (line.partition(":") for line in lines)
-    return [(name.strip(), value.strip()) for name, colon, value in parts if colon]
+    return _FIELD.findall(_FOLDED_LINE.sub(" ", "\n" + data.decode(errors="replace")))
 
 
 def _row(file: str, headers: Fields, block: bytes) -> dict:
@@ -100,9 +99,9 @@ def _row(file: str, headers: Fields, block: bytes) -> dict:
     for name, value in headers:
         known = name.lower()
         if known in _COLUMN_OF_HEADER:
-            row[_COLUMN_OF_HEADER[known]] = value.removeprefix("<").removesuffix(">")
+            row[_COLUMN_OF_HEADER[known]] = value.strip("<>")
         elif known == "warc-concurrent-to":
-            row["concurrent_to"].append(value.removeprefix("<").removesuffix(">"))
+            row["concurrent_to"].append(value.strip("<>"))
         elif known != "content-length":
             row["other_headers"].append((name, value))
     if "record_id" not in row:

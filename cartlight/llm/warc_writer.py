@@ -1,6 +1,6 @@
 """Archiving web pages as WARC files, in which a payload that recurs is stored only once."""
 
-import uuid
+import hashlib
 import zlib
 from collections.abc import Iterator
 from datetime import UTC, datetime
@@ -22,9 +22,12 @@ PAGE_ID_FIELD = "page-id"
 NO_URL = "about:blank"
 
 _REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
+_RECORD_TYPES = ("response", "revisit", "request", "metadata")
 _URI_SIGNS = "%:/?#[]@!$&'()*+,;="
 _CAPTURES_PER_BATCH = 256
-_COMPRESSION_LEVEL = 3
+
+# A shorter record is mostly identifiers. Deflating it takes long and saves little, so it is stored.
+_DEFLATE_FROM_BYTES = 512
 
 
 def write_warc(
@@ -83,9 +86,8 @@ def _compressed(date: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Rec
 
     A member ends with the top byte of its size, which is zero for the short metadata record.
     """
-    gzip = partial(zlib.compress, level=_COMPRESSION_LEVEL, wbits=16 + zlib.MAX_WBITS)
     captures = (
-        b"".join(map(gzip, _capture(row, copy, date)))
+        b"".join(map(_gzip, _capture(row, copy, date)))
         for batch in batches
         for rows in text_slices(batch["payload"])
         for row in batch[rows].to_pylist()
@@ -95,14 +97,19 @@ def _compressed(date: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Rec
         yield pa.record_batch({"members": pa.array(members, pa.binary())})
 
 
+def _gzip(record: bytes) -> bytes:
+    level = zlib.Z_BEST_SPEED if len(record) >= _DEFLATE_FROM_BYTES else zlib.Z_NO_COMPRESSION
+    return zlib.compress(record, level, 16 + zlib.MAX_WBITS)
+
+
 def _capture(row: dict, copy: int, date: str) -> Iterator[bytes]:
     page, original, uri = row["page"], row["original"], _uri(row["page"])
     main = "response" if original is None or (page == original and copy == 0) else "revisit"
-    concurrent = ("WARC-Concurrent-To", _record_id(page, row["digest"], copy, main))
+    ids = _record_ids(page, row["digest"], copy)
+    concurrent = ("WARC-Concurrent-To", ids[main])
 
     def record(kind: str, content_type: str, block: bytes, *more: tuple[str, str]) -> bytes:
-        own_id = _record_id(page, row["digest"], copy, kind)
-        identity = [("WARC-Type", kind), ("WARC-Record-ID", own_id), ("WARC-Date", date)]
+        identity = [("WARC-Type", kind), ("WARC-Record-ID", ids[kind]), ("WARC-Date", date)]
         return format_record(
             [*identity, ("WARC-Target-URI", uri), *more, ("Content-Type", content_type)], block
         )
@@ -115,7 +122,7 @@ def _capture(row: dict, copy: int, date: str) -> Iterator[bytes]:
     else:
         pointer = (
             ("WARC-Profile", _REVISIT_PROFILE),
-            ("WARC-Refers-To", _record_id(original, row["digest"], 0, "response")),
+            ("WARC-Refers-To", _record_ids(original, row["digest"], 0)["response"]),
             ("WARC-Refers-To-Target-URI", _uri(original)),
             ("WARC-Refers-To-Date", date),
         )
@@ -132,7 +139,11 @@ def _uri(page: dict) -> str:
     return quote(page["url"] or NO_URL, safe=_URI_SIGNS)
 
 
-def _record_id(page: dict, digest: bytes, copy: int, role: str) -> str:
-    """Derived rather than drawn, so that a revisit can name its response and a retry agrees."""
-    name = repr((page["id"], page["url"], digest.hex(), copy, role))
-    return f"<{uuid.uuid5(uuid.NAMESPACE_URL, name).urn}>"
+def _record_ids(page: dict, digest: bytes, copy: int) -> dict[str, str]:
+    """A version 8 UUID for each type of record, the last digit telling them apart.
+
+    They are derived rather than drawn, so that a revisit can name its response and a retry agrees.
+    """
+    bits = hashlib.sha256(repr((page["id"], page["url"], copy)).encode() + digest).hexdigest()
+    stem = f"{bits[:8]}-{bits[8:12]}-8{bits[12:15]}-8{bits[15:18]}-{bits[18:29]}"
+    return {kind: f"<urn:uuid:{stem}{digit}>" for digit, kind in enumerate(_RECORD_TYPES)}
