@@ -3,10 +3,13 @@
 Candidates come from prefix filtering (Xiao et al., "Efficient Similarity Joins for Near Duplicate
 Detection", 2008), on pairs of products. With products ordered from rare to popular, two alike sets
 must share two of their first few. Users are listed under such pairs, so a single shared product
-never brings them together, however many have touched it. The users of each list are dealt into
-small pages. A user reads one page per list at first, and ever more in later passes, until enough
-look-alikes are found or no page is left. A crowd of near-identical users is thus settled in one
-pass, while someone with few look-alikes still finds every one of them.
+never brings them together, however many have touched it.
+
+The users of each list are dealt into small pages, and everyone first reads one page per list. That
+settles any crowd of near-identical users. For the others, long lists are split by a third shared
+product, then a fourth and so on, for as long as that saves work. Signatures thus lengthen as the
+shop grows, instead of the lists. What is left is read in ever more pages, until a user has enough
+look-alikes or has seen them all.
 """
 
 from pyspark.sql import Column, DataFrame, Window
@@ -14,14 +17,19 @@ from pyspark.sql import functions as F
 
 from cartlight.features.interactions import PAIR
 from cartlight.operators.joins import salted_join
+from cartlight.operators.merge import union_batches
 from cartlight.operators.ranking import RANK, top_k_per_group
-from cartlight.workspace import materialize
+from cartlight.workspace import Scratch, materialize
 
 PAGE_USERS = 32
 PAGES_GROWTH = 16
 
+# A list is split only if it takes this many comparisons for every new entry that would be made.
+COMPARISONS_PER_ENTRY = 8
+
 # Each set is folded into 256 bits. Two sets differ in at least as many products as bits.
 _FINGERPRINT = [f"bits_{word}" for word in range(4)]
+_USER = ["user_id", "size", "needed", *_FINGERPRINT]
 
 # Filters must never lose a pair on the threshold to floating-point error.
 _SLACK = 1e-9
@@ -33,6 +41,7 @@ def similar_users(
     min_products: int = 5,
     k: int = 5,
     page_users: int = PAGE_USERS,
+    comparisons_per_entry: float = COMPARISONS_PER_ENTRY,
 ) -> DataFrame:
     """`k` alike users for each user, or all if there are fewer, with their exact overlap.
 
@@ -40,57 +49,193 @@ def similar_users(
     products reaches `min_jaccard`. Where more than `k` are alike, any `k` of them are returned.
     """
     sets = materialize(events.select(*PAIR).distinct())
-    entries = list_entries(sets, min_jaccard, min_products, page_users)
-    most_pages = entries.agg(F.max(F.greatest("lead_pages", "tail_pages"))).first()[0] or 1
-
-    found, seekers, pages = None, entries, range(1)
-    while pages.start < most_pages:
-        matches = _verified(_candidates(seekers, entries, pages, min_jaccard), sets, min_jaccard)
-        matches = matches if found is None else matches.unionByName(found.drop(RANK)).distinct()
-        found = materialize(top_k_per_group(matches, ["user_id"], k, "jaccard", "similar_user_id"))
-        settled = found.where(F.col(RANK) == k).select("user_id")
-        seekers = salted_join(entries, settled, ["user_id"], "left_anti")
-        pages = range(pages.stop, pages.stop * PAGES_GROWTH)
-    return found.drop(RANK)
-
-
-def list_entries(
-    sets: DataFrame, min_jaccard: float, min_products: int, page_users: int = PAGE_USERS
-) -> DataFrame:
+
+    def best_matches(entries: DataFrame, pages: range, *earlier: DataFrame) -> DataFrame:
+        matches = _verified(_candidates(entries, pages, min_jaccard), sets, min_jaccard)
+        matches = union_batches([matches, *(known.drop(RANK) for known in earlier)]).distinct()
+        return materialize(top_k_per_group(matches, ["user_id"], k, "jaccard", "similar_user_id"))
+
+    def still_seeking(entries: DataFrame, found: DataFrame) -> DataFrame:
+        settled = found.where(F.col(RANK) == k).select("user_id", F.lit(False).alias("seeking"))
+        marked = salted_join(entries.drop("seeking"), settled, ["user_id"], "left")
+        return marked.fillna({"seeking": True})
+
+    with Scratch() as scratch:
+        products = scratch.table(ordered_products(sets, min_jaccard, min_products))
+        entries = scratch.table(list_entries(products, min_jaccard))
+        entries = scratch.table(_with_pages(entries, page_users))
+        found = best_matches(entries, range(1))
+
+        page_count = F.greatest("lead_pages", "tail_pages")
+        unread = entries.where(page_count > 1).drop("lead_pages", "tail_pages")
+        if unread.isEmpty():
+            return found.drop(RANK)
+        unread = scratch.table(still_seeking(unread, found))
+        entries = split_long_lists(unread, products, min_jaccard, comparisons_per_entry, scratch)
+        entries = scratch.table(_with_pages(entries, page_users))
+        most_pages, pages = entries.agg(F.max(page_count)).first()[0] or 0, range(PAGES_GROWTH)
+        while pages.start < most_pages:
+            found = best_matches(still_seeking(entries, found), pages, found)
+            pages = range(pages.stop, pages.stop * PAGES_GROWTH)
+        return found.drop(RANK)
+
+
+def ordered_products(sets: DataFrame, min_jaccard: float, min_products: int) -> DataFrame:
+    """Each user's products, with the set's `size` and the overlap `needed` with any alike set.
+
+    Products are ordered by band: a popularity class, split 256 ways. `rest` counts the user's
+    products from this band on. The window runs over bands and not products, so it stays small for
+    an account that has touched everything.
+    """
+    popularity = F.floor(8 * F.log2(F.count("*")))
+    bands = sets.groupBy("product_id").agg(
+        (popularity * 256 + F.pmod(F.hash("product_id"), F.lit(256))).alias("band")
+    )
+    banded = salted_join(sets, bands, ["product_id"])
+
+    bit = F.pmod(F.xxhash64("product_id"), F.lit(64 * len(_FINGERPRINT))).cast("int")
+    mask = _power_of_two(bit % 64)
+    user = Window.partitionBy("user_id")
+    onwards = user.orderBy(F.desc("band")).rowsBetween(Window.unboundedPreceding, 0)
+    size = F.col("size")
+    smallest_partner = F.greatest(size * min_jaccard, F.lit(min_products))
+    needed = F.ceil((size + smallest_partner) * min_jaccard / (1 + min_jaccard) * (1 - _SLACK))
+    user_bands = (
+        banded.groupBy("user_id", "band")
+        .agg(
+            F.count("*").alias("products"),
+            *(
+                F.bit_xor(F.when(F.floor(bit / 64) == word, mask).otherwise(0)).alias(name)
+                for word, name in enumerate(_FINGERPRINT)
+            ),
+        )
+        .select(
+            "user_id",
+            "band",
+            F.sum("products").over(onwards).alias("rest"),
+            F.sum("products").over(user).alias("size"),
+            *(F.bit_xor(name).over(user).alias(name) for name in _FINGERPRINT),
+        )
+        .where(size >= min_products)
+        .withColumn("needed", needed)
+    )
+    return banded.join(user_bands, ["user_id", "band"])
+
+
+def list_entries(products: DataFrame, min_jaccard: float) -> DataFrame:
     """The `signature`s, each a pair of products, under which a user may meet an alike one.
 
     A large set would have too many pairs, so its products are hashed into `groups`, and only those
     of one group are paired. Any `groups + 1` shared products hold such a pair. Two sets meet at the
     number of groups that suits the smaller one, so a user is listed for up to three such numbers.
     `rest` bounds an overlap whose first pair this is. A `lead` pair is early enough to be the first
-    with a set that is as large or larger.
+    with a set that is as large or larger. Up to the signature's `last` product, such an overlap
+    holds at most `taken` products.
     """
     size, groups = F.col("size"), F.col("groups")
     fewest, own = (_group_bits(n, min_jaccard) for n in (size * min_jaccard - _SLACK, size))
-    user = ["user_id", "size", *_FINGERPRINT, "groups"]
     grouped = (
-        _prefixes(sets, min_jaccard, min_products)
+        products.where(F.col("rest") + _power_of_two(own) >= F.col("needed"))
         .withColumn("groups", F.explode(F.transform(F.sequence(fewest, own), _power_of_two)))
-        .groupBy(*user, F.pmod(F.xxhash64("product_id", "groups"), groups))
-        .agg(F.sort_array(F.collect_list(F.struct("band", "product_id", "rest"))).alias("products"))
+        .groupBy(*_USER, groups, F.pmod(F.xxhash64("product_id", "groups"), groups))
+        .agg(F.sort_array(F.collect_list(F.struct(_place(), "rest"))).alias("products"))
     )
     # A product is paired with itself for a set so small that one shared product can be enough.
-    is_single = F.col("first.product_id") == F.col("second.product_id")
+    is_single = F.col("first.place") == F.col("second.place")
     reach = F.least(F.col("first.rest") + groups - 1, F.col("second.rest") + groups)
-    share = F.col("rest") / size + _SLACK
     entries = (
         grouped.select("*", F.posexplode("products").alias("at", "first"))
         .withColumn("second", F.explode(F.slice("products", F.col("at") + 1, F.size("products"))))
-        .withColumn("rest", F.when(is_single, 1).otherwise(reach))
-        .where(share >= min_jaccard)
         .select(
-            *user[:-1],
-            "rest",
-            F.xxhash64("groups", "first.product_id", "second.product_id").alias("signature"),
-            ((groups == _power_of_two(own)) & (share >= _lead_share(min_jaccard))).alias("lead"),
+            *_USER,
+            F.xxhash64("groups", "first.place", "second.place").alias("signature"),
+            F.when(is_single, 1).otherwise(reach).alias("rest"),
+            F.when(~is_single, F.col("second.place")).alias("last"),
+            (groups + 1).alias("taken"),
+            (groups == _power_of_two(own)).alias("lead"),
+            F.lit(True).alias("seeking"),
         )
     )
-    return materialize(_with_pages(materialize(entries), page_users))
+    return _within_reach(entries, min_jaccard)
+
+
+def split_long_lists(
+    entries: DataFrame,
+    products: DataFrame,
+    min_jaccard: float,
+    comparisons_per_entry: float,
+    scratch: Scratch,
+) -> DataFrame:
+    """Split lists by their users' next shared product, again and again. No alike pair is parted.
+
+    A split stays only if it halves the list's comparisons. So the number of passes is logarithmic,
+    and a crowd that no product tells apart is never multiplied.
+    """
+    finished, comparisons = [], F.col("comparisons")
+    next_products = F.when(F.col("last").isNotNull(), F.col("rest") - F.col("needed") + 1)
+    while True:
+        long = scratch.table(
+            entries.groupBy("signature")
+            .agg(list_comparisons(), F.sum(next_products).alias("new_entries"))
+            .where(comparisons > comparisons_per_entry * F.col("new_entries"))
+        )
+        if long.isEmpty():
+            return scratch.table(union_batches([*finished, entries])) if finished else entries
+        crowded = salted_join(entries, long.select("signature"), ["signature"], "left_semi")
+        parts = scratch.table(_extended(crowded, products, min_jaccard))
+        remaining = (
+            parts.groupBy("parent", "signature")
+            .agg(list_comparisons())
+            .groupBy(F.col("parent").alias("signature"))
+            .agg(F.sum(comparisons).alias("remaining"))
+        )
+        split = scratch.table(
+            long.join(remaining, "signature", "left")
+            .where(2 * F.coalesce("remaining", F.lit(0)) <= comparisons)
+            .select("signature")
+        )
+        finished.append(salted_join(entries, split, ["signature"], "left_anti"))
+        kept = salted_join(parts, split.toDF("parent"), ["parent"], "left_semi")
+        entries = scratch.table(kept.drop("parent"))
+
+
+def list_comparisons() -> Column:
+    """An aggregate over one list: the `comparisons` made if all its seekers read every page."""
+    lead, seeking = F.col("lead"), F.col("seeking")
+    by_leads = F.count_if(seeking & lead) * (F.count("*") - 1)
+    return (by_leads + F.count_if(seeking & ~lead) * F.count_if(lead)).alias("comparisons")
+
+
+def _extended(entries: DataFrame, products: DataFrame, min_jaccard: float) -> DataFrame:
+    """Each entry under every product that could be shared next, and once for sharing no more."""
+    entries, taken = entries.withColumn("parent", F.col("signature")), F.col("taken")
+    following = products.select("user_id", _place(), F.col("rest").alias("onwards"))
+    longer = (
+        salted_join(following, entries, ["user_id"])
+        .where(F.col("place") > F.col("last"))
+        .withColumns(
+            {
+                "signature": F.xxhash64("parent", "place"),
+                "rest": F.least("rest", taken + F.col("onwards")),
+                "last": F.col("place"),
+                "taken": taken + 1,
+            }
+        )
+    )
+    ended = entries.withColumns({"rest": F.least("rest", taken), "last": F.lit(None)})
+    return _within_reach(longer.select(entries.columns).union(ended), min_jaccard)
+
+
+def _within_reach(entries: DataFrame, min_jaccard: float) -> DataFrame:
+    """Drop the entries whose `rest` is too little for any set, and let only enough of it lead."""
+    can_lead = F.col("rest") / F.col("size") + _SLACK >= _lead_share(min_jaccard)
+    useful = entries.where(F.col("rest") >= F.col("needed"))
+    return useful.withColumn("lead", F.col("lead") & can_lead)
+
+
+def _place() -> Column:
+    """Where a product stands in the order that all users share."""
+    return F.struct("band", "product_id").alias("place")
 
 
 def _lead_share(min_jaccard: float) -> float:
@@ -107,46 +252,6 @@ def _power_of_two(bits: Column) -> Column:
     return F.call_function("shiftleft", F.lit(1).cast("long"), bits)
 
 
-def _prefixes(sets: DataFrame, min_jaccard: float, min_products: int) -> DataFrame:
-    """The products that can be in the first pair of a user's overlap with an alike user.
-
-    Products are ordered by band: a popularity class, split 256 ways. `rest` counts the user's
-    products from this band on. The window runs over bands and not products, so it stays small for
-    an account that has touched everything.
-    """
-    popularity = F.floor(8 * F.log2(F.count("*")))
-    bands = sets.groupBy("product_id").agg(
-        (popularity * 256 + F.pmod(F.hash("product_id"), F.lit(256))).alias("band")
-    )
-    banded = salted_join(sets, bands, ["product_id"])
-
-    bit = F.pmod(F.xxhash64("product_id"), F.lit(64 * len(_FINGERPRINT))).cast("int")
-    mask = _power_of_two(bit % 64)
-    user = Window.partitionBy("user_id")
-    onwards = user.orderBy(F.desc("band")).rowsBetween(Window.unboundedPreceding, 0)
-    most_groups = _power_of_two(_group_bits(F.col("size"), min_jaccard))
-    share = (F.col("rest") + most_groups) / F.col("size") + _SLACK
-    early_bands = (
-        banded.groupBy("user_id", "band")
-        .agg(
-            F.count("*").alias("products"),
-            *(
-                F.bit_xor(F.when(F.floor(bit / 64) == word, mask).otherwise(0)).alias(name)
-                for word, name in enumerate(_FINGERPRINT)
-            ),
-        )
-        .select(
-            "user_id",
-            "band",
-            F.sum("products").over(onwards).alias("rest"),
-            F.sum("products").over(user).alias("size"),
-            *(F.bit_xor(name).over(user).alias(name) for name in _FINGERPRINT),
-        )
-        .where((F.col("size") >= min_products) & (share >= min_jaccard))
-    )
-    return banded.join(early_bands, ["user_id", "band"])
-
-
 def _with_pages(entries: DataFrame, page_users: int) -> DataFrame:
     """Add a signature's pages of users it leads and of others. One that joins nobody goes."""
     pages = (
@@ -154,16 +259,14 @@ def _with_pages(entries: DataFrame, page_users: int) -> DataFrame:
         .agg(
             F.ceil(F.count_if("lead") / page_users).alias("lead_pages"),
             F.ceil(F.count_if(~F.col("lead")) / page_users).alias("tail_pages"),
-            F.count("*").alias("users"),
+            list_comparisons(),
         )
-        .where((F.col("users") > 1) & (F.col("lead_pages") > 0))
+        .where(F.col("comparisons") > 0)
     )
-    return salted_join(entries, pages.drop("users"), ["signature"])
+    return salted_join(entries, pages.drop("comparisons"), ["signature"])
 
 
-def _candidates(
-    seekers: DataFrame, entries: DataFrame, pages: range, min_jaccard: float
-) -> DataFrame:
+def _candidates(entries: DataFrame, pages: range, min_jaccard: float) -> DataFrame:
     """Pairs that pass the filters on `pages`, which are counted from each seeker's own page.
 
     The first shared pair of alike users leads the smaller set, so two users whom a signature
@@ -184,7 +287,8 @@ def _candidates(
     turns = F.sequence(F.lit(pages.start), F.least(F.lit(pages.stop), F.col("pages")) - 1)
     lists = F.when(F.col("lead"), F.lit([True, False])).otherwise(F.lit([True]))
     probes = (
-        seekers.withColumn("list", F.explode(lists))
+        entries.where("seeking")
+        .withColumn("list", F.explode(lists))
         .withColumn("pages", page_count("list"))
         .where(F.col("pages") > pages.start)
         .withColumn("turn", F.explode(turns))

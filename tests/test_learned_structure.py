@@ -10,10 +10,10 @@ import pytest
 from cartlight.catalogue.queries import product_walk_rank
 from cartlight.features.sql import USER_METRICS, USER_RFM_SEGMENTS
 from cartlight.functions.sql import AS_OF, RECENT_EVENTS, top
-from cartlight.shoppers import queries
+from cartlight.shoppers import lookalikes, queries
 from cartlight.shoppers.clusters import MEASURES, behaviour_clusters, cluster_centres
-from cartlight.shoppers.lookalikes import similar_users
 from cartlight.shoppers.sql import ALL_ALIKE_USERS, ALL_RECOMMENDATION_SCORES
+from cartlight.workspace import Scratch, small_frame
 from tests.compare import assert_matches_sql, rows, sql_rows
 from tests.shops import event, frame
 
@@ -46,7 +46,44 @@ def test_look_alikes_are_found_on_late_pages_among_crowds_and_between_huge_sets(
         if min(len(a), len(b)) >= 5 and 5 * len(a & b) >= 2 * len(a | b)
     ]
     log = [event("2019-10-02", "view", user, p) for user, own in enumerate(sets) for p in own]
-    assert_five_of_each(rows(similar_users(frame(spark, log), page_users=2)), alike)
+    assert_five_of_each(rows(lookalikes.similar_users(frame(spark, log), page_users=2)), alike)
+
+
+def touched(spark, sets):
+    pairs = [(user, product) for user, own in enumerate(sets) for product in own]
+    return small_frame(spark, pairs, "user_id long, product_id long")
+
+
+def test_splitting_lists_parts_no_alike_pair_of_tiny_or_large_sets(spark):
+    draw = random.Random(5)
+    sets = [set(draw.sample(range(25), draw.randrange(1, 10))) for _ in range(500)]
+    sets += [set(draw.sample(range(100, 190), draw.randrange(13, 19))) for _ in range(400)]
+    sets += [set(draw.sample(sorted(own), 9)) | set(range(200, 205)) for own in sets[-100:]]
+    alike = [
+        (one, other, len(a & b), len(a & b) / len(a | b))
+        for (one, a), (other, b) in permutations(enumerate(sets), 2)
+        if 5 * len(a & b) >= 2 * len(a | b)
+    ]
+    found = lookalikes.similar_users(
+        touched(spark, sets), min_products=1, k=len(sets), page_users=1, comparisons_per_entry=0
+    )
+    assert sorted(rows(found)) == alike
+
+
+def test_comparisons_grow_with_the_users_of_one_catalogue_and_not_with_their_square(spark):
+    draw = random.Random(6)
+    sets = [draw.sample(range(30), 8) for _ in range(4000)]
+
+    def comparisons(users: int) -> int:
+        with Scratch() as scratch:
+            products = lookalikes.ordered_products(touched(spark, sets[:users]), 0.7, 5)
+            products = scratch.table(products)
+            entries = scratch.table(lookalikes.list_entries(products, 0.7))
+            lists = lookalikes.split_long_lists(entries, products, 0.7, 2, scratch)
+            work = lists.groupBy("signature").agg(lookalikes.list_comparisons())
+            return work.groupBy().sum("comparisons").first()[0]
+
+    assert comparisons(4000) <= 6 * comparisons(1000)
 
 
 def test_clusters_are_tight(spark, any_shop):
