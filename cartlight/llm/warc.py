@@ -12,6 +12,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from cartlight.llm.warc_format import MAGIC, RECORD, parse_records
 from cartlight.llm.workers import map_batches
+from cartlight.operators.graphs import connected_components
 from cartlight.operators.joins import salted_join
 from cartlight.workspace import materialize_as_table
 
@@ -42,24 +43,29 @@ def assemble_captures(records: DataFrame) -> DataFrame:
     """One row per `capture_id`: its `response` record and the lists `requests` and `metadata`.
 
     The response is a response, revisit or resource record. A request or metadata record joins it
-    if either names the other in WARC-Concurrent-To, or if one other such record links the two. The
-    records may lie in any order and in different files. One that could join several captures takes
-    the nearest, then the lowest id. One that joins none gets a row of its own, without a response.
+    if either names the other in WARC-Concurrent-To, or else if a chain of such records, of any
+    length, links the two. The records may lie in any order and in different files. One that could
+    join several captures takes the lowest id. One that joins none gets a row of its own, without a
+    response.
 
-    Records that were read twice count once. Other types, such as warcinfo, are left out.
+    A record id counts once, however often and from whichever files it was read. Other types, such
+    as warcinfo, are left out, and no records give no captures.
     """
-    record_type = F.col("record_type")
-    records = materialize_as_table(records.select(*RECORD.names))
+    record_type, record = F.col("record.record_type"), F.col("record")
+    records = materialize_as_table(records.select(*RECORD.names)).select(
+        "record_id", "concurrent_to", F.struct(*RECORD.names).alias("record")
+    )
     responses = records.where(record_type.isin(*CAPTURE_TYPES))
     companions = records.where(record_type.isin(*COMPANION_TYPES))
-    record = F.struct(*RECORD.names)
 
     def listed(kind: str) -> Column:
-        return F.array_distinct(F.sort_array(F.collect_list(F.when(record_type == kind, record))))
+        return F.sort_array(F.collect_list(F.when(record_type == kind, record)))
 
     return (
-        companions.join(_nearest_captures(responses, companions), "record_id", "left")
-        .unionByName(responses, allowMissingColumns=True)
+        companions.groupBy("record_id")
+        .agg(F.min(record).alias("record"))
+        .join(_linked_captures(responses, companions), "record_id", "left")
+        .unionByName(responses.drop("concurrent_to"), allowMissingColumns=True)
         .groupBy(F.coalesce("capture_id", "record_id").alias("capture_id"))
         .agg(
             F.min(F.when(record_type.isin(*CAPTURE_TYPES), record)).alias("response"),
@@ -89,30 +95,56 @@ def metadata_field(name: str) -> Column:
     return F.get(F.filter(fields, lambda field: field["name"] == name), 0)["value"]
 
 
-def _nearest_captures(responses: DataFrame, companions: DataFrame) -> DataFrame:
-    """The `capture_id` of each `record_id` that is one or two links away from a response."""
+def _linked_captures(responses: DataFrame, companions: DataFrame) -> DataFrame:
+    """The `capture_id` that each `record_id` leads to.
+
+    Links only ever meet distinct ids, in salted joins, so repeated records multiply nothing.
+    """
 
     def links_from(records: DataFrame) -> DataFrame:
         return records.select("record_id", F.explode("concurrent_to").alias("other"))
 
-    def reverse(links: DataFrame) -> DataFrame:
-        return links.select("other", "record_id").toDF("record_id", "other")
+    def ids_of(records: DataFrame) -> DataFrame:
+        return records.select(F.col("record_id").alias("other")).distinct()
 
-    captures = responses.select("record_id", "record_id").toDF("other", "capture_id")
-    outgoing = links_from(companions).join(captures, "other", "left")
-    direct = (
-        outgoing.where(F.col("capture_id").isNotNull())
-        .select("record_id", "capture_id")
-        .union(reverse(links_from(responses)))
-    )
-    between = outgoing.where(F.col("capture_id").isNull()).select("record_id", "other")
-    indirect = between.union(reverse(between)).join(direct.toDF("other", "capture_id"), "other")
-    return (
-        direct.withColumn("links", F.lit(1))
-        .union(indirect.select("record_id", "capture_id", F.lit(2)))
+    capture_id = F.col("capture_id")
+    captures = ids_of(responses).withColumn("capture_id", F.col("other"))
+    named = materialize_as_table(
+        salted_join(links_from(companions), captures, ["other"], "left")
+        .select("record_id", "capture_id", F.when(capture_id.isNull(), F.col("other")))
+        .union(links_from(responses).select("other", "record_id", F.lit(None)))
+        .toDF("record_id", "capture_id", "other")
         .groupBy("record_id")
-        .agg(F.min(F.struct("links", "capture_id"))["capture_id"].alias("capture_id"))
+        .agg(_lowest_capture(), F.collect_set("other").alias("concurrent_to"))
     )
+    direct = named.where(capture_id.isNotNull()).drop("concurrent_to")
+    if links_from(named).isEmpty():
+        return direct
+    between = salted_join(links_from(named), ids_of(companions), ["other"], "left_semi")
+    return direct.unionByName(_through_chains(materialize_as_table(between), direct))
+
+
+def _through_chains(links: DataFrame, direct: DataFrame) -> DataFrame:
+    """Records without a `direct` capture form chains, which take the lowest one they touch."""
+    ends = ["record_id", "other"]
+    both_ways = links.select(ends).union(links.select(ends[::-1]))
+    loose = salted_join(both_ways, direct.select("record_id"), ["record_id"], "left_anti")
+    loose = materialize_as_table(
+        salted_join(loose, direct.withColumnRenamed("record_id", "other"), ["other"], "left")
+    )
+    chains = connected_components(loose.where(F.col("capture_id").isNull()).select(ends))
+    members = materialize_as_table(
+        loose.groupBy("record_id")
+        .agg(_lowest_capture())
+        .join(chains.toDF("record_id", "chain"), "record_id", "left")
+        .withColumn("chain", F.coalesce("chain", "record_id"))
+    )
+    touched = members.groupBy("chain").agg(_lowest_capture())
+    return salted_join(members.drop("capture_id"), touched, ["chain"]).drop("chain")
+
+
+def _lowest_capture() -> Column:
+    return F.min("capture_id").alias("capture_id")
 
 
 def _records(payloads: bool, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

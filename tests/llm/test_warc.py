@@ -103,6 +103,27 @@ def test_records_are_assembled_whichever_way_they_link_and_wherever_they_lie(spa
     ]
 
 
+def test_a_chain_of_any_length_reaches_its_capture(spark, tmp_path):
+    notes = [f"note-{n:02d}" for n in range(12)]
+    chain = [record("metadata", name, before) for name, before in zip(notes, ["a", *notes])]
+    loop = [record("request", "x", "y"), record("request", "y", "x")]
+    (tmp_path / "chain.warc").write_bytes(b"".join([*chain, *loop, record("response", "a")]))
+    captures = assemble_captures(read_warc(spark, str(tmp_path)))
+    assert rows(captures.select("capture_id", "metadata.record_id")) == [
+        ("urn:a", [f"urn:{name}" for name in notes]),
+        ("urn:x", []),
+        ("urn:y", []),
+    ]
+
+
+def test_a_capture_that_many_archives_repeat_counts_once(spark, tmp_path):
+    capture = record("response", "a", "asked") + record("request", "asked", "a")
+    for mirror in range(3):
+        (tmp_path / f"{mirror}.warc.gz").write_bytes(gzip.compress(capture * 10_000))
+    captures = assemble_captures(read_warc(spark, str(tmp_path)))
+    assert rows(captures.select("capture_id", "requests.record_id")) == [("urn:a", ["urn:asked"])]
+
+
 def test_a_stream_may_be_cut_anywhere_but_not_short():
     data = record("response", "a") + record("request", "b", "a")
     whole = list(parse_records("f", [data]))
