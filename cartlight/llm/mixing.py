@@ -15,14 +15,17 @@ from collections.abc import Mapping
 from dataclasses import dataclass
 from fractions import Fraction
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cartlight.functions.numbers import total
 from cartlight.llm.corpus import computed_once
+from cartlight.operators.joins import lookup_join
+from cartlight.operators.ranking import with_running_totals
 from cartlight.workspace import materialize
 
-# These bound the schedule, which is the only thing broadcast.
+# These bound the schedule, which is broadcast.
 MAX_SOURCES = 4_096
 MAX_PERIOD = 10_000
 
@@ -69,6 +72,27 @@ def mixed_stream(docs: DataFrame, mixture: Mixture = Mixture()) -> DataFrame:
     return _scheduled(docs, mixture).where("in_mixture").orderBy("position").select("row.*")
 
 
+def with_stored_positions(stream: DataFrame) -> DataFrame:
+    """Add each row's `position`, from 0, in a stream that was written as Parquet and read again.
+
+    A scan returns files in any order, so the position comes from the files' numbers and the row's
+    place in its file. It is null for rows that do not come straight from Parquet. Repeated rows get
+    a position each, and a column of the same name is replaced.
+    """
+    try:
+        origin = stream.metadataColumn("_metadata")
+        rows = stream.select(F.struct("*"), origin["file_path"], origin["row_index"])
+    except AnalysisException:
+        return stream.withColumn("position", F.lit(None).cast("long"))
+    rows = rows.toDF("row", "file", "place")
+    number = F.regexp_extract("file", r"/part-(\d+)[^/]*$", 1).try_cast("long")
+    files = rows.groupBy("file").count().withColumn("number", number)
+    ends = with_running_totals(files, ["number", "file"], {"end": F.col("count")})
+    starts = ends.select("file", (F.col("end") - F.col("count")).alias("start"))
+    placed = F.col("row").withField("position", F.col("start") + F.col("place"))
+    return lookup_join(rows, starts, ["file"]).select(placed.alias("row")).select("row.*")
+
+
 def pfair_period(targets: DataFrame) -> DataFrame:
     """Add to each `source` with a whole `share` the `period`, their sum, and its `slots` in it.
 

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from cartlight.llm.bpe import encode_documents
 from cartlight.llm.corpus import read_documents, read_labels
-from cartlight.llm.mixing import mixed_stream
+from cartlight.llm.mixing import mixed_stream, with_stored_positions
 from cartlight.llm.secret_examples import bootstrap_findings
 from cartlight.llm.secret_scan import fit_scanner, redact_secrets
 from cartlight.llm.simhash import drop_near_duplicates
@@ -46,12 +46,14 @@ def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """For every row: `doc_id`, `lang`, `source`, the `token_ids` of its text, and `n_tokens`.
+    """For every row: `doc_id`, `lang`, `source`, `position`, `token_ids` and `n_tokens`.
 
-    All ids are decoded again, and the stage fails unless that gives back every text.
+    Ordered by `position`, the rows are the mixed stream. All ids are decoded again, and the stage
+    fails unless that gives back every text.
     """
     keys = ("doc_id", "lang", "source")
-    encoded = encode_documents(docs, Vocabulary.load(spark), keys, verify=True)
+    stream = with_stored_positions(docs.select(*keys, "text"))
+    encoded = encode_documents(stream, Vocabulary.load(spark), (*keys, "position"), verify=True)
     return encoded.withColumn("n_tokens", F.size("token_ids").cast("long"))
 
 

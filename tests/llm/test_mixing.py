@@ -7,7 +7,7 @@ from fractions import Fraction
 import pytest
 
 from cartlight.llm import queries
-from cartlight.llm.mixing import Mixture, mix_sources, mixed_stream
+from cartlight.llm.mixing import Mixture, mix_sources, mixed_stream, with_stored_positions
 from tests.compare import rows
 from tests.llm.corpora import ODD_ROWS, documents
 
@@ -65,6 +65,24 @@ def test_a_dominant_source_is_flattened_and_the_rest_kept(spark):
     assert mixed_stream(docs.repartition(7), Mixture(block_documents=1)).collect() == stream
 
 
+@pytest.mark.usefixtures("cluster_like")
+def test_a_stream_keeps_its_order_through_many_parquet_files(spark, tmp_path):
+    stream = mixed_stream(corpus(spark, {"a": 700, "b": 300, None: 200}))
+    stream.write.option("maxRecordsPerFile", 70).parquet(f"{tmp_path}/the stream")
+    placed = with_stored_positions(spark.read.parquet(f"{tmp_path}/the stream"))
+    in_order = [row.doc_id for row in stream.collect()]
+    assert sorted(rows(placed.select("position", "doc_id"))) == list(enumerate(in_order))
+
+
+def test_stored_positions_of_odd_rows_and_of_rows_never_stored(spark, odd_docs, tmp_path):
+    clashing = odd_docs.withColumnsRenamed({"slot": "position", "bucket": "_metadata"})
+    clashing.write.parquet(f"{tmp_path}/odd")
+    placed = with_stored_positions(spark.read.parquet(f"{tmp_path}/odd"))
+    assert placed.columns == clashing.columns
+    assert sorted(row.position for row in placed.collect()) == list(range(len(ODD_ROWS)))
+    assert set(rows(with_stored_positions(odd_docs).select("position"))) == {(None,)}
+
+
 def test_a_tiny_source_does_not_end_a_long_stream(spark):
     mixed = mix_sources(corpus(spark, {"a": 5000, "b": 5000, "tiny": 1}), Mixture(None, 1, 1))
     assert mixed.where("in_mixture").count() == 10_001

@@ -6,6 +6,7 @@ import pytest
 
 import corpus_pipeline
 from cartlight.llm.corpus import read_documents
+from cartlight.llm.mixing import mixed_stream
 from cartlight.llm.secret_scan import PLACEHOLDER
 from cartlight.workspace import small_frame
 from tests.compare import rows
@@ -45,6 +46,8 @@ def test_each_stage_acts_on_odd_rows_despite_executor_loss(spark, tmp_path, toke
     mixed = spark.read.parquet(f"{folder}/source_mixing")
     sources = dict(rows(mixed.groupBy("source").count()))
     assert sources["books"] == 24 and 100 < sources["web"] < 250
+    scheduled = mixed_stream(spark.read.parquet(f"{folder}/secret_scan")).select("doc_id")
+    assert docs.orderBy("position").select("doc_id").collect() == scheduled.collect()
 
     decoded = Counter(tokenizer.decode(row.token_ids, False) for row in docs.collect())
     assert decoded == Counter(text or "" for (text,) in rows(mixed.select("text")))
