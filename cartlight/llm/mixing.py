@@ -6,30 +6,31 @@ ceil((j + 1) / w). Every slot goes to the released block with the earliest deadl
 ever missed, so after any t slots each source is less than one block away from w * t (Baruah et al.,
 "Proportionate Progress: A Notion of Fairness in Resource Allocation", 1996).
 
-Weights are whole shares of a period, after which the schedule repeats. Only one period is worked
-out, and every block finds its slot by arithmetic, in parallel.
+Weights are whole shares of a period, after which the schedule repeats. When they come from the
+sources' sizes, the period is the whole stream. It is worked out in parallel stretches, each from
+the exact state that going slot by slot would have reached at its start.
 """
 
 import math
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from fractions import Fraction
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from cartlight.functions.numbers import total
 from cartlight.llm.corpus import computed_once
 from cartlight.operators.joins import lookup_join
 from cartlight.operators.ranking import with_running_totals
-from cartlight.workspace import materialize
+from cartlight.workspace import materialize, materialize_as_table
 
-# These bound the schedule, which is broadcast.
+# These bound what is broadcast: the sources, and the schedule of given weights.
 MAX_SOURCES = 4_096
 MAX_PERIOD = 10_000
 
-_DERIVED_PERIOD = 2_048
+_STRETCH_SLOTS = 1_024
+_DEADLINES_PER_TASK = 10_000_000
 _FEWEST_BUCKET_BITS = 10
 _ROWS_PER_BUCKET = 50_000
 
@@ -40,8 +41,7 @@ class Mixture:
 
     With `weights`, which are relative, the stream ends when the first of their sources runs out.
     Without them, sources up to the mean size are taken whole, and one that is r times larger counts
-    as `r ** flattening` times larger. A source too small to fill one slot per period then gets one
-    for as long as it lasts.
+    as `r ** flattening` times larger. A source's weight is then its exact part of all blocks taken.
     """
 
     weights: Mapping[str | None, float] | None = None
@@ -93,41 +93,109 @@ def with_stored_positions(stream: DataFrame) -> DataFrame:
     return lookup_join(rows, starts, ["file"]).select(placed.alias("row")).select("row.*")
 
 
-def pfair_period(targets: DataFrame) -> DataFrame:
-    """Add to each `source` with a whole `share` the `period`, their sum, and its `slots` in it.
+def pfair_period(spark: SparkSession, shares: Sequence[int]) -> DataFrame:
+    """Each `slot` of the period, which is the sum of the positive `shares`, and who gets it.
 
-    Equal deadlines go to the source that sorts first.
+    `number` is the index of the share that gets the slot, and `turn` counts its slots from 0. Equal
+    deadlines go to the lower number.
     """
-    period, shares = F.col("period"), F.col("shares")
-    others = [name for name in targets.columns if name != "source"]
-    everything = targets.agg(
-        F.sort_array(F.collect_list(F.struct("source", *others))).alias("targets"),
-        F.sum("share").alias("period"),
-    ).withColumn("shares", F.col("targets.share"))
-
-    def fill_slot(state: Column, slot: Column) -> Column:
-        def deadline_if_released(share: Column, done: Column) -> Column:
-            release = _floor_div(done * period, share)
-            return F.when(release <= slot, _ceil_div((done + 1) * period, share))
-
-        def serve(deadlines: Column) -> Column:
-            winner = (F.array_position(deadlines, F.array_min(deadlines)) - 1).cast("int")
-            done = F.transform(state["done"], lambda own, at: own + (at == winner).cast("int"))
-            order = F.concat(state["order"], F.array(winner))
-            return F.struct(done.alias("done"), order.alias("order"))
-
-        return computed_once(F.zip_with(shares, state["done"], deadline_if_released), serve)
-
-    start = F.struct(
-        F.array_repeat(F.lit(0), F.size(shares)).alias("done"),
-        F.array().cast("array<int>").alias("order"),
-    ).cast("struct<done: array<int>, order: array<int>>")
-    order = F.aggregate(F.sequence(F.lit(0), period - 1), start, fill_slot)["order"]
+    period, all_shares = F.lit(sum(shares)).cast("long"), F.col("shares")
+
+    def deadline_if_released(share: Column, lag: Column) -> Column:
+        return F.when(lag + share > 0, _ceil_div(period - lag, share))
+
+    def first_due(deadlines: Column) -> Column:
+        return (F.array_position(deadlines, F.array_min(deadlines)) - 1).cast("int")
+
+    def fill_slot(state: Column, _: Column) -> Column:
+        def serve(winner: Column) -> Column:
+            def next_lag(lag: Column, at: Column) -> Column:
+                return lag + all_shares[at] - F.when(at == winner, period).otherwise(0)
+
+            served = F.struct(winner.alias("number"), state["lags"][winner].alias("lag"))
+            order = F.concat(state["order"], F.array(served)).alias("order")
+            return F.struct(F.transform(state["lags"], next_lag).alias("lags"), order)
+
+        deadlines = F.zip_with(all_shares, state["lags"], deadline_if_released)
+        return computed_once(computed_once(deadlines, first_due), serve)
+
+    opening = F.struct("lags", F.array()).cast(
+        "struct<lags: array<long>, order: array<struct<number: int, lag: long>>>"
+    )
+    steps = F.sequence(F.lit(1), F.least(period - F.col("start"), F.lit(_STRETCH_SLOTS)))
+    order = F.aggregate(steps, opening, fill_slot)["order"]
+    slot, number = F.col("start") + F.col("step"), F.col("served.number")
+    turn = _floor_div(_wide(slot) * all_shares[number] - F.col("served.lag"), period)
+    return (
+        _stretches(spark, shares)
+        .select("start", "shares", F.posexplode(order).alias("step", "served"))
+        .select(number.alias("number"), turn.alias("turn"), slot.alias("slot"))
+    )
+
+
+def _stretches(spark: SparkSession, shares: Sequence[int]) -> DataFrame:
+    """The `start` of each stretch of the period, with all `shares` and their `lags` at that slot.
+
+    A lag is the number of blocks that a source is behind its weight, times the period. At any slot
+    a source has at most one open block, released earlier and due later, which may have been served.
+
+    The backlog, how many released blocks wait, follows from the weights alone. An open block's
+    `room` is the least backlog since its release: no more blocks that old can still be waiting.
+    Serving the earliest deadline first leaves waiting the latest deadlines that have room.
+    """
+    period, start = F.lit(sum(shares)).cast("long"), F.col("start")
+    all_shares = F.from_json(F.lit(str(list(shares))), "array<long>")
+    tasks = max(
+        min(spark.sparkContext.defaultParallelism, sum(shares) // _STRETCH_SLOTS + 1),
+        sum(shares) * len(shares) // _DEADLINES_PER_TASK,
+    )
+
+    def backlog(back: Column) -> Column:
+        ahead = F.zip_with(all_shares, "lags", lambda own, lag: F.pmod(back * own - lag, period))
+        return _floor_div(F.aggregate(ahead, F.lit(0).cast("long"), lambda a, b: a + b), period)
+
+    def wait_or_serve(state: Column, block: Column) -> Column:
+        free, served = state["free"], state["served"]
+        place = F.array_max(F.filter(free, lambda each: each <= block["room"]))
+        waiting = state.withField("free", F.array_remove(free, place))
+        gone = state.withField("served", F.array_append(served, block["number"]))
+        return F.when(F.get(free, 0) <= block["room"], waiting).otherwise(gone)
+
+    def settled_lags(state: Column) -> Column:
+        def settled(lag: Column, at: Column) -> Column:
+            return F.when(F.array_contains(state["served"], at), lag - period).otherwise(lag)
+
+        return F.transform(waiting_lags, settled)
+
+    waiting_lags = F.transform(all_shares, lambda own: (_wide(start) * own % period).cast("long"))
+    backlogs = F.transform(F.sequence(F.lit(0), F.lit(_STRETCH_SLOTS - 1)), backlog)
+    share, lag = all_shares[F.col("number")], F.col("lag")
+    age = _ceil_div(lag, share)
+    lately = F.array_min(F.slice("backlogs", 1, F.least(age, F.lit(_STRETCH_SLOTS)).cast("int")))
+    since_release = Window.partitionBy("number", "release").orderBy("start")
+    open_block = F.when(F.col("release") < start, F.struct("deadline", "number", "room"))
+    all_free = F.struct(F.sequence(F.lit(1), F.lit(len(shares))), F.array()).cast(
+        "struct<free: array<int>, served: array<int>>"
+    )
+    lags = F.aggregate("open", all_free, wait_or_serve, settled_lags)
     return (
-        everything.select("*", F.posexplode(order).alias("slot", "winner"))
-        .groupBy(F.col("targets")[F.col("winner")].alias("target"), period)
-        .agg(F.sort_array(F.collect_list("slot")).alias("slots"))
-        .select("target.*", period, "slots")
+        spark.range(0, sum(shares), _STRETCH_SLOTS, tasks)
+        .toDF("start")
+        .withColumn("lags", waiting_lags)
+        .withColumn("backlogs", backlogs)
+        .select(start, "backlogs", F.posexplode("lags").alias("number", "lag"))
+        .select(
+            start,
+            "number",
+            (start - age).alias("release"),
+            (start + _ceil_div(period - lag, share)).alias("deadline"),
+            lately.alias("room"),
+        )
+        .withColumn("room", F.min("room").over(since_release))
+        .repartition(tasks, "start")
+        .groupBy("start")
+        .agg(F.sort_array(F.collect_list(open_block), asc=False).alias("open"))
+        .select(start, all_shares.alias("shares"), lags.alias("lags"))
     )
 
 
@@ -150,17 +218,33 @@ def _scheduled(docs: DataFrame, mixture: Mixture) -> DataFrame:
         targets = _flattened(supply, mixture.flattening)
     else:
         targets = _as_given(supply, mixture.weights)
-    schedule = materialize(pfair_period(targets))
-    (end,) = schedule.agg(F.min(_slot_of(F.col("blocks")))).first()
+    targets = materialize(_numbered(targets))
+    shares = [share for _, share in sorted(targets.select("number", "share").collect())]
+    schedule = materialize_as_table(pfair_period(docs.sparkSession, shares))
+    if sum(shares) <= MAX_PERIOD:
+        schedule = F.broadcast(schedule)
+    share, period = F.col("share"), F.lit(sum(shares))
+
+    def with_slots(blocks: DataFrame) -> DataFrame:
+        turns = blocks.withColumn("turn", F.col("block") % share)
+        slot = _floor_div(F.col("block"), share) * period + F.col("slot")
+        return turns.join(schedule, ["number", "turn"], "left").withColumn("slot", slot)
 
-    slot = _slot_of(_floor_div(rank, per_block))
+    if mixture.weights is None:
+        end = sum(shares)
+    else:
+        (end,) = with_slots(targets.withColumnRenamed("blocks", "block")).agg(F.min("slot")).first()
+
+    slot = F.col("slot")
     return (
         _ranked(rows, largest or 0)
-        .join(F.broadcast(schedule), "source", "left")
+        .join(F.broadcast(targets), "source", "left")
+        .withColumn("block", _floor_div(rank, per_block))
+        .transform(with_slots)
         .select(
             "row",
-            F.coalesce(F.col("share") / F.col("period"), F.lit(0.0)).alias("target_weight"),
-            _floor_div(rank, per_block).alias("block"),
+            F.coalesce(F.try_divide(share, period), F.lit(0.0)).alias("target_weight"),
+            "block",
             slot.alias("slot"),
             (slot * per_block + rank % per_block).alias("position"),
             F.coalesce(slot < F.lit(end).cast("long"), F.lit(False)).alias("in_mixture"),
@@ -195,13 +279,17 @@ def _as_given(supply: DataFrame, weights: Mapping[str | None, float]) -> DataFra
 
 
 def _flattened(supply: DataFrame, flattening: float) -> DataFrame:
-    """Shares by flattened size, and as `blocks` what each source gives over whole periods."""
+    """As each source's `share`, the number of blocks that it gives by its flattened size."""
     (mean,) = supply.agg(F.coalesce(F.avg("blocks"), F.lit(1.0))).first()
     quota = F.least("blocks", F.floor(mean * F.pow(F.col("blocks") / mean, flattening) + 1e-9))
-    (wanted,) = supply.agg(total(quota)).first()
-    periods = max(1, math.ceil(wanted / _DERIVED_PERIOD))
-    share = F.greatest(_floor_div(quota, F.lit(periods)), F.lit(1))
-    return supply.select("source", share.alias("share"), (share * periods).alias("blocks"))
+    return supply.select("source", F.greatest(quota, F.lit(1)).alias("share"))
+
+
+def _numbered(targets: DataFrame) -> DataFrame:
+    """Add a `number`, from 0, in the order of the sources' names."""
+    others = [name for name in targets.columns if name != "source"]
+    ordered = targets.agg(F.sort_array(F.collect_list(F.struct("source", *others))).alias("all"))
+    return ordered.select(F.posexplode("all").alias("number", "own")).select("number", "own.*")
 
 
 def _ranked(rows: DataFrame, largest: int) -> DataFrame:
@@ -223,9 +311,9 @@ def _ranked(rows: DataFrame, largest: int) -> DataFrame:
     )
 
 
-def _slot_of(block: Column) -> Column:
-    share = F.col("share")
-    return _floor_div(block, share) * F.col("period") + F.get("slots", (block % share).cast("int"))
+def _wide(number: Column) -> Column:
+    """A long in a type that holds its product with another long."""
+    return number.cast("decimal(19, 0)")
 
 
 def _floor_div(amount: Column, divisor: Column) -> Column:

@@ -88,6 +88,19 @@ def test_a_tiny_source_does_not_end_a_long_stream(spark):
     assert mixed.where("in_mixture").count() == 10_001
 
 
+def test_balanced_sources_of_a_long_stream_keep_every_row(spark):
+    docs = corpus(spark, {f"source{n}": 8_065 + n for n in range(7)})
+    assert mixed_stream(docs).count() == docs.count()
+
+
+@pytest.mark.usefixtures("cluster_like")
+def test_exact_quotas_hold_in_a_schedule_too_long_to_broadcast(spark):
+    sizes = {"huge": 16_000, "a": 1_009, "b": 997, "c": 1_003, None: 991}
+    mixed = mix_sources(corpus(spark, sizes), Mixture(block_documents=1))
+    assert Counter(assert_fair(mixed)) == sizes | {"huge": 8_000}
+    assert mixed.select("position").distinct().count() == sum(sizes.values())
+
+
 def test_every_document_of_a_corpus_gets_a_fair_place(spark, sample_shop):
     mixed = queries.source_mixture(spark, sample_shop)
     assert assert_fair(mixed) and mixed.select("position").distinct().count() == 1000
