@@ -101,6 +101,14 @@ def test_exact_quotas_hold_in_a_schedule_too_long_to_broadcast(spark):
     assert mixed.select("position").distinct().count() == sum(sizes.values())
 
 
+def test_rare_sources_keep_their_weight_all_through_a_long_stream(spark):
+    sizes = {"a": 4_001, "b": 2_503, "c": 1_201} | {f"rare{n}": 1 + n % 7 for n in range(30)}
+    mixed = mix_sources(corpus(spark, sizes), Mixture(flattening=1, block_documents=1))
+    weights = dict(rows(mixed.select("source", "target_weight").distinct()))
+    assert weights == pytest.approx({name: n / sum(sizes.values()) for name, n in sizes.items()})
+    assert assert_fair(mixed) == slot_by_slot(sizes, sizes)
+
+
 def test_every_document_of_a_corpus_gets_a_fair_place(spark, sample_shop):
     mixed = queries.source_mixture(spark, sample_shop)
     assert assert_fair(mixed) and mixed.select("position").distinct().count() == 1000
