@@ -63,11 +63,6 @@ class FileSystem:
         store, location = self._locate(path)
         return store.getContentSummary(location).getLength()
 
-    def copy(self, source: str, target: str) -> None:
-        """Copy a file to a new path, possibly on another store."""
-        ends = (*self._locate(source), *self._locate(target))
-        self._hadoop.fs.FileUtil.copy(*ends, False, False, self._settings)
-
     def rename(self, source: str, target: str) -> None:
         """Give a file or folder a name that is not taken yet."""
         store, destination = self._locate(target)
