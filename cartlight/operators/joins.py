@@ -37,7 +37,8 @@ def salted_join(
     """
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"A {how} join would return the repeated lookup rows")
-    if any(rows.schema[key].dataType != lookup.schema[key].dataType for key in keys):
+    # `dtypes` ignores whether nested fields may be null, which Parquet changes and no hash sees.
+    if rows.select(*keys).dtypes != lookup.select(*keys).dtypes:
         raise ValueError(f"Both sides must have the same types for {keys}, so that they hash alike")
     hot = F.broadcast(_hot_keys(counts or _once_each(rows, keys), keys, rows_per_lane))
     lanes = F.coalesce("_lanes", F.lit(1))

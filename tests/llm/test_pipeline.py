@@ -8,6 +8,7 @@ import corpus_pipeline
 from cartlight.llm.corpus import read_documents
 from cartlight.llm.mixing import mixed_stream
 from cartlight.llm.secret_scan import PLACEHOLDER
+from cartlight.operators import joins
 from cartlight.workspace import small_frame
 from tests.compare import rows
 from tests.llm.corpora import ODD_ROWS, documents, prose, with_clashing_columns
@@ -54,6 +55,20 @@ def test_each_stage_acts_on_odd_rows_despite_executor_loss(spark, tmp_path, toke
     assert f"{prose(700, 50)} password={PLACEHOLDER} end" in decoded
 
 
+@pytest.mark.usefixtures("cluster_like")
+def test_lookups_too_large_to_broadcast_give_the_same_tokens(spark, tmp_path, monkeypatch):
+    given = with_clashing_columns(documents(spark, ODD_ROWS + CLEAN + TOXIC + COPIES + LEAKY))
+    labels = [(row[0], int(row in TOXIC)) for row in CLEAN[::2] + TOXIC[::2]]
+    folder = write_corpus(spark, tmp_path, given.coalesce(3), labels)
+
+    def tokens() -> list:
+        return corpus_pipeline.run(spark, folder).orderBy("position").collect()
+
+    expected = tokens()
+    monkeypatch.setattr(joins, "MAX_BROADCAST_BYTES", 0)
+    assert expected and tokens() == expected
+
+
 def test_an_empty_corpus_gives_no_tokens(spark, no_docs, tmp_path):
     tokens = corpus_pipeline.run(spark, write_corpus(spark, tmp_path, no_docs, []))
     assert tokens.isEmpty() and "token_ids" in tokens.columns
