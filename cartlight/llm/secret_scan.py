@@ -25,12 +25,18 @@ from cartlight.workspace import materialize_as_table
 PLACEHOLDER = "[SECRET]"
 
 _BINS_PER_LOGIT = 50
-_SPANS = "array<struct<kind: string, start: int, end: int, probability: double>>"
+_SPANS = "array<struct<kind: string, start: int, end: int, probability: double, value_start: int>>"
 _SPAN = pa.struct(
-    {"kind": pa.string(), "start": pa.int32(), "end": pa.int32(), "probability": pa.float64()}
+    {
+        "kind": pa.string(),
+        "start": pa.int32(),
+        "end": pa.int32(),
+        "probability": pa.float64(),
+        "value_start": pa.int32(),
+    }
 )
 
-type Span = tuple[str, int, int, float]
+type Span = tuple[str, int, int, float, int]
 
 
 @dataclass(frozen=True)
@@ -58,14 +64,14 @@ class SecretScanner:
     thresholds: dict[str, float]
 
     def spans(self, texts: pa.Array) -> list[list[Span]]:
-        """The kind, start, end and probability of each text's rule matches and accepted guesses."""
+        """Each text's rule matches and accepted guesses, with the fields of `find_secrets`."""
         candidates = find_candidates(texts)
         contexts = [(each.before, each.value, each.after) for own in candidates for each in own]
         logits = self.network.logits(contexts)
         chances = iter(sigmoid(self.slope * logits + self.intercept).tolist())
         return [
             [
-                (each.kind, each.start, each.end, chance)
+                (each.kind, each.start, each.end, chance, each.value_start)
                 for each, chance in zip(own, chances)
                 if each.kind in RULE_NAMES or chance >= self.thresholds.get(each.kind, 0.5)
             ]
@@ -73,11 +79,11 @@ class SecretScanner:
         ]
 
     def redact(self, texts: pa.Array) -> pa.Array:
-        """The texts with `PLACEHOLDER` for each span. Spans that overlap share one."""
+        """The texts with `PLACEHOLDER` for each span's value. Values that overlap share one."""
         redacted = []
         for text, spans in zip(texts.to_pylist(), self.spans(texts)):
             pieces, done = [], 0
-            for _, start, end, _ in spans:
+            for start, end in sorted((start, end) for _, _, end, _, start in spans):
                 if start >= done:
                     pieces += [text[done:start], PLACEHOLDER]
                 done = max(done, end)
@@ -124,9 +130,10 @@ def fit_scanner(
 def find_secrets(docs: DataFrame, scanner: SecretScanner) -> DataFrame:
     """Add to every row the `secrets` of its whole `text`, in one pass without a shuffle.
 
-    Each has a `kind`, a `start` and an exclusive `end` in code points, and a `probability`. They
-    are ordered by start, ties by kind, and may overlap. Null and empty texts have none. Repeated
-    rows stay, a column of the same name is replaced, and an empty table gives an empty result.
+    Each has a `kind`, a `start` and an exclusive `end` in code points, and a `probability`. The
+    secret itself begins at `value_start`, after any `password=` that the span includes. They are
+    ordered by start, ties by kind, and may overlap. Null and empty texts have none. Repeated rows
+    stay, a column of the same name is replaced, and an empty table gives an empty result.
     """
 
     def scan(texts: pa.Array) -> pa.Array:
@@ -136,7 +143,7 @@ def find_secrets(docs: DataFrame, scanner: SecretScanner) -> DataFrame:
 
 
 def redact_secrets(docs: DataFrame, scanner: SecretScanner) -> DataFrame:
-    """Every row, with `PLACEHOLDER` for what `find_secrets` finds. A null `text` stays null.
+    """Every row, with `PLACEHOLDER` for the values of `find_secrets`. A null `text` stays null.
 
     `n_chars`, if there is such a column, follows the texts that change.
     """

@@ -35,7 +35,7 @@ FRAGMENTS = (
 def rule_spans(text: str) -> list[tuple[str, int, int]]:
     assign = r"""(password|passwd|secret|token|api_?key)["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)"""
     found = [
-        *(("assign", *m.span(2)) for m in re.finditer(assign, text, re.I | re.A) if len(m[2]) >= 6),
+        *(("assign", *m.span()) for m in re.finditer(assign, text, re.I | re.A) if len(m[2]) >= 6),
         *(("access", *m.span()) for m in re.finditer("AKIA[A-Z0-9]+", text) if len(m[0]) >= 20),
         *(("hex", *m.span()) for m in re.finditer("[0-9a-f]+", text) if len(m[0]) >= 24),
     ]
@@ -67,6 +67,14 @@ def test_a_corpus_keeps_all_rule_matches_and_gains_few_spans(spark, sample_shop)
     assert len(report) == len(texts) and added <= 0.002 * len(texts)
 
 
+def test_an_assignment_is_reported_whole_but_only_its_value_is_redacted(scanner):
+    # The key is made up for this test.
+    texts = pa.array([f'\U0001f600 API_KEY = "{"0a" * 12}" end'])
+    (spans,) = scanner.spans(texts)
+    assert [span[:3] for span in spans] == [("assign", 2, 37), ("hex", 13, 37)]
+    assert scanner.redact(texts).to_pylist() == [f'\U0001f600 API_KEY = "{PLACEHOLDER}" end']
+
+
 def test_the_network_tells_keys_from_look_alikes(scanner):
     # The token and the password are made up for this test.
     secrets = ["use ghp_Zq81LmXw0Rt5Yb7NcK3vHs9Df2Ja6Ue4Po1G now", "pwd = 'k9#Tq!2vZx&Lw'"]
