@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cartlight.operators import joins
+from cartlight.operators.partitions import spread
 from cartlight.operators.ranking import PLACE, SLICE, in_slices
 
 _PIECE = (SLICE, "_part")
@@ -53,7 +54,7 @@ class Timelines:
 
         rows = self.rows.select(*self.keys, *self.order, *self.merge)
         hot, ordinary = joins.split_hot_rows(rows, self.keys, self.rows_per_lane)
-        ordinary = self._merge_ties(ordinary.repartition(*self.keys)).withColumns(
+        ordinary = self._merge_ties(spread(ordinary, self.keys, rows.count())).withColumns(
             {new: latest(name, self.keys) for new, name in columns.items()}
         )
         if hot is None:
