@@ -1,9 +1,12 @@
 """Pairs of items that share at least two groups, found exactly without pairing up whole groups.
 
 Rank the groups by size. Two items that share two groups or more must share one that is the largest
-group of neither. So every item sits out its largest group while candidates are generated, and one
-lookup per candidate adds that group back. A single giant group, such as a guest account's basket,
-therefore generates no pairs at all. Large groups that do overlap are tiled over many tasks.
+group of neither. So an item sits out its largest group, if that is large, while candidates are
+generated, and a lookup adds that group back. A single giant group, such as a guest account's
+basket, therefore generates no pairs at all. Large groups that do overlap are tiled over many tasks.
+
+Most pairs share just one group, so pairs are not shuffled. An item travels with a list of its
+partners in each tile, and the task that receives those lists counts them and keeps what recurs.
 """
 
 from collections.abc import Sequence
@@ -11,12 +14,20 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from cartlight.functions.numbers import total
+from cartlight.operators import partitions
 from cartlight.operators.joins import salted_join
 from cartlight.operators.ranking import with_positions
 from cartlight.workspace import materialize
 
 TILE_ITEMS = 256
 
+# Pairing up a group of so few tiles costs less than looking it up for every candidate.
+_SMALL_GROUP_TILES = 2
+
+# Pairs are narrow and counted from one end, so this many partners load a task like one usual row.
+_PARTNERS_PER_ROW = 8
+
 
 def recurring_pairs(
     memberships: DataFrame,
@@ -34,38 +45,69 @@ def recurring_pairs(
     by_size = with_positions(sizes, ["size", *group], "group")
     ranked = salted_join(memberships, by_size, group).select(
         "group",
+        "size",
         F.ceil(F.col("size") / tile_items).cast("int").alias("tiles"),
         F.col(item).alias("item"),
         (F.col(weight) if weight else F.lit(1)).alias("weight"),
     )
+    large_group = F.when(F.col("tiles") > _SMALL_GROUP_TILES, F.col("group"))
+    load = F.count("*") + (F.sum("size") - F.max("size")) / _PARTNERS_PER_ROW
     largest = (
         ranked.groupBy("item")
         .agg(
-            F.max("group").alias("largest"),
-            F.max_by("weight", "group").alias("weight_in_largest"),
+            F.max(large_group).alias("largest"),
+            F.max_by("weight", large_group).alias("weight_in_largest"),
+            (load > partitions.ROWS_PER_TASK).alias("hot"),
             F.count("*").alias("groups"),
         )
         .where(F.col("groups") > 1)
         .drop("groups")
     )
     members = materialize(salted_join(ranked, largest, ["item"]))
-    candidates = _pair_up(members.where(F.col("group") != F.col("largest")))
-    return _add_largest_group(candidates, members).where(F.col("shared") > 1)
-
-
-def _pair_up(members: DataFrame) -> DataFrame:
-    carried = ("item", "largest", "weight_in_largest")
+    sits_out = F.col("group").eqNullSafe(F.col("largest"))
+    partners, hot, sat_out = members.agg(
+        total(F.when(~sits_out & ~F.col("hot"), F.col("size"))),
+        F.count_if("hot"),
+        F.count_if(sits_out),
+    ).first()
+
+    carried = ["item", "largest", "weight_in_largest"] if sat_out else ["item"]
+    lists = _partner_lists(members.where(~sits_out), carried)
+    ordinary = lists.where(~F.col("hot"))
+    by_item = partitions.spread(ordinary, ["item_a"], partners // _PARTNERS_PER_ROW)
+    candidates = _pair_up(by_item, carried)
+    if hot:
+        # These items have too many partners for one task, so they are counted where they arise.
+        candidates = candidates.union(_pair_up(lists.where("hot"), carried))
+    if sat_out:
+        candidates = _add_largest_group(candidates, members)
+    return candidates.where(F.col("shared") > 1)
+
+
+def _partner_lists(members: DataFrame, carried: Sequence[str]) -> DataFrame:
+    """Each member as `_a` columns, with the higher items of a tile of its group as `_b` arrays."""
+    fields = [*carried, "weight"]
+    tiles = members.groupBy("group", F.pmod(F.hash("item"), F.col("tiles")).alias("tile")).agg(
+        F.collect_list(F.struct(*fields)).alias("listed")
+    )
+    higher = F.filter("listed", lambda other: other["item"] > F.col("item"))
+    return (
+        members.withColumn("tile", F.explode(F.sequence(F.lit(0), F.col("tiles") - 1)))
+        .join(tiles, ["group", "tile"])
+        .withColumn("partners", higher)
+        .select(
+            "hot",
+            *(F.col(name).alias(f"{name}_a") for name in fields),
+            *(F.col("partners")[name].alias(f"{name}_b") for name in fields),
+        )
+    )
 
-    def side(suffix: str, tile: Column) -> DataFrame:
-        columns = (F.col(name).alias(f"{name}_{suffix}") for name in (*carried, "weight"))
-        return members.select("group", tile.alias("tile"), *columns)
 
-    left = side("a", F.explode(F.sequence(F.lit(0), F.col("tiles") - 1)))
-    right = side("b", F.pmod(F.hash("item"), F.col("tiles")))
+def _pair_up(lists: DataFrame, carried: Sequence[str]) -> DataFrame:
+    own, partners = ([f"{name}_{end}" for name in (*carried, "weight")] for end in "ab")
     return (
-        left.join(right, ["group", "tile"])
-        .where(F.col("item_a") < F.col("item_b"))
-        .groupBy(*(f"{name}_{suffix}" for name in carried for suffix in "ab"))
+        lists.select(*own, F.inline(F.arrays_zip(*partners)))
+        .groupBy(*(f"{name}_{end}" for name in carried for end in "ab"))
         .agg(
             F.count("*").alias("shared"),
             F.sum(F.col("weight_a") * F.col("weight_b")).alias("dot"),
@@ -81,10 +123,13 @@ def _add_largest_group(candidates: DataFrame, members: DataFrame) -> DataFrame:
         return F.when(a_is_smaller, F.col(if_a)).otherwise(F.col(if_b))
 
     extra = either("weight_in_largest_a", "weight_in_largest_b") * F.col("weight")
+    both_sat_out = F.col("largest_a").isNotNull() & F.col("largest_b").isNotNull()
+    in_large_groups = members.where(F.col("tiles") > _SMALL_GROUP_TILES)
     return (
-        candidates.withColumn("group", F.least("largest_a", "largest_b"))
+        candidates.where(both_sat_out | (F.col("shared") > 1))
+        .withColumn("group", F.when(both_sat_out, F.least("largest_a", "largest_b")))
         .withColumn("item", either("item_b", "item_a"))
-        .join(members.select("group", "item", "weight"), ["group", "item"], "left")
+        .join(in_large_groups.select("group", "item", "weight"), ["group", "item"], "left")
         .select(
             "item_a",
             "item_b",

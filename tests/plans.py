@@ -38,6 +38,13 @@ def unscalable_operators(spark: SparkSession) -> Iterator[list[str]]:
     found += [what for what, sign in UNSCALABLE.items() if re.search(sign, "".join(plans))]
 
 
+def shuffled_bytes(spark: SparkSession) -> int:
+    """What the local session has written to shuffles so far."""
+    context = spark._jsc.sc()
+    context.listenerBus().waitUntilEmpty()
+    return context.statusStore().executorList(True).head().totalShuffleWrite()
+
+
 def scans_of(plans: list[str], location: str) -> list[str]:
     """The details of every file scan at `location` in the final form of these plans."""
     scans = []
