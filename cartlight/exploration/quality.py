@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from cartlight.functions.events import FUNNEL_TYPES, is_known, is_type
 from cartlight.functions.numbers import total
 from cartlight.functions.times import utc_date
+from cartlight.operators.partitions import count_copies
 from cartlight.sources.schemas import EVENT_COLUMNS
 
 
@@ -22,8 +23,7 @@ def event_quality_report(events: DataFrame) -> DataFrame:
     }
     copies = F.col("count")
     return (
-        events.groupBy(*EVENT_COLUMNS)
-        .count()
+        count_copies(events.select(*EVENT_COLUMNS), ["event_time", "user_id", "product_id"])
         .groupBy(utc_date("event_time").alias("day"))
         .agg(
             F.sum(copies).alias("events"),

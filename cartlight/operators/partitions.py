@@ -4,9 +4,14 @@ import math
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from cartlight.operators.joins import split_hot_rows
 
 ROWS_PER_TASK = 250_000
 
+_BUCKETS_PER_TASK = 16
+
 
 def spread(df: DataFrame, keys: Sequence[str], rows: int) -> DataFrame:
     """Partition by `keys` for a step that holds `rows` rows, about `ROWS_PER_TASK` in each task.
@@ -18,3 +23,17 @@ def spread(df: DataFrame, keys: Sequence[str], rows: int) -> DataFrame:
         return df.repartition(*keys)
     cores = df.sparkSession.sparkContext.defaultParallelism
     return df.repartition(max(math.ceil(rows / ROWS_PER_TASK), cores), *keys)
+
+
+def count_copies(df: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Each distinct row with its `count`, for a table in which `keys` tell most rows apart.
+
+    Counting before the shuffle would hold a whole input split in memory and save next to nothing.
+    So that is done only for the hash buckets that a crowd of copies overfills.
+    """
+    rows = df.count()
+    buckets = _BUCKETS_PER_TASK * (rows // ROWS_PER_TASK + 1)
+    bucketed = df.withColumn("_bucket", F.pmod(F.xxhash64(*keys), F.lit(buckets)))
+    hot, ordinary = split_hot_rows(bucketed, ["_bucket"])
+    counted = spread(ordinary, keys, rows).groupBy(*df.columns).count()
+    return counted if hot is None else counted.union(hot.groupBy(*df.columns).count())
