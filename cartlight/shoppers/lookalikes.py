@@ -3,7 +3,8 @@
 Candidates come from prefix filtering (Xiao et al., "Efficient Similarity Joins for Near Duplicate
 Detection", 2008), on pairs of products. With products ordered from rare to popular, two alike sets
 must share two of their first few. Users are listed under such pairs, so a single shared product
-never brings them together, however many have touched it.
+never brings them together, however many have touched it. Most entries meet nobody who could be
+alike, so a list is made whole in one task, which drops those before they are stored or shuffled.
 
 The users of each list are dealt into small pages, and everyone first reads one page per list. That
 settles any crowd of near-identical users. For the others, long lists are split by a third shared
@@ -12,12 +13,15 @@ shop grows, instead of the lists. What is left is read in ever more pages, until
 look-alikes or has seen them all.
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cartlight.features.interactions import PAIR
-from cartlight.operators.joins import salted_join
+from cartlight.operators.joins import ROWS_PER_LANE, salted_join
 from cartlight.operators.merge import union_batches
+from cartlight.operators.partitions import spread
 from cartlight.operators.ranking import RANK, top_k_per_group
 from cartlight.workspace import Scratch, materialize
 
@@ -31,6 +35,11 @@ COMPARISONS_PER_ENTRY = 8
 _FINGERPRINT = [f"bits_{word}" for word in range(4)]
 _USER = ["user_id", "size", "needed", *_FINGERPRINT]
 
+_BANDS_PER_CLASS, _CLASSES_PER_DOUBLING = 256, 8
+
+# About how many entries each of a user's products gives. This only sizes the tasks.
+_ENTRIES_PER_PRODUCT = 6
+
 # Filters must never lose a pair on the threshold to floating-point error.
 _SLACK = 1e-9
 
@@ -62,7 +71,8 @@ def similar_users(
 
     with Scratch() as scratch:
         products = scratch.table(ordered_products(sets, min_jaccard, min_products))
-        entries = scratch.table(list_entries(products, min_jaccard))
+        entries = list_entries(products, min_jaccard)
+        entries = scratch.table(_with_prospects(entries, min_jaccard, page_users))
         entries = scratch.table(_with_pages(entries, page_users))
         found = best_matches(entries, range(1))
 
@@ -87,10 +97,8 @@ def ordered_products(sets: DataFrame, min_jaccard: float, min_products: int) ->
     products from this band on. The window runs over bands and not products, so it stays small for
     an account that has touched everything.
     """
-    popularity = F.floor(8 * F.log2(F.count("*")))
-    bands = sets.groupBy("product_id").agg(
-        (popularity * 256 + F.pmod(F.hash("product_id"), F.lit(256))).alias("band")
-    )
+    band = _first_band(F.count("*")) + F.pmod(F.hash("product_id"), F.lit(_BANDS_PER_CLASS))
+    bands = sets.groupBy("product_id").agg(band.alias("band"))
     banded = salted_join(sets, bands, ["product_id"])
 
     bit = F.pmod(F.xxhash64("product_id"), F.lit(64 * len(_FINGERPRINT))).cast("int")
@@ -131,6 +139,9 @@ def list_entries(products: DataFrame, min_jaccard: float) -> DataFrame:
     `rest` bounds an overlap whose first pair this is. A `lead` pair is early enough to be the first
     with a set that is as large or larger. Up to the signature's `last` product, such an overlap
     holds at most `taken` products.
+
+    Entries are partitioned by `home`. That follows the first product, so that a list lies `whole`
+    in one task, unless the product has too many users for that.
     """
     size, groups = F.col("size"), F.col("groups")
     fewest, own = (_group_bits(n, min_jaccard) for n in (size * min_jaccard - _SLACK, size))
@@ -141,19 +152,45 @@ def list_entries(products: DataFrame, min_jaccard: float) -> DataFrame:
         .agg(F.sort_array(F.collect_list(F.struct(_place(), "rest"))).alias("products"))
     )
     # A product is paired with itself for a set so small that one shared product can be enough.
-    is_single = F.col("first.place") == F.col("second.place")
-    reach = F.least(F.col("first.rest") + groups - 1, F.col("second.rest") + groups)
-    entries = (
+    start = F.col("at") + F.when(F.col("needed") > 1, 2).otherwise(1)
+    whole = F.col("first.place.band") < _first_band(F.lit(ROWS_PER_LANE))
+    firsts = (
         grouped.select("*", F.posexplode("products").alias("at", "first"))
-        .withColumn("second", F.explode(F.slice("products", F.col("at") + 1, F.size("products"))))
+        .where(start <= F.size("products"))
+        .withColumn("seconds", F.slice("products", start, F.size("products")))
         .select(
             *_USER,
-            F.xxhash64("groups", "first.place", "second.place").alias("signature"),
+            "groups",
+            "first",
+            F.hash("first.place.product_id", F.when(~whole, F.col("user_id"))).alias("home"),
+            # Arrays of plain numbers take far less room in a shuffle than one of structs.
+            F.col("seconds.place.band").alias("band"),
+            F.col("seconds.place.product_id").alias("product_id"),
+            F.col("seconds.rest").alias("onwards"),
+        )
+    )
+    is_single = F.col("first.place") == F.col("place")
+    reach = F.least(F.col("first.rest") + groups - 1, F.col("onwards") + groups)
+    entries = (
+        spread(firsts, ["home"], products.count() * _ENTRIES_PER_PRODUCT)
+        .select(
+            *_USER,
+            "groups",
+            "first",
+            "home",
+            F.inline(F.arrays_zip("band", "product_id", "onwards")),
+        )
+        .withColumn("place", _place())
+        .select(
+            *_USER,
+            F.xxhash64("groups", "first.place", "place").alias("signature"),
             F.when(is_single, 1).otherwise(reach).alias("rest"),
-            F.when(~is_single, F.col("second.place")).alias("last"),
+            F.when(~is_single, F.col("place")).alias("last"),
             (groups + 1).alias("taken"),
             (groups == _power_of_two(own)).alias("lead"),
             F.lit(True).alias("seeking"),
+            "home",
+            whole.alias("whole"),
         )
     )
     return _within_reach(entries, min_jaccard)
@@ -206,6 +243,33 @@ def list_comparisons() -> Column:
     return (by_leads + F.count_if(seeking & ~lead) * F.count_if(lead)).alias("comparisons")
 
 
+def _with_prospects(entries: DataFrame, min_jaccard: float, page_users: int) -> DataFrame:
+    """Of whole lists that fit a page, keep only the entries that pass the filters with another."""
+    own_list, listed = Window.partitionBy("home", "signature"), F.col("listed")
+    is_short = F.col("whole") & (listed <= page_users)
+    entry = F.struct("user_id", "lead", "size", "rest", *_FINGERPRINT)
+
+    def is_prospect(other: Column) -> Column:
+        is_compared = (other["user_id"] != F.col("user_id")) & (other["lead"] | F.col("lead"))
+        return is_compared & _may_be_alike(other.getField, min_jaccard)
+
+    return (
+        entries.withColumn("listed", F.count("*").over(own_list))
+        .where(~is_short | (listed > 1))
+        .withColumn("others", F.collect_list(F.when(is_short, entry)).over(own_list))
+        .where(~is_short | F.exists("others", is_prospect))
+        .drop("home", "whole", "listed", "others")
+    )
+
+
+def _may_be_alike(other: Callable[[str], Column], min_jaccard: float) -> Column:
+    """Whether sizes, rests and fingerprints allow a match with the entry whose fields are given."""
+    both = F.col("size") + other("size")
+    differing = sum(F.bit_count(F.col(name).bitwiseXOR(other(name))) for name in _FINGERPRINT)
+    possible = F.least("rest", other("rest"), (both - differing) / 2)
+    return possible / both + _SLACK >= min_jaccard / (1 + min_jaccard)
+
+
 def _extended(entries: DataFrame, products: DataFrame, min_jaccard: float) -> DataFrame:
     """Each entry under every product that could be shared next, and once for sharing no more."""
     entries, taken = entries.withColumn("parent", F.col("signature")), F.col("taken")
@@ -233,6 +297,11 @@ def _within_reach(entries: DataFrame, min_jaccard: float) -> DataFrame:
     return useful.withColumn("lead", F.col("lead") & can_lead)
 
 
+def _first_band(users: Column) -> Column:
+    """The lowest band of the popularity class of a product with so many users."""
+    return F.floor(_CLASSES_PER_DOUBLING * F.log2(users)) * _BANDS_PER_CLASS
+
+
 def _place() -> Column:
     """Where a product stands in the order that all users share."""
     return F.struct("band", "product_id").alias("place")
@@ -296,14 +365,10 @@ def _candidates(entries: DataFrame, pages: range, min_jaccard: float) -> DataFra
     )
 
     both = F.col("size") + F.col("other_size")
-    differing = sum(
-        F.bit_count(F.col(name).bitwiseXOR(F.col(f"other_{name}"))) for name in _FINGERPRINT
-    )
-    possible = F.least("rest", "other_rest", (both - differing) / 2)
     return (
         probes.join(listed, ["signature", "list", "page"])
         .where(F.col("user_id") != F.col("similar_user_id"))
-        .where(possible / both + _SLACK >= min_jaccard / (1 + min_jaccard))
+        .where(_may_be_alike(lambda name: F.col(f"other_{name}"), min_jaccard))
         .select("user_id", "similar_user_id", both.alias("both"))
         .distinct()
     )
