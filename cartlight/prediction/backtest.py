@@ -2,6 +2,7 @@
 
 from collections.abc import Sequence
 from datetime import datetime, timedelta
+from itertools import batched, chain
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -23,6 +24,9 @@ from cartlight.workspace import materialize
 
 LAST_FOUR_WEEKS = tuple(AS_OF - timedelta(weeks=back) for back in (3, 2, 1, 0))
 
+# Forests that train side by side share the executors' cache, so larger ones take turns.
+USERS_AT_ONCE = 6_000_000
+
 
 def backtest(
     events: DataFrame,
@@ -53,6 +57,8 @@ def backtest(
         day = F.lit(as_utc(as_of).date()).alias("as_of")
         return [df.select(day, "*") for df in (scores, ranking_quality(scores, PROBABILITY))]
 
-    scores, metrics = zip(*run_concurrently(spark, replay, dates))
+    most_users = snapshots[max(dates) - horizon].count()
+    turns = batched(dates, max(USERS_AT_ONCE // (most_users or 1), 1))
+    scores, metrics = zip(*chain(*(run_concurrently(spark, replay, turn) for turn in turns)))
     publish(union_batches(metrics), f"{output}/backtest_metrics")
     return publish(union_batches(scores), f"{output}/backtest_scores")

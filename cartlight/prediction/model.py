@@ -138,9 +138,13 @@ def training_matrix(
 def train_purchase_model(
     train: DataFrame, settings: ForestSettings = DEFAULT_FOREST
 ) -> PurchaseModel:
-    """Fit the forest. It reads `train` several times, so pass a table or a checkpoint."""
-    matrix = training_matrix(train)
-    return PurchaseModel(forest=None if matrix is None else settings.estimator().fit(matrix))
+    """Fit the forest. It reads `train` several times, so pass a table or a checkpoint.
+
+    Each user's place in every tree is kept from level to level, rather than found again from the
+    root. That takes less time and more cache, and gives the same forest.
+    """
+    matrix, estimator = training_matrix(train), settings.estimator().setCacheNodeIds(True)
+    return PurchaseModel(forest=None if matrix is None else estimator.fit(matrix))
 
 
 def split_and_train(
